@@ -1,0 +1,36 @@
+"""All queries of the library by name, for the command line and the tests."""
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+PACKAGES = (
+    "plans.bronze",
+    "plans.silver",
+    "plans.gold",
+    "plans.feeds",
+    "plans.measures",
+    "plans.reports",
+    "plans.dashboard",
+    "forecasting",
+    "quality",
+    "jobs",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """Every public function of a ``queries`` module that returns a DataFrame."""
+    modules = (import_module(f"furrow.{package}.queries") for package in PACKAGES)
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and function.__annotations__.get("return") is DataFrame
+        and not name.startswith("_")
+    }

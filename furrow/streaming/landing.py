@@ -1,6 +1,6 @@
 """Reading a landing folder as a stream, and starting the queries that consume it."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,3 +53,14 @@ def start(
     checkpoint = warehouse.path("checkpoints", name)
     with _defaults(warehouse.spark, DISK_STATE):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()

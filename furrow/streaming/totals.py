@@ -61,7 +61,7 @@ def _merging_into(table: KeyedTable, totals: DataFrame) -> DataStreamWriter:
 
 def keep_trade_totals(
     lines: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Keep the trade totals current. A line counts once, however much later it is sent again."""
     table = trade_totals(warehouse)
     totals = (
@@ -74,12 +74,12 @@ def keep_trade_totals(
             F.sum("qty").alias("total_qty"),
         )
     )
-    return start(_merging_into(table, totals), warehouse, "trade_totals", interval)
+    return [start(_merging_into(table, totals), warehouse, "trade_totals", interval)]
 
 
 def keep_segment_totals(
     returns: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Keep the segment totals current. A late return counts toward its own year."""
     table = segment_totals(warehouse)
     totals = (
@@ -91,4 +91,4 @@ def keep_segment_totals(
             F.max(F.when(F.col("month").between(1, 12), F.col("month"))).alias("latest_month"),
         )
     )
-    return start(_merging_into(table, totals), warehouse, "segment_totals", interval)
+    return [start(_merging_into(table, totals), warehouse, "segment_totals", interval)]
