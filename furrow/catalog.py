@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,15 +23,19 @@ PACKAGES = (
 )
 
 
-def all_queries() -> dict[str, Query]:
-    """Every public function of a ``queries`` module that returns a DataFrame."""
-    modules = (import_module(f"furrow.{package}.queries") for package in PACKAGES)
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions of a ``queries`` module that return a DataFrame."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and function.__annotations__.get("return") is DataFrame
         and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of all packages."""
+    modules = (import_module(f"furrow.{package}.queries") for package in PACKAGES)
+    return {name: query for module in modules for name, query in queries_of(module).items()}

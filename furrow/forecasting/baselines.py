@@ -32,17 +32,21 @@ def flat_growth_forecast(
     )
 
 
-def drift_forecast(series: Series, since: int, anchor: str = "max") -> DataFrame:
+def drift_forecast(
+    series: Series, since: int, anchor: str = "max", anchor_since: int | None = None
+) -> DataFrame:
     """The next period from the mean change since ``since``, give or take one deviation.
 
-    Changes and averages are taken first, so the earliest recent row still sees its predecessors.
+    The anchor is taken from the same periods, or from ``anchor_since`` on if that is earlier.
+    Changes and averages come first, so the earliest row used still sees its predecessors.
     """
+    period, change = F.col(series.period), period_delta(as_double(series.value), series.window)
     recent = series.rows.withColumns(
         {
-            "delta": period_delta(as_double(series.value), series.window),
+            "delta": F.when(period >= since, change),
             "ma3": trailing_average(series.value, series.window, 3),
         }
-    ).where(F.col(series.period) >= since)
+    ).where(period >= (since if anchor_since is None else min(since, anchor_since)))
     drift, deviation = F.avg("delta"), F.stddev_samp("delta")
     forecast = _level(series, series.value, anchor) + drift
     return recent.groupBy(*series.keys).agg(

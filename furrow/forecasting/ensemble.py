@@ -10,6 +10,7 @@ from furrow.forecasting.fitting import Fit, with_fits
 from furrow.forecasting.holt import HOLT
 from furrow.forecasting.series import Series, each_of
 from furrow.forecasting.trend import solve_trend, trend_at, trend_sums
+from furrow.functions.display import grouped_text, lakh_range_text, lakh_text
 from furrow.functions.fiscal import fiscal_label
 from furrow.functions.numeric import truncated
 
@@ -67,6 +68,18 @@ def forecast_report(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def comparison_table(forecasts: DataFrame) -> DataFrame:
+    """Markets' forecasts as report text: each member, the blend and its range."""
+    figures = (*WEIGHTS, "ensemble_units")
+    return forecasts.select(
+        "market_id",
+        fiscal_label("year_start").alias("fiscal_year"),
+        *(grouped_text(name).alias(name.replace("_units", "_text")) for name in figures),
+        lakh_text("ensemble_units").alias("ensemble_lakh_text"),
+        lakh_range_text(*BOUNDS).alias("band_text"),
+    )
+
+
 def accuracy_report(forecasts: DataFrame, year: int) -> DataFrame:
     """How well each market's members did. Every forecast year repeats that, so one is picked."""
     return forecasts.where(F.col("year_start") == year).select(

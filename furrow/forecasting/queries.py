@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.forecasting import arima, baselines, holt, planning, scenarios, stationarity, trend
+from furrow.forecasting.ensemble import accuracy_report, comparison_table, ensemble_forecast
 from furrow.forecasting.series import Series
 from furrow.functions.fiscal import fiscal_label
 from furrow.plans.markets import sales_series
@@ -96,6 +97,18 @@ def holt_forecast_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three models' forecasts beside their blend, as report text."""
+    blend = ensemble_forecast(market_sales(spark, data_dir), REPORT_CUTOFF, FORECAST_YEARS)
+    return comparison_table(blend)
+
+
+def forecast_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market, the held-out error of Holt and ARIMA and the fit of the parabola."""
+    blend = ensemble_forecast(market_sales(spark, data_dir), REPORT_CUTOFF, FORECAST_YEARS)
+    return accuracy_report(blend, FORECAST_YEARS[0])
+
+
 def segment_mix_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's coming horsepower mix, applied to the planned totals."""
     return planning.segment_mix_forecast(read_table(spark, data_dir, "segment_sales"))

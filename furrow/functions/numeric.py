@@ -54,6 +54,15 @@ def percent_change(value: ColumnOrName, base: ColumnOrName, places: int | None)
     return percent_of(as_double(value) - as_double(base), base, places)
 
 
+def compound_growth_pct(
+    value: ColumnOrName, base: ColumnOrName, periods: Column, places: int | None
+) -> Column:
+    """The steady growth per period that leads from a positive ``base`` to ``value``, in percent."""
+    value, base = as_double(value), as_double(base)
+    factor = F.pow(F.try_divide(value, base), F.try_divide(F.lit(1), periods))
+    return F.when((base > 0) & (value >= 0), rounded((factor - 1) * 100, places))
+
+
 def unit_value(value: ColumnOrName, quantity: ColumnOrName) -> Column:
     """The value of one unit as a whole number; null unless the quantity is positive."""
     quantity = as_column(quantity)

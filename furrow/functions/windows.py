@@ -11,7 +11,7 @@ from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import ColumnOrName, as_column
-from furrow.functions.numeric import as_double, percent_change, rounded
+from furrow.functions.numeric import compound_growth_pct, percent_change
 
 
 def series_window(keys: Sequence[ColumnOrName], period: ColumnOrName) -> WindowSpec:
@@ -32,14 +32,8 @@ def growth_pct(
 
 
 def rolling_cagr(value: ColumnOrName, series: WindowSpec, periods: int = 5) -> Column:
-    """Compound growth per row over the last ``periods`` rows, in percent.
-
-    Null unless the base is positive and the value is not negative.
-    """
-    value = as_double(value)
-    base = F.lag(value, periods).over(series)
-    rate = (F.pow(F.try_divide(value, base), 1 / periods) - 1) * 100
-    return F.when((base > 0) & (value >= 0), rounded(rate, 2))
+    """Compound growth per row over the last ``periods`` rows, in percent."""
+    return compound_growth_pct(value, F.lag(value, periods).over(series), F.lit(periods), 2)
 
 
 def centered_average(value: ColumnOrName, series: WindowSpec, reach: int = 1) -> Column:

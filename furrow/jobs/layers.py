@@ -12,7 +12,7 @@ from furrow.plans.gold import prices, standings, volumes
 from furrow.plans.gold.queries import GOLD_QUERIES
 from furrow.plans.silver import brands, economy, sales, supply
 from furrow.plans.silver.queries import SILVER_QUERIES
-from furrow.sources.lineage import SOURCE_FILE, with_lineage
+from furrow.sources.lineage import SOURCE_FILE
 from furrow.sources.tables import SCHEMAS
 from furrow.sources.text_files import read_csv
 from furrow.sources.warehouse import Warehouse
@@ -62,13 +62,6 @@ def csv_manifest(
     ]
 
 
-def _store(
-    warehouse: Warehouse, layer: str, tables: Mapping[str, DataFrame], run_time: str
-) -> dict[str, int]:
-    stamped = {name: with_lineage(rows, layer, run_time) for name, rows in tables.items()}
-    return warehouse.replace_all(layer, stamped)
-
-
 def load_bronze(
     warehouse: Warehouse,
     manifest: Iterable[CsvSource],
@@ -84,7 +77,7 @@ def load_bronze(
     }
     if landed_files is not None:
         tables["land_use"] = landed.land_use(landed_files)
-    return _store(warehouse, "bronze", tables, run_time)
+    return warehouse.replace_all("bronze", tables, run_time)
 
 
 def build_silver(
@@ -109,11 +102,11 @@ def build_silver(
     }
     if "land_use" in bronze:
         cleaned["silver_land_use"] = economy.arable_land(bronze["land_use"], country_codes)
-    counts = _store(warehouse, "silver", cleaned, run_time)
+    counts = warehouse.replace_all("silver", cleaned, run_time)
 
     sources = ("silver_annual_sales", "silver_segment_sales", "silver_production")
     unified = sales.unified_sales(*warehouse.read_all("silver", sources).values(), markets)
-    return counts | _store(warehouse, "silver", {"silver_unified_sales": unified}, run_time)
+    return counts | warehouse.replace_all("silver", {"silver_unified_sales": unified}, run_time)
 
 
 def build_gold(warehouse: Warehouse, run_time: str) -> dict[str, int]:
@@ -130,4 +123,4 @@ def build_gold(warehouse: Warehouse, run_time: str) -> dict[str, int]:
         "gold_top_exporters": standings.top_exporters(silver["silver_trade_flows"]),
         "gold_brand_share": standings.brand_share(silver["silver_brands"]),
     }
-    return _store(warehouse, "gold", kpis, run_time)
+    return warehouse.replace_all("gold", kpis, run_time)

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.jobs import layers
+from furrow.operators.revisions import latest_per_key
 from furrow.quality import gates
 from furrow.quality.checks import apply_gate
-from furrow.sources.lineage import RUN_TIME_COLUMNS, layers_between
+from furrow.sources.inventory import table_inventory
+from furrow.sources.lineage import layers_between
 from furrow.sources.tables import read_table, read_tables
 from furrow.sources.warehouse import REPORTS, Warehouse
 
@@ -61,15 +63,13 @@ def run_gate(warehouse: Warehouse, layer: str, enforce: bool = True) -> None:
 
 
 def stored_runs(warehouse: Warehouse) -> DataFrame:
-    """Per table of the refresh: its ``row_count`` and the ``run_time`` stamped on its rows."""
-    parts = (
-        rows.agg(
-            F.lit(layer).alias("layer"),
-            F.lit(table).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.max(RUN_TIME_COLUMNS[layer]).alias("run_time"),
+    """Per table of the refresh: its stored ``row_count`` and the ``run_time`` of its last load."""
+
+    def listing(layer: str) -> DataFrame:
+        runs = latest_per_key(warehouse.history(layer), ["table_name"], "version")
+        sizes = table_inventory(warehouse, layer, layers.TABLES[layer])
+        return sizes.join(runs, "table_name", "left").select(
+            F.lit(layer).alias("layer"), "table_name", "row_count", "run_time"
         )
-        for layer, tables in layers.TABLES.items()
-        for table, rows in warehouse.read_available(layer, tables).items()
-    )
-    return reduce(DataFrame.union, parts)
+
+    return reduce(DataFrame.union, map(listing, layers.TABLES))

@@ -57,3 +57,8 @@ def fill_periods(
         F.col("_slot").alias(period),
         *(F.when(F.col("_slot") == own, F.col(name)).alias(name) for name in values),
     )
+
+
+def latest_periods(df: DataFrame, period: str, n: int = 1) -> DataFrame:
+    """The rows of the table's last ``n`` periods. Its latest period stays inside the plan."""
+    return df.where(F.col(period) > df.agg(F.max(period).cast("bigint") - n).scalar())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.numeric import as_double
 from furrow.functions.statistics import pearson
-from furrow.functions.windows import series_window
+from furrow.functions.windows import growth_pct, series_window
 from furrow.operators.correlation import pearson_pairs
 from furrow.operators.joins import join_summary
 from furrow.operators.reshape import pivot_entities
@@ -109,6 +109,24 @@ def rainfall_vs_sales(
     )
 
 
+def support_price_vs_sales(
+    sales: DataFrame, markets: DataFrame, index_series: DataFrame, since: int = 2015
+) -> DataFrame:
+    """Each market's sales beside its zone's crop support price and that price's yearly rise."""
+    years = series_window(["zone_id"], "year_start")
+    follows_on = F.lag("year_start").over(years) == F.col("year_start") - 1
+    prices = _yearly_means(index_series, ["support_price"], since - 1, None).select(
+        "zone_id",
+        "year_start",
+        as_double("mean").alias("support_price"),
+        F.when(follows_on, growth_pct("mean", years, places=1)).alias("price_hike_pct"),
+    )
+    shown, priced = sales.where(F.col("year_start") >= since), prices.dropna(subset="support_price")
+    return _beside_zone(shown, markets, priced, "inner").select(
+        "market_id", "zone_id", "year_start", "units_sold", "support_price", "price_hike_pct"
+    )
+
+
 def land_mechanisation(
     index_series: DataFrame, first_year: int = FIRST_SHOWN, last_year: int = LAST_SHOWN
 ) -> DataFrame:

@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from furrow.functions.display import lakh_text, signed_percent_text
 from furrow.functions.labels import is_selected
-from furrow.functions.numeric import exact_sum, percent_change, percent_of, row_total
+from furrow.functions.numeric import (
+    compound_growth_pct,
+    exact_sum,
+    percent_change,
+    percent_of,
+    row_total,
+)
 from furrow.functions.windows import series_window
+from furrow.operators.joins import lookup
 from furrow.operators.ranking import top_k_per_group
 from furrow.operators.reshape import unpivot_segments
 from furrow.operators.revisions import latest_per_key
+from furrow.plans.silver.brands import SHARE
 from furrow.plans.silver.sales import BANDS
 
 # The dashboard's default range of fiscal years, by start year.
@@ -41,6 +49,26 @@ def latest_sales_card(
     )
 
 
+def history_cards(series: DataFrame, brand_shares: DataFrame) -> DataFrame:
+    """Each market's best year, its compound growth from first to last year, and its top brand.
+
+    Ties go to the earlier year and to the brand whose name comes first.
+    """
+    first_year, last_year = F.min("year_start"), F.max("year_start")
+    first, last = F.min_by("units_sold", "year_start"), F.max_by("units_sold", "year_start")
+    history = series.groupBy("market_id").agg(
+        F.max_by("year_start", F.struct("units_sold", -F.col("year_start"))).alias("peak_year"),
+        F.max("units_sold").alias("peak_units"),
+        first_year.alias("first_year"),
+        last_year.alias("last_year"),
+        compound_growth_pct(last, first, last_year - first_year, 1).alias("cagr_pct"),
+    )
+    brands = brand_shares.where((F.col("brand") != REMAINDER) & F.col(SHARE).isNotNull())
+    leaders = top_k_per_group(brands, ["market_id"], [F.desc(SHARE), "brand"], k=1)
+    columns = {"leading_brand": "brand", "leading_share_pct": SHARE}
+    return lookup(history, leaders, {"market_id": "market_id"}, columns)
+
+
 def segment_mix(reports: DataFrame, selection: Collection[str] = ()) -> DataFrame:
     """Each market's latest shares of the selected bands, also rescaled to add up to 100."""
     latest = top_k_per_group(

@@ -17,6 +17,12 @@ def latest_sales_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.latest_sales_card(sales_series(read_table(spark, data_dir, "annual_sales")))
 
 
+def market_history_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's all-time peak, long-run growth and leading brand."""
+    reports, brand_shares = read_tables(spark, data_dir, "annual_sales", "brand_shares")
+    return overview.history_cards(sales_series(reports), brand_shares)
+
+
 def selected_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's latest mix of the two upper horsepower bands."""
     reports = read_table(spark, data_dir, "segment_sales")
@@ -38,6 +44,11 @@ def rainfall_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.rainfall_vs_sales(*_sales_and_setting(spark, data_dir))
 
 
+def support_price_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's sales since 2015 beside its zone's crop support price and its yearly rise."""
+    return diagnostics.support_price_vs_sales(*_sales_and_setting(spark, data_dir))
+
+
 def land_mechanisation_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether vehicle density moves with the area of arable land in each zone."""
     return diagnostics.land_mechanisation(read_table(spark, data_dir, "index_series"))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.plans.gold.queries import gold_top_exporters
+from furrow.operators.series import latest_periods
+from furrow.plans.gold.queries import gold_segment_trend, gold_top_exporters
 from furrow.plans.markets import sales_series
 from furrow.plans.reports import indices, sales, trade
 from furrow.plans.reports.analyst_sql import SALES_TREND, run_sql
@@ -22,6 +23,11 @@ def trade_flow_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade.flow_profile(read_table(spark, data_dir, "trade_flows"))
 
 
+def reporter_export_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reporter's exports over all years, to show what the country ranking leaves out."""
+    return trade.reporter_totals(silver.silver_trade_flows(spark, data_dir))
+
+
 def top_exporters_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five leading exporters of every year, ties included."""
     return trade.yearly_leaders(gold_top_exporters(spark, data_dir))
@@ -47,6 +53,11 @@ def dominant_segment_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.dominant_segment_years(silver.silver_segment_sales(spark, data_dir))
 
 
+def recent_segment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last three years of the band trend, with growth measured on the whole history."""
+    return latest_periods(gold_segment_trend(spark, data_dir), "year", n=3)
+
+
 def domestic_brand_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's share split between domestic and foreign brands."""
     return sales.domestic_brand_split(silver.silver_brands(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.numeric import MILLION, exact_ratio, exact_sum, unit_value
+from furrow.functions.numeric import BILLION, MILLION, exact_ratio, exact_sum, unit_value
 from furrow.operators.ranking import number_rows
 from furrow.operators.totals import with_median
 from furrow.plans.silver.supply import EXPORT
@@ -18,6 +18,15 @@ def flow_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def reporter_totals(flows: DataFrame) -> DataFrame:
+    """All exports of every reporter, groups of countries and unlisted codes included."""
+    exports = flows.where(F.col("flow_code") == EXPORT)
+    return exports.groupBy("reporter_name").agg(
+        exact_ratio(exact_sum("fob_value_usd"), F.lit(BILLION), 2).alias("total_fob_bn_usd"),
+        F.sum("quantity_units").alias("total_units"),
+    )
+
+
 def yearly_leaders(exporters: DataFrame, k: int = 5) -> DataFrame:
     """The exporters ranked ``k`` or better in each year, ties included."""
     leaders = exporters.where((F.col("summary_type") == "annual") & (F.col("export_rank") <= k))

@@ -36,6 +36,7 @@ def csv_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """
     text = F.ltrim("body", F.lit("\N{BYTE ORDER MARK}"))
     lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
+    # Outer generators here and below: for inner ones Spark adds a filter that parses again.
     return (
         files.select(*keep, F.transform(lines, _fields).alias("_records"))
         .withColumn("_header", F.get("_records", 0))
@@ -65,7 +66,8 @@ def infer_landed_types(files: DataFrame) -> dict[str, str]:
 
     Empty fields fit every type. One aggregation reads every value and returns a row per name.
     """
-    cells = csv_records(files, []).select("_fields", F.posexplode("_header").alias("at", "name"))
+    names = F.posexplode_outer("_header").alias("at", "name")
+    cells = csv_records(files, []).select("_fields", names)
     is_empty = _typed_field(F.col("at"), "string").isNull()
     fitting = (
         F.when(F.every(is_empty | _typed_field(F.col("at"), kind).isNotNull()), kind)

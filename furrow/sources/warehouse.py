@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from furrow.session import run_concurrently, work_folder
 from furrow.sources import folders
+from furrow.sources.lineage import with_lineage
 from furrow.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -22,7 +23,7 @@ REPORTS = "reports"
 
 HISTORY_SCHEMA = (
     "table_name string, version bigint, operation string, num_output_rows bigint, "
-    "num_files bigint, written_at timestamp"
+    "num_files bigint, written_at timestamp, run_time string"
 )
 
 # Replace every partition, and leave a marker when done, whatever the session's defaults are.
@@ -66,10 +67,20 @@ class Warehouse:
             )
 
     def replace(
-        self, layer: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
+        self,
+        layer: str,
+        table: str,
+        rows: DataFrame,
+        run_time: str | None = None,
+        partition_by: Sequence[str] = (),
     ) -> int:
-        """Replace a table's data and schema, record the load, and return the stored row count."""
+        """Replace a table's data and schema, record the load, and return the stored row count.
+
+        With a ``run_time`` the rows are stamped with the layer's lineage.
+        """
         self.create_namespace(layer)
+        if run_time:
+            rows = with_lineage(rows, layer, run_time)
         written = Observation()
         writer = (
             rows.observe(written, F.count("*").alias("rows"))
@@ -84,15 +95,18 @@ class Warehouse:
             writer.save()
         row_count = written.get["rows"]
         data_files = f"{self.path(layer, table)}/{'*/' * len(partition_by)}*.parquet"
-        self._record_load(layer, table, row_count, folders.count_matching(self.spark, data_files))
+        files = folders.count_matching(self.spark, data_files)
+        self._record(layer, table, num_output_rows=row_count, num_files=files, run_time=run_time)
         log.info("Stored %s.%s: %d rows", layer, table, row_count)
         return row_count
 
-    def replace_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    def replace_all(
+        self, layer: str, tables: Mapping[str, DataFrame], run_time: str | None = None
+    ) -> dict[str, int]:
         """Replace independent tables side by side and return their row counts."""
         self.create_namespace(layer)
         return run_concurrently(
-            self.spark, lambda table: self.replace(layer, table, tables[table]), tables
+            self.spark, lambda table: self.replace(layer, table, tables[table], run_time), tables
         )
 
     def read(self, layer: str, table: str) -> DataFrame:
@@ -132,7 +146,7 @@ class Warehouse:
     def _history_folder(self, layer: str) -> str:
         return f"{self.root}/history/{layer}"
 
-    def _record_load(self, layer: str, table: str, row_count: int, file_count: int) -> None:
+    def _record(self, layer: str, table: str, **facts: int | str | None) -> None:
         # One file per entry, so that concurrent loads never share an output committer.
         prefix = f"{self._history_folder(layer)}/{table}"
         version = folders.count_matching(self.spark, f"{prefix}.*.json")
@@ -140,8 +154,7 @@ class Warehouse:
             "table_name": table,
             "version": version,
             "operation": "overwrite",
-            "num_output_rows": row_count,
-            "num_files": file_count,
             "written_at": datetime.now(timezone.utc).isoformat(timespec="milliseconds"),
+            **facts,
         }
         folders.write_text(self.spark, f"{prefix}.{version}.json", json.dumps(entry))
