@@ -22,29 +22,30 @@ MAX_ORDER = 3
 MAX_ROOT = 0.95
 REFINEMENT_STEPS = (0.05, 0.025, 0.0125, 0.00625)
 GAUSS_NEWTON_STEPS = 10
-SPECTRUM_POINTS = 256
 
 _STATE = "c double, ar array<double>, ma array<double>, changes array<double>, errors array<double>"
 
 
 def _undo_ma(values: np.ndarray, ma: np.ndarray) -> np.ndarray:
     """The errors that give ``values`` under a moving average, errors before the start being 0."""
-    errors = []
-    for value in values:
-        errors.append(value - inner(ma, errors[::-1]))
-    return np.array(np.broadcast_arrays(*errors))
+    errors = values + np.zeros(ma.shape[1:])
+    for t in range(1, len(errors) if len(ma) else 0):
+        errors[t] -= inner(ma[:t], errors[t - 1 :: -1][: len(ma)])
+    return errors
 
 
-def _lags(values: np.ndarray, count: int) -> list[np.ndarray]:
+def _lags(values: np.ndarray, count: int) -> np.ndarray:
     """``values`` delayed by 1 to ``count`` steps, with zeros before the start."""
-    padded = np.concatenate([np.zeros_like(values[:count]), values])
-    return [padded[count - lag : -lag] for lag in range(1, count + 1)]
+    delayed = np.zeros((count, *values.shape))
+    for lag in range(1, count + 1):
+        delayed[lag - 1, lag:] = values[:-lag]
+    return delayed
 
 
 def _regress_given_ma(changes: np.ndarray, theta: np.ndarray):
     """For a given ``theta`` the errors are linear in ``c`` and ``phi``, so both are solved for."""
-    now, before = _undo_ma(changes[1:], [theta]), _undo_ma(changes[:-1], [theta])
-    one = _undo_ma(np.ones(len(now)), [theta])
+    terms = changes[1:], changes[:-1], np.ones((len(changes) - 1, 1))
+    now, before, one = (_undo_ma(term[:, None], theta[None]) for term in terms)
     now_level, before_level = (inner(one, part) / inner(one, one) for part in (now, before))
     now, before = now - now_level * one, before - before_level * one
     # Earlier changes that are all alike leave only floating-point noise to regress on.
@@ -89,9 +90,10 @@ def _fit_arma(centred: np.ndarray, p: int, q: int):
     weights, filtered, errors, sse = evaluate(np.zeros((p + q, centred.shape[1])))
     damping = np.full_like(sse, 0.1)
     for _ in range(GAUSS_NEWTON_STEPS if p + q else 0):
-        slopes = np.stack(_lags(filtered, p) + _lags(_undo_ma(errors, weights[p:]), q), axis=1)
-        normal = inner(slopes[:, None], slopes[:, :, None]) + np.eye(p + q)[..., None] * damping
-        step = np.linalg.solve(normal.T, inner(slopes, errors).T[..., None])[..., 0].T
+        slopes = np.concatenate([_lags(filtered, p), _lags(_undo_ma(errors, weights[p:]), q)])
+        normal = np.einsum("its,jts->ijs", slopes, slopes) + np.eye(p + q)[..., None] * damping
+        gradient = np.einsum("its,ts->is", slopes, errors)
+        step = np.linalg.solve(normal.T, gradient.T[..., None])[..., 0].T
         trial = evaluate(weights + step)
         better = (trial[-1] < sse) & _is_stable(-trial[0][:p]) & _is_stable(trial[0][p:])
         weights, filtered, errors, sse = (
@@ -101,23 +103,28 @@ def _fit_arma(centred: np.ndarray, p: int, q: int):
     return weights[:p], weights[p:], errors
 
 
-def _deviance(centred: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """Minus twice the exact Gaussian log-likelihood, by the Durbin-Levinson recursion."""
+def _deviance(centred: np.ndarray, n: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """Minus twice the exact Gaussian log-likelihood of the last ``n`` values (Durbin-Levinson).
+
+    The likelihood is the same in both directions of time, so the recursion starts at the end.
+    """
+    values = centred[::-1]
+    # Enough frequencies for the covariances to have died down before they wrap around.
+    frequencies = 256 * (1 + len(values) // 64)
 
     def power(polynomial: np.ndarray) -> np.ndarray:
-        response = np.fft.rfft(np.insert(polynomial, 0, 1, axis=0).T, SPECTRUM_POINTS)
+        response = np.fft.rfft(np.insert(polynomial.T, 0, 1, axis=1), frequencies)
         return response.real**2 + response.imag**2
 
-    n = len(centred)
-    covariances = np.fft.irfft(power(ma) / power(-ar))[:, :n].T.copy()
+    covariances = np.fft.irfft(power(ma) / power(-ar))[:, : len(values)].T.copy()
     predictor, variance = covariances[:0], covariances[0]
-    squares, log_variances = centred[0] ** 2 / variance, np.log(variance)
-    for t in range(1, n):
-        reflection = (covariances[t] - inner(predictor, covariances[t - 1 :: -1])) / variance
+    squares, log_variances = values[0] ** 2 / variance, np.log(variance)
+    for t in range(1, len(values)):
+        reflection = (covariances[t] - inner(predictor, covariances[t - 1 : 0 : -1])) / variance
         predictor = np.vstack([predictor - reflection * predictor[::-1], reflection])
         variance = variance * (1 - reflection**2)
-        squares += (centred[t] - inner(predictor, centred[t - 1 :: -1])) ** 2 / variance
-        log_variances += np.log(variance)
+        squares += (t < n) * (values[t] - inner(predictor, values[t - 1 :: -1])) ** 2 / variance
+        log_variances += (t < n) * np.log(variance)
     return n * (np.log(2 * np.pi * np.maximum(squares / n, 1e-24)) + 1) + log_variances
 
 
@@ -128,17 +135,18 @@ def estimate_best_order(values: np.ndarray) -> dict[str, np.ndarray]:
     A random walk with drift is among the candidates and can always be fitted.
     """
     changes = np.diff(values, axis=0)
-    n, drift = len(changes), (values[-1] - values[0]) / len(changes)
-    scale = np.sqrt(inner(changes - drift, changes - drift) / n)
+    n, drift = np.isfinite(changes).sum(axis=0), np.nanmean(changes, axis=0)
+    scale = np.nanstd(changes, axis=0)
     scale[scale == 0] = 1
-    centred = (changes - drift) / scale
+    # Padding becomes zeros, which is what the fit assumes before the start anyway.
+    centred = np.nan_to_num((changes - drift) / scale)
     best = None
     for p, q in sorted(product(range(MAX_ORDER + 1), repeat=2), key=sum):
         ar, ma, errors = _fit_arma(centred, p, q)
         fit = {
             "p": np.full(len(drift), p),
             "q": np.full(len(drift), q),
-            "aic": _deviance(centred, ar, ma) + 2 * n * np.log(scale) + 2 * (p + q + 2),
+            "aic": _deviance(centred, n, ar, ma) + 2 * n * np.log(scale) + 2 * (p + q + 2),
             "c": drift * (1 - sum(ar)),
             "ar": np.pad(ar, [(0, MAX_ORDER - p), (0, 0)]),
             "ma": np.pad(ma, [(0, MAX_ORDER - q), (0, 0)]),
@@ -173,7 +181,9 @@ def _steps_ahead(fields: Column, last_value: Column, steps: Column) -> Column:
 FIRST_ORDER_ARIMA = Model(
     estimate_first_order, f"{_STATE}, phi double, theta double, sse double", _steps_ahead
 )
-AUTO_ARIMA = Model(estimate_best_order, f"{_STATE}, p int, q int, aic double", _steps_ahead)
+AUTO_ARIMA = Model(
+    estimate_best_order, f"{_STATE}, p int, q int, aic double", _steps_ahead, padded=True
+)
 
 
 def arima_forecast(series: Series, through: int, until: int) -> DataFrame:

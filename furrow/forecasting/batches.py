@@ -1,7 +1,7 @@
 """Running a NumPy estimator over the series of each Arrow batch.
 
-An estimator gets a matrix with one row per period and one column per series, all of one length,
-and returns one array per result field. It loops over time only, never over series.
+An estimator gets a matrix with one row per period and one column per series, and returns one array
+per result field. It loops over time only, never over series.
 """
 
 import sys
@@ -21,8 +21,11 @@ Estimator = Callable[[np.ndarray], dict[str, np.ndarray]]
 SERIES_PER_CALL = 512
 
 
-def estimate(estimator: Estimator, schema: str, values: Column) -> Column:
-    """Apply ``estimator`` to an array column. A null array or a non-finite result gives null."""
+def estimate(estimator: Estimator, schema: str, values: Column, padded: bool = False) -> Column:
+    """Apply ``estimator`` to an array column. A null array or a non-finite result gives null.
+
+    The series of one call are equally long or, if ``padded``, filled up with NaN at their start.
+    """
     result_type = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(result_type)
     # Ship the estimators with the task, so that executors need no copy of this package.
@@ -30,28 +33,35 @@ def estimate(estimator: Estimator, schema: str, values: Column) -> Column:
 
     def over_batch(arrays: pa.Array) -> pa.Array:
         lengths = arrays.value_lengths().fill_null(0).to_numpy()
-        order = np.argsort(lengths, kind="stable")
+        groups = np.sign(lengths) if padded else lengths
         results = [pa.nulls(np.count_nonzero(lengths == 0), arrow_type)]
-        for length in np.unique(lengths[lengths > 0]):
-            matrix = arrays.filter(lengths == length).flatten().to_numpy().reshape(-1, length)
-            for start in range(0, len(matrix), SERIES_PER_CALL):
-                with np.errstate(all="ignore"):
-                    fields = estimator(matrix[start : start + SERIES_PER_CALL].T.copy())
-                results.append(_as_structs(fields, arrow_type))
-        return pa.concat_arrays(results).take(np.argsort(order))
+        for group in np.unique(groups[lengths > 0]):
+            alike = arrays.filter(groups == group)
+            for start in range(0, len(alike), SERIES_PER_CALL):
+                results.append(_call(estimator, alike.slice(start, SERIES_PER_CALL), arrow_type))
+        return pa.concat_arrays(results).take(np.argsort(np.argsort(groups, kind="stable")))
 
     return F.arrow_udf(over_batch, result_type)(values.cast("array<double>"))
 
 
-def _as_structs(fields: dict[str, np.ndarray], arrow_type: pa.StructType) -> pa.StructArray:
+def _call(estimator: Estimator, arrays: pa.ListArray, arrow_type: pa.StructType) -> pa.StructArray:
+    if len(arrays) == 1:
+        # NumPy sums a lone column in another order, and a result must not depend on its batch.
+        return _call(estimator, arrays.take([0, 0]), arrow_type)[:1]
+    lengths = arrays.value_lengths().to_numpy()
+    has_value = np.arange(lengths.max(), 0, -1) <= lengths[:, None]
+    matrix = np.full(has_value.shape, np.nan)
+    matrix[has_value] = arrays.flatten().to_numpy()
+    with np.errstate(all="ignore"):
+        fields = estimator(matrix.T.copy())
     finite = np.isfinite(np.vstack(list(fields.values()))).all(axis=0)
     columns = [pa.array(fields[field.name].T.tolist(), field.type) for field in arrow_type]
     return pa.StructArray.from_arrays(columns, fields=list(arrow_type), mask=pa.array(~finite))
 
 
 def inner(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Sum of products over time, always in time order, so a series' batch mates never matter."""
-    return sum(a * b for a, b in zip(left, right))
+    """The sum of products along the first axis."""
+    return np.einsum("t...,t...->...", left, right)
 
 
 def best_of(loss: np.ndarray, *candidates: np.ndarray) -> list[np.ndarray]:

@@ -21,6 +21,7 @@ class Model:
     estimator: Estimator
     schema: str
     steps_ahead: Callable[[Column, Column, Column], Column]
+    padded: bool = False
 
 
 @dataclass(frozen=True)
@@ -37,14 +38,12 @@ class Fit:
     def estimates(self) -> Column:
         """What the column holds, computed from ``points``. Short and constant series fall back."""
         training = F.filter("points", lambda point: point["period"] <= self.through)
-        values = training["value"]
-        fits = (F.array_size(values) >= MIN_TRAINING_VALUES) & (
-            F.array_min(values) < F.array_max(values)
-        )
+        model, values, n_train = self.model, training["value"], F.array_size(training)
+        fits = (n_train >= MIN_TRAINING_VALUES) & (F.array_min(values) < F.array_max(values))
         return record(
-            n_train=F.array_size(training),
+            n_train=n_train,
             last=F.try_element_at(training, F.lit(-1)),
-            fields=estimate(self.model.estimator, self.model.schema, F.when(fits, values)),
+            fields=estimate(model.estimator, model.schema, F.when(fits, values), model.padded),
         )
 
     @property

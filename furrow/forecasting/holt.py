@@ -20,7 +20,7 @@ def _smooth(values, alpha, beta, level, trend):
         prediction = level + trend
         errors.append(value - prediction)
         level, trend = prediction + alpha * errors[-1], trend + trend_gain * errors[-1]
-    return errors, level, trend
+    return np.array(np.broadcast_arrays(*errors)), level, trend
 
 
 def _best_start(values, alpha, beta):

@@ -13,7 +13,7 @@ from furrow.plans.markets import with_market
 from furrow.session import run_together
 from furrow.sources.inventory import table_inventory
 from furrow.sources.lineage import layers_between
-from furrow.sources.tables import read_table
+from furrow.sources.tables import read_landed_files, read_table
 from furrow.sources.warehouse import REPORTS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -110,7 +110,7 @@ def run_feed_refresh(
     """
     spark, table_dir = warehouse.spark, table_dir or input_dir
     stages = layers_between(first_stage, last_stage)
-    landed_files = read_table(spark, table_dir, "landed_files")
+    landed_files = read_landed_files(spark, table_dir)
     markets = read_table(spark, table_dir, "markets")
     if "bronze" in stages:
         load_bronze(warehouse, input_dir, landed_files)

@@ -16,7 +16,7 @@ from furrow.plans.gold.queries import GOLD_QUERIES
 from furrow.session import work_folder
 from furrow.sources.inventory import table_inventory
 from furrow.sources.lineage import current_run_time
-from furrow.sources.tables import read_table, read_tables
+from furrow.sources.tables import read_landed_files, read_table, read_tables
 from furrow.sources.warehouse import Warehouse
 
 # Columns whose values depend on which of two differing copies of a customs line is kept.
@@ -31,7 +31,7 @@ def _stored(spark: SparkSession, layer: str, table: str, rows: DataFrame) -> Dat
 
 def _stored_responses(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    feeds.load_responses(warehouse, read_table(spark, data_dir, "landed_files"), feed)
+    feeds.load_responses(warehouse, read_landed_files(spark, data_dir), feed)
     return warehouse.read("bronze", f"bronze_{feed}_responses")
 
 
@@ -40,7 +40,7 @@ def _stored_silver(spark: SparkSession, data_dir: str, sources: Iterable[str]) -
 
     def bronze(name: str) -> DataFrame:
         if name == "land_use":
-            return landed.land_use(read_table(spark, data_dir, "landed_files"))
+            return landed.land_use(read_landed_files(spark, data_dir))
         return read_table(spark, data_dir, name)
 
     warehouse = Warehouse.temporary(spark)
@@ -53,7 +53,7 @@ def _stored_silver(spark: SparkSession, data_dir: str, sources: Iterable[str]) -
 def bronze_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed land-use CSV files into a typed bronze table."""
     warehouse = Warehouse.temporary(spark)
-    landed_files = read_table(spark, data_dir, "landed_files")
+    landed_files = read_landed_files(spark, data_dir)
     layers.load_bronze(warehouse, [], current_run_time(), landed_files)
     return warehouse.read("bronze", "land_use").drop("_ingested_at", "_bronze_layer")
 
@@ -70,7 +70,7 @@ def bronze_series_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_chain_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed value-chain files, with names from their headers and inferred types."""
-    stages = landed.value_chain(read_table(spark, data_dir, "landed_files"))
+    stages = landed.value_chain(read_landed_files(spark, data_dir))
     return _stored(spark, "gold", "value_chain_inferred_load", stages)
 
 

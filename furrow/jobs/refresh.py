@@ -12,7 +12,7 @@ from furrow.quality import gates
 from furrow.quality.checks import apply_gate
 from furrow.sources.inventory import table_inventory
 from furrow.sources.lineage import layers_between
-from furrow.sources.tables import read_table, read_tables
+from furrow.sources.tables import read_landed_files, read_tables
 from furrow.sources.warehouse import REPORTS, Warehouse
 
 GATES = {"silver": gates.silver_gate, "gold": gates.gold_gate}
@@ -41,7 +41,7 @@ def run_refresh(
     stages = layers_between(first_stage, last_stage)
     if "bronze" in stages:
         manifest = layers.csv_manifest(input_dir, single_line=single_line)
-        landed_files = read_table(spark, table_dir, "landed_files")
+        landed_files = read_landed_files(spark, table_dir)
         layers.load_bronze(warehouse, manifest, run_time, landed_files)
     if "silver" in stages:
         bronze = warehouse.read_all("bronze", layers.TABLES["bronze"])

@@ -40,22 +40,21 @@ def rank_within(
     return join_summary(df, ranks, [*by, value])
 
 
-def rank_and_share(
+def value_standings(
     df: DataFrame, by: Sequence[str], value: str, rank: str, share: str, places: int = 2
 ) -> DataFrame:
-    """Add each row's rank (largest first, nulls last) and its percentage of the group's total.
+    """Per group and distinct value: its rank (largest first, nulls last) and share of the total.
 
-    Meant for values on a coarse scale, such as published shares: the window sees one row per
-    distinct value of a group.
+    Meant for values on a coarse scale, such as published shares, of which a group has few. Attach
+    the result to the rows with ``join_summary``.
     """
     levels = df.groupBy(*by, value).agg(F.count("*").alias("_rows"), exact_sum(value).alias("_sum"))
-    standings = levels.select(
+    return levels.select(
         *by,
         value,
         (_rows_before(by, F.desc_nulls_last(value)) + 1).alias(rank),
         percent_of(value, F.sum("_sum").over(Window.partitionBy(*by)), places).alias(share),
     )
-    return join_summary(df, standings, [*by, value])
 
 
 def top_k_per_group(

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.plans.bronze import landed
-from furrow.sources.tables import read_table
+from furrow.sources.tables import read_landed_files
 
 
 def response_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every landed API response, whether it was loaded or why it was skipped."""
-    return landed.response_statuses(read_table(spark, data_dir, "landed_files"))
+    return landed.response_statuses(read_landed_files(spark, data_dir))

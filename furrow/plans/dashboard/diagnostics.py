@@ -69,10 +69,13 @@ def driver_correlations(
     lags = F.map_from_arrays(F.lit(names), F.lit([spec.lag_years for spec in demand_drivers]))
     shifted = (
         _yearly_means(index_series, names, first_year, last_year)
+        .withColumn("mean", as_double("mean"))
         .withColumn("year_start", F.col("year_start") + lags[F.col("series_id")])
         .where(F.col("year_start").between(first_year, last_year))
     )
     paired = _beside_zone(sales, markets, _side_by_side(shifted, names), "left")
+    # A market's few rows weigh less in a shuffle than partial correlations of each would.
+    paired = paired.repartition("market_id")
     pairs = pearson_pairs(paired, ["market_id"], [(name, "units_sold") for name in names], 3)
 
     raw_r = F.when(F.col("n") < MIN_PAIRS, 0.0).otherwise(F.col("pearson_r"))

@@ -7,20 +7,14 @@ from pyspark.sql import functions as F
 
 from furrow.functions.display import lakh_text, signed_percent_text
 from furrow.functions.labels import is_selected
-from furrow.functions.numeric import (
-    compound_growth_pct,
-    exact_sum,
-    percent_change,
-    percent_of,
-    row_total,
-)
+from furrow.functions.numeric import compound_growth_pct, exact_sum, percent_change, percent_of
 from furrow.functions.windows import series_window
 from furrow.operators.joins import lookup
 from furrow.operators.ranking import top_k_per_group
 from furrow.operators.reshape import unpivot_segments
 from furrow.operators.revisions import latest_per_key
 from furrow.plans.silver.brands import SHARE
-from furrow.plans.silver.sales import BANDS
+from furrow.plans.silver.sales import BANDS, segment_total
 
 # The dashboard's default range of fiscal years, by start year.
 FIRST_SHOWN, LAST_SHOWN = 2010, 2024
@@ -76,7 +70,7 @@ def segment_mix(reports: DataFrame, selection: Collection[str] = ()) -> DataFram
         by=["market_id"],
         order=[F.desc("year"), F.desc("report_id")],
         k=1,
-    ).withColumn("total", row_total(list(BANDS.values()), reported="total_2wd_4wd"))
+    ).withColumn("total", segment_total())
     shares = (
         unpivot_segments(latest, ["market_id", "year", "total"], BANDS, "hp_category", "units")
         .where(is_selected("hp_category", selection))

@@ -6,11 +6,10 @@ markets after they have aggregated.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions import fiscal
-from furrow.functions.columns import record, rows_of
 from furrow.functions.labels import recode
 from furrow.functions.numeric import THOUSAND, as_double, truncated
 from furrow.functions.parsing import parse_date, parse_decimal, parse_integer
@@ -49,23 +48,22 @@ def monthly_sales(raw: DataFrame) -> DataFrame:
     )
 
 
+def month_and_season() -> list[Column]:
+    """``month_num`` with its name and its crop season."""
+    return [
+        F.col("month_num"),
+        fiscal.month_name("month_num").alias("month_name"),
+        fiscal.season_of("month_num", fiscal.CROP_SEASONS).alias("season"),
+    ]
+
+
 def monthly_estimates(yearly: DataFrame, weights: Sequence[float] = MONTH_WEIGHTS) -> DataFrame:
     """Twelve estimates per cleaned fiscal-year row, cut to whole units, by crop season."""
-    months = (
-        record(
-            month_num=F.lit(month),
-            month_name=fiscal.month_name(F.lit(month)),
-            season=fiscal.season_of(F.lit(month), fiscal.CROP_SEASONS),
-            pct_share=F.lit(float(weight)),
-        )
-        for month, weight in enumerate(weights, start=1)
-    )
-    kept = yearly.drop("units_sold", "units_sold_thousands", "notes").columns
-    return yearly.select("*", rows_of(months)).select(
-        *kept,
-        "month_num",
-        "month_name",
-        "season",
+    months = F.posexplode(F.lit([float(weight) for weight in weights])).alias("at", "pct_share")
+    monthly = yearly.select("*", months).withColumn("month_num", F.col("at") + 1)
+    return monthly.select(
+        *yearly.drop("units_sold", "units_sold_thousands", "notes").columns,
+        *month_and_season(),
         truncated(as_double("units_sold") * F.col("pct_share") / 100).alias("estimated_units"),
         "pct_share",
     )

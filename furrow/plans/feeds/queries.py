@@ -5,13 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow.plans.bronze import landed
 from furrow.plans.feeds import cleaning, summaries
 from furrow.plans.markets import with_market
-from furrow.sources.tables import read_table, read_tables
+from furrow.sources.tables import read_landed_files, read_table, read_tables, spread_if_small
+
+
+def _fiscal_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    # These rows compress to a few bytes each, and each is parsed and may become twelve.
+    raw = spread_if_small(read_table(spark, data_dir, "fiscal_sales"), bytes_per_task=2**17)
+    return cleaning.fiscal_sales(raw)
 
 
 def clean_fiscal_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hauler rows of the fiscal-year feed, with parsed years and units."""
-    raw, markets = read_tables(spark, data_dir, "fiscal_sales", "markets")
-    return with_market(cleaning.fiscal_sales(raw), markets, "country")
+    markets = read_table(spark, data_dir, "markets")
+    return with_market(_fiscal_years(spark, data_dir), markets, "country")
 
 
 def clean_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,29 +33,25 @@ def estimate_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed trade records that have a positive value."""
-    return cleaning.trade(landed.trade_responses(read_table(spark, data_dir, "landed_files")))
+    return cleaning.trade(landed.trade_responses(read_landed_files(spark, data_dir)))
 
 
 def clean_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price observations since 2000 as dates and positive numbers."""
-    files = read_table(spark, data_dir, "landed_files")
-    return cleaning.price_index(landed.series_responses(files))
+    return cleaning.price_index(landed.series_responses(read_landed_files(spark, data_dir)))
 
 
 def market_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly volume and growth per market from both sales feeds."""
-    fiscal, monthly, markets = read_tables(
-        spark, data_dir, "fiscal_sales", "monthly_sales", "markets"
-    )
+    monthly, markets = read_tables(spark, data_dir, "monthly_sales", "markets")
     return summaries.market_growth(
-        cleaning.fiscal_sales(fiscal), cleaning.monthly_sales(monthly), markets
+        _fiscal_years(spark, data_dir), cleaning.monthly_sales(monthly), markets
     )
 
 
 def seasonality_vs_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's average month beside the same month of 2023."""
-    yearly = cleaning.fiscal_sales(read_table(spark, data_dir, "fiscal_sales"))
-    return summaries.seasonality_vs_year(cleaning.monthly_estimates(yearly))
+    return summaries.seasonality_vs_year(cleaning.monthly_estimates(_fiscal_years(spark, data_dir)))
 
 
 def segment_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from furrow.functions.columns import aliased
 from furrow.functions.labels import recode
 from furrow.functions.numeric import (
     BILLION,
@@ -16,6 +17,7 @@ from furrow.functions.numeric import (
 from furrow.functions.statistics import pearson
 from furrow.functions.windows import series_window
 from furrow.operators.ranking import top_k_of_latest
+from furrow.plans.feeds.cleaning import month_and_season
 from furrow.plans.markets import with_market
 from furrow.plans.silver.supply import EXPORT
 
@@ -55,12 +57,14 @@ def market_growth(fiscal: DataFrame, monthly: DataFrame, markets: DataFrame) ->
 def seasonality_vs_year(estimates: DataFrame, focus_year: int = 2023) -> DataFrame:
     """Each market's average month beside the same month of ``focus_year``."""
     in_focus = F.when(F.col("calendar_year") == focus_year, F.col("estimated_units"))
-    return estimates.groupBy("market_id", "month_num", "month_name", "season").agg(
-        F.round(F.avg("pct_share"), 2).alias("avg_pct_share"),
-        rescale(F.avg("estimated_units"), THOUSAND, 1).alias("avg_units_thousands"),
-        F.count("calendar_year").alias("years_of_data"),
-        rescale(F.sum(in_focus), THOUSAND, 1).alias("focus_units_thousands"),
-    )
+    measures = {
+        "avg_pct_share": F.round(F.avg("pct_share"), 2),
+        "avg_units_thousands": rescale(F.avg("estimated_units"), THOUSAND, 1),
+        "years_of_data": F.count("calendar_year"),
+        "focus_units_thousands": rescale(F.sum(in_focus), THOUSAND, 1),
+    }
+    months = estimates.groupBy("market_id", "month_num").agg(*aliased(measures))
+    return months.select("market_id", *month_and_season(), *measures)
 
 
 def segment_share_by_year(monthly: DataFrame, markets: DataFrame) -> DataFrame:

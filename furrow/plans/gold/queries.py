@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.plans.gold import headlines, prices, standings, volumes
 from furrow.plans.silver import queries as silver
-from furrow.plans.silver.sales import seasonal_months
+from furrow.plans.silver.sales import seasonal_months, standing_annual
 from furrow.sources.tables import read_table
 
 
@@ -45,7 +45,7 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest world figures, the five largest countries, the peak month and the top exporter."""
     return headlines.headline_cards(
         gold_market_summary(spark, data_dir),
-        silver.silver_annual_sales(spark, data_dir),
+        standing_annual(read_table(spark, data_dir, "annual_sales")),
         read_table(spark, data_dir, "month_profile"),
         gold_top_exporters(spark, data_dir),
     )

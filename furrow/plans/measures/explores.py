@@ -85,7 +85,11 @@ def value_chain_measures(stages: DataFrame, levels: Levels) -> DataFrame:
 
 
 def market_seasonality(
-    market_growth: DataFrame, annual: DataFrame, profile: DataFrame, home: str = HOME_COUNTRY
+    market_growth: DataFrame,
+    annual: DataFrame,
+    profile: DataFrame,
+    markets: DataFrame,
+    home: str = HOME_COUNTRY,
 ) -> DataFrame:
     """Yearly volumes per country, beside the monthly demand of the ``home`` country's markets.
 
@@ -101,8 +105,9 @@ def market_seasonality(
         exact_sum("avg_share_pct").alias("shares"),
     )
     demand = (
-        shares.join(annual, "market_id")
-        .groupBy("market_id", F.col("calendar_year").alias("year"), F.lit(home).alias("country"))
+        shares.join(markets.where(F.col("country") == home), "market_id", "left_semi")
+        .join(annual, "market_id")
+        .groupBy("market_id", F.col("calendar_year").alias("year"))
         .agg(
             F.sum(monthly_estimate() * F.col("month_rows")).alias("estimated_units"),
             *(F.sum(name).alias(name) for name in ("month_rows", "known_shares", "shares")),
@@ -110,7 +115,7 @@ def market_seasonality(
     )
     mean_share = F.try_divide(as_double(F.sum("shares")), F.sum("known_shares"))
     return (
-        volumes.join(demand, ["market_id", "year", "country"], "left")
+        volumes.join(demand, ["market_id", "year"], "left")
         .groupBy("country", "year")
         .agg(
             F.sum("market_rows").alias("market_rows"),

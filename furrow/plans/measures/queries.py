@@ -6,8 +6,8 @@ from furrow.functions.labels import surrogate_key
 from furrow.plans.bronze import landed
 from furrow.plans.feeds import queries as feeds
 from furrow.plans.measures import explores
-from furrow.plans.silver.queries import silver_annual_sales
-from furrow.sources.tables import read_table
+from furrow.plans.silver.sales import standing_annual
+from furrow.sources.tables import read_landed_files, read_table, read_tables
 
 
 def _with_row_key(measures: DataFrame, *dimensions: str) -> DataFrame:
@@ -55,7 +55,7 @@ def exporter_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_chain_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stacked margins and stage counts by zone and by stage."""
-    stages = landed.value_chain(read_table(spark, data_dir, "landed_files"))
+    stages = landed.value_chain(read_landed_files(spark, data_dir))
     return explores.value_chain_measures(stages, {"zone": ["zone_id"], "stage": ["stage"]})
 
 
@@ -63,6 +63,6 @@ def market_seasonality_explore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly volumes per country, beside monthly demand for the home country only."""
     return explores.market_seasonality(
         feeds.market_growth(spark, data_dir),
-        silver_annual_sales(spark, data_dir),
-        read_table(spark, data_dir, "month_profile"),
+        standing_annual(read_table(spark, data_dir, "annual_sales")),
+        *read_tables(spark, data_dir, "month_profile", "markets"),
     )

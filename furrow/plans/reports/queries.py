@@ -8,8 +8,8 @@ from furrow.plans.markets import sales_series
 from furrow.plans.reports import indices, sales, trade
 from furrow.plans.reports.analyst_sql import SALES_TREND, run_sql
 from furrow.plans.silver import queries as silver
-from furrow.plans.silver.sales import seasonal_months
-from furrow.sources.tables import read_table
+from furrow.plans.silver.sales import seasonal_months, standing_annual
+from furrow.sources.tables import read_table, read_tables
 
 
 def sql_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +65,8 @@ def domestic_brand_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean monthly demand in each market's high, medium and low season."""
-    profile = seasonal_months(read_table(spark, data_dir, "month_profile"))
-    return sales.season_profile(silver.silver_annual_sales(spark, data_dir), profile)
+    reports, profile = read_tables(spark, data_dir, "annual_sales", "month_profile")
+    return sales.season_profile(standing_annual(reports), seasonal_months(profile))
 
 
 def monthly_trend_on_spine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.parsing import parse_range
-from furrow.operators.ranking import rank_and_share
+from furrow.operators.joins import join_summary
+from furrow.operators.ranking import value_standings
 from furrow.plans.markets import with_market
 
 SHARE = "market_share_2023_pct"
@@ -16,9 +17,11 @@ def ranked_brands(brand_shares: DataFrame, markets: DataFrame) -> DataFrame:
 
     A market's remainder row is ranked like any brand.
     """
-    ranked = rank_and_share(brand_shares, ["market_id"], SHARE, "rank", NORMALISED_SHARE)
+    standings = value_standings(brand_shares, ["market_id"], SHARE, "rank", NORMALISED_SHARE)
+    # The country travels with the standings, so that the wide rows are joined only once.
+    summary = with_market(standings, markets, "country")
     hp_min, hp_max = parse_range("hp_range_focus")
-    return with_market(ranked, markets, "country").select(
+    return join_summary(brand_shares, summary, ["market_id", SHARE]).select(
         "market_id",
         F.col("rank").cast("int").alias("market_share_rank"),
         "brand",

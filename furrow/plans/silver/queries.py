@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.plans.bronze import landed
 from furrow.plans.silver import brands, economy, sales, supply
-from furrow.sources.tables import read_table, read_tables
+from furrow.sources.tables import read_landed_files, read_table, read_tables
 
 
 def silver_annual_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,15 +44,15 @@ def silver_annual_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arable land of listed countries since 1990."""
-    files, country_codes = read_tables(spark, data_dir, "landed_files", "country_codes")
-    return economy.arable_land(landed.land_use(files), country_codes)
+    records = landed.land_use(read_landed_files(spark, data_dir))
+    return economy.arable_land(records, read_table(spark, data_dir, "country_codes"))
 
 
 def silver_unified_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales sources in one long table, with estimates only where retail figures are missing."""
     return sales.unified_sales(
-        silver_annual_sales(spark, data_dir),
-        silver_segment_sales(spark, data_dir),
+        sales.standing_annual(read_table(spark, data_dir, "annual_sales")),
+        sales.standing_segments(read_table(spark, data_dir, "segment_sales")),
         supply.named_production(*read_tables(spark, data_dir, "production", "country_codes")),
         read_table(spark, data_dir, "markets"),
     )

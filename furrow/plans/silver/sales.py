@@ -1,6 +1,6 @@
 """Retail sales by year, month and horsepower band, and the long table that unites them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.fiscal import DEMAND_SEASONS, calendar_month, season_of
@@ -21,15 +21,30 @@ BANDS = {"<40HP": "under_40hp_units", "40-100HP": "hp40_to_100_units", "100+HP":
 ALL_BANDS = "all"
 
 
+def standing_annual(reports: DataFrame) -> DataFrame:
+    """The annual reports that stand, each dated by the year in which its fiscal year ends."""
+    return current_reports(reports, "year_start").withColumn("calendar_year", F.col("year_end"))
+
+
+def segment_total() -> Column:
+    """A segment report's own total or, without one, the sum of its bands."""
+    return row_total(list(BANDS.values()), reported="total_2wd_4wd")
+
+
+def standing_segments(reports: DataFrame) -> DataFrame:
+    """The segment reports that stand, with their ``total_units``."""
+    return current_reports(reports, "year").withColumn("total_units", segment_total())
+
+
 def annual_sales(reports: DataFrame) -> DataFrame:
     """Each market's standing figure per fiscal year, with growth and a centred average."""
     years = series_window(["market_id"], "year_start")
-    return current_reports(reports, "year_start").select(
+    return standing_annual(reports).select(
         "market_id",
         "fiscal_year",
         "year_start",
         "year_end",
-        F.col("year_end").alias("calendar_year"),
+        "calendar_year",
         "total_units_sold",
         growth_pct("total_units_sold", years).alias("yoy_growth_pct"),
         F.round(centered_average("total_units_sold", years)).alias("rolling_avg_3yr"),
@@ -70,10 +85,7 @@ def segment_sales(reports: DataFrame) -> DataFrame:
     """Each market's standing band figures per year, with shares, growth and the leading band."""
     years = series_window(["market_id"], "year")
     bands = list(BANDS.values())
-    totalled = current_reports(reports, "year").withColumn(
-        "total_units", row_total(bands, reported="total_2wd_4wd")
-    )
-    return totalled.select(
+    return standing_segments(reports).select(
         "market_id",
         "year",
         *bands,
@@ -108,7 +120,7 @@ def unified_sales(
     ).withColumn("source", F.lit("segment"))
     retail = with_market(yearly.unionByName(banded), markets, "country", "country_code")
 
-    reporting = annual.select("market_id").union(segments.select("market_id")).distinct()
+    reporting = annual.select("market_id").distinct().union(segments.select("market_id").distinct())
     estimates = join_summary(production, reporting, ["market_id"], "left_anti").select(
         "market_id",
         "year",

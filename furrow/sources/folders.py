@@ -1,10 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,6 +31,12 @@ def create_temporary(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named as ``DataFrame.inputFiles`` names it."""
+    system, location = _locate(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def count_matching(spark: SparkSession, pattern: str) -> int:
     """The number of files and folders that match a glob pattern."""
     system, location = _locate(spark, pattern)

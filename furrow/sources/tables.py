@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from furrow.sources import folders
+
+FEW_FILES, SMALL_TABLE_BYTES = 8, 2**29
+
 SCHEMAS = {
     "country_codes": "m49_code bigint, iso2_code string, country_name string",
     "markets": (
@@ -67,6 +71,26 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def spread_if_small(table: DataFrame, bytes_per_task: int) -> DataFrame:
+    """Share a table of a few small files among more tasks, ahead of costly work on each row.
+
+    Spark sizes scan tasks by bytes, which would leave most cores idle. A table that is large, or
+    has files enough, is returned as it is.
+    """
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= min(cores, FEW_FILES):
+        return table
+    size = sum(folders.file_size(spark, file) for file in files)
+    tasks = min(cores, size // bytes_per_task)
+    return table.repartition(tasks) if tasks > len(files) and size < SMALL_TABLE_BYTES else table
+
+
+def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed downloads, ready to be parsed."""
+    return spread_if_small(read_table(spark, data_dir, "landed_files"), bytes_per_task=2**19)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few constant rows that live in the plan, so reading them starts no Python worker."""
     records = F.array(*(F.struct(*map(F.lit, row)) for row in rows))

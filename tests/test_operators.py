@@ -65,11 +65,12 @@ def test_rank_within_for_any_bucket_width(rows, bucket_width):
     assert_same_rows(ranked.collect(), [(g, s, v, rank_of(g, v)) for g, s, v in ROWS])
 
 
-def test_rank_and_share(rows):
+def test_value_standings(rows):
     def share(group, value):
         return None if value is None else value / sum(values_of(group)) * 100
 
-    ranked = ranking.rank_and_share(rows, ["grp"], "v", "rank", "share", places=12)
+    standings = ranking.value_standings(rows, ["grp"], "v", "rank", "share", places=12)
+    ranked = joins.join_summary(rows, standings, ["grp", "v"])
     assert_same_rows(ranked.collect(), [(g, s, v, rank_of(g, v), share(g, v)) for g, s, v in ROWS])
 
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from furrow.catalog import all_queries
-from furrow.operators.ranking import rank_and_share, rank_within
+from furrow.operators.joins import join_summary
+from furrow.operators.ranking import rank_within, value_standings
 from furrow.operators.totals import with_group_totals, with_running_total
 from tests.support import physical_plan
 
@@ -78,7 +79,7 @@ def test_the_market_summary_aggregates_its_sources_once(spark, data_dirs):
         lambda df: with_group_totals(df, ["grp"], {"out": F.sum("v")}),
         lambda df: with_running_total(df, ["grp"], {"v": F.asc("v")}, "id", "out"),
         lambda df: rank_within(df, ["grp"], "v", "out"),
-        lambda df: rank_and_share(df, ["grp"], "v", "out", "share"),
+        lambda df: join_summary(df, value_standings(df, ["grp"], "v", "out", "pct"), ["grp", "v"]),
     ],
     ids=["group totals", "running total", "rank", "rank and share"],
 )
