@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow.catalog import all_queries
 from furrow.forecasting.queries import FORECAST_YEARS, REPORT_CUTOFF
 from furrow.jobs import exports, feeds, layers, refresh, revisions
+from furrow.jobs.settings import DEFAULTS, Settings
 from furrow.plans.reports.analyst_sql import run_sql
 from furrow.quality.checks import QualityGateError
 from furrow.session import build_session
@@ -36,6 +38,10 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.catalog_prefix)
 
 
+def _settings(args: Arguments) -> Settings:
+    return Settings(**{name: getattr(args, name) for name in asdict(DEFAULTS)})
+
+
 def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -55,14 +61,22 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
         enforce_gates=not args.report_only,
         table_dir=args.tables,
         single_line=args.single_line,
+        settings=_settings(args),
     )
     refresh.stored_runs(warehouse).show(100, truncate=False)
 
 
 def _feeds(spark: SparkSession, args: Arguments) -> None:
     """Build the BI tables from the fiscal-year, dealer, trade and price feeds."""
-    warehouse, stages = _warehouse(spark, args), (args.first_stage, args.last_stage)
-    feeds.run_feed_refresh(warehouse, args.input, *stages, args.tables).show(100, truncate=False)
+    tables = feeds.run_feed_refresh(
+        _warehouse(spark, args),
+        args.input,
+        args.first_stage,
+        args.last_stage,
+        table_dir=args.tables,
+        settings=_settings(args),
+    )
+    tables.show(100, truncate=False)
 
 
 def _forecast(spark: SparkSession, args: Arguments) -> None:
@@ -119,6 +133,9 @@ def _parser() -> argparse.ArgumentParser:
     staged.add_argument("--tables", help="folder of the Parquet inputs, if not --input")
     staged.add_argument("--first-stage", choices=LAYERS, default=LAYERS[0])
     staged.add_argument("--last-stage", choices=LAYERS, default=LAYERS[-1])
+    for name, default in asdict(DEFAULTS).items():
+        flag = f"--{name.replace('_', '-')}"
+        staged.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 
     exported = argparse.ArgumentParser(add_help=False)
     exported.add_argument("--output", required=True, help="folder that gets one folder per table")

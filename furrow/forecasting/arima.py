@@ -131,7 +131,7 @@ def _deviance(centred: np.ndarray, n: np.ndarray, ar: np.ndarray, ma: np.ndarray
 def estimate_best_order(values: np.ndarray) -> dict[str, np.ndarray]:
     """Fit every order up to ``MAX_ORDER`` around the mean change and keep the one of least AIC.
 
-    The AIC uses the exact likelihood of all changes, so every order is judged on the same sample.
+    The AIC uses the exact likelihood of all changes, so all orders are compared on one sample.
     A random walk with drift is among the candidates and can always be fitted.
     """
     changes = np.diff(values, axis=0)

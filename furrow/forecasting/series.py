@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from furrow.functions.columns import aliased, record
 from furrow.functions.numeric import as_double, percent_of
-from furrow.functions.statistics import array_mean
 from furrow.functions.windows import series_window
 
 # Yearly growth assumed where no model can be fitted, and the error that is then assumed.
 FALLBACK_GROWTH = 1.02
 FALLBACK_MAPE = 8.0
 
+# Errors below this many percent are floating-point noise around a perfect forecast.
+NEGLIGIBLE_MAPE = 1e-6
+
 
 @dataclass(frozen=True)
 class Series:
@@ -78,11 +80,20 @@ def grown(point: Column, period: Column, growth: float = FALLBACK_GROWTH) -> Col
     return point["value"] * F.pow(F.lit(growth), as_double(period) - point["period"])
 
 
+def scorable(points: Column) -> Column:
+    """The points against which a percentage error is defined."""
+    return F.filter(points, lambda point: point["value"] != 0)
+
+
 def mape(actuals: Column, forecast: Callable[[Column], Column]) -> Column:
     """The mean absolute percentage error of ``forecast(period)`` over the non-zero ``actuals``."""
 
-    def error(point: Column) -> Column:
+    def add_error(total: Column, point: Column) -> Column:
         actual = as_double(point["value"])
-        return percent_of(F.abs(actual - forecast(point["period"])), F.abs(actual), None)
+        return total + percent_of(F.abs(actual - forecast(point["period"])), F.abs(actual), None)
+
+    def mean(total: Column) -> Column:
+        error = F.try_divide(total, F.array_size(scorable(actuals)))
+        return F.when(error < NEGLIGIBLE_MAPE, 0.0).otherwise(error)
 
-    return array_mean(F.transform(actuals, error))
+    return F.aggregate(scorable(actuals), F.lit(0.0), add_error, mean)

@@ -5,15 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.forecasting.series import Series, each_of, grown, mape
+from furrow.forecasting.series import Series, each_of, grown, mape, scorable
 from furrow.functions.columns import record, rows_of
 from furrow.functions.numeric import as_double
 
 DEGREES = {"linear": 1, "quadratic": 2}
 
-# Backtest errors below this many percent are floating-point noise around a perfect forecast.
-NEGLIGIBLE_MAPE = 1e-6
-
 
 def trend_sums(series: Series, through: int) -> Column:
     """Aggregate: all that a fit needs to know about the values up to ``through``.
@@ -94,13 +91,13 @@ def score_models(series: Series, cutoff: int, test_end: int, **carried: Column)
     ``n_train`` exceeds the degree. ``carried`` names more aggregates to take in the same pass.
     """
     models = {**DEGREES, "flat_growth": 0}
-    degree, error = F.col("degree"), F.col("error")
+    degree, held_out = F.col("degree"), F.col("held_out")
 
     def forecast(period: Column) -> Column:
         flat = grown(F.col("last_trained"), period)
         return F.when(degree == 0, flat).otherwise(trend_at(F.col("fit"), period))
 
-    scored = (
+    fitted = (
         series.summarise(
             sums=trend_sums(series, cutoff),
             last_trained=series.last_point(cutoff),
@@ -109,15 +106,14 @@ def score_models(series: Series, cutoff: int, test_end: int, **carried: Column)
         )
         .select("*", rows_of(record(model=F.lit(m), degree=F.lit(d)) for m, d in models.items()))
         .withColumn("fit", solve_trend(F.col("sums"), degree))
-        .withColumn("error", F.when(F.col("sums.n") > degree, mape(F.col("held_out"), forecast)))
     )
-    return scored.select(
+    return fitted.select(
         *series.keys,
         "model",
         "degree",
         F.col("sums.n").alias("n_train"),
-        F.array_size(F.filter("held_out", lambda point: point["value"] != 0)).alias("n_test"),
-        F.when(error < NEGLIGIBLE_MAPE, 0.0).otherwise(error).alias("mape"),
+        F.array_size(scorable(held_out)).alias("n_test"),
+        F.when(F.col("sums.n") > degree, mape(held_out, forecast)).alias("mape"),
         *carried,
     )
 

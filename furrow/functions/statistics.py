@@ -14,10 +14,3 @@ def pearson(x: ColumnOrName, y: ColumnOrName, places: int | None = None) -> Colu
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
     return F.when(both_vary, rounded(r, places))
-
-
-def array_mean(values: Column) -> Column:
-    """The mean of the non-null elements of an array; null if there are none."""
-    present = F.array_compact(values)
-    total = F.aggregate(present, F.lit(0.0), lambda so_far, value: so_far + value)
-    return F.try_divide(total, F.array_size(present))

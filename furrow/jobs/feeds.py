@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.jobs.layers import csv_manifest
+from furrow.jobs.settings import DEFAULTS, Settings
 from furrow.plans.bronze import landed
 from furrow.plans.feeds import cleaning, summaries
 from furrow.plans.markets import with_market
@@ -65,10 +66,10 @@ def load_bronze(warehouse: Warehouse, input_dir: str, landed_files: DataFrame) -
     )
 
 
-def build_silver(warehouse: Warehouse, markets: DataFrame) -> None:
+def build_silver(warehouse: Warehouse, markets: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Replace the cleaned feed tables from the stored bronze ones."""
     fiscal, monthly, trade, series = warehouse.read_all("bronze", TABLES["bronze"]).values()
-    yearly = with_market(cleaning.fiscal_sales(fiscal), markets, "country")
+    yearly = with_market(cleaning.fiscal_sales(fiscal, settings.product), markets, "country")
     tables = {
         "clean_fiscal_sales": yearly,
         "clean_monthly_sales": with_market(cleaning.monthly_sales(monthly), markets, "country"),
@@ -79,13 +80,15 @@ def build_silver(warehouse: Warehouse, markets: DataFrame) -> None:
     warehouse.replace_all("silver", tables)
 
 
-def build_gold(warehouse: Warehouse, markets: DataFrame, landed_files: DataFrame) -> None:
+def build_gold(
+    warehouse: Warehouse, markets: DataFrame, landed_files: DataFrame, settings: Settings = DEFAULTS
+) -> None:
     """Replace the BI tables from the stored silver ones, and the value chain from its files."""
     silver = warehouse.read_all("silver", TABLES["silver"])
     fiscal, monthly, estimates, trade, prices = silver.values()
     tables = {
         "market_growth": summaries.market_growth(fiscal, monthly, markets),
-        "seasonality_vs_year": summaries.seasonality_vs_year(estimates),
+        "seasonality_vs_year": summaries.seasonality_vs_year(estimates, settings.focus_year),
         "segment_share_by_year": summaries.segment_share_by_year(monthly, markets),
         "january_price_vs_sales": summaries.january_price_vs_sales(prices, monthly, markets),
         "latest_top_exporters": summaries.latest_top_exporters(trade),
@@ -101,7 +104,9 @@ def run_feed_refresh(
     input_dir: str,
     first_stage: str = "bronze",
     last_stage: str = "gold",
+    *,
     table_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Run the stages from ``first_stage`` to ``last_stage`` and list the tables they stored.
 
@@ -115,9 +120,9 @@ def run_feed_refresh(
     if "bronze" in stages:
         load_bronze(warehouse, input_dir, landed_files)
     if "silver" in stages:
-        build_silver(warehouse, markets)
+        build_silver(warehouse, markets, settings)
     if "gold" in stages:
-        build_gold(warehouse, markets, landed_files)
+        build_gold(warehouse, markets, landed_files, settings)
     listings = (
         table_inventory(warehouse, layer, TABLES[layer]).select(F.lit(layer).alias("layer"), "*")
         for layer in stages

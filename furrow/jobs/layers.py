@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.jobs.settings import DEFAULTS, Settings
 from furrow.plans.bronze import landed
 from furrow.plans.gold import prices, standings, volumes
 from furrow.plans.gold.queries import GOLD_QUERIES
@@ -86,14 +87,16 @@ def build_silver(
     markets: DataFrame,
     country_codes: DataFrame,
     run_time: str,
+    settings: Settings = DEFAULTS,
 ) -> dict[str, int]:
     """Replace the silver tables and count their rows. Land use is built if ``bronze`` has it.
 
     The unified sales are built last, from the silver tables just stored.
     """
+    axis = settings.first_year, settings.last_year
     cleaned = {
         "silver_trade_flows": supply.trade_flows(bronze["trade_flows"], country_codes),
-        "silver_annual_indices": economy.annual_indices(bronze["index_series"]),
+        "silver_annual_indices": economy.annual_indices(bronze["index_series"], *axis),
         "silver_production": supply.ranked_production(bronze["production"], country_codes),
         "silver_annual_sales": sales.annual_sales(bronze["annual_sales"]),
         "silver_segment_sales": sales.segment_sales(bronze["segment_sales"]),
@@ -109,7 +112,9 @@ def build_silver(
     return counts | warehouse.replace_all("silver", {"silver_unified_sales": unified}, run_time)
 
 
-def build_gold(warehouse: Warehouse, run_time: str) -> dict[str, int]:
+def build_gold(
+    warehouse: Warehouse, run_time: str, settings: Settings = DEFAULTS
+) -> dict[str, int]:
     """Replace the gold tables from the stored silver ones and count their rows."""
     silver = warehouse.read_all("silver", SILVER_FOR_GOLD)
     unified = silver["silver_unified_sales"]
@@ -119,7 +124,14 @@ def build_gold(warehouse: Warehouse, run_time: str) -> dict[str, int]:
             silver["silver_annual_sales"], silver["silver_month_profile"]
         ),
         "gold_segment_trend": volumes.segment_trend(silver["silver_segment_sales"]),
-        "gold_price_vs_sales": prices.price_vs_sales(silver["silver_annual_indices"], unified),
+        "gold_price_vs_sales": prices.price_vs_sales(
+            silver["silver_annual_indices"],
+            unified,
+            settings.home_country,
+            settings.peer_country,
+            settings.first_year,
+            settings.last_year,
+        ),
         "gold_top_exporters": standings.top_exporters(silver["silver_trade_flows"]),
         "gold_brand_share": standings.brand_share(silver["silver_brands"]),
     }

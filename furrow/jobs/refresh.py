@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.jobs import layers
+from furrow.jobs.settings import DEFAULTS, Settings
 from furrow.operators.revisions import latest_per_key
 from furrow.quality import gates
 from furrow.quality.checks import apply_gate
@@ -24,9 +25,11 @@ def run_refresh(
     run_time: str,
     first_stage: str = "bronze",
     last_stage: str = "gold",
+    *,
     enforce_gates: bool = True,
     table_dir: str | None = None,
     single_line: Collection[str] = (),
+    settings: Settings = DEFAULTS,
 ) -> None:
     """Run the stages from ``first_stage`` to ``last_stage``.
 
@@ -46,11 +49,11 @@ def run_refresh(
     if "silver" in stages:
         bronze = warehouse.read_all("bronze", layers.TABLES["bronze"])
         markets, country_codes = read_tables(spark, table_dir, "markets", "country_codes")
-        layers.build_silver(warehouse, bronze, markets, country_codes, run_time)
+        layers.build_silver(warehouse, bronze, markets, country_codes, run_time, settings)
     if "silver" in stages or ("gold" in stages and enforce_gates):
         run_gate(warehouse, "silver", enforce_gates)
     if "gold" in stages:
-        layers.build_gold(warehouse, run_time)
+        layers.build_gold(warehouse, run_time, settings)
         run_gate(warehouse, "gold", enforce_gates)
 
 

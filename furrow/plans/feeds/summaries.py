@@ -21,6 +21,8 @@ from furrow.plans.feeds.cleaning import month_and_season
 from furrow.plans.markets import with_market
 from furrow.plans.silver.supply import EXPORT
 
+FOCUS_YEAR = 2023
+
 # The display label of each band code.
 BAND_LABELS = {"sub40HP": "< 40 HP", "mid40to100HP": "40–100 HP", "plus100HP": "100+ HP"}
 
@@ -54,7 +56,7 @@ def market_growth(fiscal: DataFrame, monthly: DataFrame, markets: DataFrame) ->
     )
 
 
-def seasonality_vs_year(estimates: DataFrame, focus_year: int = 2023) -> DataFrame:
+def seasonality_vs_year(estimates: DataFrame, focus_year: int = FOCUS_YEAR) -> DataFrame:
     """Each market's average month beside the same month of ``focus_year``."""
     in_focus = F.when(F.col("calendar_year") == focus_year, F.col("estimated_units"))
     measures = {

@@ -4,9 +4,12 @@ WITH checks AS (
            unnest([years, missing, not_positive])::DOUBLE AS observed,
            unnest([years >= 20, missing = 0, not_positive = 0]) AS passed
     FROM (
-        SELECT market_id, count(*) AS years, count(*) - count(total_units_sold) AS missing,
+        SELECT market_id, count(year_start) AS years,
+               count(year_start) - count(total_units_sold) AS missing,
                count(*) FILTER (total_units_sold <= 0) AS not_positive
-        FROM current_annual_reports GROUP BY market_id
+        FROM (SELECT DISTINCT market_id FROM annual_sales)
+        LEFT JOIN current_annual_reports USING (market_id)
+        GROUP BY market_id
     )
     UNION ALL
     SELECT market_id, unnest(['profile_rows', 'profile_sum']), unnest([n, total::DOUBLE]),

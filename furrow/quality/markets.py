@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.columns import record
 from furrow.functions.numeric import as_double, exact_sum
-from furrow.plans.markets import current_reports
+from furrow.operators.revisions import latest_per_key
 from furrow.quality import gates
 from furrow.quality.checks import is_near_100
 
@@ -39,10 +39,12 @@ def _share_checks(
 
 def market_quality(reports: DataFrame, profile: DataFrame, brand_shares: DataFrame) -> DataFrame:
     """One row per market and check, for the raw tables in which the market has rows."""
-    units = F.col("total_units_sold")
-    years, nulls, not_positive = F.count("*"), F.count_if(units.isNull()), F.count_if(units <= 0)
+    # Undated reports count as no year, but a market that has only those is still checked.
+    units, dated = F.col("total_units_sold"), F.col("year_start").isNotNull()
+    years, nulls = F.count_if(dated), F.count_if(dated & units.isNull())
+    not_positive = F.count_if(dated & (units <= 0))
     annual = _per_market(
-        current_reports(reports, "year_start"),
+        latest_per_key(reports, ["market_id", "year_start"], "report_id"),
         {
             "annual_rows": (years, years >= gates.MIN_YEARS),
             "annual_no_nulls": (nulls, nulls == 0),

@@ -43,6 +43,15 @@ def count_matching(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but Spark's output, which an overwrite would destroy."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        written_by_spark = count_matching(spark, f"{path}/{{part-*,_*,.spark-*,[^_.]*=*}}")
+        if system.isFile(location) or written_by_spark < count_matching(spark, f"{path}/*"):
+            raise FileExistsError(f"{path} is not an earlier output and will not be replaced.")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file. An existing one is never replaced."""
     system, location = _locate(spark, path)

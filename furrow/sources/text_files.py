@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from furrow.sources import folders
+
 _CSV_DIALECT = {
     "header": True,
     "quote": '"',
@@ -32,14 +34,16 @@ def read_csv(
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace a folder of CSV files. White space and microseconds are kept."""
-    _replacing(df, single_file).options(**_CSV_DIALECT, timestampNTZFormat=_MICROSECONDS).csv(path)
+    writer = _replacing(df, path, single_file)
+    writer.options(**_CSV_DIALECT, timestampNTZFormat=_MICROSECONDS).csv(path)
 
 
 def write_json(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace a folder of UTF-8 JSON files with one object per line."""
-    _replacing(df, single_file).json(path)
+    _replacing(df, path, single_file).json(path)
 
 
-def _replacing(df: DataFrame, single_file: bool) -> DataFrameWriter:
+def _replacing(df: DataFrame, path: str, single_file: bool) -> DataFrameWriter:
+    folders.check_replaceable(df.sparkSession, path)
     # A shuffle rather than coalesce, so that only the writing runs in one task.
     return (df.repartition(1) if single_file else df).write.mode("overwrite")

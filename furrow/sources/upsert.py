@@ -12,6 +12,8 @@ from furrow.sources import folders
 from furrow.sources.tables import literal_table
 from furrow.sources.warehouse import WHOLE_TABLE
 
+MAX_NAMED_PARTITIONS = 1000
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -57,9 +59,11 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
     def _in_partitions_of(self, changes: DataFrame) -> Column:
-        # One value per partition folder. As literals they keep Spark out of all other folders.
-        values = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
+        # As literals, the values keep Spark out of all other folders. Beyond a few, all are merged.
         partition = F.col(self.partition_by)
+        values = [row[0] for row in changes.select(partition).distinct().take(MAX_NAMED_PARTITIONS)]
+        if len(values) == MAX_NAMED_PARTITIONS:
+            return F.lit(True)
         return partition.isin(values) | (partition.isNull() & F.lit(None in values))
 
     def _publish_staged(self) -> None:

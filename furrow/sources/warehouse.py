@@ -79,6 +79,7 @@ class Warehouse:
         With a ``run_time`` the rows are stamped with the layer's lineage.
         """
         self.create_namespace(layer)
+        folders.check_replaceable(self.spark, self.path(layer, table))
         if run_time:
             rows = with_lineage(rows, layer, run_time)
         written = Observation()

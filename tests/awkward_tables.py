@@ -23,15 +23,168 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-INT_MAX = 2**31 - 1
+
 COUNTRIES = ["Avrenia", "Avrenia", "Belmora", "avrenia", "World", "Zed", "Ébor", "Orl", "Pym", None]
 CODES = ["AV", "BE", "av", "NA", "WLD", "DD", "XX", None]
-NOTES = [None, "", " padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf", "back\\slash\\", "収穫"]
+TEXTS = ["", " padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf", "back\\slash\\", "収穫"]
+NOTES = [*TEXTS, None]
 SOURCES = ["Census", "Provisional", "provisional count", "PROVISIONAL", "Preliminary", "YTD", None]
+YEARS = [*range(2012, 2026), 1999, None]
+UNITS = [0, -5, 100, 100, 250, 1001, 4096, 77_777, None]
+ANY_UNITS = [*UNITS, 2**31 - 1]
+SHARES = [0.0, 5.0, 15.0, 12.5, 8.3, 8.35, 11.6, 33.3, 0.125, -2.0, None]
+SIZES = [0.0, 3.2, 6.4, 9.9, -1.0, None]
+MONEY = [0.0, -40.5, 2.5, 1_250_000.0, 1_234_500_000.0, 987_654_321.01, 50_000.0, None]
+ARRIVALS = [datetime(year, 1, 1, 0, 0, 0, 123456) for year in (2012, 2015, 2019, 2022, 2026)]
 SERIES = (
     "equip_ppi equip_ppi_detail corn_ppi wheat_ppi farm_income rainfall_mm rainfall_normal_mm "
     "support_price arable_land_mha vehicle_density Farm_Income"
 ).split()
+DAYS = [date(year, month, 1) for year in (1999, 2000, *range(2009, 2027)) for month in (1, 12)]
+FISCAL_YEARS = ["2023-24", "2022-23", " 2021-22", "2023/24", "2023", "2020-2021", "FY2023-24", ""]
+BANDS = ["< 40 HP", " 40 < 100 HP ", "100+ HP", "100+ hp", "< 40 HP\xa0", "sub40HP", None]
+
+# Per table: how many rows to draw, and the values that each column is drawn from.
+DRAWN = {
+    "annual_sales": (
+        220,
+        {
+            "market_id": [*range(1, 7)] * 8 + [*range(7, 13), 99],
+            "fiscal_year": ["20xx-yy", None],
+            "year_start": [*YEARS, *range(2003, 2012)],
+            "year_end": [*YEARS, *range(2004, 2013), 999],
+            "total_units_sold": UNITS,
+            "source": SOURCES,
+            "received_at": ARRIVALS,
+        },
+    ),
+    "month_profile": (
+        70,
+        {
+            "market_id": [1, 2, 3, 4, 8, 20, 99],
+            "month": [*range(-3, 14), None],
+            "month_name": ["May", "July", None],
+            "avg_share_pct": SHARES,
+            "season_label": ["Sowing", None],
+            "notes": NOTES,
+        },
+    ),
+    "brand_shares": (
+        60,
+        {
+            "market_id": [*range(1, 12), 99],
+            "brand": ["Arl", "arl", "Öst", "Others", None],
+            "parent_company": ["Group", None],
+            "country_of_origin": COUNTRIES,
+            "market_share_2023_pct": SHARES,
+            "hp_range_focus": ["18-64 HP", "11 - 22", "20–75", "5-9, 30-40", "1-99999999999", None],
+            "key_models": ["M1, M2", None],
+            "notes": NOTES,
+        },
+    ),
+    "segment_sales": (
+        110,
+        {
+            "market_id": [*range(6, 16), 98],
+            "year": YEARS,
+            "under_40hp_units": ANY_UNITS,
+            "hp40_to_100_units": ANY_UNITS,
+            "over_100hp_units": ANY_UNITS,
+            "hp_4wd_units": ANY_UNITS,
+            "total_2wd_4wd": ANY_UNITS,
+            "source": SOURCES,
+        },
+    ),
+    "production": (
+        120,
+        {
+            "market_id": range(1, 28),
+            "country": COUNTRIES,
+            "country_code": CODES,
+            "year": YEARS,
+            "vehicles_produced_units": ANY_UNITS,
+            "vehicles_exported_units": ANY_UNITS,
+            "domestic_sales_estimate": ANY_UNITS,
+            "notes": NOTES,
+        },
+    ),
+    "trade_flows": (
+        700,
+        {
+            "year": [2020, 2021, None],
+            "reporter_code": [*range(21), None],
+            "flow_code": ["X", "X", "X", "M", "x", "X ", None],
+            "partner_code": [0, 1, 77, None],
+            "net_wgt_kg": [1.5, 900.0, None],
+            "fob_value_usd": MONEY,
+            "primary_value_usd": MONEY,
+            "qty": [0, -1, 1, 2, 7, None],
+            "received_at": ARRIVALS,
+        },
+    ),
+    "index_series": (
+        1100,
+        {
+            "zone_id": [1, 2, 3],
+            "series_id": SERIES,
+            "observation_date": [*DAYS, None],
+            "value": [0.0, 100.005, 100.0, 105.0, 98.0, 102.885, 131.25, -4.45, None],
+        },
+    ),
+    "fiscal_sales": (
+        90,
+        {
+            "market_id": [1, 2, 3, 4, 5, 99],
+            "fiscal_year": [*FISCAL_YEARS, None],
+            "state": ["East", None],
+            "vehicle_type": ["Haulers"] * 4 + ["haulers", "Haulers ", None],
+            "value": [0, 3, 55, 9_999_999, None],
+            "units": ["thousands"],
+            "notes": NOTES,
+        },
+    ),
+    "monthly_sales": (
+        260,
+        {
+            "market_id": [*range(1, 9), 99],
+            "year": [*range(2018, 2025), 0, 10_000, None],
+            "month": [*range(14), None],
+            "hp_category": BANDS,
+            "drive_type": ["4WD", None],
+            "units_sold": ANY_UNITS,
+            "received_at": ARRIVALS,
+        },
+    ),
+}
+MARKET = {
+    "zone_id": [1, 1, 2, 3, 9],
+    "state": ["North", "South", "Others", "others", None],
+    "country": COUNTRIES,
+    "country_code": CODES,
+    "share_pct": SHARES,
+    "dominant_hp": ["30-40 HP", None],
+    "key_crop": ["Rye"],
+    "avg_farm_ha": SIZES,
+    "irrigation_pct": [40, None],
+    "smallholder_pct": [60],
+    "vehicles_per_kha": SIZES,
+    "national_avg_kha": SIZES,
+    "net_sown_area_mha": SIZES,
+    "cagr_forecast_pct": [9.4, -100.0, 0.0, None],
+}
+
+# Rows that chance would hardly give: a market with only an undated report, a zone without any
+# usable series, and markets with complete fiscal years of returns.
+FIXED = {
+    "annual_sales": [(17, None, None, None, 5, None, ARRIVALS[0])],
+    "index_series": [(4, "agri_exports", None, None)],
+    "monthly_sales": [
+        (market, year, month, "< 40 HP", "2WD", (market * year + month * month) % 5, ARRIVALS[2])
+        for market in (1, 2, 11)
+        for year in (2018, 2019, 2020)
+        for month in range(1, 13)
+    ],
+}
 COUNTRY_CODES = [
     (0, "WLD", "World"),
     (1, "AV", "Avrenia"),
@@ -46,6 +199,55 @@ COUNTRY_CODES = [
     *((code, f"C{code}", f"Land {code}") for code in range(10, 20)),
 ]
 
+LANDED_FILE = {
+    "feed": ["trade", "trade", "series", "series", "land_use", "value_chain"],
+    "zone_id": [1, 2, 3, None],
+    "file_name": ["download"],
+    "series_id": ["equip_ppi"] * 4 + [None],
+    "series_name": ["Prices", None],
+    "http_status": [200] * 8 + [500, None],
+    "landed_at": [datetime(2026, month, 1) for month in range(1, 7)],
+}
+AMOUNTS = [1_234_500_000, 2.5e9, "750000.25", " 12 ", "n/a", "NaN", 0, -3.5, True, None]
+TRADE_RECORD = {
+    "period": ["2023", 2024, " 2024 ", "2024.5", "soon", None],
+    "reporterCode": [1, 2, "3", 4.0, 4.5, None],
+    "reporterDesc": ["Avrenia", "World", "Süd", " padded", "Orl", None],
+    "partnerDesc": ["Belmora", None],
+    "primaryValue": AMOUNTS,
+    "netWgt": AMOUNTS,
+    "qty": [3, "8", 0.5, None],
+    "cmdCode": ["8701", 8701],
+    "flowCode": ["X", "X", "M", "x", None],
+    "unknown": [{"nested": [1]}],
+}
+JANUARIES = [f"{year}-01-01" for year in (1999, 2000, *range(2018, 2025))]
+OBSERVATION = {
+    "date": [*JANUARIES, *JANUARIES, "2020-02-30", "2020-1-1", "2021-06-01", "", None],
+    "value": ["131.255", "99", "104.5", " 101.5 ", "1e2", ".", "", "0", "-1", "Infinity", None],
+}
+LAND_RECORD = {
+    "Area No": ["1", "x", ""],
+    "Area No (M49)": ["'004"],
+    "Area": ["Federal Republic of Avrenia", "Belmora", "Dorn", "Moon, The"],
+    "Item No": ["410"],
+    "Item": ["Arable land"],
+    "Element No": ["31"],
+    "Element": ["Area", "AREA", "Area ", "Share", ""],
+    "Year No": ["1"],
+    "Year": ["1989", "1990", "2020", "1992*", "99999999999"],
+    "Unit": ["1000 ha"],
+    "Value": ["2176.5", "0.5", "-3", "n/a", "NaN", ""],
+    "Flag": ["R", ""],
+    "Note": TEXTS,
+}
+STAGE_RECORD = {
+    "stage": ["Ore", "007", " Farm ", ""],
+    "players": TEXTS,
+    "index_value_100": ["100", "12.5", "x"],
+    "margin_pct": ["11", "-3", ""],
+}
+
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write every raw table to ``folder``; those without rows in ``tables`` are empty."""
@@ -60,157 +262,55 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """Rows for all raw tables."""
+    """Rows for all raw tables. Every seventh row is repeated where repeats are allowed."""
     rng = random.Random(seed)
-
-    def draw(count: int, *choices) -> list[tuple]:
-        return [tuple(rng.choice(values) for values in choices) for _ in range(count)]
-
-    def numbered(rows: list[tuple]) -> list[tuple]:
-        return [(number, *row) for number, row in enumerate(rows, start=1)]
-
-    def with_repeats(rows: list[tuple]) -> list[tuple]:
-        return rng.sample(rows + rows[::7], len(rows) + len(rows[::7]))
-
-    years = [*range(2012, 2026), 1999, None]
-    units = [0, -5, 100, 100, 250, 1001, 4096, 77_777, INT_MAX, None]
-    shares = [0.0, 5.0, 15.0, 12.5, 8.3, 8.35, 33.3, 0.125, -2.0, None]
-    arrivals = [datetime(year, 1, 1, 0, 0, 0, 123456) for year in (2012, 2015, 2019, 2022, 2026)]
-    money = [0.0, -40.5, 2.5, 1_250_000.0, 1_234_500_000.0, 987_654_321.01, 50_000.0, None]
-    ranges = ["18-64 HP", "11 - 22", "20–75 HP", "5-9, 30-40", "1-99999999999", "Any size", None]
-    labels = ["2023-24", "2022-23", " 2021-22", "2023/24", "2023", "2020-2021", "FY2023-24", ""]
-    bands = ["< 40 HP", " 40 < 100 HP ", "100+ HP", "100+ hp", "< 40 HP\xa0", "sub40HP", None]
-    days = [date(year, month, 1) for year in (1999, 2000, *range(2009, 2027)) for month in (1, 12)]
-    sizes = [0.0, 3.2, 6.4, 9.9, -1.0, None]
-    whole_years = [
-        (market, year, month, "< 40 HP", "2WD", rng.choice([10, 20, 25, 0]), arrivals[2])
-        for market in (1, 2)
-        for year in (2018, 2019, 2020)
-        for month in range(1, 13)
-    ]
-    return {
+    files = [(*file, _body(rng, file[0])) for file in _draw(rng, 150, LANDED_FILE)]
+    tables = {
         "country_codes": COUNTRY_CODES,
-        "markets": numbered(
-            draw(
-                *(24, [1, 1, 2, 3, 9], ["North", "South", "Others", "others", None], COUNTRIES),
-                *(CODES, [*shares, 11.6], ["30-40 HP", None], ["Rye"], sizes, [40, None], [60]),
-                *(sizes, sizes, sizes, [9.4, -100.0, 0.0, None]),
-            )
-        ),
-        "annual_sales": with_repeats(
-            numbered(
-                [
-                    (market, label, year, year and rng.choice([year + 1] * 8 + [None, 999]), *rest)
-                    for market, label, year, *rest in draw(
-                        *(220, [*range(1, 7)] * 8 + [*range(7, 13), 99], ["20xx-yy", None]),
-                        *([*years, *range(2003, 2012)], units[:-2] + [None], SOURCES, arrivals),
-                    )
-                ]
-            )
-        ),
-        "month_profile": with_repeats(
-            draw(
-                *(70, [1, 2, 3, 4, 8, 20, 99], [*range(-3, 14), None], ["May", "July", None]),
-                *(shares, ["Sowing", None], NOTES),
-            )
-        ),
-        "brand_shares": with_repeats(
-            draw(
-                *(60, [*range(1, 12), 99], ["Arl", "arl", "Öst", "Others", None], ["Group", None]),
-                *(COUNTRIES, shares, ranges, ["M1, M2", None], NOTES),
-            )
-        ),
-        "segment_sales": with_repeats(
-            numbered(draw(110, [*range(6, 16), 98], years, *[units] * 5, SOURCES))
-        ),
-        "production": with_repeats(
-            draw(120, range(1, 28), COUNTRIES, CODES, years, units, units, units, NOTES)
-        ),
-        "trade_flows": with_repeats(
-            draw(
-                *(700, [2020, 2021, None], [*range(21), None], ["X", "X", "X", "M", "x", "X ", None]),
-                *([0, 1, 77, None], [1.5, 900.0, None], money, money, [0, -1, 1, 2, 7, None]),
-                arrivals,
-            )
-        ),
-        "index_series": with_repeats(
-            draw(
-                *(1100, [1, 2, 3], SERIES, [*days, None]),
-                [0.0, 100.005, 100.0, 105.0, 98.0, 102.885, 131.25, -4.45, None],
-            )
-            + [(4, "agri_exports", None, None)]
-        ),
-        "fiscal_sales": with_repeats(
-            draw(
-                *(90, [1, 2, 3, 4, 5, 99], [*labels, None], ["East", None]),
-                *(["Haulers"] * 4 + ["haulers", "Haulers ", None], [0, 3, 55, 9_999_999, None]),
-                *(["thousands"], NOTES),
-            )
-        ),
-        "monthly_sales": with_repeats(
-            whole_years
-            + draw(
-                *(260, [*range(1, 9), 99], [*range(2018, 2025), 0, 10_000, None]),
-                *([*range(14), None], bands, ["4WD", None], units, arrivals),
-            )
-        ),
-        "landed_files": numbered(_landed_files(rng, draw)),
+        "markets": _numbered(_draw(rng, 24, MARKET)),
+        "landed_files": _numbered(files),
     }
+    for name, (count, columns) in DRAWN.items():
+        rows = _draw(rng, count, columns) + FIXED.get(name, [])
+        if SCHEMAS[name].startswith("report_id"):
+            rows = _numbered(rows)
+        tables[name] = rows + rows[::7]
+        rng.shuffle(tables[name])
+    return tables
 
 
-def _landed_files(rng: random.Random, draw) -> list[tuple]:
-    def response(array: str, names: list[str], rows: list[tuple]) -> str | None:
-        objects = [{k: v for k, v in zip(names, row) if rng.random() < 0.95} for row in rows]
-        whole = json.dumps({"count": 1, array: objects}, indent=rng.choice([None, 1]))
-        # Deliberately damaged and irregular responses, made up for the test.
-        damaged = [whole[:-9], whole + " x", "<html>", None, "", "null", f"[{whole}]", "{}"]
-        irregular = [[], None, "text", {"a": 1}, [*objects, 5, None, "x", [1]], [7, None]]
-        others = damaged + [json.dumps({array: value}) for value in irregular]
-        return rng.choice([whole] * 20 + others + [whole.replace(array, array.upper())])
-
-    def csv_text(header: list[str], rows: list[tuple]) -> str | None:
-        text = io.StringIO()
-        ragged = [rng.choice([row] * 8 + [row[:-2], (*row, "extra"), ()]) for row in rows]
-        csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"])).writerows([header, *ragged])
-        body = rng.choice(["", "\N{BYTE ORDER MARK}", "\n"]) + text.getvalue()
-        return rng.choice([body] * 6 + [body.rstrip("\r\n"), ",".join(header), None])
-
-    amounts = [1_234_500_000, 2.5e9, "750000.25", " 12 ", "n/a", "NaN", 0, -3.5, True, None]
-    trade = {
-        "period": ["2023", 2024, " 2024 ", "2024.5", "soon", None],
-        "reporterCode": [1, 2, "3", 4.0, 4.5, None],
-        "reporterDesc": ["Avrenia", "World", "Süd", " padded", "Orl", None],
-        "partnerDesc": ["Belmora", None],
-        "primaryValue": amounts,
-        "netWgt": amounts,
-        "qty": [3, "8", 0.5, None],
-        "cmdCode": ["8701", 8701],
-        "flowCode": ["X", "X", "M", "x", None],
-        "unknown": [{"nested": [1]}],
-    }
-    series = {
-        "date": [*(f"{year}-01-01" for year in (1999, 2000, *range(2018, 2025)))] * 2
-        + ["2020-02-30", "2020-1-1", "1999-13-01", "2021-06-01", "", None],
-        "value": ["131.255", "99", "104.5", " 101.5 ", "1e2", ".", "", "0", "-1", "Infinity", None],
-    }
-    land = [
-        *(["1", "x", ""], ["'004"], ["Federal Republic of Avrenia", "Belmora", "Dorn", "Moon, The"]),
-        *(["410"], ["Arable land"], ["31"], ["Area", "AREA", "Area ", "Share", ""], ["1"]),
-        *(["1989", "1990", "2020", "1992*", "99999999999"], ["1000 ha"]),
-        *(["2176.5", "0.5", "-3", "n/a", "NaN", ""], ["R", ""], [note or "" for note in NOTES]),
+def _draw(rng: random.Random, count: int, columns: dict) -> list[tuple]:
+    return [tuple(rng.choice(values) for values in columns.values()) for _ in range(count)]
+
+
+def _numbered(rows: list[tuple]) -> list[tuple]:
+    return [(number, *row) for number, row in enumerate(rows, start=1)]
+
+
+def _body(rng: random.Random, feed: str) -> str | None:
+    if feed == "trade":
+        return _response(rng, "data", TRADE_RECORD)
+    if feed == "series":
+        return _response(rng, "observations", OBSERVATION)
+    return _csv_text(rng, LAND_RECORD if feed == "land_use" else STAGE_RECORD)
+
+
+def _response(rng: random.Random, array: str, fields: dict) -> str | None:
+    objects = [
+        {name: value for name, value in zip(fields, row) if rng.random() < 0.95}
+        for row in _draw(rng, 12, fields)
     ]
-    stages = [["Ore", "007", " Farm ", ""], land[-1], ["100", "12.5", "x"], ["11", "-3", ""]]
-    bodies = {
-        "trade": lambda: response("data", list(trade), draw(9, *trade.values())),
-        "series": lambda: response("observations", list(series), draw(14, *series.values())),
-        "land_use": lambda: csv_text(["Area No", "Area No (M49)"], draw(12, *land)),
-        "value_chain": lambda: csv_text(
-            ["stage", "players", "index_value_100", "margin_pct"], draw(4, *stages)
-        ),
-    }
-    landings = [datetime(2026, month, 1) for month in range(1, 7)]
-    files = draw(
-        *(150, [*bodies, "trade", "series"], [1, 2, 3, None], ["download"]),
-        *(["equip_ppi"] * 4 + [None], ["Prices", None], [200] * 8 + [500, None], landings),
-    )
-    return [(*file, bodies[file[0]]()) for file in files]
+    whole = json.dumps({"count": 1, array: objects}, indent=rng.choice([None, 1]))
+    # Deliberately damaged and irregular responses, made up for the test.
+    damaged = [whole[:-9], whole + " x", "<html>", None, "", "null", f"[{whole}]", "{}"]
+    irregular = [[], None, "text", {"a": 1}, [*objects, 5, None, "x", [1]], [7, None]]
+    others = [json.dumps({array: value}) for value in irregular]
+    return rng.choice([whole] * 20 + damaged + others + [whole.replace(array, array.upper())])
+
+
+def _csv_text(rng: random.Random, fields: dict) -> str | None:
+    rows = [rng.choice([r] * 8 + [r[:-2], (*r, "extra"), ()]) for r in _draw(rng, 10, fields)]
+    text = io.StringIO()
+    csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"])).writerows([fields, *rows])
+    body = rng.choice(["", "\N{BYTE ORDER MARK}", "\n"]) + text.getvalue()
+    return rng.choice([body] * 6 + [body.rstrip("\r\n"), ",".join(fields), None])

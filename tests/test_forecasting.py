@@ -161,7 +161,8 @@ def test_arima_follows_its_recursion_and_beats_every_pair_of_tenths(run, histori
         for year in range(last_year + 1, 2027):
             change, error = fit.c + fit.phi * change + fit.theta * error, 0
             path[year] = path[year - 1] + change
-        assert [row.forecast for row in rows] == approx([path[r.year_start] for r in rows], abs=1e-6)
+        for row in rows:
+            assert row.forecast == approx(path[row.year_start], abs=1e-6)
 
 
 def test_chosen_arima_is_no_worse_by_aic_than_a_walk_with_drift(run, histories):
@@ -198,7 +199,8 @@ def test_first_order_parameters_are_recovered():
 
 @pytest.mark.parametrize(("ar", "ma"), [([0.5, -0.6], []), ([], [0.7]), ([0.7], [0.5])])
 def test_the_true_order_is_chosen_most_often(ar, ma):
-    fit = arima.estimate_best_order(simulate(ar, ma, length=150, count=60))
+    with np.errstate(over="ignore"):
+        fit = arima.estimate_best_order(simulate(ar, ma, length=150, count=60))
     orders = list(zip(fit["p"], fit["q"]))
     assert max(orders, key=orders.count) == (len(ar), len(ma))
     right = (fit["p"] == len(ar)) & (fit["q"] == len(ma))
@@ -300,8 +302,8 @@ def test_holt_scenarios_take_their_band_from_a_separate_fit(run, histories):
 
 def test_the_blend_is_made_of_the_single_forecasts(run):
     def report(spark, data_dir):
-        blend = ensemble.ensemble_forecast(queries.market_sales(spark, data_dir), 2021, [2025, 2026])
-        return ensemble.forecast_report(blend)
+        sales = queries.market_sales(spark, data_dir)
+        return ensemble.forecast_report(ensemble.ensemble_forecast(sales, 2021, [2025, 2026]))
 
     smoothed, chosen = run(queries.holt_forecast), run(queries.auto_arima_forecast)
     parabolas, texts = run(queries.quadratic_forecast), run(queries.forecast_comparison)
@@ -354,11 +356,13 @@ def test_a_parabola_with_gaps_is_continued_exactly(spark):
 
 
 def test_drift_from_the_peak_or_the_latest_value(spark):
-    sales = series_of(spark, from_year(2017, np.array([990, 874, 735, 891, 939, 932, 918, 912]) * 1000))
+    thousands = np.array([990, 874, 735, 891, 939, 932, 918, 912])
+    sales = series_of(spark, from_year(2017, thousands * 1000))
     from_peak = baselines.drift_forecast(sales, since=2020).first()
     assert from_peak[1:] == (2025, 974_400, 946_401, 902_540, 1_046_260, 35_400, 71_860)
     assert baselines.drift_forecast(sales, 2020, anchor="latest").first().delta_forecast == 947_400
-    assert baselines.drift_forecast(sales, 2020, anchor_since=2010).first().delta_forecast == 1_025_400
+    from_older_peak = baselines.drift_forecast(sales, 2020, anchor_since=2010).first()
+    assert from_older_peak.delta_forecast == 1_025_400
 
 
 def test_bands_have_a_floor_and_a_default(spark):

@@ -35,7 +35,7 @@ def test_change_between_extreme_values_does_not_overflow(spark):
 def test_nearest_whole_agrees_with_round(spark):
     values = [0.5, 1.5, 2.5, -0.5, -2.5, -0.2, 0.49999999999999994, 2.0**52 + 1, 1e300, None]
     fast = evaluate(spark, numeric.nearest_whole(F.col("v")), "v double", values)
-    assert list(map(repr, fast)) == list(map(repr, evaluate(spark, F.round("v"), "v double", values)))
+    assert repr(fast) == repr(evaluate(spark, F.round("v"), "v double", values))
 
 
 def test_truncation_goes_toward_zero_and_never_overflows(spark):
@@ -112,7 +112,8 @@ def test_first_range_in_a_text(spark):
 
 def test_bands_take_the_first_match(spark):
     tiers = labels.band({"top": F.col("v") >= 15, "middle": F.col("v") >= 5}, "rest")
-    assert evaluate(spark, tiers, "v double", [15, 5, 4.99, None]) == ["top", "middle", *["rest"] * 2]
+    shares = [15, 5, 4.99, None]
+    assert evaluate(spark, tiers, "v double", shares) == ["top", "middle", "rest", "rest"]
 
 
 def test_flags_and_recoding(spark):
@@ -140,7 +141,8 @@ def test_fiscal_years_and_labels(spark):
     assert evaluate(spark, fiscal.fiscal_to_year("t"), "t string", texts) == [2023, 1999, None]
     assert evaluate(spark, fiscal.fiscal_to_year("t", "end"), "t string", texts[:1]) == [2024]
     assert evaluate(spark, fiscal.short_fiscal_label("t"), "t string", texts[2:]) == ["FY23-24"]
-    assert evaluate(spark, fiscal.fiscal_label("y"), "y int", [1999, 2025]) == ["1999-00", "2025-26"]
+    written = evaluate(spark, fiscal.fiscal_label("y"), "y int", [1999, 2025])
+    assert written == ["1999-00", "2025-26"]
 
 
 @pytest.mark.parametrize("start", [1, 4, 10])
@@ -150,7 +152,8 @@ def test_fiscal_months_convert_both_ways(spark, start):
     assert evaluate(spark, there_and_back, "m int", months) == months
     assert evaluate(spark, fiscal.fiscal_month("m", start), "m int", [start]) == [1]
     end_year = fiscal.fiscal_start_year(F.lit(2024), "m", start) + int(start > 1)
-    assert evaluate(spark, fiscal.calendar_year(end_year, "m", start), "m int", months) == [2024] * 12
+    years = evaluate(spark, fiscal.calendar_year(end_year, "m", start), "m int", months)
+    assert years == [2024] * 12
 
 
 def test_month_dates_labels_and_seasons(spark):

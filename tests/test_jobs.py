@@ -27,9 +27,9 @@ def data_files(warehouse, *stages):
 
 @pytest.fixture(scope="module")
 def awkward_inputs(tmp_path_factory):
-    """The awkward tables without empty text outside file bodies, which CSV would turn into null."""
+    """The awkward tables without empty text, which CSV would turn into null."""
     tables = {
-        name: [tuple(None if v == "" and name != "landed_files" else v for v in row) for row in rows]
+        name: [tuple(None if value == "" else value for value in row) for row in rows]
         for name, rows in awkward_tables(seed=2).items()
     }
     return write_inputs(tmp_path_factory.mktemp("inputs"), tables)
@@ -77,7 +77,10 @@ def test_gate_reports_are_stored(restarted, awkward_inputs, report):
 def test_a_failed_silver_gate_leaves_gold_untouched(warehouse, tmp_path):
     good = write_inputs(tmp_path / "good", tidy_tables())
     command = ["refresh", "--input", good, "--warehouse", warehouse.root]
-    assert cli.main([*command, "--single-line", "trade_flows"]) == 0
+    options = ["--single-line", "trade_flows", "--home-country", "Corvia", "--last-year", "2024"]
+    assert cli.main([*command, *options]) == 0
+    latest = warehouse.read("gold", "gold_price_vs_sales").orderBy(F.desc("year")).first()
+    assert (latest.year, latest.home_units) == (2024, 800)
     gold = data_files(warehouse, "gold")
     assert warehouse.read("gold", "gold_monthly_demand").count() == 22 * 12
 
@@ -104,8 +107,9 @@ def test_feed_refresh_and_the_rerun_of_one_layer(warehouse, awkward_inputs):
 
     statuses = statement_rows(awkward_inputs, "response_load_report")
     for feed in feeds.RESPONSE_FEEDS:
+        skipped = warehouse.read(REPORTS, f"skipped_{feed}_responses")
         assert_same_rows(
-            warehouse.read(REPORTS, f"skipped_{feed}_responses").select("file_id", "status").collect(),
+            skipped.select("file_id", "status").collect(),
             [(row[0], row[2]) for row in statuses if row[1] == feed and row[2] != "loaded"],
         )
 
@@ -146,7 +150,8 @@ def test_forecast_export_writes_four_reports_and_replaces_them(spark, data_dirs,
     assert len(exported("forecast_accuracy")) == 1 + len(rows) / 2
     plans = {"hp_segments": "segment_mix_forecast", "emerging_states": "penetration_upside"}
     for report, name in plans.items():
-        assert_same_rows(exported(f"forecast_{report}")[1:], as_text(statement_rows(data_dir, name)))
+        _, *rows = exported(f"forecast_{report}")
+        assert_same_rows(rows, as_text(statement_rows(data_dir, name)))
 
 
 def test_deliveries_merge_to_the_same_table_in_any_order(spark, warehouse, data_dirs):

@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from furrow.operators import correlation, joins, ranking, reshape, revisions, rollups, series, totals
+from furrow.operators import joins, ranking, reshape, revisions, rollups, series, totals
+from furrow.operators.correlation import pearson_pairs
 from tests.support import assert_same_rows, frame
 
 SCHEMA = "grp string, step int, v int"
@@ -168,5 +169,5 @@ def test_levels_must_differ(rows):
 
 def test_pearson_pairs_count_complete_pairs(spark):
     points = frame(spark, SCHEMA, [("a", 1, 3), ("a", 2, 1), ("a", 3, None), ("b", None, 1)])
-    pairs = correlation.pearson_pairs(points, ["grp"], [("step", "v")], places=3)
+    pairs = pearson_pairs(points, ["grp"], [("step", "v")], places=3)
     assert_same_rows(pairs.collect(), [("a", "step", "v", 2, -1.0), ("b", "step", "v", 0, None)])

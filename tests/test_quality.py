@@ -34,8 +34,12 @@ def test_a_sum_exactly_at_the_tolerance_offends(spark):
 
 @pytest.mark.parametrize(
     ("total", "detail", "subtotals", "totals_match"),
-    [(10_000, 9_901, "PASS", "PASS"), (10_000, 9_900, "PASS", "WARN"), (1e6, 999_899, "WARN", "PASS")]
-    + [(0, 0, "PASS", "WARN")],
+    [
+        (10_000, 9_901, "PASS", "PASS"),
+        (10_000, 9_900, "PASS", "WARN"),
+        (1_000_000, 999_899, "WARN", "PASS"),
+        (0, 0, "PASS", "WARN"),
+    ],
 )
 def test_reconciliations_only_warn(spark, total, detail, subtotals, totals_match):
     is_total = F.col("is_total")
@@ -52,7 +56,8 @@ def test_no_check_of_a_missing_table_passes(spark, gate, count):
 
 
 def test_the_gate_reports_everything_before_it_raises(spark, caplog):
-    rows = [("range", "t", column, 1, status) for column, status in zip("abc", ["FAIL", "WARN"] * 2)]
+    statuses = {"a": "FAIL", "b": "WARN", "c": "FAIL"}
+    rows = [("range", "t", column, 1, status) for column, status in statuses.items()]
     report = frame(spark, checks.REPORT_SCHEMA, rows)
     with pytest.raises(checks.QualityGateError, match=r"t\.a.*t\.c"):
         checks.apply_gate(report)

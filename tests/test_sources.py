@@ -9,7 +9,7 @@ import pytest
 
 from furrow.plans.reports.analyst_sql import run_sql
 from furrow.sources import landed_csv, responses, text_files
-from furrow.sources.tables import literal_table
+from furrow.sources.tables import FEW_FILES, literal_table, spread_if_small
 from tests.support import assert_same_rows, frame
 
 
@@ -35,7 +35,8 @@ def test_declared_schema_binds_by_position(spark, tmp_path):
 
 def test_csv_file_without_a_schema_is_inferred(spark, tmp_path):
     (tmp_path / "a.csv").write_text("name,count\nx,1\ny,\n")
-    assert text_files.read_csv(spark, str(tmp_path)).dtypes == [("name", "string"), ("count", "int")]
+    inferred = text_files.read_csv(spark, str(tmp_path))
+    assert inferred.dtypes == [("name", "string"), ("count", "int")]
 
 
 def test_single_file_export_replaces_the_earlier_one(spark, tmp_path):
@@ -45,17 +46,41 @@ def test_single_file_export_replaces_the_earlier_one(spark, tmp_path):
     assert len(only.read_text().splitlines()) == 20
 
 
+def test_an_export_never_replaces_other_files(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for target in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            text_files.write_csv(spark.range(1), str(target))
+    assert notes.read_text() == "keep me"
+
+
+def test_only_tables_of_few_small_files_are_spread(spark, tmp_path):
+    def partitions(files, bytes_per_task):
+        path = str(tmp_path / f"{files} files of {bytes_per_task}")
+        spark.range(0, 1000, 1, files).write.parquet(path)
+        table = spark.read.parquet(path)
+        spread = spread_if_small(table, bytes_per_task)
+        return None if spread is table else spread.rdd.getNumPartitions()
+
+    assert partitions(1, bytes_per_task=1) == spark.sparkContext.defaultParallelism
+    assert partitions(1, bytes_per_task=2**20) is None
+    assert partitions(FEW_FILES, bytes_per_task=1) is None
+
+
 def test_landed_records_agree_with_the_csv_module(spark):
     rng = random.Random(3)
+
+    def field():
+        return "".join(rng.choices('ab ,"\n\\é', k=rng.randrange(5)))
+
     bodies, expected = [], []
     for number in range(60):
-        records = [
-            ["".join(rng.choices('ab ,"\n\\é', k=rng.randrange(5))) for _ in range(rng.randint(1, 4))]
-            for _ in range(rng.randrange(6))
-        ]
+        records = [[field() for _ in range(rng.randint(1, 4))] for _ in range(rng.randrange(6))]
         text = io.StringIO()
         quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        writer = csv.writer(text, lineterminator=rng.choice(["\n", "\r\n", "\n\n"]), quoting=quoting)
+        line_end = rng.choice(["\n", "\r\n", "\n\n"])
+        writer = csv.writer(text, lineterminator=line_end, quoting=quoting)
         writer.writerows([["head\ner", "b"], *records])
         bodies.append(rng.choice(["", "\N{BYTE ORDER MARK}"]) + text.getvalue())
         expected += [(number, *[f or None for f in fields + [""] * 3][:4]) for fields in records]
@@ -72,7 +97,8 @@ def test_landed_fields_that_do_not_fit_are_null(spark):
 
 def test_very_long_landed_fields_stay_whole(spark):
     note = 'say "hi",\n' * 40_000
-    files = landed(spark, 'h\n"' + note.replace('"', '""') + '"\n', 'h\n"never closed' + "x" * 99_999)
+    quoted = '"' + note.replace('"', '""') + '"'
+    files = landed(spark, f"h\n{quoted}\n", 'h\n"never closed' + "x" * 99_999)
     rows = dict(landed_csv.read_landed_csv(files, "note string", ["file_id"]).collect())
     assert rows[0] == note and len(rows) == 2
 

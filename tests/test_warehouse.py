@@ -113,6 +113,14 @@ def test_upsert_leaves_other_partitions_alone(spark, keyed):
     assert list(Path(keyed.path, "year=2020").iterdir()) == untouched
 
 
+def test_upsert_into_more_partitions_than_can_be_named(spark, keyed, monkeypatch):
+    monkeypatch.setattr("furrow.sources.upsert.MAX_NAMED_PARTITIONS", 2)
+    first, second = ([(key, year, 1, None) for year in range(2020, 2024)] for key in (1, 2))
+    keyed.upsert(frame(spark, KEYED, first))
+    keyed.upsert(frame(spark, KEYED, second))
+    assert_same_rows(keyed.read().collect(), first + second)
+
+
 def test_upsert_finishes_a_replacement_that_was_interrupted(spark, keyed, monkeypatch):
     keyed.upsert(frame(spark, KEYED, [(1, 2020, 1, "kept")]))
 
