@@ -17,6 +17,7 @@ from furrow.quality.checks import QualityGateError
 from furrow.session import build_session
 from furrow.sources.inventory import latest_loads, table_inventory
 from furrow.sources.lineage import LAYERS, current_run_time
+from furrow.sources.manifest import read_manifest
 from furrow.sources.tables import SCHEMAS
 from furrow.sources.warehouse import MissingTableError, Warehouse
 from furrow.streaming import responses, totals
@@ -60,7 +61,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
         args.last_stage,
         enforce_gates=not args.report_only,
         table_dir=args.tables,
-        single_line=args.single_line,
+        sources=read_manifest(args.manifest) if args.manifest else (),
         settings=_settings(args),
     )
     refresh.stored_runs(warehouse).show(100, truncate=False)
@@ -158,9 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command(_refresh, stored, staged)
     options.add_argument("--run-time", help="time to stamp on the rows; the default is now")
     options.add_argument("--report-only", action="store_true", help="go on after a failed gate")
-    options.add_argument(
-        "--single-line", nargs="+", default=(), help="sources that have no quoted line breaks"
-    )
+    options.add_argument("--manifest", help="JSON file of CSV sources with their own layout")
 
     command(_feeds, stored, staged)
     command(_export, stored, exported)
@@ -199,9 +198,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("furrow").setLevel(logging.INFO)
+    is_own_session = SparkSession.getActiveSession() is None
+    spark = build_session(args.master) if is_own_session else SparkSession.active()
     try:
-        args.run(build_session(args.master), args)
+        args.run(spark, args)
     except (QualityGateError, MissingTableError) as error:
         log.error("%s", error)
         return 1
+    finally:
+        if is_own_session:
+            spark.stop()
     return 0

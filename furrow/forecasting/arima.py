@@ -42,8 +42,11 @@ def _lags(values: np.ndarray, count: int) -> np.ndarray:
     return delayed
 
 
-def _regress_given_ma(changes: np.ndarray, theta: np.ndarray):
-    """For a given ``theta`` the errors are linear in ``c`` and ``phi``, so both are solved for."""
+def _regress_given_ma(changes: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The least squared error for a given ``theta``, with its ``c``, ``phi`` and last error.
+
+    The errors are linear in ``c`` and ``phi``, so both are solved for rather than searched.
+    """
     terms = changes[1:], changes[:-1], np.ones((len(changes) - 1, 1))
     now, before, one = (_undo_ma(term[:, None], theta[None]) for term in terms)
     now_level, before_level = (inner(one, part) / inner(one, one) for part in (now, before))
@@ -79,10 +82,13 @@ def _is_stable(polynomial: np.ndarray) -> np.ndarray:
     return stable
 
 
-def _fit_arma(centred: np.ndarray, p: int, q: int):
-    """Damped Gauss-Newton steps from white noise; a step must lower the error and stay stable."""
+def _fit_arma(centred: np.ndarray, p: int, q: int) -> tuple[np.ndarray, ...]:
+    """The ``ar`` and ``ma`` weights and the errors, by damped Gauss-Newton steps from white noise.
+
+    A series takes a step only if that lowers its error and keeps its model stable.
+    """
 
-    def evaluate(weights: np.ndarray):
+    def evaluate(weights: np.ndarray) -> tuple[np.ndarray, ...]:
         filtered = _undo_ma(centred, weights[p:])
         errors = filtered - inner(weights[:p], _lags(filtered, p))
         return weights, filtered, errors, inner(errors, errors)
@@ -93,9 +99,9 @@ def _fit_arma(centred: np.ndarray, p: int, q: int):
         slopes = np.concatenate([_lags(filtered, p), _lags(_undo_ma(errors, weights[p:]), q)])
         normal = np.einsum("its,jts->ijs", slopes, slopes) + np.eye(p + q)[..., None] * damping
         gradient = np.einsum("its,ts->is", slopes, errors)
-        step = np.linalg.solve(normal.T, gradient.T[..., None])[..., 0].T
-        trial = evaluate(weights + step)
-        better = (trial[-1] < sse) & _is_stable(-trial[0][:p]) & _is_stable(trial[0][p:])
+        moved = weights + np.linalg.solve(normal.T, gradient.T[..., None])[..., 0].T
+        trial = evaluate(moved)
+        better = (trial[-1] < sse) & _is_stable(-moved[:p]) & _is_stable(moved[p:])
         weights, filtered, errors, sse = (
             np.where(better, new, old) for new, old in zip(trial, (weights, filtered, errors, sse))
         )

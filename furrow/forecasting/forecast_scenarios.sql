@@ -12,5 +12,5 @@ SELECT market_id, model, year_start, year_start || '-' || (year_start + 1) % 100
        base, base * 0.94 AS bear, base * 1.06 AS bull, mape,
        if(coalesce(mape, 0) = 0, 8, greatest(mape, 4)) AS band_pct,
        base * (1 - band_pct / 100) AS lower_bound, base * (1 + band_pct / 100) AS upper_bound,
-       round(((base - p) / nullif(p, 0) * 100)::TEXT::DECIMAL(38, 18), 1)::DOUBLE AS growth_pct
+       round(((base - p) / nullif(p, 0) * 100)::DECIMAL(38, 10), 1)::DOUBLE AS growth_pct
 FROM forecasts LEFT JOIN backtest_mape USING (market_id, model)

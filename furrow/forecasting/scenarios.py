@@ -10,7 +10,7 @@ from furrow.forecasting.series import FALLBACK_MAPE, Series, each_of
 from furrow.forecasting.trend import DEGREES, score_models, solve_trend, trend_at, trend_sums
 from furrow.functions.display import lakh_range_text
 from furrow.functions.fiscal import fiscal_label
-from furrow.functions.numeric import percent_change
+from furrow.functions.numeric import percent_change, rounded_estimate
 from furrow.functions.windows import series_window
 
 BEAR, BULL = 0.94, 1.06
@@ -60,7 +60,7 @@ def trend_scenarios(
         series.period,
         fiscal_label(series.period).alias("fiscal_year"),
         *_SCENARIO_COLUMNS,
-        percent_change("base", before, 1).alias("growth_pct"),
+        rounded_estimate(percent_change("base", before, None), 1).alias("growth_pct"),
     )
 
 

@@ -27,6 +27,11 @@ def rounded(value: ColumnOrName, places: int | None) -> Column:
     return as_double(value if places is None else F.round(value, places))
 
 
+def rounded_estimate(value: Column, places: int) -> Column:
+    """Round the result of a long computation so that noise cannot tip an exact half downward."""
+    return F.round(F.round(value, 10), places)
+
+
 def nearest_whole(value: Column) -> Column:
     """The same as ``round(value)`` for a double, without a detour through text on every row."""
     to_even = F.rint(value)
@@ -63,6 +68,12 @@ def compound_growth_pct(
     return F.when((base > 0) & (value >= 0), rounded((factor - 1) * 100, places))
 
 
+def allocate(total: ColumnOrName, share_pct: ColumnOrName, to_nearest: bool) -> Column:
+    """A percentage of ``total`` in whole units, rounded or cut. No remainder is handed out."""
+    part = as_double(total) * as_column(share_pct) / 100
+    return truncated(nearest_whole(part) if to_nearest else part)
+
+
 def unit_value(value: ColumnOrName, quantity: ColumnOrName) -> Column:
     """The value of one unit as a whole number; null unless the quantity is positive."""
     quantity = as_column(quantity)

@@ -27,8 +27,9 @@ def parse_integer(text: ColumnOrName, data_type: str = "int") -> Column:
 
 def parse_decimal(text: ColumnOrName) -> Column:
     """A finite decimal number, as a double."""
-    number = _cast_matching(text, _DECIMAL, "double")
-    return F.when(F.abs(number) < float("inf"), number)
+    text = as_column(text)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
 def parse_whole(text: ColumnOrName) -> Column:

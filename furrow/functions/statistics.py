@@ -4,13 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import ColumnOrName
-from furrow.functions.numeric import as_double, rounded
+from furrow.functions.numeric import as_double, rounded_estimate
 
 
-def pearson(x: ColumnOrName, y: ColumnOrName, places: int | None = None) -> Column:
+def pearson(x: ColumnOrName, y: ColumnOrName, places: int) -> Column:
     """Aggregate: Pearson's r over the complete pairs; null unless both sides vary."""
     x, y = as_double(x), as_double(y)
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-    return F.when(both_vary, rounded(r, places))
+    return F.when(both_vary, rounded_estimate(r, places))

@@ -1,12 +1,11 @@
 """The feed refresh: fiscal and monthly CSV and landed responses, through to the BI tables."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.jobs.layers import csv_manifest
 from furrow.jobs.settings import DEFAULTS, Settings
 from furrow.plans.bronze import landed
 from furrow.plans.feeds import cleaning, summaries
@@ -14,6 +13,7 @@ from furrow.plans.markets import with_market
 from furrow.session import run_together
 from furrow.sources.inventory import table_inventory
 from furrow.sources.lineage import layers_between
+from furrow.sources.manifest import csv_manifest
 from furrow.sources.tables import read_landed_files, read_table
 from furrow.sources.warehouse import REPORTS, Warehouse
 
@@ -57,7 +57,7 @@ def load_responses(warehouse: Warehouse, landed_files: DataFrame, feed: str) ->
 def load_bronze(warehouse: Warehouse, input_dir: str, landed_files: DataFrame) -> None:
     """Replace the bronze tables of both CSV sources and both JSON feeds."""
     manifest = csv_manifest(input_dir, CSV_TABLES)
-    sources = {source.table: source.read(warehouse.spark) for source in manifest}
+    sources = {source.table: partial(source.read, warehouse.spark) for source in manifest}
     run_together(
         warehouse.spark,
         lambda: warehouse.replace_all("bronze", sources),
@@ -70,14 +70,15 @@ def build_silver(warehouse: Warehouse, markets: DataFrame, settings: Settings =
     """Replace the cleaned feed tables from the stored bronze ones."""
     fiscal, monthly, trade, series = warehouse.read_all("bronze", TABLES["bronze"]).values()
     yearly = with_market(cleaning.fiscal_sales(fiscal, settings.product), markets, "country")
-    tables = {
-        "clean_fiscal_sales": yearly,
-        "clean_monthly_sales": with_market(cleaning.monthly_sales(monthly), markets, "country"),
-        "estimate_monthly_sales": cleaning.monthly_estimates(yearly),
-        "clean_trade": cleaning.trade(trade),
-        "clean_price_index": cleaning.price_index(series),
+    returns = cleaning.monthly_sales(monthly)
+    plans = {
+        "clean_fiscal_sales": lambda: yearly,
+        "clean_monthly_sales": lambda: with_market(returns, markets, "country"),
+        "estimate_monthly_sales": lambda: cleaning.monthly_estimates(yearly),
+        "clean_trade": lambda: cleaning.trade(trade),
+        "clean_price_index": lambda: cleaning.price_index(series),
     }
-    warehouse.replace_all("silver", tables)
+    warehouse.replace_all("silver", plans)
 
 
 def build_gold(
@@ -86,15 +87,16 @@ def build_gold(
     """Replace the BI tables from the stored silver ones, and the value chain from its files."""
     silver = warehouse.read_all("silver", TABLES["silver"])
     fiscal, monthly, estimates, trade, prices = silver.values()
-    tables = {
-        "market_growth": summaries.market_growth(fiscal, monthly, markets),
-        "seasonality_vs_year": summaries.seasonality_vs_year(estimates, settings.focus_year),
-        "segment_share_by_year": summaries.segment_share_by_year(monthly, markets),
-        "january_price_vs_sales": summaries.january_price_vs_sales(prices, monthly, markets),
-        "latest_top_exporters": summaries.latest_top_exporters(trade),
-        "value_chain_inferred_load": landed.value_chain(landed_files),
+    focus_year = settings.focus_year
+    plans = {
+        "market_growth": lambda: summaries.market_growth(fiscal, monthly, markets),
+        "seasonality_vs_year": lambda: summaries.seasonality_vs_year(estimates, focus_year),
+        "segment_share_by_year": lambda: summaries.segment_share_by_year(monthly, markets),
+        "january_price_vs_sales": lambda: summaries.january_prices(prices, monthly, markets),
+        "latest_top_exporters": lambda: summaries.latest_top_exporters(trade),
+        "value_chain_inferred_load": lambda: landed.value_chain(landed_files),
     }
-    warehouse.replace_all("gold", tables)
+    warehouse.replace_all("gold", plans)
     correlations = summaries.price_correlation(warehouse.read("gold", "january_price_vs_sales"))
     warehouse.replace("gold", "price_correlation_summary", correlations)
 

@@ -1,10 +1,9 @@
 """The three stages of the main refresh: raw CSV to bronze, bronze to silver, silver to gold."""
 
-import posixpath
-from collections.abc import Collection, Iterable, Mapping
-from typing import NamedTuple
+from collections.abc import Collection, Mapping
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.jobs.settings import DEFAULTS, Settings
@@ -14,8 +13,7 @@ from furrow.plans.gold.queries import GOLD_QUERIES
 from furrow.plans.silver import brands, economy, sales, supply
 from furrow.plans.silver.queries import SILVER_QUERIES
 from furrow.sources.lineage import SOURCE_FILE
-from furrow.sources.tables import SCHEMAS
-from furrow.sources.text_files import read_csv
+from furrow.sources.manifest import CsvSource
 from furrow.sources.warehouse import Warehouse
 
 CSV_TABLES = (
@@ -35,50 +33,25 @@ TABLES = {
 SILVER_FOR_GOLD = tuple(name for name in SILVER_QUERIES if name != "silver_land_use")
 
 
-class CsvSource(NamedTuple):
-    """One entry of a manifest: a CSV file or folder, and the bronze table it becomes."""
-
-    table: str
-    path: str
-    schema: str | None
-    delimiter: str = ","
-    multiline: bool = True
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The source's rows, typed by its schema."""
-        return read_csv(spark, self.path, self.schema, self.delimiter, self.multiline)
-
-
-def csv_manifest(
-    input_dir: str, tables: Iterable[str] = CSV_TABLES, single_line: Collection[str] = ()
-) -> list[CsvSource]:
-    """The sources ``<input_dir>/<table>.csv`` under their declared schemas.
-
-    Name the sources without quoted line breaks in ``single_line``; Spark can then split each of
-    their files between tasks.
-    """
-    return [
-        CsvSource(name, f"{input_dir}/{name}.csv", SCHEMAS[name], multiline=name not in single_line)
-        for name in tables
-    ]
-
-
 def load_bronze(
     warehouse: Warehouse,
-    manifest: Iterable[CsvSource],
+    manifest: Collection[CsvSource],
     run_time: str,
     landed_files: DataFrame | None = None,
 ) -> dict[str, int]:
-    """Replace a bronze table per source, and ``land_use`` from any landed files; count the rows."""
-    tables = {
-        source.table: source.read(warehouse.spark).withColumn(
-            SOURCE_FILE, F.lit(posixpath.basename(source.path.rstrip("/")))
-        )
-        for source in manifest
-    }
+    """Replace the manifest's tables, and ``land_use`` from any landed files; count their rows."""
+
+    def rows(source: CsvSource) -> DataFrame:
+        return source.read(warehouse.spark).withColumn(SOURCE_FILE, F.lit(source.file_name))
+
+    def stacked(table: str) -> DataFrame:
+        parts = (rows(source) for source in manifest if source.table == table)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+    plans = {source.table: partial(stacked, source.table) for source in manifest}
     if landed_files is not None:
-        tables["land_use"] = landed.land_use(landed_files)
-    return warehouse.replace_all("bronze", tables, run_time)
+        plans["land_use"] = partial(landed.land_use, landed_files)
+    return warehouse.replace_all("bronze", plans, run_time)
 
 
 def build_silver(
@@ -95,20 +68,22 @@ def build_silver(
     """
     axis = settings.first_year, settings.last_year
     cleaned = {
-        "silver_trade_flows": supply.trade_flows(bronze["trade_flows"], country_codes),
-        "silver_annual_indices": economy.annual_indices(bronze["index_series"], *axis),
-        "silver_production": supply.ranked_production(bronze["production"], country_codes),
-        "silver_annual_sales": sales.annual_sales(bronze["annual_sales"]),
-        "silver_segment_sales": sales.segment_sales(bronze["segment_sales"]),
-        "silver_month_profile": sales.month_profile(bronze["month_profile"]),
-        "silver_brands": brands.ranked_brands(bronze["brand_shares"], markets),
+        "silver_trade_flows": lambda: supply.trade_flows(bronze["trade_flows"], country_codes),
+        "silver_annual_indices": lambda: economy.annual_indices(bronze["index_series"], *axis),
+        "silver_production": lambda: supply.ranked_production(bronze["production"], country_codes),
+        "silver_annual_sales": lambda: sales.annual_sales(bronze["annual_sales"]),
+        "silver_segment_sales": lambda: sales.segment_sales(bronze["segment_sales"]),
+        "silver_month_profile": lambda: sales.month_profile(bronze["month_profile"]),
+        "silver_brands": lambda: brands.ranked_brands(bronze["brand_shares"], markets),
     }
     if "land_use" in bronze:
-        cleaned["silver_land_use"] = economy.arable_land(bronze["land_use"], country_codes)
+        cleaned["silver_land_use"] = lambda: economy.arable_land(bronze["land_use"], country_codes)
     counts = warehouse.replace_all("silver", cleaned, run_time)
 
-    sources = ("silver_annual_sales", "silver_segment_sales", "silver_production")
-    unified = sales.unified_sales(*warehouse.read_all("silver", sources).values(), markets)
+    def unified() -> DataFrame:
+        sources = ("silver_annual_sales", "silver_segment_sales", "silver_production")
+        return sales.unified_sales(*warehouse.read_all("silver", sources).values(), markets)
+
     return counts | warehouse.replace_all("silver", {"silver_unified_sales": unified}, run_time)
 
 
@@ -119,12 +94,12 @@ def build_gold(
     silver = warehouse.read_all("silver", SILVER_FOR_GOLD)
     unified = silver["silver_unified_sales"]
     kpis = {
-        "gold_market_summary": volumes.market_summary(unified),
-        "gold_monthly_demand": volumes.monthly_demand(
+        "gold_market_summary": lambda: volumes.market_summary(unified),
+        "gold_monthly_demand": lambda: volumes.monthly_demand(
             silver["silver_annual_sales"], silver["silver_month_profile"]
         ),
-        "gold_segment_trend": volumes.segment_trend(silver["silver_segment_sales"]),
-        "gold_price_vs_sales": prices.price_vs_sales(
+        "gold_segment_trend": lambda: volumes.segment_trend(silver["silver_segment_sales"]),
+        "gold_price_vs_sales": lambda: prices.price_vs_sales(
             silver["silver_annual_indices"],
             unified,
             settings.home_country,
@@ -132,7 +107,7 @@ def build_gold(
             settings.first_year,
             settings.last_year,
         ),
-        "gold_top_exporters": standings.top_exporters(silver["silver_trade_flows"]),
-        "gold_brand_share": standings.brand_share(silver["silver_brands"]),
+        "gold_top_exporters": lambda: standings.top_exporters(silver["silver_trade_flows"]),
+        "gold_brand_share": lambda: standings.brand_share(silver["silver_brands"]),
     }
     return warehouse.replace_all("gold", kpis, run_time)

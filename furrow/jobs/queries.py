@@ -12,7 +12,7 @@ from furrow.jobs import exports, feeds, layers
 from furrow.plans.bronze import landed
 from furrow.plans.feeds.queries import january_price_vs_sales
 from furrow.plans.feeds.summaries import price_correlation
-from furrow.plans.gold.queries import GOLD_QUERIES
+from furrow.plans.gold.queries import gold_tables
 from furrow.session import work_folder
 from furrow.sources.inventory import table_inventory
 from furrow.sources.lineage import current_run_time
@@ -96,7 +96,7 @@ def gold_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the gold tables as JSON and count the values of every column in the files."""
-    tables = {name: query(spark, data_dir) for name, query in GOLD_QUERIES.items()}
+    tables = gold_tables(spark, data_dir)
     return exports.column_coverage(exports.export_json(spark, tables, work_folder(spark, "json")))
 
 

@@ -12,9 +12,10 @@ from furrow.operators.revisions import latest_per_key
 from furrow.quality import gates
 from furrow.quality.checks import apply_gate
 from furrow.sources.inventory import table_inventory
-from furrow.sources.lineage import layers_between
+from furrow.sources.lineage import LAYERS, layers_between
+from furrow.sources.manifest import CsvSource, csv_manifest
 from furrow.sources.tables import read_landed_files, read_tables
-from furrow.sources.warehouse import REPORTS, Warehouse
+from furrow.sources.warehouse import REPORTS, MissingTableError, Warehouse
 
 GATES = {"silver": gates.silver_gate, "gold": gates.gold_gate}
 
@@ -28,14 +29,15 @@ def run_refresh(
     *,
     enforce_gates: bool = True,
     table_dir: str | None = None,
-    single_line: Collection[str] = (),
+    sources: Collection[CsvSource] = (),
     settings: Settings = DEFAULTS,
 ) -> None:
     """Run the stages from ``first_stage`` to ``last_stage``.
 
     Stages hand data on through stored tables only, so a run that stopped can restart at the stage
-    it was in. ``input_dir`` holds the CSV sources. The Parquet tables ``landed_files``, ``markets``
-    and ``country_codes`` lie there too, unless ``table_dir`` names another folder.
+    it was in. ``input_dir`` holds a CSV source for every table that ``sources`` does not cover. The
+    Parquet tables ``landed_files``, ``markets`` and ``country_codes`` lie there too, unless
+    ``table_dir`` names another folder.
 
     An enforced gate raises ``QualityGateError``. The silver gate is then also applied on a restart
     at gold, so that gold is never built from silver tables that failed it.
@@ -43,9 +45,11 @@ def run_refresh(
     spark, table_dir = warehouse.spark, table_dir or input_dir
     stages = layers_between(first_stage, last_stage)
     if "bronze" in stages:
-        manifest = layers.csv_manifest(input_dir, single_line=single_line)
+        manifest = csv_manifest(input_dir, layers.CSV_TABLES, sources)
         landed_files = read_landed_files(spark, table_dir)
         layers.load_bronze(warehouse, manifest, run_time, landed_files)
+    else:
+        _require_one_run(warehouse, LAYERS[LAYERS.index(first_stage) - 1])
     if "silver" in stages:
         bronze = warehouse.read_all("bronze", layers.TABLES["bronze"])
         markets, country_codes = read_tables(spark, table_dir, "markets", "country_codes")
@@ -69,10 +73,21 @@ def stored_runs(warehouse: Warehouse) -> DataFrame:
     """Per table of the refresh: its stored ``row_count`` and the ``run_time`` of its last load."""
 
     def listing(layer: str) -> DataFrame:
-        runs = latest_per_key(warehouse.history(layer), ["table_name"], "version")
         sizes = table_inventory(warehouse, layer, layers.TABLES[layer])
-        return sizes.join(runs, "table_name", "left").select(
+        return sizes.join(_last_loads(warehouse, layer), "table_name", "left").select(
             F.lit(layer).alias("layer"), "table_name", "row_count", "run_time"
         )
 
     return reduce(DataFrame.union, map(listing, layers.TABLES))
+
+
+def _last_loads(warehouse: Warehouse, layer: str) -> DataFrame:
+    loads = warehouse.history(layer).where(F.col("table_name").isin(*layers.TABLES[layer]))
+    return latest_per_key(loads, ["table_name"], "version")
+
+
+def _require_one_run(warehouse: Warehouse, layer: str) -> None:
+    """A stage that stopped halfway leaves new tables beside old ones; nothing may build on that."""
+    oldest, newest = _last_loads(warehouse, layer).agg(F.min("run_time"), F.max("run_time")).first()
+    if oldest != newest:
+        raise MissingTableError(f"The {layer} run of {newest} did not finish; restart at {layer}.")

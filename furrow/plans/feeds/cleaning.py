@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions import fiscal
 from furrow.functions.labels import recode
-from furrow.functions.numeric import THOUSAND, as_double, truncated
+from furrow.functions.numeric import THOUSAND, allocate
 from furrow.functions.parsing import parse_date, parse_decimal, parse_integer
 
 PRODUCT = "Haulers"
@@ -64,7 +64,7 @@ def monthly_estimates(yearly: DataFrame, weights: Sequence[float] = MONTH_WEIGHT
     return monthly.select(
         *yearly.drop("units_sold", "units_sold_thousands", "notes").columns,
         *month_and_season(),
-        truncated(as_double("units_sold") * F.col("pct_share") / 100).alias("estimated_units"),
+        allocate("units_sold", "pct_share", to_nearest=False).alias("estimated_units"),
         "pct_share",
     )
 

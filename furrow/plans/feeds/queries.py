@@ -63,7 +63,7 @@ def segment_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def january_price_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's January equipment price beside its yearly unit sales."""
     raw, markets = read_tables(spark, data_dir, "monthly_sales", "markets")
-    return summaries.january_price_vs_sales(
+    return summaries.january_prices(
         clean_price_index(spark, data_dir), cleaning.monthly_sales(raw), markets
     )
 

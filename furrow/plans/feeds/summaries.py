@@ -83,7 +83,7 @@ def segment_share_by_year(monthly: DataFrame, markets: DataFrame) -> DataFrame:
     ).withColumn("pct_of_year", percent_of("units_sold", "year_total", 1))
 
 
-def january_price_vs_sales(
+def january_prices(
     prices: DataFrame, monthly: DataFrame, markets: DataFrame, series_id: str = "equip_ppi"
 ) -> DataFrame:
     """Each zone's January price, from its newest download, beside the zone's sales that year."""

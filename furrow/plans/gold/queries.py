@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow.plans.gold import headlines, prices, standings, volumes
 from furrow.plans.silver import queries as silver
 from furrow.plans.silver.sales import seasonal_months, standing_annual
+from furrow.session import run_concurrently
 from furrow.sources.tables import read_table
 
 
@@ -67,3 +68,9 @@ GOLD_QUERIES = {
         gold_brand_share,
     )
 }
+
+
+def gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The whole gold layer as lazy plans, by table name."""
+    plans = run_concurrently(spark, lambda query: query(spark, data_dir), GOLD_QUERIES.values())
+    return dict(zip(GOLD_QUERIES, plans.values()))

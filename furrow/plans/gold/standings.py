@@ -70,12 +70,15 @@ def top_exporters(flows: DataFrame, excluded_partners: Collection[str] = ()) ->
 
 def brand_share(brands: DataFrame) -> DataFrame:
     """Brands with the share held by them and all larger ones, a tier and a horsepower label."""
+    # Names order only the brands that add to the total. However many brands a market has, at most
+    # 20,000 can have a share that does not round to zero, and all the others become one step.
+    adds_to_total = F.col(NORMALISED_SHARE) != 0
     pareto = with_running_total(
-        brands,
+        brands.withColumn("tie_breaker", F.when(adds_to_total, F.col("brand"))),
         by=["market_id"],
         order={
             NORMALISED_SHARE: F.desc_nulls_last(NORMALISED_SHARE),
-            "brand": F.asc_nulls_last("brand"),
+            "tie_breaker": F.asc_nulls_last("tie_breaker"),
         },
         value=NORMALISED_SHARE,
         name="cumulative_share_pct",

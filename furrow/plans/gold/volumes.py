@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.fiscal import calendar_year, month_label
-from furrow.functions.numeric import as_double, nearest_whole, percent_of, truncated
+from furrow.functions.numeric import allocate, percent_of
 from furrow.functions.windows import growth_pct, rolling_cagr, series_window
 from furrow.operators.joins import join_summary
 from furrow.operators.ranking import flag_top_n
 from furrow.operators.reshape import unpivot_segments
 from furrow.operators.rollups import measures_by_level
 from furrow.plans.silver.sales import ALL_BANDS, BANDS
+from furrow.sources.tables import spread_if_small
 
 # How the row that sums all countries of a year is labelled.
 WORLD_ROW = {"country": "World", "country_code": "WLD", "data_type": "aggregate"}
@@ -63,11 +64,13 @@ def market_summary(unified: DataFrame) -> DataFrame:
 
 def monthly_estimate() -> Column:
     """A month's part of ``total_units_sold`` by its ``avg_share_pct``, to the nearest unit."""
-    return truncated(nearest_whole(as_double("total_units_sold") * F.col("avg_share_pct") / 100))
+    return allocate("total_units_sold", "avg_share_pct", to_nearest=True)
 
 
 def monthly_demand(annual: DataFrame, profile: DataFrame) -> DataFrame:
     """Each fiscal year's sales spread over its market's months. No remainder is handed out."""
+    # The result is many times larger than either side.
+    annual, profile = (spread_if_small(side, bytes_per_task=2**16) for side in (annual, profile))
     year_of_month = calendar_year("calendar_year", "calendar_month")
     return join_summary(profile, annual, ["market_id"], "inner").select(
         "market_id",

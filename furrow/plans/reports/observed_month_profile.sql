@@ -15,6 +15,6 @@ SELECT *,
            AS is_peak
 FROM (
     SELECT market_id, (month + 8) % 12 + 1 AS fiscal_month, month AS calendar_month,
-           round(avg(share)::DECIMAL(38, 11), 2)::DOUBLE AS avg_share_pct, count(*) AS years_of_data
+           round(avg(share)::DECIMAL(38, 10), 2)::DOUBLE AS avg_share_pct, count(*) AS years_of_data
     FROM shares GROUP BY market_id, month
 )

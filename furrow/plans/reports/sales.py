@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions import fiscal
-from furrow.functions.numeric import exact_ratio, exact_sum, percent_of, rounded
+from furrow.functions.numeric import exact_ratio, exact_sum, percent_of, rounded, rounded_estimate
 from furrow.functions.windows import growth_pct, series_window, trailing_average
 from furrow.operators.series import fill_periods
 from furrow.plans.gold.volumes import monthly_estimate
@@ -99,12 +99,11 @@ def observed_month_profile(returns: DataFrame) -> DataFrame:
         )
         .where((F.col("months") == 12) & (F.col("year_units") > 0))
     )
-    # Rounding off the floating-point noise first lets a mean that is exactly a half round up.
-    mean_share = F.round(F.avg(percent_of("units_sold", "year_units", None)), 11)
+    mean_share = rounded_estimate(F.avg(percent_of("units_sold", "year_units", None)), 2)
     means = complete.groupBy(
         "market_id",
         fiscal.fiscal_month("month").alias("fiscal_month"),
         F.col("month").alias("calendar_month"),
-    ).agg(F.round(mean_share, 2).alias("avg_share_pct"), F.count("*").alias("years_of_data"))
+    ).agg(mean_share.alias("avg_share_pct"), F.count("*").alias("years_of_data"))
     by_share = Window.partitionBy("market_id").orderBy(F.desc("avg_share_pct"), "fiscal_month")
     return means.withColumn("is_peak", F.row_number().over(by_share) == 1)

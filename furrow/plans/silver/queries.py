@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.plans.bronze import landed
 from furrow.plans.silver import brands, economy, sales, supply
+from furrow.session import run_concurrently
 from furrow.sources.tables import read_landed_files, read_table, read_tables
 
 
@@ -72,3 +73,9 @@ SILVER_QUERIES = {
         silver_unified_sales,
     )
 }
+
+
+def silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The whole silver layer as lazy plans, by table name."""
+    plans = run_concurrently(spark, lambda query: query(spark, data_dir), SILVER_QUERIES.values())
+    return dict(zip(SILVER_QUERIES, plans.values()))

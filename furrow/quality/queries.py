@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.plans.gold.queries import GOLD_QUERIES
-from furrow.plans.silver.queries import SILVER_QUERIES
+from furrow.plans.gold.queries import gold_tables
+from furrow.plans.silver.queries import silver_tables
 from furrow.quality import gates
 from furrow.quality.markets import market_quality
 from furrow.sources.tables import read_tables
@@ -11,14 +11,12 @@ from furrow.sources.tables import read_tables
 
 def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check of the silver layer, with what it observed."""
-    tables = {name: query(spark, data_dir) for name, query in SILVER_QUERIES.items()}
-    return gates.silver_gate(spark, tables)
+    return gates.silver_gate(spark, silver_tables(spark, data_dir))
 
 
 def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check of the gold layer, with what it observed."""
-    tables = {name: query(spark, data_dir) for name, query in GOLD_QUERIES.items()}
-    return gates.gold_gate(spark, tables)
+    return gates.gold_gate(spark, gold_tables(spark, data_dir))
 
 
 def market_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,13 @@ def create_temporary(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Cannot rename {path} to {new_path}.")
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes in a file, named as ``DataFrame.inputFiles`` names it."""
     system, location = _locate(spark, unquote(uri))

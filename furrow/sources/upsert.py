@@ -45,7 +45,9 @@ class KeyedTable:
         """
         self._publish_staged()
         stored = self.read()
-        rows = stored.where(self._in_partitions_of(changes)).union(changes.select(*stored.columns))
+        if folders.exists(self.spark, self.path):
+            stored = stored.where(self._in_partitions_of(changes))
+        rows = stored.union(changes.select(*stored.columns))
         merged = latest_per_key(rows, self.keys, self.version).hint("rebalance", self.partition_by)
         merged.write.options(**WHOLE_TABLE).parquet(self._staging, "overwrite", self.partition_by)
         self._publish_staged()
@@ -67,8 +69,9 @@ class KeyedTable:
         return partition.isin(values) | (partition.isNull() & F.lit(None in values))
 
     def _publish_staged(self) -> None:
-        complete, published = f"{self._staging}/_SUCCESS", f"{self._staging}/_PUBLISHED"
-        if folders.exists(self.spark, complete) and not folders.exists(self.spark, published):
+        # The staging folder has a _SUCCESS marker only while it is complete but not yet published.
+        pending = f"{self._staging}/_SUCCESS"
+        if folders.exists(self.spark, pending):
             writer = self._read(self._staging).write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path, "overwrite", self.partition_by)
-            folders.write_text(self.spark, published, "")
+            folders.rename(self.spark, pending, f"{self._staging}/_PUBLISHED")

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -102,12 +102,16 @@ class Warehouse:
         return row_count
 
     def replace_all(
-        self, layer: str, tables: Mapping[str, DataFrame], run_time: str | None = None
+        self, layer: str, plans: Mapping[str, Callable[[], DataFrame]], run_time: str | None = None
     ) -> dict[str, int]:
-        """Replace independent tables side by side and return their row counts."""
+        """Replace independent tables side by side and return their row counts.
+
+        ``plans`` maps each table to a function that gives its rows, so that one table is already
+        being written while the next is still being planned.
+        """
         self.create_namespace(layer)
         return run_concurrently(
-            self.spark, lambda table: self.replace(layer, table, tables[table], run_time), tables
+            self.spark, lambda table: self.replace(layer, table, plans[table](), run_time), plans
         )
 
     def read(self, layer: str, table: str) -> DataFrame:

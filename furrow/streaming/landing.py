@@ -1,11 +1,11 @@
 """Reading a landing folder as a stream, and starting the queries that consume it."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from furrow.session import default_settings
 from furrow.sources.tables import SCHEMAS
 from furrow.sources.warehouse import Warehouse
 
@@ -29,19 +29,6 @@ def read_landing(
     )
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session has not chosen itself, and take them back after."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def start(
     writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None
 ) -> StreamingQuery:
@@ -51,7 +38,7 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = warehouse.path("checkpoints", name)
-    with _defaults(warehouse.spark, DISK_STATE):
+    with default_settings(warehouse.spark, DISK_STATE):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 

@@ -5,6 +5,9 @@ table. A total's row count only ever grows, so it serves as its version: a batch
 after a stop writes the same totals again instead of adding to them.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -59,14 +62,30 @@ def _merging_into(table: KeyedTable, totals: DataFrame) -> DataStreamWriter:
     return totals.writeStream.outputMode("update").foreachBatch(merge)
 
 
+def _first_sightings(lines: DataFrame) -> DataFrame:
+    """Each customs line the first time it arrives.
+
+    A stream's ``dropDuplicates`` has no map-side step, so a mass of copies would all go to one
+    task. They are folded within each Arrow batch first. It also compares bytes, so a negative zero
+    is made positive.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from alike.aggregate([]).to_batches()
+
+    keys = lines.withColumn("fob_value_usd", F.col("fob_value_usd") + 0.0).select(*TRADE_LINE)
+    return keys.mapInArrow(fold, keys.schema).dropDuplicates()
+
+
 def keep_trade_totals(
     lines: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the trade totals current. A line counts once, however much later it is sent again."""
     table = trade_totals(warehouse)
     totals = (
-        lines.select(*TRADE_LINE)
-        .dropDuplicates()
+        _first_sightings(lines)
         .groupBy(*table.keys)
         .agg(
             F.count("*").alias("trade_records"),

@@ -34,7 +34,7 @@ UNITS = [0, -5, 100, 100, 250, 1001, 4096, 77_777, None]
 ANY_UNITS = [*UNITS, 2**31 - 1]
 SHARES = [0.0, 5.0, 15.0, 12.5, 8.3, 8.35, 11.6, 33.3, 0.125, -2.0, None]
 SIZES = [0.0, 3.2, 6.4, 9.9, -1.0, None]
-MONEY = [0.0, -40.5, 2.5, 1_250_000.0, 1_234_500_000.0, 987_654_321.01, 50_000.0, None]
+MONEY = [0.0, -0.0, -40.5, 2.5, 1_250_000.0, 1_234_500_000.0, 987_654_321.01, 50_000.0, None]
 ARRIVALS = [datetime(year, 1, 1, 0, 0, 0, 123456) for year in (2012, 2015, 2019, 2022, 2026)]
 SERIES = (
     "equip_ppi equip_ppi_detail corn_ppi wheat_ppi farm_income rainfall_mm rainfall_normal_mm "

@@ -14,7 +14,7 @@ from tests.awkward_tables import awkward_tables, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

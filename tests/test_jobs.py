@@ -13,7 +13,7 @@ from furrow.jobs.queries import forecast_report_export
 from furrow.quality.checks import QualityGateError
 from furrow.sources.lineage import without_lineage
 from furrow.sources.tables import read_table
-from furrow.sources.warehouse import REPORTS, Warehouse
+from furrow.sources.warehouse import REPORTS, MissingTableError, Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_matches_statement, assert_same_rows, run_duckdb, statement_rows
 from tests.tidy_tables import tidy_tables, write_inputs
@@ -77,7 +77,7 @@ def test_gate_reports_are_stored(restarted, awkward_inputs, report):
 def test_a_failed_silver_gate_leaves_gold_untouched(warehouse, tmp_path):
     good = write_inputs(tmp_path / "good", tidy_tables())
     command = ["refresh", "--input", good, "--warehouse", warehouse.root]
-    options = ["--single-line", "trade_flows", "--home-country", "Corvia", "--last-year", "2024"]
+    options = ["--home-country", "Corvia", "--last-year", "2024"]
     assert cli.main([*command, *options]) == 0
     latest = warehouse.read("gold", "gold_price_vs_sales").orderBy(F.desc("year")).first()
     assert (latest.year, latest.home_units) == (2024, 800)
@@ -92,6 +92,37 @@ def test_a_failed_silver_gate_leaves_gold_untouched(warehouse, tmp_path):
     assert warehouse.read("silver", "silver_annual_sales").count() == 22
 
 
+def test_a_restart_refuses_a_layer_from_two_runs(spark, warehouse):
+    warehouse.replace("silver", "silver_brands", spark.range(1), FIRST)
+    warehouse.replace("silver", "silver_production", spark.range(1), SECOND)
+    with pytest.raises(MissingTableError, match="restart at silver"):
+        refresh.run_refresh(warehouse, "no input needed", SECOND, "gold")
+
+
+def test_a_manifest_stacks_files_of_single_series(warehouse, tmp_path):
+    def source(series, text):
+        (tmp_path / f"{series}.csv").write_text(text)
+        return {
+            "table": "index_series",
+            "path": str(tmp_path / f"{series}.csv"),
+            "schema": "observation_date date, value double",
+            "multiline": False,
+            "constants": {"zone_id": 7, "series_id": series},
+        }
+
+    manifest = tmp_path / "manifest.json"
+    corn = source("corn_ppi", "day,C\n2020-01-01,1.5\n2020-02-01,\n2020-03-01,2.5\n")
+    manifest.write_text(json.dumps([corn, source("farm_income", "day,I\n2020-01-01,90\n")]))
+    inputs = write_inputs(tmp_path / "inputs", tidy_tables())
+    command = ["refresh", "--input", inputs, "--warehouse", warehouse.root, "--report-only"]
+    assert cli.main([*command, "--manifest", str(manifest), "--last-stage", "silver"]) == 0
+
+    files = warehouse.read("bronze", "index_series").groupBy("_source_file").count()
+    assert dict(files.collect()) == {"corn_ppi.csv": 3, "farm_income.csv": 1}
+    (year,) = warehouse.read("silver", "silver_annual_indices").where("year = 2020").collect()
+    assert (year.zone_id, year.avg_corn_ppi, year.net_farm_income_bn_usd) == (7, 2.0, 90.0)
+
+
 def test_a_stage_cannot_start_without_the_one_before(warehouse, awkward_inputs):
     command = ["feeds", "--input", awkward_inputs, "--warehouse", warehouse.root]
     assert cli.main([*command, "--first-stage", "silver"]) == 1

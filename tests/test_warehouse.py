@@ -47,7 +47,7 @@ def test_each_layer_swaps_the_lineage_of_the_one_before(spark, warehouse):
 
 def test_tables_can_be_registered_in_the_catalog(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), catalog_prefix="trial")
-    warehouse.replace_all("gold", {"t": spark.range(3), "u": spark.range(1)})
+    warehouse.replace_all("gold", {"t": lambda: spark.range(3), "u": lambda: spark.range(1)})
     assert warehouse.replace("gold", "t", spark.range(2).toDF("n")) == 2
     assert spark.sql("SELECT sum(n) FROM trial_gold.t").first()[0] == 1
     assert Warehouse(spark, str(tmp_path)).read("gold", "t").count() == 2
@@ -63,7 +63,8 @@ def test_a_table_whose_write_failed_counts_as_missing(spark, warehouse):
 
 def test_inventory_lists_empty_missing_and_unreadable_tables(spark, warehouse):
     rows = frame(spark, "a int, b string", [(None, None), (1, None)])
-    warehouse.replace_all("gold", {"full": rows, "empty": rows.limit(0), "damaged": rows})
+    for table, content in {"full": rows, "empty": rows.limit(0), "damaged": rows}.items():
+        warehouse.replace("gold", table, content)
     for data_file in Path(warehouse.path("gold", "damaged")).glob("*.parquet"):
         data_file.write_text("deliberately damaged for the test")
     names = ["full", "empty", "damaged", "absent"]
@@ -130,7 +131,7 @@ def test_upsert_finishes_a_replacement_that_was_interrupted(spark, keyed, monkey
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(folders, "write_text", stop_with_the_partition_emptied)
+        patch.setattr(folders, "rename", stop_with_the_partition_emptied)
         keyed.upsert(frame(spark, KEYED, [(2, 2020, 1, "new")]))
     keyed.upsert(frame(spark, KEYED, [(3, 2021, 1, "later")]))
     assert {row.note for row in keyed.read().collect()} == {"kept", "new", "later"}
