@@ -8,12 +8,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.catalog import all_queries
 from furrow.forecasting.queries import FORECAST_YEARS, REPORT_CUTOFF
 from furrow.jobs import exports, feeds, layers, refresh, revisions
 from furrow.jobs.settings import DEFAULTS, Settings
 from furrow.plans.reports.analyst_sql import run_sql
 from furrow.quality.checks import QualityGateError
+from furrow.registry import all_queries
 from furrow.session import build_session
 from furrow.sources.inventory import latest_loads, table_inventory
 from furrow.sources.lineage import LAYERS, current_run_time

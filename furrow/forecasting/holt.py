@@ -1,6 +1,7 @@
 """Exponential smoothing with an additive, undamped trend and no season (Holt 1957)."""
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,9 @@ from furrow.functions.numeric import as_double
 REFINEMENT_STEPS = (0.05, 0.025, 0.0125, 0.00625)
 
 
-def _smooth(values, alpha, beta, level, trend):
+def _smooth(
+    values: np.ndarray, alpha: np.ndarray, beta: np.ndarray, level: ArrayLike, trend: ArrayLike
+) -> tuple[np.ndarray, ...]:
     """The one-step errors, the final level and the final trend."""
     errors, trend_gain = [], alpha * beta
     for value in values:
@@ -23,7 +26,7 @@ def _smooth(values, alpha, beta, level, trend):
     return np.array(np.broadcast_arrays(*errors)), level, trend
 
 
-def _best_start(values, alpha, beta):
+def _best_start(values: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, ...]:
     """The least squared error for given weights, with the start level and trend that reach it.
 
     The errors are linear in the start, so it is found by regression rather than searched for.
@@ -32,6 +35,7 @@ def _best_start(values, alpha, beta):
     errors = _smooth(values, alpha, beta, values[0], 0.0)[0]
     by_level = _smooth(silence, alpha, beta, -1.0, 0.0)[0]
     by_trend = _smooth(silence, alpha, beta, 0.0, -1.0)[0]
+    # The normal equations, named by the factors of each sum: level, trend and errors.
     ll, lt, tt = inner(by_level, by_level), inner(by_level, by_trend), inner(by_trend, by_trend)
     le, te = inner(by_level, errors), inner(by_trend, errors)
     trend = (ll * te - lt * le) / (ll * tt - lt * lt)

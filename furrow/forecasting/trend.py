@@ -15,7 +15,8 @@ DEGREES = {"linear": 1, "quadratic": 2}
 def trend_sums(series: Series, through: int) -> Column:
     """Aggregate: all that a fit needs to know about the values up to ``through``.
 
-    Time counts from the cutoff. Powers of raw years would lose the digits that the fit depends on.
+    The sums are named by their factors: time ``t``, its square ``q`` and the value ``y``. Time
+    counts from the cutoff, as powers of raw years would lose the digits that the fit depends on.
     """
     trains = F.col(series.period) <= through
     t = F.when(trains, as_double(series.period) - through)

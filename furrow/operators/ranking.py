@@ -1,4 +1,4 @@
-"""Ranks, leaders and row numbers that never sort a whole group in one task."""
+"""Ranks, medians, leaders and row numbers that never sort a whole group in one task."""
 
 from collections.abc import Sequence
 
@@ -57,6 +57,30 @@ def value_standings(
     )
 
 
+def group_medians(
+    df: DataFrame, by: Sequence[str], value: str, bucket_width: float = 2**10
+) -> DataFrame:
+    """Per group: the number ``n`` of values, their lower ``median``, and how many ``reach`` it.
+
+    Counts per value bucket locate the median's bucket, and counts per value within that bucket the
+    median. Unlike the sketches of a hot group, these counts are never merged in a single task.
+    """
+
+    def middle(counts: DataFrame, step: str) -> DataFrame:
+        above, half = F.col("_above"), F.shiftright("n", 1)
+        placed = counts.withColumn("_above", above + _rows_before(by, F.desc(step)))
+        return placed.where((above <= half) & (half < above + F.col("_rows")))
+
+    size, bucket = F.count("*").alias("_rows"), [*by, "_bucket"]
+    rows = df.dropna(subset=value).withColumn("_bucket", F.floor(F.col(value) / bucket_width))
+    totals = {"n": F.sum("_rows").over(Window.partitionBy(*by)), "_above": F.lit(0)}
+    buckets = middle(rows.groupBy(*bucket).agg(size).withColumns(totals), "_bucket")
+    candidates = join_summary(rows, buckets.drop("_rows"), bucket, "inner")
+    return middle(candidates.groupBy(*by, "n", "_above", value).agg(size), value).select(
+        *by, "n", F.col(value).alias("median"), (F.col("_above") + F.col("_rows")).alias("reach")
+    )
+
+
 def top_k_per_group(
     df: DataFrame,
     by: Sequence[str],

@@ -25,6 +25,7 @@ def run_sql(spark: SparkSession, sql: str, /, **tables: DataFrame) -> DataFrame:
     query = sql.strip().removesuffix(";")
     if not tables:
         return spark.sql(query)
-    bindings = ", ".join(f"`{name}` AS (TABLE {{{name}}})" for name in tables)
+    frames = {f"table{at}": rows for at, rows in enumerate(tables.values())}
+    bindings = ", ".join(f"`{name}` AS (TABLE {{{slot}}})" for name, slot in zip(tables, frames))
     escaped = query.replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {bindings} (\n{escaped}\n)", **tables)
+    return spark.sql(f"WITH {bindings} (\n{escaped}\n)", **frames)

@@ -34,7 +34,10 @@ def top_exporters_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_unit_value_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each exporter's price tier per year: its approximate median unit value."""
+    """Each exporter's price tier per year: its median unit value and the lines that reach it.
+
+    An approximation would do, but the exact median costs less here than a sketch per group.
+    """
     return trade.unit_value_medians(read_table(spark, data_dir, "trade_flows"))
 
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.numeric import BILLION, MILLION, exact_ratio, exact_sum, unit_value
-from furrow.operators.ranking import number_rows
-from furrow.operators.totals import with_median
+from furrow.operators.ranking import group_medians, number_rows
 from furrow.plans.silver.supply import EXPORT
 
 
@@ -41,8 +40,8 @@ def yearly_leaders(exporters: DataFrame, k: int = 5) -> DataFrame:
 
 
 def unit_value_medians(lines: DataFrame) -> DataFrame:
-    """Each exporter's approximate median unit value per year, and how many lines reach it."""
-    exporter, median = ["year", "reporter_code"], "median_usd_per_unit"
+    """Each exporter's median unit value per year, and how many distinct lines reach it."""
+    exporter = ["year", "reporter_code"]
     priced = (
         lines.where((F.col("flow_code") == EXPORT) & (F.col("qty") > 0))
         .where(F.col("fob_value_usd").isNotNull())
@@ -50,14 +49,8 @@ def unit_value_medians(lines: DataFrame) -> DataFrame:
         .distinct()
         .select(*exporter, unit_value("fob_value_usd", "qty").alias("usd_per_unit"))
     )
-    return (
-        with_median(priced, exporter, "usd_per_unit", median)
-        .groupBy(*exporter)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.max(median).alias(median),
-            F.count_if(F.col("usd_per_unit") >= F.col(median)).alias("lines_at_or_above"),
-        )
+    return group_medians(priced, exporter, "usd_per_unit").withColumnsRenamed(
+        {"n": "line_count", "median": "median_usd_per_unit", "reach": "lines_at_or_above"}
     )
 
 

@@ -2,10 +2,11 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -38,10 +39,14 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Cannot rename {path} to {new_path}.")
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file, named as ``DataFrame.inputFiles`` names it."""
-    system, location = _locate(spark, unquote(uri))
-    return system.getFileStatus(location).getLen()
+def input_sizes(df: DataFrame, max_files: int) -> list[int] | None:
+    """The bytes in each file that ``df`` reads, unless there are over ``max_files`` of them."""
+    # DataFrame.inputFiles would fetch the names of a large table one by one.
+    files = df._jdf.inputFiles()
+    if len(files) > max_files:
+        return None
+    located = (_locate(df.sparkSession, unquote(uri)) for uri in files)
+    return [system.getFileStatus(location).getLen() for system, location in located]
 
 
 def count_matching(spark: SparkSession, pattern: str) -> int:

@@ -14,9 +14,10 @@ from furrow.functions.parsing import parse_as
 
 MAX_COLUMNS = 1000
 
-# A field is any quoted parts, then anything up to the next comma or line end.
+# A field is any quoted parts, then anything up to the next comma or line end. A record is a line
+# without quotes, which is the common and quick case, or else a list of such fields.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf'([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)'
 _NARROWEST_FIRST = ("bigint", "double", "date")
 
 

@@ -24,7 +24,7 @@ class CsvSource:
     path: str
     schema: str | None = None
     delimiter: str = ","
-    multiline: bool = True
+    multiline: bool | None = None
     constants: Mapping[str, str | int] = field(default_factory=dict)
 
     @property

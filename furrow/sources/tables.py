@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from furrow.sources import folders
 
-FEW_FILES, SMALL_TABLE_BYTES = 8, 2**29
+SMALL_TABLE_FILES, SMALL_TABLE_BYTES = 7, 2**29
 
 SCHEMAS = {
     "country_codes": "m49_code bigint, iso2_code string, country_name string",
@@ -77,13 +77,11 @@ def spread_if_small(table: DataFrame, bytes_per_task: int) -> DataFrame:
     Spark sizes scan tasks by bytes, which would leave most cores idle. A table that is large, or
     has files enough, is returned as it is.
     """
-    spark, files = table.sparkSession, table.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) >= min(cores, FEW_FILES):
+    sizes = folders.input_sizes(table, SMALL_TABLE_FILES)
+    if sizes is None or sum(sizes) > SMALL_TABLE_BYTES:
         return table
-    size = sum(folders.file_size(spark, file) for file in files)
-    tasks = min(cores, size // bytes_per_task)
-    return table.repartition(tasks) if tasks > len(files) and size < SMALL_TABLE_BYTES else table
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, sum(sizes) // bytes_per_task)
+    return table.repartition(tasks) if tasks > len(sizes) else table
 
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:

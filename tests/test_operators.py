@@ -1,6 +1,7 @@
 """The keyed operators against brute force, on rows with a hot group, ties, repeats and nulls."""
 
 import random
+from statistics import median_low
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,17 @@ def test_value_standings(rows):
     assert_same_rows(ranked.collect(), [(g, s, v, rank_of(g, v), share(g, v)) for g, s, v in ROWS])
 
 
+@pytest.mark.parametrize("bucket_width", [1, 2**10, 1e12])
+def test_group_medians_for_any_bucket_width(rows, bucket_width):
+    expected = []
+    for group, step in {row[:2] for row in ROWS if row[2] is not None}:
+        values = [v for g, s, v in ROWS if (g, s) == (group, step) and v is not None]
+        middle = median_low(values)
+        expected.append((group, step, len(values), middle, sum(v >= middle for v in values)))
+    medians = ranking.group_medians(rows, ["grp", "step"], "v", bucket_width)
+    assert_same_rows(medians.collect(), expected)
+
+
 def test_top_k_per_group_with_and_without_ties(spark):
     scores = frame(spark, SCHEMA, [("a", 1, 9), ("a", 2, 7), ("a", 3, 7), ("b", 4, 1)])
     cut = ranking.top_k_per_group(scores, ["grp"], [F.desc("v"), "step"], 2)

@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from furrow.catalog import all_queries
 from furrow.operators.joins import join_summary
 from furrow.operators.ranking import rank_within, value_standings
 from furrow.operators.totals import with_group_totals, with_running_total
+from furrow.registry import all_queries
 from tests.support import physical_plan
 
 QUERIES = all_queries()

@@ -4,8 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from furrow.catalog import all_queries
 from furrow.crosscheck import statement, statement_files
+from furrow.registry import all_queries
 from tests.support import assert_same_rows, run_duckdb
 
 QUERIES = all_queries()

@@ -4,8 +4,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from furrow.catalog import all_queries
 from furrow.operators.ranking import number_rows
+from furrow.registry import all_queries
 from furrow.session import run_concurrently
 from furrow.sources.tables import SCHEMAS, read_table
 from furrow.sources.upsert import KeyedTable

@@ -9,7 +9,7 @@ import pytest
 
 from furrow.plans.reports.analyst_sql import run_sql
 from furrow.sources import landed_csv, responses, text_files
-from furrow.sources.tables import FEW_FILES, literal_table, spread_if_small
+from furrow.sources.tables import SMALL_TABLE_FILES, literal_table, spread_if_small
 from tests.support import assert_same_rows, frame
 
 
@@ -23,10 +23,22 @@ def test_csv_files_keep_every_value(spark, tmp_path):
     texts = [" padded ", 'a "b", c', "two\nlines", "cr\r\nlf", "lone\rcr", "\\", "#x", "null", "収穫"]
     rows = [(text, 0.1 + 0.2, datetime(2024, 3, 31, 2, 30, 0, 123456)) for text in texts]
     text_files.write_csv(frame(spark, schema, [*rows, ("", None, None)]), str(tmp_path))
-    stored = text_files.read_csv(spark, str(tmp_path), schema, multiline=True)
+    stored = text_files.read_csv(spark, str(tmp_path), schema)
     assert_same_rows(stored.collect(), [*rows, (None, None, None)])
 
 
+@pytest.mark.parametrize("note", ['one ""line""', "two\nlines"])
+def test_one_large_csv_file_is_split_unless_it_has_line_breaks(
+    spark, tmp_path, configure, monkeypatch, note
+):
+    monkeypatch.setattr(text_files, "LARGE_FILE_BYTES", 1024)
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    (tmp_path / "a.csv").write_text("n,note\n" + "".join(f'{n},"{note}"\n' for n in range(500)))
+    rows = text_files.read_csv(spark, str(tmp_path), "n int, note string")
+    assert (rows.rdd.getNumPartitions() == 1) == ("\n" in note)
+    assert_same_rows(rows.collect(), [(n, note.replace('""', '"')) for n in range(500)])
+
+
 def test_declared_schema_binds_by_position(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\N{BYTE ORDER MARK}Ref Year;Value (t)\n2020;1.5\nsoon;\n")
     rows = text_files.read_csv(spark, str(tmp_path), "year int, value double", delimiter=";")
@@ -65,7 +77,7 @@ def test_only_tables_of_few_small_files_are_spread(spark, tmp_path):
 
     assert partitions(1, bytes_per_task=1) == spark.sparkContext.defaultParallelism
     assert partitions(1, bytes_per_task=2**20) is None
-    assert partitions(FEW_FILES, bytes_per_task=1) is None
+    assert partitions(SMALL_TABLE_FILES + 1, bytes_per_task=1) is None
 
 
 def test_landed_records_agree_with_the_csv_module(spark):

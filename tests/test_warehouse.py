@@ -151,6 +151,17 @@ def test_a_cluster_must_name_its_shared_folder():
         session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_single_machine_gets_one_temporary_shared_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert session.shared_folder(local) == session.shared_folder(local) == chosen[1]
+    assert Path(chosen[1]).parent == tmp_path
+
+
 def test_concurrent_jobs_pass_on_an_error(spark):
     assert session.run_together(spark, lambda: 1, lambda: 2) == [1, 2]
     with pytest.raises(ZeroDivisionError):
