@@ -4,7 +4,7 @@ WITH flat AS (
            arg_max(units_sold, year_start) AS last_units, unnest([2021, 2022]) AS year
     FROM sales_series WHERE year_start <= 2020 GROUP BY market_id
 ), forecasts AS (
-    SELECT market_id, model, n_train, cutoff + t AS year_start, a + b * t + c * t * t AS forecast
+    SELECT market_id, model, n_train, cutoff + t AS year_start, a + t * (b + t * c) AS forecast
     FROM (SELECT *, unnest([1, 2]) AS t FROM trend_fits WHERE cutoff = 2020)
     UNION ALL
     SELECT market_id, 'flat_growth', n_train, year, last_units * pow(1.02, year - last_year)

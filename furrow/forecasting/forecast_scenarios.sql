@@ -1,6 +1,6 @@
 -- uses: sales_series, trend_fits, backtest_mape
 WITH forecasts AS (
-    SELECT market_id, model, cutoff + t AS year_start, a + b * t + c * t * t AS base,
+    SELECT market_id, model, cutoff + t AS year_start, a + t * (b + t * c) AS base,
            coalesce(lag(base) OVER (PARTITION BY market_id, model ORDER BY t), last_units) AS p
     FROM (SELECT *, unnest([3, 4]) AS t FROM trend_fits WHERE cutoff = 2022)
     JOIN (

@@ -6,6 +6,7 @@ from furrow.forecasting import arima, baselines, holt, planning, scenarios, stat
 from furrow.forecasting.ensemble import accuracy_report, comparison_table, ensemble_forecast
 from furrow.forecasting.series import Series
 from furrow.functions.fiscal import fiscal_label
+from furrow.plans.dashboard.overview import FIRST_SHOWN
 from furrow.plans.markets import sales_series
 from furrow.sources.tables import read_table
 
@@ -52,6 +53,12 @@ def drift_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.drift_forecast(market_sales(spark, data_dir), since=2020)
 
 
+def dashboard_drift_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next year's sales from the peak of the dashboard's years and the mean change since 2021."""
+    shown = market_sales(spark, data_dir).since(FIRST_SHOWN)
+    return baselines.drift_forecast(shown, since=2021, anchor_since=FIRST_SHOWN)
+
+
 def growth_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's sales from the all-time peak and the mean growth since 2021."""
     return baselines.growth_rate_forecast(market_sales(spark, data_dir), since=2021)

@@ -36,6 +36,10 @@ class Series:
         """The training part: all values up to and including ``cutoff``."""
         return replace(self, rows=self.rows.where(F.col(self.period) <= cutoff))
 
+    def since(self, first: int) -> "Series":
+        """All values from ``first`` on."""
+        return replace(self, rows=self.rows.where(F.col(self.period) >= first))
+
     def summarise(self, **aggregates: Column) -> DataFrame:
         """One row per series, with the named aggregates."""
         return self.rows.groupBy(*self.keys).agg(*aliased(aggregates))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.plans.dashboard import diagnostics, overview
-from furrow.plans.markets import sales_series
+from furrow.plans.markets import sales_series, with_market
 from furrow.sources.tables import read_table, read_tables
 
 
@@ -29,6 +29,12 @@ def selected_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.segment_mix(reports, selection=["40-100HP", "100+HP"])
 
 
+def segment_preference_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's latest mix of all bands beside its name and farm size, to compare markets."""
+    reports, markets = read_tables(spark, data_dir, "segment_sales", "markets")
+    return with_market(overview.segment_mix(reports), markets, "zone_id", "state", "avg_farm_ha")
+
+
 def top_states_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest named markets of every zone."""
     return overview.top_states(read_table(spark, data_dir, "markets"))

@@ -5,7 +5,7 @@ WITH latest AS (
     SELECT *, (row_number() OVER (ORDER BY units_sold DESC, country))::INT AS place
     FROM latest WHERE data_type <> 'aggregate'
 ), peak AS (
-    SELECT month_name, avg(avg_share_pct::TEXT::DECIMAL(38, 9)) AS share
+    SELECT month_name, sum(avg_share_pct::TEXT::DECIMAL(38, 9))::DOUBLE / count(*) AS share
     FROM gold_monthly_demand
     WHERE month_name IS NOT NULL AND avg_share_pct IS NOT NULL
     GROUP BY month_name ORDER BY share DESC, month_name LIMIT 1

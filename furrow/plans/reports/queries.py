@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators.series import latest_periods
 from furrow.plans.gold.queries import gold_segment_trend, gold_top_exporters
+from furrow.plans.gold.volumes import monthly_demand
 from furrow.plans.markets import sales_series
 from furrow.plans.reports import indices, sales, trade
 from furrow.plans.reports.analyst_sql import SALES_TREND, run_sql
@@ -72,6 +73,12 @@ def season_group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.season_profile(standing_annual(reports), seasonal_months(profile))
 
 
+def latest_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly demand of the latest fiscal year that any market has reported."""
+    latest = latest_periods(silver.silver_annual_sales(spark, data_dir), "year_start")
+    return monthly_demand(latest, seasonal_months(read_table(spark, data_dir, "month_profile")))
+
+
 def monthly_trend_on_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales on a gap-free axis, so that growth compares the right months."""
     return sales.monthly_trend(read_table(spark, data_dir, "monthly_sales"))

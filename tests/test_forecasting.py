@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from fractions import Fraction
 from itertools import product
 from statistics import NormalDist, median
 
@@ -343,6 +344,39 @@ def test_series_may_have_other_keys_periods_and_values(spark):
         assert_same_rows(predicted.collect(), [("a", None, 37, 93.5), ("b", None, 37, 93.5)])
 
 
+def exact_polynomial(points, degree):
+    """The least-squares polynomial in fractions, by projection on orthogonalised powers."""
+    years = [*points, 2025, 2026]
+
+    def projection(target, base):
+        weight = sum(target[y] * base[y] for y in points) / sum(base[y] ** 2 for y in points)
+        return {year: weight * base[year] for year in years}
+
+    bases = []
+    for power in range(degree + 1):
+        raw = {year: Fraction(year) ** power for year in years}
+        known = [projection(raw, base) for base in bases]
+        bases.append({year: raw[year] - sum(part[year] for part in known) for year in years})
+    parts = [projection(points, base) for base in bases]
+    return {year: sum(part[year] for part in parts) for year in years}
+
+
+@pytest.mark.parametrize(
+    ("query", "degree", "cutoff"),
+    [(queries.linear_forecast, 1, 2022), (queries.quadratic_forecast, 2, 2021)],
+)
+def test_trends_agree_with_exact_arithmetic(run, histories, query, degree, cutoff):
+    for market, series in histories.items():
+        points = {year: units for year, units in series.items() if year <= cutoff}
+        assert (market in run(query)) == (len(points) > degree)
+        if len(points) > degree:
+            curve, mean = exact_polynomial(points, degree), exact_polynomial(points, 0)
+            residual, total = (sum((points[y] - f[y]) ** 2 for y in points) for f in (curve, mean))
+            for row in run(query)[market]:
+                assert row.forecast == approx(float(curve[row.year_start]), rel=1e-10, abs=1e-7)
+                assert row.r2 == approx(float(1 - residual / total) if total else 1, abs=1e-9)
+
+
 def test_a_parabola_with_gaps_is_continued_exactly(spark):
     def parabola(year):
         return 3 * year**2 - 11_000 * year + 17
