@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.forecasting.queries import FORECAST_YEARS, REPORT_CUTOFF
@@ -194,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The result is 1 after a failed gate or when a needed table is missing."""
+    """Run one command. The result is 1 after a failed gate or with an unusable input or target."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("furrow").setLevel(logging.INFO)
@@ -202,7 +203,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(args.master) if is_own_session else SparkSession.active()
     try:
         args.run(spark, args)
-    except (QualityGateError, MissingTableError) as error:
+    except (QualityGateError, MissingTableError, FileExistsError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     finally:

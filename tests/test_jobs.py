@@ -200,6 +200,15 @@ def test_deliveries_merge_to_the_same_table_in_any_order(spark, warehouse, data_
     assert_same_rows(revisions.current_annual_sales(warehouse).read().collect(), expected)
 
 
+def test_a_delivery_is_merged_from_the_command_line(warehouse, data_dirs):
+    command = ["merge", "--delivery", "4", "--warehouse", warehouse.root, "--input"]
+    assert cli.main([*command, f"{data_dirs['awkward']}/no_such_file"]) == 1
+    assert cli.main([*command, f"{data_dirs['awkward']}/annual_sales.parquet"]) == 0
+    stored = revisions.current_annual_sales(warehouse).read().select("report_id", "delivery")
+    standing = statement_rows(data_dirs["awkward"], "current_annual_reports")
+    assert_same_rows(stored.collect(), [(report[0], 4) for report in standing])
+
+
 def test_queries_sql_and_status_from_the_command_line(restarted, data_dirs, tmp_path, capsys):
     result, sql = str(tmp_path / "result"), tmp_path / "count.sql"
     query = ["query", "top_states_per_zone", "--data", data_dirs["sample"], "--output", result]

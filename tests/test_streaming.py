@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from furrow import cli
 from furrow.crosscheck import with_dependencies
 from furrow.sources.upsert import KeyedTable
 from furrow.streaming import responses, totals
@@ -85,3 +86,26 @@ def test_a_batch_replayed_after_a_crash_counts_once(
     assert_same_rows(stored(warehouse).read().collect(), expected)
     assert "rocksdb" in query.lastProgress.json
     assert all(spark.conf.get(name, None) is None for name in DISK_STATE)
+
+
+def test_a_running_stream_is_stopped_and_resumed_from_the_command_line(
+    spark, warehouse, data_dirs, tmp_path_factory
+):
+    landing = tmp_path_factory.mktemp("landing")
+    returns = pq.read_table(Path(data_dirs["awkward"]) / "monthly_sales.parquet")
+
+    def counted():
+        return sum(row.return_count for row in totals.segment_totals(warehouse).read().collect())
+
+    pq.write_table(returns[:100], landing / "first.parquet")
+    stream = read_landing(spark, str(landing), "monthly_sales")
+    (query,) = totals.keep_segment_totals(stream, warehouse, interval="1 second")
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    assert counted() == 100
+
+    pq.write_table(returns[100:], landing / "rest.parquet")
+    command = ["stream", "segment-totals", "--input", str(landing), "--warehouse", warehouse.root]
+    assert cli.main(command) == 0
+    assert counted() == len(returns)
