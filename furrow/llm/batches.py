@@ -21,28 +21,36 @@ SLICE_BYTES = 2**18
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive rows that hold about ``slice_bytes`` of text together. No text is ever cut."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
+    """Consecutive rows that hold about so many bytes, or list elements. No row is ever cut."""
+    measure = pc.list_value_length if pa.types.is_nested(texts.type) else pc.binary_length
+    sizes = measure(texts).fill_null(0).to_numpy().astype(np.int64) + 1
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
-def text_function(
+def sliced_function(
     compute: Callable[[pa.Array], pa.Array | list], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
-    """A column function from ``compute``, which gets a slice of texts and returns a value for each.
+    """A column function from ``compute``, which gets a slice of rows and returns a value for each.
 
-    Working memory follows the slice and the longest text, not the batch. Bytes that are not
-    UTF-8 arrive as U+FFFD.
+    Working memory follows the slice and the longest row, not the batch.
     """
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(compute(texts[rows]), arrow_type) for rows in slices(texts, slice_bytes)]
-        return pa.concat_arrays(parts or [pa.array([], arrow_type)])
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for rows in slices(batch, slice_bytes):
+                yield pa.array(compute(batch[rows]), arrow_type)
+
+    return F.arrow_udf(over_slices, data_type)
+
 
-    function = F.arrow_udf(over_slices, data_type)
+def text_function(
+    compute: Callable[[pa.Array], pa.Array | list], returns: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[[Column | str], Column]:
+    """A ``sliced_function`` of texts. Bytes that are not UTF-8 arrive as U+FFFD."""
+    function = sliced_function(compute, returns, slice_bytes)
     return lambda text: function(F.make_valid_utf8(text))
 
 
@@ -83,9 +91,9 @@ def ragged_from_arrow(lists: pa.Array | pa.ChunkedArray) -> Ragged:
 
 
 def grouped(values: np.ndarray, keys: np.ndarray, groups: int) -> Ragged:
-    """The values listed by their keys, which lie below ``groups``."""
-    sizes = np.bincount(keys, minlength=groups)
-    return Ragged(values[np.argsort(keys, kind="stable")], offsets_of(sizes))
+    """The values, in their order, listed by their keys, which lie below ``groups``."""
+    order = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
+    return Ragged(values[order], offsets_of(np.bincount(keys, minlength=groups)))
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

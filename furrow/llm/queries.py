@@ -1,17 +1,56 @@
 """The corpus operators applied to the tables of a data folder, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm.corpus import read_corpus
+from furrow.llm import pii, secret_scan
+from furrow.llm.corpus import in_fold, read_corpus
 from furrow.llm.decontamination import find_leaks
+from furrow.llm.findings import seed_findings
 from furrow.llm.jaccard_join import similarity_groups
+from furrow.llm.language import fit_language_model, identify_languages
+from furrow.llm.piece_vocabulary import load_vocabulary
+from furrow.llm.quality_model import fit_quality_model, score_quality
 from furrow.llm.quality_rules import BASE_THRESHOLDS, apply_quality_rules
+from furrow.llm.segmentation import encode_texts
 from furrow.llm.sharding import assign_shards, regular_tree, shard_of
+from furrow.llm.toxicity import fit_toxicity_model, score_toxicity
 
 SHARDS = 8
 
 
+def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piece ids, its next three segmentations, and whether it decodes unchanged."""
+    encoded = encode_texts(read_corpus(spark, data_dir), load_vocabulary())
+    return encoded.select("doc_id", "encoding.*")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, flagged from 0.3 on. A quarter of the labels is held out."""
+    docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold("doc_id", folds=4, fold=2)
+    model = fit_toxicity_model(docs, labels.where(~held_out))
+    return _predictions(score_toxicity(docs, model, output="score"), held_out, 0.3)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets by start, with counts and a digest of those that the rules found."""
+    docs = read_corpus(spark, data_dir)
+    model = secret_scan.fit_secret_model(seed_findings(docs, secret_scan.SECRET_FORMATS))
+    found = secret_scan.find_secrets(docs, model, output="found")
+    return _span_report(found, list(secret_scan.BASE_RULES), lambda spans: spans)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, good from 0.5 on. A third of the labels is held out."""
+    docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold("doc_id", folds=3, fold=1)
+    model = fit_quality_model(docs, labels.where(~held_out))
+    return _predictions(score_quality(docs, model, output="score"), held_out, 0.5)
+
+
 def shard_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard of eight and slot, and its shard once a ninth opens a new region.
 
@@ -30,6 +69,21 @@ def shard_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(*sizes.columns, "placement.*", grown.alias("grown_shard"))
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and its mixture. A quarter of the documents is held out."""
+    docs, held_out = read_corpus(spark, data_dir), in_fold("doc_id", folds=4, fold=2)
+    shares = F.transform(
+        "language.mixture", lambda part: F.format_string("%s:%.2f", part["lang"], part["share"])
+    )
+    return identify_languages(docs, fit_language_model(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        "language.score",
+        F.array_join(shares, ",").alias("mixture"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item, the similarity and the place."""
     return find_leaks(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
@@ -40,6 +94,17 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_groups(read_corpus(spark, data_dir), shingle_words=4, threshold=0.85)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data by kind, with counts and a digest of what the rules found."""
+    docs = read_corpus(spark, data_dir)
+    model = pii.fit_pii_model(seed_findings(docs, pii.PII_FORMATS))
+
+    def by_kind(spans: Column) -> Column:
+        return F.concat(*(_of_kinds(spans, [kind]) for kind in (*pii.BASE_RULES, *pii.GENERATORS)))
+
+    return _span_report(pii.find_pii(docs, model, output="found"), list(pii.BASE_RULES), by_kind)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether the quality rules keep it, and those it breaks."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -51,3 +116,28 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "rules.kept",
         F.array_join("rules.failed", ",").alias("failed_rules"),
     )
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def _of_kinds(spans: Column, kinds: Sequence[str]) -> Column:
+    return F.filter(spans, lambda span: span["kind"].isin(*kinds))
+
+
+def _span_report(
+    found: DataFrame, base_kinds: Sequence[str], arrange: Callable[[Column], Column]
+) -> DataFrame:
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        return F.array_join(parts, ",")
+
+    spans = F.col("found")
+    return found.withColumn("found", arrange(spans)).select(
+        "doc_id",
+        *(F.size(_of_kinds(spans, [kind])).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(_of_kinds(spans, base_kinds)), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    )
