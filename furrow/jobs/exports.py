@@ -69,6 +69,6 @@ def export_forecasts(
     def export(name: str) -> DataFrame:
         rows, path = reports[name], f"{output_dir}/{name}"
         write_csv(rows, path, single_file)
-        return read_csv(spark, path, rows.schema, multiline=True)
+        return read_csv(spark, path, rows.schema)
 
     return run_concurrently(spark, export, reports)

@@ -5,13 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow.plans.bronze import landed
 from furrow.plans.feeds import cleaning, summaries
 from furrow.plans.markets import with_market
-from furrow.sources.tables import read_landed_files, read_table, read_tables, spread_if_small
+from furrow.sources.tables import read_landed_files, read_table, read_tables
 
 
 def _fiscal_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    # These rows compress to a few bytes each, and each is parsed and may become twelve.
-    raw = spread_if_small(read_table(spark, data_dir, "fiscal_sales"), bytes_per_task=2**17)
-    return cleaning.fiscal_sales(raw)
+    return cleaning.fiscal_sales(read_table(spark, data_dir, "fiscal_sales"))
 
 
 def clean_fiscal_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from furrow.operators.ranking import flag_top_n
 from furrow.operators.reshape import unpivot_segments
 from furrow.operators.rollups import measures_by_level
 from furrow.plans.silver.sales import ALL_BANDS, BANDS
-from furrow.sources.tables import spread_if_small
 
 # How the row that sums all countries of a year is labelled.
 WORLD_ROW = {"country": "World", "country_code": "WLD", "data_type": "aggregate"}
@@ -69,8 +68,6 @@ def monthly_estimate() -> Column:
 
 def monthly_demand(annual: DataFrame, profile: DataFrame) -> DataFrame:
     """Each fiscal year's sales spread over its market's months. No remainder is handed out."""
-    # The result is many times larger than either side.
-    annual, profile = (spread_if_small(side, bytes_per_task=2**16) for side in (annual, profile))
     year_of_month = calendar_year("calendar_year", "calendar_month")
     return join_summary(profile, annual, ["market_id"], "inner").select(
         "market_id",

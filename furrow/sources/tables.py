@@ -6,10 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from furrow.sources import folders
-
-SMALL_TABLE_FILES, SMALL_TABLE_BYTES = 7, 2**29
-
 SCHEMAS = {
     "country_codes": "m49_code bigint, iso2_code string, country_name string",
     "markets": (
@@ -71,22 +67,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def spread_if_small(table: DataFrame, bytes_per_task: int) -> DataFrame:
-    """Share a table of a few small files among more tasks, ahead of costly work on each row.
-
-    Spark sizes scan tasks by bytes, which would leave most cores idle. A table that is large, or
-    has files enough, is returned as it is.
-    """
-    sizes = folders.input_sizes(table, SMALL_TABLE_FILES)
-    if sizes is None or sum(sizes) > SMALL_TABLE_BYTES:
-        return table
-    tasks = min(table.sparkSession.sparkContext.defaultParallelism, sum(sizes) // bytes_per_task)
-    return table.repartition(tasks) if tasks > len(sizes) else table
-
-
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed downloads, ready to be parsed."""
-    return spread_if_small(read_table(spark, data_dir, "landed_files"), bytes_per_task=2**19)
+    """The landed downloads, one row per file."""
+    return read_table(spark, data_dir, "landed_files")
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,13 +1,10 @@
 """CSV and JSON files. CSV has a header, and a quote inside a quoted field is doubled."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furrow.sources import folders
 
-LARGE_FILE_BYTES = 2**28
-
 _CSV_DIALECT = {
     "header": True,
     "quote": '"',
@@ -23,32 +20,20 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     delimiter: str = ",",
-    multiline: bool | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read a CSV file or folder. Empty fields and fields that do not fit their type are null.
 
     A ``schema`` binds by position, whatever the header says. Without one, names come from the
     header and types from the values.
 
-    Spark cannot split a file that may hold quoted line breaks between tasks. Unless ``multiline``
-    tells whether there are any, sources with large files are searched for them first.
+    Quoted fields may hold line breaks, so each file is read by one task. Turn ``multiline`` off for
+    a source that is known to have one record per line; Spark then splits its large files.
     """
-    if multiline is None:
-        multiline = not _has_large_files(spark, path) or _has_quoted_line_breaks(spark, path)
     reader = spark.read.options(**_CSV_DIALECT, sep=delimiter, multiLine=multiline)
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
-def _has_large_files(spark: SparkSession, path: str) -> bool:
-    files = spark.read.format("binaryFile").load(path)
-    return files.where(F.col("length") > LARGE_FILE_BYTES).count() > 0
-
-
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    quotes = F.regexp_count("value", F.lit('"'))
-    return spark.read.text(path).where(F.col("value").contains('"') & (quotes % 2 == 1)).count() > 0
-
-
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace a folder of CSV files. White space and microseconds are kept."""
     writer = _replacing(df, path, single_file)

@@ -12,8 +12,6 @@ from furrow.sources import folders
 from furrow.sources.tables import literal_table
 from furrow.sources.warehouse import WHOLE_TABLE
 
-MAX_NAMED_PARTITIONS = 1000
-
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -61,11 +59,9 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
     def _in_partitions_of(self, changes: DataFrame) -> Column:
-        # As literals, the values keep Spark out of all other folders. Beyond a few, all are merged.
+        # As literals, the values keep Spark out of all other folders. There is one per folder.
         partition = F.col(self.partition_by)
-        values = [row[0] for row in changes.select(partition).distinct().take(MAX_NAMED_PARTITIONS)]
-        if len(values) == MAX_NAMED_PARTITIONS:
-            return F.lit(True)
+        values = [row[0] for row in changes.select(partition).distinct().collect()]
         return partition.isin(values) | (partition.isNull() & F.lit(None in values))
 
     def _publish_staged(self) -> None:

@@ -9,7 +9,7 @@ import pytest
 
 from furrow.plans.reports.analyst_sql import run_sql
 from furrow.sources import landed_csv, responses, text_files
-from furrow.sources.tables import SMALL_TABLE_FILES, literal_table, spread_if_small
+from furrow.sources.tables import literal_table
 from tests.support import assert_same_rows, frame
 
 
@@ -27,16 +27,30 @@ def test_csv_files_keep_every_value(spark, tmp_path):
     assert_same_rows(stored.collect(), [*rows, (None, None, None)])
 
 
-@pytest.mark.parametrize("note", ['one ""line""', "two\nlines"])
-def test_one_large_csv_file_is_split_unless_it_has_line_breaks(
-    spark, tmp_path, configure, monkeypatch, note
+@pytest.mark.parametrize("task_bytes", ["1k", "128m"])
+@pytest.mark.parametrize(
+    ("line", "record"),
+    [
+        ('1,5" rim,"line one\nline two",6" rim', ("1", '5" rim', "line one\nline two", '6" rim')),
+        ("   ", ("   ", None, None, None)),
+        ("1,lone\rreturn,x,y", ("1", "lone\rreturn", "x", "y")),
+    ],
+)
+def test_csv_records_do_not_depend_on_the_size_of_the_file(
+    spark, tmp_path, configure, line, record, task_bytes
 ):
-    monkeypatch.setattr(text_files, "LARGE_FILE_BYTES", 1024)
+    configure({"spark.sql.files.maxPartitionBytes": task_bytes})
+    (tmp_path / "a.csv").write_bytes(("a,b,c,d\n" + f"{line}\n" * 500).encode())
+    rows = text_files.read_csv(spark, str(tmp_path), "a string, b string, c string, d string")
+    assert_same_rows(rows.collect(), [record] * 500)
+
+
+def test_a_source_declared_to_have_a_record_per_line_is_split(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1k"})
-    (tmp_path / "a.csv").write_text("n,note\n" + "".join(f'{n},"{note}"\n' for n in range(500)))
-    rows = text_files.read_csv(spark, str(tmp_path), "n int, note string")
-    assert (rows.rdd.getNumPartitions() == 1) == ("\n" in note)
-    assert_same_rows(rows.collect(), [(n, note.replace('""', '"')) for n in range(500)])
+    (tmp_path / "a.csv").write_text("n,note\n" + "".join(f'{n},"a ""b"""\n' for n in range(500)))
+    rows = text_files.read_csv(spark, str(tmp_path), "n int, note string", multiline=False)
+    assert rows.rdd.getNumPartitions() > 1
+    assert_same_rows(rows.collect(), [(n, 'a "b"') for n in range(500)])
 
 
 def test_declared_schema_binds_by_position(spark, tmp_path):
@@ -67,19 +81,6 @@ def test_an_export_never_replaces_other_files(spark, tmp_path):
     assert notes.read_text() == "keep me"
 
 
-def test_only_tables_of_few_small_files_are_spread(spark, tmp_path):
-    def partitions(files, bytes_per_task):
-        path = str(tmp_path / f"{files} files of {bytes_per_task}")
-        spark.range(0, 1000, 1, files).write.parquet(path)
-        table = spark.read.parquet(path)
-        spread = spread_if_small(table, bytes_per_task)
-        return None if spread is table else spread.rdd.getNumPartitions()
-
-    assert partitions(1, bytes_per_task=1) == spark.sparkContext.defaultParallelism
-    assert partitions(1, bytes_per_task=2**20) is None
-    assert partitions(SMALL_TABLE_FILES + 1, bytes_per_task=1) is None
-
-
 def test_landed_records_agree_with_the_csv_module(spark):
     rng = random.Random(3)
 

@@ -114,12 +114,14 @@ def test_upsert_leaves_other_partitions_alone(spark, keyed):
     assert list(Path(keyed.path, "year=2020").iterdir()) == untouched
 
 
-def test_upsert_into_more_partitions_than_can_be_named(spark, keyed, monkeypatch):
-    monkeypatch.setattr("furrow.sources.upsert.MAX_NAMED_PARTITIONS", 2)
-    first, second = ([(key, year, 1, None) for year in range(2020, 2024)] for key in (1, 2))
+def test_upsert_into_many_partitions_still_leaves_the_others_alone(spark, keyed):
+    first = [(1, year, 1, None) for year in range(2000, 2025)]
+    second = [(2, year, 1, None) for year in range(2001, 2025)]
     keyed.upsert(frame(spark, KEYED, first))
+    untouched = list(Path(keyed.path, "year=2000").iterdir())
     keyed.upsert(frame(spark, KEYED, second))
     assert_same_rows(keyed.read().collect(), first + second)
+    assert list(Path(keyed.path, "year=2000").iterdir()) == untouched
 
 
 def test_upsert_finishes_a_replacement_that_was_interrupted(spark, keyed, monkeypatch):
