@@ -39,6 +39,14 @@ def parse_whole(text: ColumnOrName) -> Column:
     return F.coalesce(parse_integer(text, "bigint"), whole)
 
 
+def json_text(value: ColumnOrName) -> Column:
+    """A variant as text. A string stays as it is, and a whole number becomes its digits."""
+    value = as_column(value)
+    text = value.cast("string")
+    digits = F.when(F.schema_of_variant(value) == "DOUBLE", parse_whole(text).cast("string"))
+    return F.coalesce(digits, text)
+
+
 def parse_date(text: ColumnOrName) -> Column:
     """A valid date written exactly as ``yyyy-MM-dd``."""
     return _cast_matching(text, _ISO_DATE, "date")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.parsing import parse_date, parse_decimal, parse_whole
+from furrow.functions.parsing import json_text, parse_date, parse_decimal, parse_whole
 from furrow.sources.landed_csv import read_landed_csv, read_landed_csv_inferred
 from furrow.sources.lineage import SOURCE_FILE
 from furrow.sources.responses import load_status, unwrap_responses
@@ -13,15 +13,8 @@ from furrow.sources.responses import load_status, unwrap_responses
 # The array that holds the records of each JSON feed, and the fields of a trade record.
 RECORD_ARRAYS = {"trade": "data", "series": "observations"}
 TRADE_FIELDS = (
-    "period",
-    "reporterCode",
-    "reporterDesc",
-    "partnerDesc",
-    "primaryValue",
-    "netWgt",
-    "qty",
-    "cmdCode",
-    "flowCode",
+    "period variant, reporterCode string, reporterDesc variant, partnerDesc variant, "
+    "primaryValue string, netWgt string, qty string, cmdCode variant, flowCode variant"
 )
 LAND_USE_SCHEMA = (
     "area_code int, area_code_m49 string, area string, item_code int, item string, "
@@ -42,15 +35,15 @@ def trade_responses(landed: DataFrame) -> DataFrame:
     )
     return records.select(
         "file_id",
-        "period",
+        json_text("period").alias("period"),
         parse_whole("reporterCode").alias("reporter_code"),
-        F.col("reporterDesc").alias("reporter_desc"),
-        F.col("partnerDesc").alias("partner_desc"),
+        json_text("reporterDesc").alias("reporter_desc"),
+        json_text("partnerDesc").alias("partner_desc"),
         parse_decimal("primaryValue").alias("primary_value"),
         parse_decimal("netWgt").alias("net_wgt"),
         parse_decimal("qty").alias("qty"),
-        F.col("cmdCode").alias("cmd_code"),
-        F.col("flowCode").alias("flow_code"),
+        json_text("cmdCode").alias("cmd_code"),
+        json_text("flowCode").alias("flow_code"),
     )
 
 
@@ -59,7 +52,7 @@ def series_responses(landed: DataFrame, start: date = SERIES_START) -> DataFrame
     observations = unwrap_responses(
         _feed(landed, "series"),
         RECORD_ARRAYS["series"],
-        ["date", "value"],
+        "date string, value string",
         keep=["file_id", "zone_id", "series_id", "series_name"],
     )
     wanted = observations.where(F.coalesce(parse_date("date") >= start, F.lit(True)))
@@ -96,9 +89,7 @@ def value_chain(landed: DataFrame) -> DataFrame:
     stray value in one file cannot change the type of the table.
     """
     texts, figures = ["stage", "players"], ["index_value_100", "margin_pct"]
-    stages = read_landed_csv_inferred(
-        _feed(landed, "value_chain"), ["file_id", "zone_id"], dict.fromkeys(texts, "string")
-    )
-    absent = {name: F.lit(None) for name in figures if name not in stages.columns}
+    keep, hints = ["file_id", "zone_id"], dict.fromkeys(texts, "string")
+    stages = read_landed_csv_inferred(_feed(landed, "value_chain"), texts + figures, keep, hints)
     whole = (parse_whole(F.col(name).cast("string")).alias(name) for name in figures)
-    return stages.withColumns(absent).select("file_id", "zone_id", *texts, *whole)
+    return stages.select(*keep, *texts, *whole)

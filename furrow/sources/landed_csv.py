@@ -12,8 +12,6 @@ from pyspark.sql.types import StructType
 
 from furrow.functions.parsing import parse_as
 
-MAX_COLUMNS = 1000
-
 # A field is any quoted parts, then anything up to the next comma or line end. A record is a line
 # without quotes, which is the common and quick case, or else a list of such fields.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -62,40 +60,39 @@ def read_landed_csv(files: DataFrame, schema: str, keep: Sequence[str]) -> DataF
     return csv_records(files, keep).select(*keep, *typed)
 
 
-def infer_landed_types(files: DataFrame) -> dict[str, str]:
-    """The header names of all files, each with the narrowest type that holds all its values.
+def _named_field(name: str, data_type: str) -> Column:
+    return _typed_field(F.array_position("_header", name).cast("int") - 1, data_type)
+
+
+def infer_landed_types(files: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """For each name, the narrowest type that holds all values under that header in all files.
 
-    Empty fields fit every type. One aggregation reads every value and returns a row per name.
+    Empty fields fit every type. One aggregation reads every value and returns a single row.
     """
-    names = F.posexplode_outer("_header").alias("at", "name")
-    cells = csv_records(files, []).select("_fields", names)
-    is_empty = _typed_field(F.col("at"), "string").isNull()
-    fitting = (
-        F.when(F.every(is_empty | _typed_field(F.col("at"), kind).isNotNull()), kind)
-        for kind in _NARROWEST_FIRST
-    )
-    columns = (
-        cells.groupBy("name")
-        .agg(F.min("at").alias("at"), F.coalesce(*fitting, F.lit("string")).alias("data_type"))
-        .orderBy("at", "name")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"The files name over {MAX_COLUMNS} columns; they are not one table.")
-    return {column.name: column.data_type for column in columns}
+
+    def narrowest(name: str) -> Column:
+        is_empty = _named_field(name, "string").isNull()
+        fitting = (
+            F.when(F.every(is_empty | _named_field(name, kind).isNotNull()), kind)
+            for kind in _NARROWEST_FIRST
+        )
+        return F.coalesce(*fitting, F.lit("string")).alias(name)
+
+    return csv_records(files, []).agg(*map(narrowest, names)).first().asDict() if names else {}
 
 
 def read_landed_csv_inferred(
-    files: DataFrame, keep: Sequence[str], hints: Mapping[str, str] | None = None
+    files: DataFrame,
+    names: Sequence[str],
+    keep: Sequence[str],
+    hints: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Parse bodies without a schema, binding fields by the names in each file's own header.
+    """The named columns of bodies without a schema, found by each file's own header.
 
-    ``hints`` overrides inferred types, for example to keep codes such as ``007`` as text.
+    A column is null in a file whose header lacks it, and other header names are ignored. ``hints``
+    overrides inferred types, for example to keep codes such as ``007`` as text.
     """
-    types = {**infer_landed_types(files), **(hints or {})}
-    typed = (
-        _typed_field(F.array_position("_header", name).cast("int") - 1, data_type).alias(name)
-        for name, data_type in types.items()
-        if name not in keep
-    )
+    hints = hints or {}
+    types = {**infer_landed_types(files, [name for name in names if name not in hints]), **hints}
+    typed = (_named_field(name, types[name]).alias(name) for name in names)
     return csv_records(files, keep).select(*keep, *typed)

@@ -4,54 +4,62 @@ A response wraps its records in one top-level array. No response can fail a job:
 refused, cut off or not JSON gives no records at all and is described by ``load_status``.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from furrow.functions.columns import ColumnOrName
 from furrow.functions.labels import band
 
 HTTP_OK = 200
 
+# Names the parts of the envelope around a body. No body can know it, so none can imitate them.
+_SEAL = f"seal_{secrets.token_hex(16)}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "rejected",
+    "columnNameOfCorruptRecord": f"{_SEAL}_broken",
 }
 
 
-def _body_as(fields: str) -> Column:
+def _body_as(fields: str, body: ColumnOrName = "body") -> Column:
     """The body as a struct; null unless it is exactly one JSON object that fits ``fields``.
 
     ``from_json`` stops reading after the first value and keeps what it has read of a damaged text.
-    Inside an envelope, a body is sound only if the parser gets to the envelope's last field.
+    So the body goes into an array with a seal behind it, and is sound only if the parser finds the
+    seal as the second element.
     """
-    envelope = F.concat(F.lit('{"body":['), "body", F.lit('],"closed":true}'))
-    schema = f"body array<struct<{fields}>>, closed boolean, rejected string"
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, {_SEAL}_broken string"
     sound = F.filter(
         F.array(F.from_json(envelope, schema, _STRICT_JSON)),
-        lambda it: it["closed"] & it["rejected"].isNull() & (F.array_size(it["body"]) == 1),
+        lambda it: F.get(it[_SEAL], 1)[_SEAL] & it[f"{_SEAL}_broken"].isNull(),
     )
-    return F.get(F.get(sound, 0)["body"], 0)
+    return F.get(F.get(sound, 0)[_SEAL], 0)
 
 
-def _elements(array: str, element_type: str) -> Column:
-    return _body_as(f"`{array}` array<{element_type}>")[array]
+def _elements(array: str, element_type: str, body: ColumnOrName = "body") -> Column:
+    return _body_as(f"`{array}` array<{element_type}>", body)[array]
 
 
 def unwrap_responses(
-    responses: DataFrame, array: str, fields: Sequence[str], keep: Sequence[str]
+    responses: DataFrame, array: str, schema: str, keep: Sequence[str]
 ) -> DataFrame:
-    """One row per object in the ``array`` of each sound response, with its ``fields`` as text.
+    """One row per object in the ``array`` of each sound response, with the fields of ``schema``.
 
-    A body is parsed once. Only an array that holds more than objects is read element by element.
+    Fields are of the type ``string`` or ``variant``, which any JSON value fits. A body is parsed
+    once. Only an array that holds more than objects is read element by element.
     """
-    record_type = "struct<" + ", ".join(f"`{name}` string" for name in fields) + ">"
-    one_by_one = F.transform(
-        F.filter(_elements(array, "string"), lambda text: text.startswith("{")),
-        lambda text: F.from_json(text, record_type, _STRICT_JSON),
+    # As text, an object looks like a string that holds one. In this copy no string opens so.
+    disarmed = F.regexp_replace("body", r'"(\{|\\u007[bB])', '"_')
+    one_by_one = F.zip_with(
+        _elements(array, "string"),
+        _elements(array, "string", disarmed),
+        lambda text, probe: F.when(probe.startswith("{"), F.from_json(text, schema, _STRICT_JSON)),
     )
-    records = F.array_compact(F.coalesce(_elements(array, record_type), one_by_one))
+    records = F.array_compact(F.coalesce(_elements(array, f"struct<{schema}>"), one_by_one))
     return responses.where(F.col("http_status") == HTTP_OK).select(*keep, F.inline(records))
 
 

@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 import pytest
 
+from furrow.plans.bronze.landed import trade_responses
 from furrow.plans.reports.analyst_sql import run_sql
 from furrow.sources import landed_csv, responses, text_files
 from furrow.sources.tables import literal_table
@@ -119,8 +120,8 @@ def test_very_long_landed_fields_stay_whole(spark):
 def test_types_are_inferred_from_all_files_and_bound_by_name(spark):
     files = landed(spark, "code,n,x,day\n007,1,1,2020-01-31\n008,,2,\n", "x,n,word\n2.5,3,hay\n")
     types = {"code": "bigint", "x": "double", "n": "bigint", "word": "string", "day": "date"}
-    assert landed_csv.infer_landed_types(files) == types
-    rows = landed_csv.read_landed_csv_inferred(files, [], hints={"code": "string"})
+    assert landed_csv.infer_landed_types(files, list(types)) == types
+    rows = landed_csv.read_landed_csv_inferred(files, list(types), [], hints={"code": "string"})
     assert_same_rows(
         rows.select("code", "n", "x", "day", "word").collect(),
         [
@@ -131,16 +132,20 @@ def test_types_are_inferred_from_all_files_and_bound_by_name(spark):
     )
 
 
-def test_inference_refuses_files_that_are_not_one_table(spark):
-    header = ",".join(f"c{number}" for number in range(landed_csv.MAX_COLUMNS + 1))
-    with pytest.raises(ValueError, match="not one table"):
-        landed_csv.infer_landed_types(landed(spark, f"{header}\n1\n"))
+def test_other_headers_never_reach_the_schema(spark):
+    wide = ",".join(f"c{number}" for number in range(2000))
+    files = landed(spark, "n,x\n1,2\n", "N,n.x\nhay,hay\n", f"{wide}\nhay\n")
+    rows = landed_csv.read_landed_csv_inferred(files, ["n"], ["file_id"])
+    assert rows.dtypes == [("file_id", "int"), ("n", "bigint")]
+    assert_same_rows(rows.collect(), [(0, 1), (1, None), (2, None)])
 
 
 RESPONSES = [
     ('{"data": [{"a": 1}, {"b": 2, "a": "x\\u00fc"}, {}]}', "loaded", 3, ["1", "xü", None]),
     ('\n{"data": [5, {"a": 7}, null, "text", [{"a": 1}]]}\n', "loaded", 5, ["7"]),
     ('{"data": [{"a": 1, "a": 2}, {"A": 3}], "rejected": "no"}', "loaded", 2, ["2", None]),
+    ('{"data": ["{oops", {"a": "{kept"}]}', "loaded", 2, ["{kept"]),
+    (r'{"data": ["{\"a\": 5}", "\u007b\"a\": 5}", ""]}', "loaded", 3, []),
     ('{"data": []}', "empty", 0, []),
     ('{"data": null}', "empty", 0, []),
     ('{"data": {"a": 1}}', "empty", 0, []),
@@ -150,6 +155,8 @@ RESPONSES = [
     ('{"data": [{"a": 1}', "corrupt", 0, []),
     ('{"data": [{"a": 1}]} and more', "corrupt", 0, []),
     ('{"data": [{"a": 1}]}]}', "corrupt", 0, []),
+    ('{"data": [{"a": 1}]}],"closed":true} junk', "corrupt", 0, []),
+    ('{"data": [{"a": 1}]}],"more":[1', "corrupt", 0, []),
     ('{"data": [{"a": 1}]}, {"data": []}', "corrupt", 0, []),
     ("{'data': [{'a': 1}]}", "corrupt", 0, []),
     ('{"data": [{"a": NaN}]}', "corrupt", 0, []),
@@ -163,7 +170,7 @@ RESPONSES = [
 def test_only_sound_responses_give_records(spark):
     files = landed(spark, *(case[0] for case in RESPONSES))
     assert_same_rows(
-        responses.unwrap_responses(files, "data", ["a"], ["file_id"]).collect(),
+        responses.unwrap_responses(files, "data", "a string", ["file_id"]).collect(),
         [(number, value) for number, case in enumerate(RESPONSES) for value in case[3]],
     )
     assert_same_rows(
@@ -172,10 +179,18 @@ def test_only_sound_responses_give_records(spark):
     )
 
 
+def test_a_whole_json_number_becomes_its_digits_and_text_stays(spark):
+    periods = {"2022": "2022", "2020.0": "2020", "2.022E3": "2022", '"2022.0"': "2022.0"}
+    periods |= {"20.5": "20.5", '" 7 "': " 7 ", '""': "", "null": None}
+    files = landed(spark, *(f'{{"data": [{{"period": {period}}}]}}' for period in periods))
+    records = trade_responses(files.selectExpr("*", "'trade' AS feed"))
+    assert_same_rows(records.select("file_id", "period").collect(), enumerate(periods.values()))
+
+
 @pytest.mark.parametrize("status", [500, None])
 def test_a_failed_request_is_skipped_whatever_its_body(spark, status):
     files = landed(spark, RESPONSES[0][0], status=status)
-    assert responses.unwrap_responses(files, "data", ["a"], []).isEmpty()
+    assert responses.unwrap_responses(files, "data", "a string", []).isEmpty()
     assert_same_rows(responses.load_status(files, "data", []).collect(), [("failed", 0)])
 
 
