@@ -21,7 +21,8 @@ MAX_ORDER = 3
 # How close to the unit circle an inverse root may come. Short series tend to push fits onto it.
 MAX_ROOT = 0.95
 REFINEMENT_STEPS = (0.05, 0.025, 0.0125, 0.00625)
-GAUSS_NEWTON_STEPS = 10
+# A fit has converged once a step would change its mean squared error, or its weights, by less.
+TOLERANCE = 1e-7
 
 _STATE = "c double, ar array<double>, ma array<double>, changes array<double>, errors array<double>"
 
@@ -82,30 +83,40 @@ def _is_stable(polynomial: np.ndarray) -> np.ndarray:
     return stable
 
 
-def _fit_arma(centred: np.ndarray, p: int, q: int) -> tuple[np.ndarray, ...]:
-    """The ``ar`` and ``ma`` weights and the errors, by damped Gauss-Newton steps from white noise.
+def _residuals(centred: np.ndarray, weights: np.ndarray, p: int) -> tuple[np.ndarray, ...]:
+    """The weights, the values with the moving average undone, the errors and their squared sum."""
+    filtered = _undo_ma(centred, weights[p:])
+    errors = filtered - inner(weights[:p], _lags(filtered, p))
+    return weights, filtered, errors, inner(errors, errors)
 
-    A series takes a step only if that lowers its error and keeps its model stable.
-    """
 
-    def evaluate(weights: np.ndarray) -> tuple[np.ndarray, ...]:
-        filtered = _undo_ma(centred, weights[p:])
-        errors = filtered - inner(weights[:p], _lags(filtered, p))
-        return weights, filtered, errors, inner(errors, errors)
+def _fit_arma(centred: np.ndarray, p: int, q: int, tolerance: float) -> tuple[np.ndarray, ...]:
+    """The ``ar`` and ``ma`` weights and the errors, by damped Gauss-Newton steps from white noise.
 
-    weights, filtered, errors, sse = evaluate(np.zeros((p + q, centred.shape[1])))
-    damping = np.full_like(sse, 0.1)
-    for _ in range(GAUSS_NEWTON_STEPS if p + q else 0):
+    A series takes a step only if that lowers its error and keeps its model stable. It leaves the
+    loop when it has converged, so its result does not depend on the other series.
+    """
+    fit = _residuals(centred, np.zeros((p + q, centred.shape[1])), p)
+    damping, least_gain = np.full(centred.shape[1], 0.1), tolerance * fit[-1]
+    moving = np.arange(centred.shape[1] if p + q else 0)
+    while len(moving):
+        # NumPy sums a lone column in another order, so the last series runs beside a copy.
+        moving = np.resize(moving, max(len(moving), 2))
+        weights, filtered, errors, sse = (part.take(moving, axis=-1) for part in fit)
         slopes = np.concatenate([_lags(filtered, p), _lags(_undo_ma(errors, weights[p:]), q)])
-        normal = np.einsum("its,jts->ijs", slopes, slopes) + np.eye(p + q)[..., None] * damping
+        ridge = np.eye(p + q)[..., None] * damping[moving]
+        normal = np.einsum("its,jts->ijs", slopes, slopes) + ridge
         gradient = np.einsum("its,ts->is", slopes, errors)
-        moved = weights + np.linalg.solve(normal.T, gradient.T[..., None])[..., 0].T
-        trial = evaluate(moved)
-        better = (trial[-1] < sse) & _is_stable(-moved[:p]) & _is_stable(moved[p:])
-        weights, filtered, errors, sse = (
-            np.where(better, new, old) for new, old in zip(trial, (weights, filtered, errors, sse))
-        )
-        damping *= np.where(better, 0.3, 8.0)
+        step = np.linalg.solve(normal.T, gradient.T[..., None])[..., 0].T.copy()
+        trial = _residuals(centred.take(moving, axis=-1), weights + step, p)
+        gain = sse - trial[-1]
+        better = (gain > 0) & _is_stable(-trial[0][:p]) & _is_stable(trial[0][p:])
+        for part, new in zip(fit, trial):
+            part[..., moving[better]] = new[..., better]
+        damping[moving] = np.maximum(damping[moving] * np.where(better, 0.3, 8.0), 1e-6)
+        converged = better & (gain < least_gain[moving])
+        moving = moving[~converged & (np.abs(step).max(axis=0) > tolerance)]
+    weights, _, errors, _ = fit
     return weights[:p], weights[p:], errors
 
 
@@ -134,7 +145,7 @@ def _deviance(centred: np.ndarray, n: np.ndarray, ar: np.ndarray, ma: np.ndarray
     return n * (np.log(2 * np.pi * np.maximum(squares / n, 1e-24)) + 1) + log_variances
 
 
-def estimate_best_order(values: np.ndarray) -> dict[str, np.ndarray]:
+def estimate_best_order(values: np.ndarray, tolerance: float = TOLERANCE) -> dict[str, np.ndarray]:
     """Fit every order up to ``MAX_ORDER`` around the mean change and keep the one of least AIC.
 
     The AIC uses the exact likelihood of all changes, so all orders are compared on one sample.
@@ -148,7 +159,7 @@ def estimate_best_order(values: np.ndarray) -> dict[str, np.ndarray]:
     centred = np.nan_to_num((changes - drift) / scale)
     best = None
     for p, q in sorted(product(range(MAX_ORDER + 1), repeat=2), key=sum):
-        ar, ma, errors = _fit_arma(centred, p, q)
+        ar, ma, errors = _fit_arma(centred, p, q, tolerance)
         fit = {
             "p": np.full(len(drift), p),
             "q": np.full(len(drift), q),

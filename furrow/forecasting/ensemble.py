@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.forecasting.arima import AUTO_ARIMA
@@ -20,12 +20,15 @@ BOUNDS = {"lower_bound": 0.92, "upper_bound": 1.08}
 
 
 def ensemble_forecast(
-    series: Series, through: int, periods: Sequence[int], weights: Mapping[str, float] = WEIGHTS
+    series: Series,
+    through: int,
+    periods: Sequence[int] | Column,
+    weights: Mapping[str, float] = WEIGHTS,
 ) -> DataFrame:
     """The blend for each of ``periods``, beside its members and their errors on held-out values.
 
-    The members are trained up to ``through`` and not refitted. Without a parabola, which needs
-    three values, there is no blend.
+    The members are trained up to ``through`` and not refitted, and are scored on all later values.
+    Without a parabola, which needs three values, there is no blend.
     """
     holt, arima = Fit(HOLT, through, "holt"), Fit(AUTO_ARIMA, through, "arima")
     gathered = series.gather(sums=trend_sums(series, through)).where(holt.has_values)
@@ -35,8 +38,8 @@ def ensemble_forecast(
         .withColumns(
             {
                 "parabola": F.when(F.col("sums.n") > 2, solve_trend(F.col("sums"), F.lit(2))),
-                "hw_mape": holt.holdout_mape(max(periods)),
-                "arima_mape": arima.holdout_mape(max(periods)),
+                "hw_mape": holt.holdout_mape,
+                "arima_mape": arima.holdout_mape,
             }
         )
         .withColumn(series.period, each_of(periods))

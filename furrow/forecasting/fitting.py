@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.forecasting.batches import Estimator, estimate
-from furrow.forecasting.series import FALLBACK_MAPE, Series, each_of, grown, mape
+from furrow.forecasting.series import Series, each_of, grown, mape
 from furrow.functions.columns import record
 from furrow.functions.numeric import as_double
 
@@ -73,10 +73,10 @@ class Fit:
         modelled = self.model.steps_ahead(self.fields, as_double(last["value"]), steps)
         return F.when(self.fields.isNull(), grown(last, period)).otherwise(modelled)
 
-    def holdout_mape(self, test_end: int) -> Column:
-        """The error on the values after training, up to ``test_end``; assumed for a fallback."""
-        held_out = F.filter("points", lambda at: at["period"].between(self.through + 1, test_end))
-        return F.when(self.fields.isNull(), FALLBACK_MAPE).otherwise(mape(held_out, self.forecast))
+    @property
+    def holdout_mape(self) -> Column:
+        """The measured error on all values after training, whether fitted or fallen back."""
+        return mape(F.filter("points", lambda at: at["period"] > self.through), self.forecast)
 
 
 def with_fits(gathered: DataFrame, *fits: Fit) -> DataFrame:
@@ -95,7 +95,7 @@ def fitted_forecast(
     fit, period = Fit(model, through), F.col(series.period)
     return (
         with_fits(series.through(until).gather().where(fit.has_values), fit)
-        .withColumn("mape", fit.holdout_mape(until))
+        .withColumn("mape", fit.holdout_mape)
         .withColumn(series.period, each_of(range(through + 1, until + 1)))
         .select(
             *series.keys,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.forecasting.batches import best_of, inner
 from furrow.forecasting.fitting import Model, fitted_forecast
-from furrow.forecasting.series import Series
+from furrow.forecasting.series import FALLBACK_MAPE, Series
 from furrow.functions.columns import record
 from furrow.functions.numeric import as_double
 
@@ -74,9 +74,13 @@ HOLT = Model(
 
 
 def holt_forecast(series: Series, through: int, until: int) -> DataFrame:
-    """Estimate weights and start per series, forecast up to ``until`` and score the forecasts."""
+    """Estimate weights and start per series, forecast up to ``until`` and score the forecasts.
+
+    The error of a series that falls back is assumed, as for the dashboard's bands.
+    """
     fields = ["alpha", "beta", "initial_level", "initial_trend", "sse"]
-    return fitted_forecast(series, HOLT, through, until, fields)
+    error = F.when(F.col("status") == "fallback", FALLBACK_MAPE).otherwise(F.col("mape"))
+    return fitted_forecast(series, HOLT, through, until, fields).withColumn("mape", error)
 
 
 def holt_smoothing(series: Series, alpha: float, beta: float, horizon: int) -> DataFrame:

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.forecasting.fitting import Fit, Model, with_fits
+from furrow.forecasting.holt import HOLT
 from furrow.forecasting.series import FALLBACK_MAPE, Series, each_of
 from furrow.forecasting.trend import DEGREES, score_models, solve_trend, trend_at, trend_sums
 from furrow.functions.display import lakh_range_text
 from furrow.functions.fiscal import fiscal_label
 from furrow.functions.numeric import percent_change, rounded_estimate
 from furrow.functions.windows import series_window
+from furrow.operators.joins import join_summary
 
 BEAR, BULL = 0.94, 1.06
 NARROWEST_BAND_PCT = 4.0
+MODELS = (*DEGREES, "holt")
 
 _SCENARIO_COLUMNS = ("base", "bear", "bull", "mape", "band_pct", "lower_bound", "upper_bound")
 
@@ -52,9 +55,25 @@ def trend_scenarios(
         .withColumn(series.period, each_of(periods))
         .withColumn("base", trend_at(F.col("fit"), F.col(series.period)))
     )
+    return _with_growth(with_scenarios(forecasts), series)
+
+
+def chosen_scenarios(
+    series: Series, model: str, backtest_cutoff: int, through: int, periods: Sequence[int]
+) -> DataFrame:
+    """Scenarios from one of ``MODELS``, in the columns of ``trend_scenarios``."""
+    if model in DEGREES:
+        both = trend_scenarios(series, backtest_cutoff, through, periods)
+        return both.where(F.col("model") == model)
+    forecasts = model_scenarios(series, {"holt": HOLT}[model], backtest_cutoff, through, periods)
+    last_values = series.summarise(last=series.last_point()).withColumn("model", F.lit(model))
+    return _with_growth(join_summary(forecasts, last_values, series.keys), series)
+
+
+def _with_growth(forecasts: DataFrame, series: Series) -> DataFrame:
     steps = series_window([*series.keys, "model"], series.period)
     before = F.coalesce(F.lag("base").over(steps), F.col("last.value"))
-    return with_scenarios(forecasts).select(
+    return forecasts.select(
         *series.keys,
         "model",
         series.period,
@@ -67,9 +86,13 @@ def trend_scenarios(
 def model_scenarios(
     series: Series, model: Model, backtest_cutoff: int, through: int, periods: Sequence[int]
 ) -> DataFrame:
-    """Scenarios from a fitted model. A second fit, up to ``backtest_cutoff``, measures the band."""
+    """Scenarios from a fitted model. A second fit, up to ``backtest_cutoff``, measures the band.
+
+    If either fit falls back, the band rests on an assumed error.
+    """
     final, trial = Fit(model, through, "final"), Fit(model, backtest_cutoff, "trial")
-    error = F.when(final.fields.isNull(), FALLBACK_MAPE).otherwise(trial.holdout_mape(through))
+    fell_back = final.fields.isNull() | trial.fields.isNull()
+    error = F.when(fell_back, FALLBACK_MAPE).otherwise(trial.holdout_mape)
     forecasts = (
         with_fits(series.through(through).gather(), final, trial)
         .withColumn("mape", error)

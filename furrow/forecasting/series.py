@@ -74,9 +74,15 @@ class Series:
         )
 
 
-def each_of(periods: Sequence[int]) -> Column:
-    """A generator of one row per period."""
-    return F.explode(F.lit(list(periods)))
+def each_of(periods: Sequence[int] | Column) -> Column:
+    """A generator of one row per period of a list or an array column."""
+    return F.explode(periods if isinstance(periods, Column) else F.lit(list(periods)))
+
+
+def next_periods(horizon: int) -> Column:
+    """The periods that follow each gathered series' own last one."""
+    last = F.element_at("points", -1)["period"]
+    return F.sequence(last + 1, last + horizon)
 
 
 def grown(point: Column, period: Column, growth: float = FALLBACK_GROWTH) -> Column:

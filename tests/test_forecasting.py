@@ -312,7 +312,8 @@ def test_the_blend_is_made_of_the_single_forecasts(run):
     for market, rows in run(report).items():
         assert [row.fiscal_year for row in rows] == ["2025-26", "2026-27"]
         (accuracy,) = run(queries.forecast_model_accuracy)[market]
-        assert accuracy[3:5] == (smoothed[market][0].mape, chosen[market][0].mape)
+        for error, member in zip(accuracy[3:5], (smoothed, chosen)):
+            assert error == mape_of((row.actual, row.forecast) for row in member[market])
         for at, row in zip((-2, -1), rows):
             members = [smoothed[market][at].forecast, chosen[market][at].forecast]
             assert [row.hw_units, row.arima_units] == [int(value) for value in members]
@@ -327,6 +328,26 @@ def test_the_blend_is_made_of_the_single_forecasts(run):
             assert int(texts[market][at].ensemble_text.replace(",", "")) == approx(total, abs=0.5)
 
 
+def test_accuracy_is_measured_for_a_fallback_and_on_all_later_years(spark):
+    # Flat growth from 10,000 gives 10,200 for 2022, and 11,261.62 for 2027.
+    sales = series_of(spark, {2021: 10_000, 2022: 12_000, 2027: 5_000})
+    expected = approx((15 + 125.2325) / 2, abs=1e-3)
+    for years in ([2025, 2026], [2022]):
+        report = ensemble.accuracy_report(ensemble.ensemble_forecast(sales, 2021, years), years[0])
+        assert report.first()[2:5] == ("fallback", expected, expected)
+    assert arima.auto_arima_forecast(sales, 2021, 2026).first().mape == approx(15)
+    assert holt.holt_forecast(sales, 2021, 2026).first().mape == 8
+
+
+def test_a_tighter_tolerance_changes_no_chosen_order(histories):
+    trained = [values for _, values in map(training, histories.values()) if can_fit(values)]
+    longest = max(map(len, trained))
+    matrix = np.array([[np.nan] * (longest - len(values)) + values for values in trained]).T.copy()
+    with np.errstate(all="ignore"):
+        usual, tight = (arima.estimate_best_order(matrix, arima.TOLERANCE / n) for n in (1, 100))
+    assert all(np.array_equal(usual[order], tight[order]) for order in "pq")
+
+
 @pytest.mark.parametrize("forecast", [holt.holt_forecast, arima.auto_arima_forecast])
 def test_other_series_never_change_a_fit(spark, forecast):
     walks = np.random.default_rng(2).normal(20, 90, (60, 19)).cumsum(axis=1)
