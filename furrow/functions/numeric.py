@@ -4,7 +4,7 @@ A zero divisor gives null, and halves round away from zero. Money and published
 decimals, so that a total does not depend on how the rows were partitioned.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import ColumnOrName, as_column
@@ -15,6 +15,8 @@ MILLION = 1_000_000
 BILLION = 1_000_000_000
 
 EXACT = "decimal(38,9)"
+# Doubles of this size have no fraction left. They are summed as doubles, so nothing overflows.
+HUGE = 1e16
 
 
 def as_double(value: ColumnOrName) -> Column:
@@ -87,14 +89,35 @@ def row_total(parts: list[str], reported: ColumnOrName | None = None) -> Column:
     return total if reported is None else F.coalesce(as_column(reported), total)
 
 
-def exact_sum(value: ColumnOrName) -> Column:
-    """Aggregate: the decimal sum of the values as they are written, to nine decimals."""
-    return F.sum(as_column(value).cast(EXACT))
+def exact_parts(value: ColumnOrName) -> tuple[Column, Column]:
+    """A value as two terms: itself as it is written, to nine decimals, or else a huge double."""
+    value = as_column(value)
+    is_huge = F.abs(value) >= HUGE
+    return F.when(is_huge, 0).otherwise(value).cast("decimal(25,9)"), F.when(is_huge, value * 1.0)
+
+
+def from_parts(decimals: Column, huge: Column) -> Column:
+    """The double nearest to the sums of both ``exact_parts``."""
+    return as_double(decimals) + F.zeroifnull(huge)
+
+
+def exact_sum(
+    value: ColumnOrName, times: ColumnOrName | None = None, over: WindowSpec | None = None
+) -> Column:
+    """Aggregate: the double nearest to the decimal sum of the values as they are written.
+
+    A row stands for ``times`` rows. Sums of up to 15 digits can be summed again without any loss.
+    """
+    parts = exact_parts(value)
+    if times is not None:
+        parts = [part * as_column(times).cast("decimal(12,0)") for part in parts]
+    return from_parts(*(F.sum(part) if over is None else F.sum(part).over(over) for part in parts))
 
 
 def exact_mean(value: ColumnOrName) -> Column:
-    """Aggregate: the decimal mean of the values as they are written, to nine decimals."""
-    return F.avg(as_column(value).cast(EXACT))
+    """Aggregate: the double nearest to the decimal mean of the values as they are written."""
+    decimals, huge = exact_parts(value)
+    return from_parts(F.avg(decimals), F.try_divide(F.sum(huge), F.count(value)))
 
 
 def rounded_quotient(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
@@ -107,11 +130,15 @@ def rounded_quotient(numerator: ColumnOrName, denominator: ColumnOrName) -> Colu
 def exact_ratio(
     numerator: ColumnOrName, denominator: ColumnOrName, places: int, times: int = 1
 ) -> Column:
-    """``times * numerator / denominator`` of decimals or integers, rounded once, as a double.
+    """``times * numerator / denominator`` of the numbers as written, rounded once, as a double.
 
     Dividing wide decimals would round at six places, and rounding that again can move the last
     digit. Their products keep six places too, so both sides first move three places to the left.
+    Figures too large for that are divided as doubles.
     """
-    top = as_column(numerator).cast(EXACT) * (times * 10**places * THOUSAND)
-    bottom = as_column(denominator).cast(EXACT) * THOUSAND
-    return rounded_quotient(top, bottom) / float(10**places)
+    top, bottom = as_column(numerator), as_column(denominator)
+    rough = F.try_divide(as_double(top), as_double(bottom)) * times
+    fits = (F.greatest(F.abs(top), F.abs(bottom)) < 1e21) & (F.abs(rough) < HUGE / 10**places)
+    scaled = top.try_cast(EXACT) * (times * 10**places * THOUSAND)
+    exact = rounded_quotient(scaled, bottom.try_cast(EXACT) * THOUSAND) / float(10**places)
+    return F.when(fits, exact).otherwise(F.round(rough, places))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import ColumnOrName
-from furrow.functions.numeric import exact_sum, percent_of
+from furrow.functions.numeric import as_double, exact_sum, percent_of
 from furrow.operators.joins import join_summary
 from furrow.session import materialize
 
@@ -17,43 +17,55 @@ def _rows_before(by: Sequence[str], order: ColumnOrName) -> Column:
     return F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
 
 
-def rank_within(
-    df: DataFrame, by: Sequence[str], value: str, name: str, bucket_width: float = 2**14
-) -> DataFrame:
-    """Rank the rows of a few very large groups: largest first, gaps after ties, nulls last.
+def _ranked_levels(levels: DataFrame, by: Sequence[str], value: str, bucket: Column) -> DataFrame:
+    """Give distinct values, with their number of ``_rows``, a ``_rank`` and the group's ``_total``.
 
-    A rank is the number of rows in higher value buckets plus those ahead in the row's own bucket.
-    So for whole numbers no window holds more than one bucket's values or one group's buckets.
+    A rank is the number of rows in higher value buckets plus those ahead in the value's own bucket.
+    So no window holds more than one bucket's values or one group's buckets.
     """
-    levels = df.groupBy(*by, value).agg(F.count("*").alias("_rows"))
-    levels = levels.withColumn("_bucket", F.floor(F.col(value) / bucket_width))
-    bucket = [*by, "_bucket"]
-    offsets = (
-        levels.groupBy(*bucket)
-        .agg(F.sum("_rows").alias("_rows"))
-        .select(*bucket, _rows_before(by, F.desc_nulls_last("_bucket")).alias("_offset"))
+    levels, keys = levels.withColumn("_bucket", bucket), [*by, "_bucket"]
+    buckets = levels.groupBy(*keys).agg(
+        F.sum("_rows").alias("_rows"), exact_sum(value, times="_rows").alias("_sum")
     )
-    local = levels.withColumn("_ahead", _rows_before(bucket, F.desc_nulls_last(value)))
-    ranks = join_summary(local, offsets, bucket).select(
-        *by, value, (F.col("_offset") + F.col("_ahead") + 1).alias(name)
+    offsets = buckets.select(
+        *keys,
+        _rows_before(by, F.desc_nulls_last("_bucket")).alias("_offset"),
+        exact_sum("_sum", over=Window.partitionBy(*by)).alias("_total"),
     )
-    return join_summary(df, ranks, [*by, value])
+    local = levels.withColumn("_ahead", _rows_before(keys, F.desc_nulls_last(value)))
+    rank = F.col("_offset") + F.col("_ahead") + 1
+    return join_summary(local, offsets, keys).withColumn("_rank", rank)
+
+
+def rank_within(
+    df: DataFrame, by: Sequence[str], value: str, name: str, bucket_width: float = 2**14
+) -> DataFrame:
+    """Rank whole numbers in a few very large groups: largest first, gaps after ties, nulls last."""
+    levels = df.groupBy(*by, value).agg(F.count("*").alias("_rows"))
+    ranks = _ranked_levels(levels, by, value, F.floor(F.col(value) / bucket_width))
+    return join_summary(df, ranks.select(*by, value, F.col("_rank").alias(name)), [*by, value])
 
 
 def value_standings(
-    df: DataFrame, by: Sequence[str], value: str, rank: str, share: str, places: int = 2
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    rank: str,
+    share: str,
+    places: int = 2,
+    copies: str | None = None,
 ) -> DataFrame:
     """Per group and distinct value: its rank (largest first, nulls last) and share of the total.
 
-    Meant for values on a coarse scale, such as published shares, of which a group has few. Attach
-    the result to the rows with ``join_summary``.
+    A row stands for ``copies`` rows. Buckets are a thousandth of their values wide, so the values
+    of a hot group spread over tasks whatever their scale. Attach the result with ``join_summary``.
     """
-    levels = df.groupBy(*by, value).agg(F.count("*").alias("_rows"), exact_sum(value).alias("_sum"))
-    return levels.select(
-        *by,
-        value,
-        (_rows_before(by, F.desc_nulls_last(value)) + 1).alias(rank),
-        percent_of(value, F.sum("_sum").over(Window.partitionBy(*by)), places).alias(share),
+    rows = F.sum(copies) if copies else F.count("*")
+    # The offset exceeds the logarithm of any double, so buckets keep the order of the values.
+    magnitude = F.floor(1000 * (F.zeroifnull(F.log(F.abs(as_double(value)))) + 1000))
+    levels = df.groupBy(*by, value).agg(rows.alias("_rows"))
+    return _ranked_levels(levels, by, value, F.signum(value).cast("int") * magnitude).select(
+        *by, value, F.col("_rank").alias(rank), percent_of(value, "_total", places).alias(share)
     )
 
 

@@ -46,4 +46,5 @@ def with_running_total(
     keys = [*by, *order]
     so_far = Window.partitionBy(*by).orderBy(*order.values())
     steps = df.groupBy(*keys).agg(exact_sum(value).alias(name))
-    return join_summary(df, steps.withColumn(name, rounded(F.sum(name).over(so_far), places)), keys)
+    running = rounded(exact_sum(name, over=so_far), places)
+    return join_summary(df, steps.withColumn(name, running), keys)

@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.numeric import as_double
 from furrow.functions.statistics import pearson
 from furrow.functions.windows import growth_pct, series_window
 from furrow.operators.correlation import pearson_pairs
@@ -32,6 +31,7 @@ DEMAND_DRIVERS = (
     DemandDriver("equip_ppi", inverse=True),
 )
 MIN_PAIRS = 3
+SUPPORT_PRICE_SINCE = 2015
 
 
 def _yearly_means(
@@ -69,7 +69,6 @@ def driver_correlations(
     lags = F.map_from_arrays(F.lit(names), F.lit([spec.lag_years for spec in demand_drivers]))
     shifted = (
         _yearly_means(index_series, names, first_year, last_year)
-        .withColumn("mean", as_double("mean"))
         .withColumn("year_start", F.col("year_start") + lags[F.col("series_id")])
         .where(F.col("year_start").between(first_year, last_year))
     )
@@ -105,15 +104,15 @@ def rainfall_vs_sales(
         "zone_id",
         "year_start",
         "units_sold",
-        as_double(rain).alias("rainfall_mm"),
-        as_double(normal).alias("normal_mm"),
+        rain,
+        F.col(normal).alias("normal_mm"),
         (F.col(rain) < F.col(normal)).alias("deficit_flag"),
         "sales_grew",
     )
 
 
 def support_price_vs_sales(
-    sales: DataFrame, markets: DataFrame, index_series: DataFrame, since: int = 2015
+    sales: DataFrame, markets: DataFrame, index_series: DataFrame, since: int = SUPPORT_PRICE_SINCE
 ) -> DataFrame:
     """Each market's sales beside its zone's crop support price and that price's yearly rise."""
     years = series_window(["zone_id"], "year_start")
@@ -121,7 +120,7 @@ def support_price_vs_sales(
     prices = _yearly_means(index_series, ["support_price"], since - 1, None).select(
         "zone_id",
         "year_start",
-        as_double("mean").alias("support_price"),
+        F.col("mean").alias("support_price"),
         F.when(follows_on, growth_pct("mean", years, places=1)).alias("price_hike_pct"),
     )
     shown, priced = sales.where(F.col("year_start") >= since), prices.dropna(subset="support_price")
@@ -130,6 +129,17 @@ def support_price_vs_sales(
     )
 
 
+def support_price_correlation(
+    sales: DataFrame, markets: DataFrame, index_series: DataFrame, since: int = SUPPORT_PRICE_SINCE
+) -> DataFrame:
+    """For every known market with sales, how those correlate with its zone's support price."""
+    prices = _yearly_means(index_series, ["support_price"], since, None)
+    paired = _beside_zone(sales, markets, prices.select("zone_id", "year_start", "mean"), "left")
+    return paired.groupBy("market_id", "zone_id").agg(
+        F.count("mean").alias("n"), pearson("mean", "units_sold", 3).alias("pearson_r")
+    )
+
+
 def land_mechanisation(
     index_series: DataFrame, first_year: int = FIRST_SHOWN, last_year: int = LAST_SHOWN
 ) -> DataFrame:

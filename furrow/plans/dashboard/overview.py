@@ -7,12 +7,21 @@ from pyspark.sql import functions as F
 
 from furrow.functions.display import lakh_text, signed_percent_text
 from furrow.functions.labels import is_selected
-from furrow.functions.numeric import compound_growth_pct, exact_sum, percent_change, percent_of
+from furrow.functions.numeric import (
+    THOUSAND,
+    compound_growth_pct,
+    exact_sum,
+    percent_change,
+    percent_of,
+    rescale,
+)
 from furrow.functions.windows import series_window
 from furrow.operators.joins import lookup
-from furrow.operators.ranking import top_k_per_group
+from furrow.operators.ranking import number_rows, top_k_per_group
 from furrow.operators.reshape import unpivot_segments
 from furrow.operators.revisions import latest_per_key
+from furrow.operators.totals import with_group_totals
+from furrow.plans.markets import current_reports
 from furrow.plans.silver.brands import SHARE
 from furrow.plans.silver.sales import BANDS, segment_total
 
@@ -82,13 +91,46 @@ def segment_mix(reports: DataFrame, selection: Collection[str] = ()) -> DataFram
             percent_of("units", "total", 1).alias("share_pct"),
         )
     )
-    selected = exact_sum("share_pct").over(Window.partitionBy("market_id"))
+    selected = exact_sum("share_pct", over=Window.partitionBy("market_id"))
     return shares.withColumn("selected_share_pct", percent_of("share_pct", selected, 2))
 
 
-def top_states(markets: DataFrame, k: int = 5, selection: Collection[str] = ()) -> DataFrame:
+def segment_trend(
+    reports: DataFrame, first_year: int = FIRST_SHOWN, selection: Collection[str] = ()
+) -> DataFrame:
+    """Each market's yearly sales in the selected bands, and their sum, from ``first_year`` on.
+
+    The end of the dashboard's range does not apply, so the running year stays in view.
+    """
+    shown = current_reports(reports.where(F.col("year") >= first_year), "year")
+    bar = ["market_id", "year"]
+    bands = unpivot_segments(shown, bar, BANDS, "hp_category", "units")
+    return bands.where(is_selected("hp_category", selection)).select(
+        *bar,
+        "hp_category",
+        F.col("units").cast("bigint").alias("units_sold"),
+        rescale("units", THOUSAND).alias("units_thousands"),
+        F.sum("units").over(Window.partitionBy(*bar)).alias("stack_units"),
+    )
+
+
+def state_profiles(markets: DataFrame, selection: Collection[str] = ()) -> DataFrame:
+    """The selected markets with their farm profile, numbered within a zone from the smallest share.
+
+    One sort numbers all rows, so that a zone of any size is spread over tasks.
+    """
+    profile = ["dominant_hp", "key_crop", "avg_farm_ha", "irrigation_pct", "smallholder_pct"]
+    shown = ["market_id", "state", "share_pct", *profile]
+    chosen = markets.where(is_selected("state", selection)).select("zone_id", *shown)
+    numbered = number_rows(chosen, ["zone_id", F.asc_nulls_last("share_pct"), "market_id"], "place")
+    position = (F.col("place") - F.col("first") + 1).cast("int").alias("position")
+    placed = with_group_totals(numbered, ["zone_id"], {"first": F.min("place")})
+    return placed.select("zone_id", position, *shown)
+
+
+def top_states(markets: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` largest named markets of each zone by published share, with their farm profile."""
-    named = markets.where((F.col("state") != REMAINDER) & is_selected("state", selection))
+    named = markets.where(F.col("state") != REMAINDER)
     order = [F.desc_nulls_last("share_pct"), "market_id"]
     return top_k_per_group(named, ["zone_id"], order, k).select(
         "zone_id",

@@ -6,6 +6,9 @@ from furrow.plans.dashboard import diagnostics, overview
 from furrow.plans.markets import sales_series, with_market
 from furrow.sources.tables import read_table, read_tables
 
+UPPER_BANDS = ("40-100HP", "100+HP")
+FEATURED_STATES = ("Drail Delta", "Haskavña", "Oskum, East", "Quelask", "Others")
+
 
 def _sales_and_setting(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     reports, *setting = read_tables(spark, data_dir, "annual_sales", "markets", "index_series")
@@ -26,7 +29,18 @@ def market_history_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def selected_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's latest mix of the two upper horsepower bands."""
     reports = read_table(spark, data_dir, "segment_sales")
-    return overview.segment_mix(reports, selection=["40-100HP", "100+HP"])
+    return overview.segment_mix(reports, selection=UPPER_BANDS)
+
+
+def selected_segment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's yearly sales in the two upper horsepower bands since 2010, stacked."""
+    reports = read_table(spark, data_dir, "segment_sales")
+    return overview.segment_trend(reports, selection=UPPER_BANDS)
+
+
+def selected_states_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The featured states of every zone with their key crop and farms, smallest share first."""
+    return overview.state_profiles(read_table(spark, data_dir, "markets"), FEATURED_STATES)
 
 
 def segment_preference_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +69,11 @@ def support_price_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.support_price_vs_sales(*_sales_and_setting(spark, data_dir))
 
 
+def support_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each market's sales since 2015 correlate with its zone's crop support price."""
+    return diagnostics.support_price_correlation(*_sales_and_setting(spark, data_dir))
+
+
 def land_mechanisation_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether vehicle density moves with the area of arable land in each zone."""
     return diagnostics.land_mechanisation(read_table(spark, data_dir, "index_series"))

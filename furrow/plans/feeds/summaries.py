@@ -1,6 +1,6 @@
 """The BI tables over the cleaned feeds. Returns are summed per market before markets are joined."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import aliased
@@ -17,6 +17,7 @@ from furrow.functions.numeric import (
 from furrow.functions.statistics import pearson
 from furrow.functions.windows import series_window
 from furrow.operators.ranking import top_k_of_latest
+from furrow.operators.totals import with_group_totals
 from furrow.plans.feeds.cleaning import month_and_season
 from furrow.plans.markets import with_market
 from furrow.plans.silver.supply import EXPORT
@@ -75,12 +76,12 @@ def segment_share_by_year(monthly: DataFrame, markets: DataFrame) -> DataFrame:
     per_country = _units_by(
         with_market(per_market, markets, "country"), "year", "hp_category", "country"
     )
-    return per_country.withColumns(
-        {
-            "segment_label": recode("hp_category", BAND_LABELS),
-            "year_total": F.sum("units_sold").over(Window.partitionBy("year")),
-        }
-    ).withColumn("pct_of_year", percent_of("units_sold", "year_total", 1))
+    totalled = with_group_totals(
+        per_country.withColumn("segment_label", recode("hp_category", BAND_LABELS)),
+        ["year"],
+        {"year_total": F.sum("units_sold")},
+    )
+    return totalled.withColumn("pct_of_year", percent_of("units_sold", "year_total", 1))
 
 
 def january_prices(

@@ -57,10 +57,10 @@ def peak_month_card(annual: DataFrame, profile: DataFrame) -> DataFrame:
         .groupBy("market_id", "month_name")
         .agg(exact_sum("avg_share_pct").alias("shares"), F.count("*").alias("rows"))
     )
-    total, rows = (F.sum(F.col(name) * F.col("years")) for name in ("shares", "rows"))
+    total, rows = exact_sum("shares", times="years"), F.sum(F.col("rows") * F.col("years"))
     means = shares.join(years, "market_id").groupBy("month_name")
     return (
-        means.agg((as_double(total) / rows).alias("mean"))
+        means.agg((total / rows).alias("mean"))
         .orderBy(F.round("mean", 10).desc(), "month_name")
         .limit(1)
         .select(F.inline(_cards({"peak_month_share_pct": "mean"}, "month_name")))

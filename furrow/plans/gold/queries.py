@@ -6,7 +6,7 @@ from furrow.plans.gold import headlines, prices, standings, volumes
 from furrow.plans.silver import queries as silver
 from furrow.plans.silver.sales import seasonal_months, standing_annual
 from furrow.session import run_concurrently
-from furrow.sources.tables import read_table
+from furrow.sources.tables import read_table, read_tables
 
 
 def gold_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +34,13 @@ def gold_price_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_top_exporters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exporting countries ranked by value, per year and over all years."""
-    return standings.top_exporters(silver.silver_trade_flows(spark, data_dir))
+    lines, country_codes = read_tables(spark, data_dir, "trade_flows", "country_codes")
+    return standings.top_exporters_of_lines(lines, country_codes)
 
 
 def gold_brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's brands with cumulative shares, tiers and horsepower labels."""
-    return standings.brand_share(silver.silver_brands(spark, data_dir))
+    return standings.brand_share_of_rows(*read_tables(spark, data_dir, "brand_shares", "markets"))
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

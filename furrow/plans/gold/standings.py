@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from furrow.functions.display import range_text
 from furrow.functions.labels import band
-from furrow.functions.numeric import BILLION, as_double, exact_ratio, exact_sum, nearest_whole
+from furrow.functions.numeric import (
+    BILLION,
+    as_double,
+    exact_parts,
+    exact_ratio,
+    from_parts,
+    nearest_whole,
+    unit_value,
+)
+from furrow.operators.joins import join_summary
 from furrow.operators.rollups import measures_by_level
 from furrow.operators.totals import with_running_total
-from furrow.plans.silver.brands import NORMALISED_SHARE, SHARE
-from furrow.plans.silver.supply import EXPORT
+from furrow.plans.silver.brands import NORMALISED_SHARE, SHARE, described_brands, share_standings
+from furrow.plans.silver.supply import EXPORT, TRADE_LINE, is_country, with_country
 
-# Codes that stand for groups of countries.
-AGGREGATE_CODES = ("WLD", "EU")
+REPORTER = ("reporter_name", "reporter_iso2")
 
 # The least share, in percent, of each brand tier but the lowest.
 TIER_FLOORS = {"Tier-1": 15, "Tier-2": 5}
@@ -27,38 +35,55 @@ def top_exporters(flows: DataFrame, excluded_partners: Collection[str] = ()) ->
     All partners count by default. Pass ``AGGREGATE_CODES`` as ``excluded_partners`` if reporters
     state their world total beside their bilateral lines.
     """
-    reporter = ["reporter_name", "reporter_iso2"]
     exports = flows.where(
         (F.col("flow_code") == EXPORT)
-        & F.col("reporter_name").isNotNull()
-        & ~F.col("reporter_iso2").isin(*AGGREGATE_CODES)
         & ~F.col("partner_iso2").isin(*excluded_partners).eqNullSafe(True)
     )
-    yearly = exports.groupBy("year", *reporter).agg(
-        exact_sum("fob_value_usd").alias("value"),
+    return _exporter_league(_yearly_exports(exports, *REPORTER))
+
+
+def top_exporters_of_lines(lines: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """``top_exporters`` straight from raw customs lines. Only their sums meet the country names."""
+    exports = lines.where(F.col("flow_code") == EXPORT).select(*TRADE_LINE).distinct()
+    priced = exports.withColumns(
+        {"quantity_units": F.col("qty"), "usd_per_unit": unit_value("fob_value_usd", "qty")}
+    )
+    yearly = _yearly_exports(priced, "reporter_code")
+    return _exporter_league(with_country(yearly, country_codes, "reporter"))
+
+
+def _yearly_exports(exports: DataFrame, *reporter: str) -> DataFrame:
+    decimals, huge = exact_parts("fob_value_usd")
+    return exports.groupBy("year", *reporter).agg(
+        F.sum(decimals).alias("decimals"),
+        F.sum(huge).alias("huge"),
         F.sum("quantity_units").alias("quantity"),
         F.sum("usd_per_unit").alias("unit_values"),
         F.count("usd_per_unit").alias("priced_lines"),
     )
+
+
+def _exporter_league(yearly: DataFrame) -> DataFrame:
+    sums = ("decimals", "huge", "quantity", "unit_values", "priced_lines")
     totals = measures_by_level(
-        yearly,
-        levels={"annual": ["year", *reporter], "cumulative": reporter},
-        measures={c: F.sum(c) for c in ("value", "quantity", "unit_values", "priced_lines")},
-    )
+        yearly.where(is_country("reporter_iso2", "reporter_name")),
+        levels={"annual": ["year", *REPORTER], "cumulative": REPORTER},
+        measures={name: F.sum(name) for name in sums},
+    ).withColumn("value", from_parts(F.col("decimals"), F.col("huge")))
     # From here on there is one row per listed country and year, so plain windows are safe.
     league = Window.partitionBy("level", "year")
     ranked = totals.withColumns(
         {
             "export_rank": F.rank().over(league.orderBy(F.desc_nulls_last("value"))),
-            "league_value": F.sum("value").over(league),
+            "league_value": from_parts(F.sum("decimals").over(league), F.sum("huge").over(league)),
         }
     )
     overall_leader = (F.col("level") == "cumulative") & (F.col("export_rank") <= 10)
     return ranked.select(
         F.col("level").alias("summary_type"),
         "year",
-        *reporter,
-        as_double("value").alias("total_fob_value_usd"),
+        *REPORTER,
+        F.col("value").alias("total_fob_value_usd"),
         exact_ratio("value", F.lit(BILLION), 3).alias("total_fob_value_bn_usd"),
         F.col("quantity").alias("total_quantity_units"),
         F.round(F.try_divide("unit_values", "priced_lines")).alias("avg_usd_per_unit"),
@@ -70,10 +95,28 @@ def top_exporters(flows: DataFrame, excluded_partners: Collection[str] = ()) ->
 
 def brand_share(brands: DataFrame) -> DataFrame:
     """Brands with the share held by them and all larger ones, a tier and a horsepower label."""
+    return _labelled_brands(_with_pareto_share(brands))
+
+
+def brand_share_of_rows(brand_shares: DataFrame, markets: DataFrame) -> DataFrame:
+    """``brand_share`` straight from the raw rows, which are read twice and joined once.
+
+    Rank, rescaled share and running total all come from one fold to market, share and brand.
+    """
+    entry = ["market_id", SHARE, "brand"]
+    # The filter keeps the count in every use of the fold, so that all share one scan and shuffle.
+    entries = brand_shares.groupBy(*entry).count().where(F.col("count") > 0)
+    standings = share_standings(entries, markets, copies="count")
+    summary = _with_pareto_share(join_summary(entries, standings, ["market_id", SHARE]))
+    brands = join_summary(brand_shares, summary, entry)
+    return _labelled_brands(described_brands(brands, "cumulative_share_pct"))
+
+
+def _with_pareto_share(brands: DataFrame) -> DataFrame:
     # Names order only the brands that add to the total. However many brands a market has, at most
     # 20,000 can have a share that does not round to zero, and all the others become one step.
     adds_to_total = F.col(NORMALISED_SHARE) != 0
-    pareto = with_running_total(
+    return with_running_total(
         brands.withColumn("tie_breaker", F.when(adds_to_total, F.col("brand"))),
         by=["market_id"],
         order={
@@ -83,6 +126,9 @@ def brand_share(brands: DataFrame) -> DataFrame:
         value=NORMALISED_SHARE,
         name="cumulative_share_pct",
     )
+
+
+def _labelled_brands(pareto: DataFrame) -> DataFrame:
     tiers = {tier: F.col(NORMALISED_SHARE) >= floor for tier, floor in TIER_FLOORS.items()}
     return pareto.select(
         "market_id",

@@ -8,25 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.display import billions_text, grouped_text
-from furrow.functions.numeric import as_double, exact_sum
+from furrow.functions.numeric import exact_sum
 from furrow.operators.rollups import Levels, measures_by_level
 from furrow.plans.gold.volumes import monthly_estimate
 from furrow.plans.markets import HOME_COUNTRY
 
 
-def _total(column: str) -> Column:
-    return as_double(exact_sum(column))
-
-
 def _mean(column: str) -> Column:
-    return F.try_divide(_total(column), F.count(column))
+    return F.try_divide(exact_sum(column), F.count(column))
 
 
 def market_measures(market_growth: DataFrame, levels: Levels) -> DataFrame:
     """Volume, mean growth and the number of countries."""
     measures = {
         "total_units_sold": F.sum("units_sold"),
-        "total_units_sold_thousands": _total("units_sold_thousands"),
+        "total_units_sold_thousands": exact_sum("units_sold_thousands"),
         "avg_yoy_growth": _mean("yoy_pct"),
         "country_count": F.count_distinct("country"),
     }
@@ -38,7 +34,7 @@ def seasonality_measures(seasonality: DataFrame, levels: Levels) -> DataFrame:
     measures = {
         "avg_monthly_share": _mean("avg_pct_share"),
         "avg_units_thousands": _mean("avg_units_thousands"),
-        "focus_units_thousands": _total("focus_units_thousands"),
+        "focus_units_thousands": exact_sum("focus_units_thousands"),
     }
     return measures_by_level(seasonality, levels, measures)
 
@@ -67,7 +63,7 @@ def price_measures(price_and_sales: DataFrame, levels: Levels) -> DataFrame:
 def exporter_measures(exporters: DataFrame, levels: Levels) -> DataFrame:
     """Export value and units, as numbers and as display text."""
     measures = {
-        "export_value_usd_bn": _total("export_value_usd_bn"),
+        "export_value_usd_bn": exact_sum("export_value_usd_bn"),
         "total_units_exported": F.sum("total_units"),
     }
     return measures_by_level(exporters, levels, measures).withColumns(
@@ -110,10 +106,11 @@ def market_seasonality(
         .groupBy("market_id", F.col("calendar_year").alias("year"))
         .agg(
             F.sum(monthly_estimate() * F.col("month_rows")).alias("estimated_units"),
-            *(F.sum(name).alias(name) for name in ("month_rows", "known_shares", "shares")),
+            *(F.sum(name).alias(name) for name in ("month_rows", "known_shares")),
+            exact_sum("shares").alias("shares"),
         )
     )
-    mean_share = F.try_divide(as_double(F.sum("shares")), F.sum("known_shares"))
+    mean_share = F.try_divide(exact_sum("shares"), F.sum("known_shares"))
     return (
         volumes.join(demand, ["market_id", "year"], "left")
         .groupBy("country", "year")

@@ -26,7 +26,17 @@ def trade_flow_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporter_export_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reporter's exports over all years, to show what the country ranking leaves out."""
-    return trade.reporter_totals(silver.silver_trade_flows(spark, data_dir))
+    return trade.reporter_totals(*read_tables(spark, data_dir, "trade_flows", "country_codes"))
+
+
+def export_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many countries each exporter sells to per year, how many are new, and the growth."""
+    return trade.market_reach(*read_tables(spark, data_dir, "trade_flows", "country_codes"))
+
+
+def bilateral_trade_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's yearly exports to a partner against its imports, and the partner's figure."""
+    return trade.trade_balances(*read_tables(spark, data_dir, "trade_flows", "country_codes"))
 
 
 def top_exporters_per_year(spark: SparkSession, data_dir: str) -> DataFrame:

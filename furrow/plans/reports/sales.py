@@ -53,7 +53,7 @@ def season_profile(annual: DataFrame, profile: DataFrame) -> DataFrame:
     estimated_months = F.sum(F.when(F.col("estimate").isNotNull(), F.col("months")))
     return pairs.groupBy("market_id", "season_group").agg(
         exact_ratio(units, estimated_months, 0).alias("avg_monthly_units"),
-        exact_ratio(F.sum("shares"), F.sum("months"), 2).alias("avg_share_pct"),
+        exact_ratio(exact_sum("shares"), F.sum("months"), 2).alias("avg_share_pct"),
         F.max("years").alias("years_of_data"),
     )
 

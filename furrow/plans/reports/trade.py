@@ -1,11 +1,18 @@
 """Profiles of customs lines and production."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.numeric import BILLION, MILLION, exact_ratio, exact_sum, unit_value
+from furrow.functions.numeric import (
+    BILLION,
+    MILLION,
+    exact_ratio,
+    exact_sum,
+    percent_change,
+    unit_value,
+)
 from furrow.operators.ranking import group_medians, number_rows
-from furrow.plans.silver.supply import EXPORT
+from furrow.plans.silver.supply import EXPORT, FLOW_LABELS, TRADE_LINE, is_country, with_country
 
 
 def flow_profile(lines: DataFrame) -> DataFrame:
@@ -17,12 +24,82 @@ def flow_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def reporter_totals(flows: DataFrame) -> DataFrame:
-    """All exports of every reporter, groups of countries and unlisted codes included."""
-    exports = flows.where(F.col("flow_code") == EXPORT)
-    return exports.groupBy("reporter_name").agg(
+def reporter_totals(lines: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """All distinct exports of every reporter code, and whether the country ranking includes it."""
+    exports = lines.where(F.col("flow_code") == EXPORT).select(*TRADE_LINE).distinct()
+    totals = exports.groupBy("reporter_code").agg(
         exact_ratio(exact_sum("fob_value_usd"), F.lit(BILLION), 2).alias("total_fob_bn_usd"),
-        F.sum("quantity_units").alias("total_units"),
+        F.sum("qty").alias("total_units"),
+    )
+    return with_country(totals, country_codes, "reporter").select(
+        F.col("reporter_code").alias("reporter_m49"),
+        "reporter_iso2",
+        "reporter_name",
+        is_country("reporter_iso2", "reporter_name").alias("is_ranked"),
+        "total_fob_bn_usd",
+        "total_units",
+    )
+
+
+def _between_countries(pairs: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """The dated rows whose reporter and partner are two countries, with their names."""
+    pairs = pairs.dropna(subset="year").where(F.col("reporter_code") != F.col("partner_code"))
+    for side in ("reporter", "partner"):
+        named = with_country(pairs, country_codes, side)
+        pairs = named.where(is_country(f"{side}_iso2", f"{side}_name"))
+    return pairs
+
+
+def market_reach(lines: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """Per exporter and year: the countries it sold to, the new ones, and the growth since its start.
+
+    The lines are folded to one row per year and pair first, so each window holds a few years.
+    """
+    sales = lines.where((F.col("flow_code") == EXPORT) & (F.col("fob_value_usd") > 0))
+    pairs = sales.select("year", "reporter_code", "partner_code").distinct()
+    entered = F.min("year").over(Window.partitionBy("reporter_code", "partner_code"))
+    history = Window.partitionBy("reporter_code").orderBy("year")
+    expansion = percent_change("destinations", F.first("destinations").over(history), None)
+    return (
+        _between_countries(pairs, country_codes)
+        .repartition("reporter_code")
+        .withColumn("is_new", F.col("year") == entered)
+        .groupBy("reporter_code", "reporter_name", "year")
+        .agg(F.count("*").alias("destinations"), F.count_if("is_new").alias("new_destinations"))
+        .withColumns({"first_year": F.first("year").over(history), "expansion_pct": expansion})
+    )
+
+
+def trade_balances(lines: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """Per year and pair: exports, imports, their balance, and the imports that the partner reports.
+
+    A line that was sent more than once counts once, with its largest value.
+    """
+    is_export, value = F.col("flow_code") == EXPORT, F.col("value")
+    pairs = (
+        lines.where(F.col("flow_code").isin(*FLOW_LABELS))
+        .groupBy(*TRADE_LINE)
+        .agg(F.max("primary_value_usd").alias("value"))
+        .groupBy("year", "reporter_code", "partner_code")
+        .agg(
+            exact_sum(F.when(is_export, value)).alias("exports_usd"),
+            exact_sum(F.when(~is_export, value)).alias("imports_usd"),
+            exact_sum(F.when(is_export, value).otherwise(-value)).alias("balance_usd"),
+        )
+    )
+    codes = ("reporter_code", "partner_code")
+    both_ways = Window.partitionBy("year", F.least(*codes), F.greatest(*codes)).orderBy(*codes)
+    other_way = (offset("imports_usd").over(both_ways) for offset in (F.lag, F.lead))
+    return _between_countries(pairs, country_codes).select(
+        "year",
+        "reporter_code",
+        "reporter_name",
+        "partner_code",
+        "partner_name",
+        "exports_usd",
+        "imports_usd",
+        "balance_usd",
+        F.coalesce(*other_way).alias("mirror_imports_usd"),
     )
 
 

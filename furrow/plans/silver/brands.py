@@ -12,16 +12,25 @@ SHARE = "market_share_2023_pct"
 NORMALISED_SHARE = "market_share_2023_pct_norm"
 
 
+def share_standings(rows: DataFrame, markets: DataFrame, copies: str | None = None) -> DataFrame:
+    """Per market and distinct share: its ``rank``, the rescaled share and the market's country."""
+    standings = value_standings(rows, ["market_id"], SHARE, "rank", NORMALISED_SHARE, copies=copies)
+    return with_market(standings, markets, "country")
+
+
 def ranked_brands(brand_shares: DataFrame, markets: DataFrame) -> DataFrame:
     """Brands with their rank, a share rescaled to add up to 100, and their horsepower range.
 
     A market's remainder row is ranked like any brand.
     """
-    standings = value_standings(brand_shares, ["market_id"], SHARE, "rank", NORMALISED_SHARE)
-    # The country travels with the standings, so that the wide rows are joined only once.
-    summary = with_market(standings, markets, "country")
+    standings = share_standings(brand_shares, markets)
+    return described_brands(join_summary(brand_shares, standings, ["market_id", SHARE]))
+
+
+def described_brands(brands: DataFrame, *carried: str) -> DataFrame:
+    """The silver columns of raw brands that have met their ``share_standings``."""
     hp_min, hp_max = parse_range("hp_range_focus")
-    return join_summary(brand_shares, summary, ["market_id", SHARE]).select(
+    return brands.select(
         "market_id",
         F.col("rank").cast("int").alias("market_share_rank"),
         "brand",
@@ -35,4 +44,5 @@ def ranked_brands(brand_shares: DataFrame, markets: DataFrame) -> DataFrame:
         hp_max.alias("hp_max"),
         "key_models",
         "notes",
+        *carried,
     )

@@ -1,6 +1,6 @@
 """The supply side: what countries produce and what they trade."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.labels import recode
@@ -12,10 +12,24 @@ from furrow.operators.revisions import dedupe
 EXPORT = "X"
 FLOW_LABELS = {EXPORT: "Export", "M": "Import"}
 
+# Codes that stand for groups of countries.
+AGGREGATE_CODES = ("WLD", "EU")
+
 # Customs lines that agree in these columns are the same line, sent more than once.
 TRADE_LINE = ("year", "reporter_code", "flow_code", "partner_code", "fob_value_usd", "qty")
 
 
+def is_country(iso2_code: str, name: str) -> Column:
+    """Whether a code is listed, has a name and stands for a single country."""
+    return F.col(name).isNotNull() & (~F.col(iso2_code).isin(*AGGREGATE_CODES)).eqNullSafe(True)
+
+
+def with_country(lines: DataFrame, country_codes: DataFrame, side: str) -> DataFrame:
+    """Look up ``<side>_code``, and add ``<side>_iso2`` and ``<side>_name``."""
+    columns = {f"{side}_iso2": "iso2_code", f"{side}_name": "country_name"}
+    return lookup(lines, country_codes, {f"{side}_code": "m49_code"}, columns)
+
+
 def named_production(production: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Production rows with the listed name of their country code, else the source's spelling."""
     names = (
@@ -50,12 +64,7 @@ def trade_flows(lines: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Customs lines without repeats, with both sides' names and the value of one unit."""
     flows = dedupe(lines.select(*TRADE_LINE, "net_wgt_kg", "primary_value_usd"), TRADE_LINE)
     for side in ("reporter", "partner"):
-        flows = lookup(
-            flows,
-            country_codes,
-            on={f"{side}_code": "m49_code"},
-            columns={f"{side}_iso2": "iso2_code", f"{side}_name": "country_name"},
-        )
+        flows = with_country(flows, country_codes, side)
     return flows.select(
         "year",
         F.col("reporter_code").alias("reporter_m49"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import aliased, record, rows_of
-from furrow.functions.numeric import EXACT, exact_sum
+from furrow.functions.numeric import exact_sum
 from furrow.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -48,8 +48,8 @@ def _unless(condition: Column) -> Column:
 
 
 def is_near_100(total: Column, tolerance: float) -> Column:
-    """Whether a decimal sum of shares is less than ``tolerance`` away from 100."""
-    return F.abs(total - F.lit(100).cast(EXACT)) < F.lit(tolerance).cast(EXACT)
+    """Whether an exact sum of shares is less than ``tolerance`` away from 100."""
+    return (total > round(100 - tolerance, 9)) & (total < round(100 + tolerance, 9))
 
 
 def min_rows(minimum: int) -> Check:

@@ -66,7 +66,13 @@ def test_exact_ratio_rounds_once(spark):
 def test_exact_aggregates_read_doubles_as_written(spark):
     tenths = frame(spark, "v double", [(0.1,)] * 10 + [(None,)])
     totals = tenths.agg(numeric.exact_sum("v"), numeric.exact_mean("v")).first()
-    assert tuple(totals) == (Decimal(1), Decimal("0.1"))
+    assert tuple(totals) == (1.0, 0.1)
+
+
+def test_exact_aggregates_take_values_of_any_size(spark):
+    values = frame(spark, "v double, n int", [(1e300, 2), (0.1, 3), (-2e300, 1), (0.2, 0)])
+    totals = values.agg(numeric.exact_sum("v", times="n"), numeric.exact_mean("v")).first()
+    assert tuple(totals) == (0.3, -2.5e299)
 
 
 def test_pearson_uses_complete_pairs_and_needs_variation(spark):

@@ -73,6 +73,24 @@ def test_the_market_summary_aggregates_its_sources_once(spark, data_dirs):
     assert re.search(r"ReusedExchange \[year#\d+, country#", physical_plan(summary))
 
 
+def test_exporters_are_named_after_summing_and_partners_not_at_all(plan):
+    assert plan("gold_top_exporters").count("country_codes.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["silver_brands", "gold_brand_share"])
+def test_the_brand_table_is_scanned_twice(spark, data_dirs, configure, name):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    brands = QUERIES[name](spark, data_dirs["sample"])
+    brands.collect()
+    assert physical_plan(brands).count("brand_shares.parquet") == 2
+
+
+def test_the_distinct_shares_of_a_market_are_ranked_bucket_by_bucket(plan):
+    windows = re.findall(r"windowspecdefinition\((.*?), specified", plan("silver_brands"))
+    by_share = [window for window in windows if "market_share_2023_pct" in window]
+    assert by_share and all("_bucket" in window for window in by_share)
+
+
 @pytest.mark.parametrize(
     "operator",
     [
