@@ -10,9 +10,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.forecasting.queries import FORECAST_YEARS, REPORT_CUTOFF
-from furrow.jobs import exports, feeds, layers, refresh, revisions
+from furrow.forecasting.scenarios import MODELS
+from furrow.jobs import dashboard, exports, feeds, layers, outlook, refresh, revisions
 from furrow.jobs.settings import DEFAULTS, Settings
 from furrow.plans.reports.analyst_sql import run_sql
+from furrow.plans.silver.sales import BANDS
 from furrow.quality.checks import QualityGateError
 from furrow.registry import all_queries
 from furrow.session import build_session
@@ -88,9 +90,23 @@ def _forecast(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+def _outlook(spark: SparkSession, args: Arguments) -> None:
+    """Forecast every country and the world from a CSV export of the market summary."""
+    if args.warehouse:
+        summary = Warehouse(spark, args.warehouse).read("gold", outlook.SUMMARY)
+        outlook.export_summary(summary, args.output, args.single_file)
+    outlook.forecast_from_export(spark, args.output, args.single_file)
+
+
+def _dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Store the dashboard's views for a choice of years, bands, states, model and horizon."""
+    chosen = {name: getattr(args, name) for name in asdict(dashboard.Controls())}
+    dashboard.refresh_views(_warehouse(spark, args), args.data, dashboard.Controls(**chosen))
+
+
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Export the stored gold tables as JSON."""
-    gold = _warehouse(spark, args).read_all("gold", layers.TABLES["gold"])
+    gold = Warehouse(spark, args.warehouse).read_all("gold", layers.TABLES["gold"])
     exports.export_json(spark, gold, args.output, args.single_file)
 
 
@@ -109,7 +125,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _status(spark: SparkSession, args: Arguments) -> None:
     """Show the size and the latest load of stored tables."""
-    warehouse, tables = _warehouse(spark, args), args.table or layers.TABLES[args.layer]
+    warehouse, tables = Warehouse(spark, args.warehouse), args.table or layers.TABLES[args.layer]
     for report in (table_inventory, latest_loads):
         report(warehouse, args.layer, tables).orderBy("table_name").show(100, truncate=False)
 
@@ -126,8 +142,10 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored = argparse.ArgumentParser(add_help=False)
-    stored.add_argument("--warehouse", required=True, help="root folder of the stored layers")
+    read = argparse.ArgumentParser(add_help=False)
+    read.add_argument("--warehouse", required=True, help="root folder of the stored layers")
+
+    stored = argparse.ArgumentParser(add_help=False, parents=[read])
     stored.add_argument("--catalog-prefix", help="also register tables as PREFIX_layer.table")
 
     staged = argparse.ArgumentParser(add_help=False)
@@ -163,13 +181,26 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--manifest", help="JSON file of CSV sources with their own layout")
 
     command(_feeds, stored, staged)
-    command(_export, stored, exported)
+    command(_export, read, exported)
 
     options = command(_forecast, exported)
     options.add_argument("--data", required=True, help="folder of the raw tables")
     options.add_argument("--train-through", type=int, default=REPORT_CUTOFF)
     options.add_argument("--years", type=int, nargs="+", default=FORECAST_YEARS)
 
+    options = command(_outlook, exported)
+    options.add_argument("--warehouse", help="export its summary first; else use the last export")
+
+    options = command(_dashboard, stored)
+    options.add_argument("--data", required=True, help="folder of the raw tables")
+    options.add_argument("--first-year", type=int, help="default: %(default)s")
+    options.add_argument("--last-year", type=int, help="default: %(default)s")
+    options.add_argument("--bands", nargs="+", choices=BANDS, help="the default is all")
+    options.add_argument("--states", nargs="+", help="the default is all")
+    options.add_argument("--model", choices=MODELS, help="default: %(default)s")
+    options.add_argument("--horizon", type=int, choices=dashboard.HORIZONS, help="years ahead")
+    options.set_defaults(**asdict(dashboard.Controls()))
+
     options = command(_merge, stored)
     options.add_argument("--input", required=True, help="the delivery, as Parquet")
     options.add_argument("--delivery", type=int, required=True, help="its number")
@@ -180,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--every", help="time between batches, such as '5 minutes'")
     options.add_argument("--files-per-batch", type=int, default=1000)
 
-    options = command(_status, stored)
+    options = command(_status, read)
     options.add_argument("layer", choices=LAYERS)
     options.add_argument("table", nargs="*", help="the default is the tables of the main refresh")
 

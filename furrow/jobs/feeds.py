@@ -96,9 +96,10 @@ def build_gold(
         "latest_top_exporters": lambda: summaries.latest_top_exporters(trade),
         "value_chain_inferred_load": lambda: landed.value_chain(landed_files),
     }
-    warehouse.replace_all("gold", plans)
-    correlations = summaries.price_correlation(warehouse.read("gold", "january_price_vs_sales"))
-    warehouse.replace("gold", "price_correlation_summary", correlations)
+    loads = warehouse.stage_all("gold", plans)
+    (pairs,) = warehouse.read_staged("gold", [loads["january_price_vs_sales"]]).values()
+    correlations = {"price_correlation_summary": lambda: summaries.price_correlation(pairs)}
+    warehouse.publish("gold", loads | warehouse.stage_all("gold", correlations))
 
 
 def run_feed_refresh(

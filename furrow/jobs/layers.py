@@ -1,6 +1,6 @@
 """The three stages of the main refresh: raw CSV to bronze, bronze to silver, silver to gold."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from furrow.plans.silver import brands, economy, sales, supply
 from furrow.plans.silver.queries import SILVER_QUERIES
 from furrow.sources.lineage import SOURCE_FILE
 from furrow.sources.manifest import CsvSource
-from furrow.sources.warehouse import Warehouse
+from furrow.sources.warehouse import Load, Plans, Warehouse
 
 CSV_TABLES = (
     "trade_flows",
@@ -32,6 +32,18 @@ TABLES = {
 }
 SILVER_FOR_GOLD = tuple(name for name in SILVER_QUERIES if name != "silver_land_use")
 
+# Sees a layer's new tables before any reader does, and raises to keep them from being published.
+Gate = Callable[[Mapping[str, DataFrame]], None]
+
+
+def publish_checked(
+    warehouse: Warehouse, layer: str, loads: Mapping[str, Load], gate: Gate | None
+) -> dict[str, int]:
+    """Publish staged tables together if they pass the gate, and return their row counts."""
+    if gate:
+        gate(warehouse.read_staged(layer, loads.values()))
+    return warehouse.publish(layer, loads)
+
 
 def load_bronze(
     warehouse: Warehouse,
@@ -61,10 +73,11 @@ def build_silver(
     country_codes: DataFrame,
     run_time: str,
     settings: Settings = DEFAULTS,
+    gate: Gate | None = None,
 ) -> dict[str, int]:
-    """Replace the silver tables and count their rows. Land use is built if ``bronze`` has it.
+    """Replace all silver tables or none, and count their rows.
 
-    The unified sales are built last, from the silver tables just stored.
+    Land use is built if ``bronze`` has it. The unified sales come last, from the tables just staged.
     """
     axis = settings.first_year, settings.last_year
     cleaned = {
@@ -78,22 +91,30 @@ def build_silver(
     }
     if "land_use" in bronze:
         cleaned["silver_land_use"] = lambda: economy.arable_land(bronze["land_use"], country_codes)
-    counts = warehouse.replace_all("silver", cleaned, run_time)
+    loads = warehouse.stage_all("silver", cleaned, run_time)
 
     def unified() -> DataFrame:
         sources = ("silver_annual_sales", "silver_segment_sales", "silver_production")
-        return sales.unified_sales(*warehouse.read_all("silver", sources).values(), markets)
+        staged = warehouse.read_staged("silver", [loads[name] for name in sources])
+        return sales.unified_sales(*staged.values(), markets)
 
-    return counts | warehouse.replace_all("silver", {"silver_unified_sales": unified}, run_time)
+    loads |= warehouse.stage_all("silver", {"silver_unified_sales": unified}, run_time)
+    return publish_checked(warehouse, "silver", loads, gate)
 
 
 def build_gold(
-    warehouse: Warehouse, run_time: str, settings: Settings = DEFAULTS
+    warehouse: Warehouse, run_time: str, settings: Settings = DEFAULTS, gate: Gate | None = None
 ) -> dict[str, int]:
-    """Replace the gold tables from the stored silver ones and count their rows."""
+    """Replace all gold tables or none, from the stored silver ones, and count their rows."""
+    loads = warehouse.stage_all("gold", gold_plans(warehouse, settings), run_time)
+    return publish_checked(warehouse, "gold", loads, gate)
+
+
+def gold_plans(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Plans:
+    """How each gold table derives from the stored silver ones."""
     silver = warehouse.read_all("silver", SILVER_FOR_GOLD)
     unified = silver["silver_unified_sales"]
-    kpis = {
+    return {
         "gold_market_summary": lambda: volumes.market_summary(unified),
         "gold_monthly_demand": lambda: volumes.monthly_demand(
             silver["silver_annual_sales"], silver["silver_month_profile"]
@@ -110,4 +131,3 @@ def build_gold(
         "gold_top_exporters": lambda: standings.top_exporters(silver["silver_trade_flows"]),
         "gold_brand_share": lambda: standings.brand_share(silver["silver_brands"]),
     }
-    return warehouse.replace_all("gold", kpis, run_time)

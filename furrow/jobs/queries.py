@@ -8,11 +8,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.jobs import exports, feeds, layers
+from furrow.jobs import dashboard, exports, feeds, layers, outlook
 from furrow.plans.bronze import landed
 from furrow.plans.feeds.queries import january_price_vs_sales
 from furrow.plans.feeds.summaries import price_correlation
-from furrow.plans.gold.queries import gold_tables
+from furrow.plans.gold.queries import gold_market_summary, gold_tables
 from furrow.session import work_folder
 from furrow.sources.inventory import table_inventory
 from furrow.sources.lineage import current_run_time
@@ -103,3 +103,18 @@ def gold_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the forecast reports as CSV and return the blended totals from their files."""
     return exports.export_forecasts(spark, data_dir, work_folder(spark, "csv"))["forecast_total"]
+
+
+def country_forecast_from_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the market summary as CSV, and forecast every country and the world from the export."""
+    folder = work_folder(spark, "csv")
+    outlook.export_summary(gold_market_summary(spark, data_dir), folder)
+    return outlook.forecast_from_export(spark, folder)
+
+
+def dashboard_views_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the five dashboard views for one choice of controls, and list their main figures."""
+    controls = dashboard.Controls(2015, 2022, ["<40HP", "100+HP"], model="quadratic", horizon=5)
+    warehouse = Warehouse.temporary(spark)
+    dashboard.refresh_views(warehouse, data_dir, controls)
+    return dashboard.stored_figures(warehouse)

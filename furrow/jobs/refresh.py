@@ -1,7 +1,7 @@
 """The main refresh from raw CSV to gold, guarded by the quality gates."""
 
-from collections.abc import Collection
-from functools import reduce
+from collections.abc import Collection, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +39,9 @@ def run_refresh(
     Parquet tables ``landed_files``, ``markets`` and ``country_codes`` lie there too, unless
     ``table_dir`` names another folder.
 
-    An enforced gate raises ``QualityGateError``. The silver gate is then also applied on a restart
-    at gold, so that gold is never built from silver tables that failed it.
+    A layer is written and checked before it is published, so after a broken write or an enforced
+    gate's ``QualityGateError`` its readers keep the earlier tables. The enforced silver gate is also
+    applied on a restart at gold, so that gold is never built from silver tables that fail it.
     """
     spark, table_dir = warehouse.spark, table_dir or input_dir
     stages = layers_between(first_stage, last_stage)
@@ -53,17 +54,20 @@ def run_refresh(
     if "silver" in stages:
         bronze = warehouse.read_all("bronze", layers.TABLES["bronze"])
         markets, country_codes = read_tables(spark, table_dir, "markets", "country_codes")
-        layers.build_silver(warehouse, bronze, markets, country_codes, run_time, settings)
-    if "silver" in stages or ("gold" in stages and enforce_gates):
-        run_gate(warehouse, "silver", enforce_gates)
+        gate = partial(run_gate, warehouse, "silver", enforce_gates)
+        layers.build_silver(warehouse, bronze, markets, country_codes, run_time, settings, gate)
+    elif "gold" in stages and enforce_gates:
+        silver = warehouse.read_available("silver", layers.TABLES["silver"])
+        run_gate(warehouse, "silver", enforce_gates, silver)
     if "gold" in stages:
-        layers.build_gold(warehouse, run_time, settings)
-        run_gate(warehouse, "gold", enforce_gates)
+        gate = partial(run_gate, warehouse, "gold", enforce_gates)
+        layers.build_gold(warehouse, run_time, settings, gate)
 
 
-def run_gate(warehouse: Warehouse, layer: str, enforce: bool = True) -> None:
-    """Check a stored layer. The report is stored and logged in full before anything is raised."""
-    tables = warehouse.read_available(layer, layers.TABLES[layer])
+def run_gate(
+    warehouse: Warehouse, layer: str, enforce: bool, tables: Mapping[str, DataFrame]
+) -> None:
+    """Check a layer's tables. The report is stored and logged in full before anything is raised."""
     report = f"{layer}_quality_gate"
     warehouse.replace(REPORTS, report, GATES[layer](warehouse.spark, tables))
     apply_gate(warehouse.read(REPORTS, report), enforce)

@@ -12,8 +12,9 @@ from furrow.sources.warehouse import Warehouse
 def current_annual_sales(warehouse: Warehouse) -> KeyedTable:
     """The stored table of standing reports. Revisions touch few years, so it is split by year."""
     return KeyedTable(
-        warehouse.spark,
-        warehouse.path("silver", "current_annual_sales"),
+        warehouse,
+        "silver",
+        "current_annual_sales",
         schema=(
             "market_id bigint, year_start int, report_id bigint, fiscal_year string, "
             "total_units_sold bigint, source string, is_provisional boolean, delivery int"

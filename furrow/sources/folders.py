@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -52,11 +54,31 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} is not an earlier output and will not be replaced.")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file. An existing one is never replaced."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, so that it means the same in any application."""
     system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all. An existing one is refused."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+    rename(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

@@ -1,6 +1,6 @@
 """Merging changed rows into a partitioned Parquet table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,45 +10,70 @@ from pyspark.sql.types import StructType
 from furrow.operators.revisions import latest_per_key
 from furrow.sources import folders
 from furrow.sources.tables import literal_table
-from furrow.sources.warehouse import WHOLE_TABLE
+from furrow.sources.warehouse import WHOLE_TABLE, Warehouse
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, where the highest ``version`` of a key wins.
 
-    ``partition_by`` is one of the keys and has few values, such as a year. One writer at a time
-    may merge into a table.
+    ``partition_by`` is one of the keys and has few values, such as a year. Columns whose names
+    start with an underscore serve the merges only. One writer at a time may merge into a table.
     """
 
-    spark: SparkSession
-    path: str
+    warehouse: Warehouse
+    layer: str
+    name: str
     schema: str
     keys: Sequence[str]
     version: str
     partition_by: str
 
+    @property
+    def spark(self) -> SparkSession:
+        """The warehouse's session."""
+        return self.warehouse.spark
+
+    @property
+    def path(self) -> str:
+        """The folder of the partitions."""
+        return self.warehouse.path(self.layer, self.name)
+
     def read(self) -> DataFrame:
         """The stored rows; none before the first merge."""
-        if not folders.exists(self.spark, self.path):
-            return literal_table(self.spark, [], self.schema)
-        return self._read(self.path)
+        stored = self._stored()
+        return stored.drop(*(name for name in stored.columns if name.startswith("_")))
 
     def upsert(self, changes: DataFrame) -> None:
-        """Insert new keys and replace older versions, rewriting only the partitions concerned.
+        """Insert new keys and replace older versions. Doing so twice alters nothing."""
 
-        Merging the same changes again alters nothing. The merged partitions are staged in full
-        before they replace the stored ones, and a replacement that was interrupted is finished by
-        the next merge, so a stop at any moment loses no row.
+        def newest(stored: DataFrame) -> DataFrame:
+            rows = stored.union(changes.select(*stored.columns))
+            return latest_per_key(rows, self.keys, self.version)
+
+        self.merge(changes, newest)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that ``changes`` touches by ``combine`` of their stored rows.
+
+        The merged partitions are staged in full before they replace the stored ones, and a
+        replacement that was interrupted is finished by the next merge, so a stop at any moment
+        loses no row.
         """
         self._publish_staged()
-        stored = self.read()
+        stored = self._stored()
         if folders.exists(self.spark, self.path):
             stored = stored.where(self._in_partitions_of(changes))
-        rows = stored.union(changes.select(*stored.columns))
-        merged = latest_per_key(rows, self.keys, self.version).hint("rebalance", self.partition_by)
+        merged = combine(stored).hint("rebalance", self.partition_by)
         merged.write.options(**WHOLE_TABLE).parquet(self._staging, "overwrite", self.partition_by)
         self._publish_staged()
+        if folders.count_matching(self.spark, f"{self.path}/{self.partition_by}=*"):
+            self.warehouse.register(self.layer, self.name, self.path)
+
+    def _stored(self) -> DataFrame:
+        if not folders.exists(self.spark, self.path):
+            return literal_table(self.spark, [], self.schema)
+        return self._read(self.path)
 
     @property
     def _staging(self) -> str:

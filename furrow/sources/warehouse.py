@@ -1,15 +1,23 @@
-"""Stored tables in layers: ``<root>/<layer>/<table>`` as Parquet, with a history of loads."""
+"""Stored tables in layers, as Parquet, with a history of loads.
+
+A table has two folders, ``<root>/<layer>/<table>/a`` and ``b``. A load is written to the one that
+readers do not use. It becomes visible when the layer's history gets a new file, which names the
+folder of each of the layer's tables. So several tables change together, or not at all.
+"""
 
 import json
 import logging
+import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from furrow.session import run_concurrently, work_folder
 from furrow.sources import folders
@@ -32,9 +40,24 @@ WHOLE_TABLE = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
+Plans = Mapping[str, Callable[[], DataFrame]]
+
+# Jobs publish from several threads, and each new history file builds on the one before.
+_PUBLISHING = threading.Lock()
+
 
 class MissingTableError(LookupError):
-    """A table was never written, or its last write did not finish."""
+    """No load of a table has been published."""
+
+
+class Load(NamedTuple):
+    """The rows of a table, written in full but not yet visible."""
+
+    table_name: str
+    folder: str
+    num_output_rows: int
+    num_files: int
+    run_time: str | None
 
 
 @dataclass(frozen=True)
@@ -55,7 +78,7 @@ class Warehouse:
         return cls(spark, work_folder(spark, "warehouse"))
 
     def path(self, layer: str, table: str) -> str:
-        """The folder of a table."""
+        """The folder that holds everything of a table."""
         return f"{self.root}/{layer}/{table}"
 
     def create_namespace(self, layer: str) -> None:
@@ -66,60 +89,103 @@ class Warehouse:
                 "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": self._namespace(layer)}
             )
 
-    def replace(
+    def stage(
         self,
         layer: str,
         table: str,
         rows: DataFrame,
         run_time: str | None = None,
         partition_by: Sequence[str] = (),
-    ) -> int:
-        """Replace a table's data and schema, record the load, and return the stored row count.
+    ) -> Load:
+        """Write new rows for a table, unseen by its readers.
 
         With a ``run_time`` the rows are stamped with the layer's lineage.
         """
-        self.create_namespace(layer)
-        folders.check_replaceable(self.spark, self.path(layer, table))
+        folder = "b" if self._published(layer).get(table, {}).get("folder") == "a" else "a"
+        path = f"{self.path(layer, table)}/{folder}"
+        folders.check_replaceable(self.spark, path)
         if run_time:
             rows = with_lineage(rows, layer, run_time)
         written = Observation()
-        writer = (
-            rows.observe(written, F.count("*").alias("rows"))
-            .write.format("parquet")
-            .mode("overwrite")
-            .options(path=self.path(layer, table), **WHOLE_TABLE)
-            .partitionBy(*partition_by)
-        )
-        if self.catalog_prefix:
-            writer.saveAsTable(f"{self._namespace(layer)}.{table}")
-        else:
-            writer.save()
-        row_count = written.get["rows"]
-        data_files = f"{self.path(layer, table)}/{'*/' * len(partition_by)}*.parquet"
-        files = folders.count_matching(self.spark, data_files)
-        self._record(layer, table, num_output_rows=row_count, num_files=files, run_time=run_time)
-        log.info("Stored %s.%s: %d rows", layer, table, row_count)
-        return row_count
-
-    def replace_all(
-        self, layer: str, plans: Mapping[str, Callable[[], DataFrame]], run_time: str | None = None
-    ) -> dict[str, int]:
-        """Replace independent tables side by side and return their row counts.
+        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**WHOLE_TABLE)
+        writer.partitionBy(*partition_by).parquet(path, "overwrite")
+        files = folders.count_matching(self.spark, f"{path}/{'*/' * len(partition_by)}*.parquet")
+        return Load(table, folder, written.get["rows"], files, run_time)
+
+    def stage_all(self, layer: str, plans: Plans, run_time: str | None = None) -> dict[str, Load]:
+        """Stage independent tables side by side.
 
         ``plans`` maps each table to a function that gives its rows, so that one table is already
         being written while the next is still being planned.
         """
-        self.create_namespace(layer)
         return run_concurrently(
-            self.spark, lambda table: self.replace(layer, table, plans[table](), run_time), plans
+            self.spark, lambda table: self.stage(layer, table, plans[table](), run_time), plans
         )
 
+    def read_staged(self, layer: str, loads: Iterable[Load]) -> dict[str, DataFrame]:
+        """The rows of staged loads, by table, to check them or to build on them."""
+        paths = {it.table_name: f"{self.path(layer, it.table_name)}/{it.folder}" for it in loads}
+        return run_concurrently(self.spark, lambda name: self.spark.read.parquet(paths[name]), paths)
+
+    def publish(self, layer: str, loads: Mapping[str, Load]) -> dict[str, int]:
+        """Show staged loads to readers, all in one step, and return their row counts."""
+        now = datetime.now(timezone.utc).isoformat(timespec="milliseconds")
+        with _PUBLISHING:
+            self.create_namespace(layer)
+            entries = self._published(layer)
+            for table, load in loads.items():
+                version = entries.get(table, {}).get("version", -1) + 1
+                facts = {"version": version, "operation": "overwrite", "written_at": now}
+                entries[table] = load._asdict() | facts
+            next_file = f"{self._history_folder(layer)}/{self._publications(layer)}.json"
+            folders.write_text(self.spark, next_file, "\n".join(map(json.dumps, entries.values())))
+        for table, load in loads.items():
+            self.register(layer, table, f"{self.path(layer, table)}/{load.folder}")
+            log.info("Stored %s.%s: %d rows", layer, table, load.num_output_rows)
+        return {table: load.num_output_rows for table, load in loads.items()}
+
+    def replace(
+        self,
+        layer: str,
+        table: str,
+        rows: DataFrame,
+        run_time: str | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> int:
+        """Stage and publish one table, with a new schema if need be, and return its row count."""
+        load = self.stage(layer, table, rows, run_time, partition_by)
+        return self.publish(layer, {table: load})[table]
+
+    def replace_all(self, layer: str, plans: Plans, run_time: str | None = None) -> dict[str, int]:
+        """Stage several tables, publish them together and return their row counts."""
+        return self.publish(layer, self.stage_all(layer, plans, run_time))
+
+    def register(self, layer: str, table: str, path: str, schema: StructType | None = None) -> None:
+        """Name a Parquet folder in the catalog, if there is a prefix.
+
+        It becomes a view, which is replaced in one step. A folder that may have no files yet needs
+        its ``schema``, and becomes an external table.
+        """
+        if not self.catalog_prefix:
+            return
+        self.create_namespace(layer)
+        name, path = f"`{self._namespace(layer)}`.`{table}`", folders.qualified(self.spark, path)
+        if schema is None:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+        elif not self.spark.catalog.tableExists(name):
+            folders.create(self.spark, path)
+            self.spark.catalog.createTable(name, path, "parquet", schema)
+
+    def location(self, layer: str, table: str) -> str:
+        """The folder of a table's published rows."""
+        entry = self._published(layer).get(table)
+        if entry is None:
+            raise MissingTableError(f"{layer}.{table} has not been published under {self.root}.")
+        return f"{self.path(layer, table)}/{entry['folder']}"
+
     def read(self, layer: str, table: str) -> DataFrame:
-        """A stored table. One whose last write was interrupted counts as missing."""
-        path = self.path(layer, table)
-        if not folders.exists(self.spark, f"{path}/_SUCCESS"):
-            raise MissingTableError(f"{layer}.{table} has not been written completely to {path}.")
-        return self.spark.read.parquet(path)
+        """A table's published rows. They stay readable until the load after the next one."""
+        return self.spark.read.parquet(self.location(layer, table))
 
     def read_all(self, layer: str, tables: Iterable[str]) -> dict[str, DataFrame]:
         """Several stored tables, by name."""
@@ -143,7 +209,7 @@ class Warehouse:
         folder = self._history_folder(layer)
         if not folders.exists(self.spark, folder):
             return literal_table(self.spark, [], HISTORY_SCHEMA)
-        return self.spark.read.schema(HISTORY_SCHEMA).json(folder)
+        return self.spark.read.schema(HISTORY_SCHEMA).json(folder).distinct()
 
     def _namespace(self, layer: str) -> str:
         return f"{self.catalog_prefix}_{layer}"
@@ -151,15 +217,12 @@ class Warehouse:
     def _history_folder(self, layer: str) -> str:
         return f"{self.root}/history/{layer}"
 
-    def _record(self, layer: str, table: str, **facts: int | str | None) -> None:
-        # One file per entry, so that concurrent loads never share an output committer.
-        prefix = f"{self._history_folder(layer)}/{table}"
-        version = folders.count_matching(self.spark, f"{prefix}.*.json")
-        entry = {
-            "table_name": table,
-            "version": version,
-            "operation": "overwrite",
-            "written_at": datetime.now(timezone.utc).isoformat(timespec="milliseconds"),
-            **facts,
-        }
-        folders.write_text(self.spark, f"{prefix}.{version}.json", json.dumps(entry))
+    def _publications(self, layer: str) -> int:
+        return folders.count_matching(self.spark, f"{self._history_folder(layer)}/[0-9]*.json")
+
+    def _published(self, layer: str) -> dict[str, dict]:
+        """The latest history entry of each of a layer's tables."""
+        count = self._publications(layer)
+        latest = f"{self._history_folder(layer)}/{count - 1}.json"
+        lines = folders.read_text(self.spark, latest).splitlines() if count else []
+        return {entry["table_name"]: entry for entry in map(json.loads, lines)}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from furrow.functions.numeric import as_double, exact_sum
+from furrow.functions.numeric import exact_sum
 from furrow.plans.bronze import landed
 from furrow.plans.feeds import cleaning
 from furrow.sources.warehouse import REPORTS, Warehouse
@@ -27,7 +27,9 @@ def load_trade_responses(
     }
     queries = []
     for (layer, table), rows in outputs.items():
-        writer = rows.writeStream.format("parquet").option("path", warehouse.path(layer, table))
+        path = warehouse.path(layer, table)
+        warehouse.register(layer, table, path, rows.schema)
+        writer = rows.writeStream.format("parquet").option("path", path)
         queries.append(start(writer, warehouse, table, interval))
     return queries
 
@@ -40,6 +42,6 @@ def loaded_per_file(warehouse: Warehouse) -> DataFrame:
         .groupBy("file_id")
         .agg(
             F.count("*").alias("rows_written"),
-            as_double(exact_sum("trade_value_usd")).alias("trade_value_usd"),
+            exact_sum("trade_value_usd").alias("trade_value_usd"),
         )
     )

@@ -1,18 +1,17 @@
 """Running totals of customs lines and dealer returns, kept in stored tables.
 
-Spark's state holds the totals and emits those that a batch changed, which are merged into the
-table. A total's row count only ever grows, so it serves as its version: a batch that is replayed
-after a stop writes the same totals again instead of adding to them.
+Each batch is merged into the table in such a way that replaying it after a stop changes nothing.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from furrow.functions.numeric import as_double, exact_sum
+from furrow.functions.numeric import exact_parts, from_parts
+from furrow.operators.joins import join_summary
 from furrow.plans.feeds import cleaning
 from furrow.plans.silver.supply import TRADE_LINE
 from furrow.sources.upsert import KeyedTable
@@ -23,14 +22,16 @@ from furrow.streaming.landing import start
 def trade_totals(warehouse: Warehouse) -> KeyedTable:
     """The stored totals of distinct customs lines per year, reporter and flow."""
     return KeyedTable(
-        warehouse.spark,
-        warehouse.path("gold", "trade_totals"),
+        warehouse,
+        "gold",
+        "trade_totals",
         schema=(
             "year int, reporter_code bigint, flow_code string, trade_records bigint, "
-            "total_fob_value_usd double, total_qty bigint"
+            "total_fob_value_usd double, total_qty bigint, "
+            "_decimals decimal(38,9), _huge double, _batch bigint"
         ),
         keys=["year", "reporter_code", "flow_code"],
-        version="trade_records",
+        version="_batch",
         partition_by="year",
     )
 
@@ -38,8 +39,9 @@ def trade_totals(warehouse: Warehouse) -> KeyedTable:
 def segment_totals(warehouse: Warehouse) -> KeyedTable:
     """The stored year-to-date sales per market and horsepower band."""
     return KeyedTable(
-        warehouse.spark,
-        warehouse.path("gold", "segment_totals"),
+        warehouse,
+        "gold",
+        "segment_totals",
         schema=(
             "market_id bigint, year int, hp_category string, return_count bigint, "
             "units_sold bigint, latest_month int"
@@ -50,57 +52,73 @@ def segment_totals(warehouse: Warehouse) -> KeyedTable:
     )
 
 
-def _merging_into(table: KeyedTable, totals: DataFrame) -> DataStreamWriter:
-    def merge(changed: DataFrame, _batch_id: int) -> None:
-        # The merge reads the batch twice, and the state must be updated only once.
-        changed.persist()
-        try:
-            table.upsert(changed)
-        finally:
-            changed.unpersist()
-
-    return totals.writeStream.outputMode("update").foreachBatch(merge)
+@contextmanager
+def _read_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """A merge reads its changes twice, and the stream's state must be updated only once."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
 
 
 def _first_sightings(lines: DataFrame) -> DataFrame:
-    """Each customs line the first time it arrives.
+    """Each customs line in the batch in which it first arrives, for the output mode ``update``.
 
     A stream's ``dropDuplicates`` has no map-side step, so a mass of copies would all go to one
-    task. They are folded within each Arrow batch first. It also compares bytes, so a negative zero
-    is made positive.
+    task. An aggregation has one, and a line is new if only one batch time has been seen for it.
     """
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from alike.aggregate([]).to_batches()
-
-    keys = lines.withColumn("fob_value_usd", F.col("fob_value_usd") + 0.0).select(*TRADE_LINE)
-    return keys.mapInArrow(fold, keys.schema).dropDuplicates()
+    timed = lines.withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return timed.groupBy(*TRADE_LINE).agg(is_new.alias("is_new")).where("is_new")
 
 
 def keep_trade_totals(
     lines: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep the trade totals current. A line counts once, however much later it is sent again."""
+    """Keep the trade totals current. A line counts once, however much later it is sent again.
+
+    A total remembers the last batch that added to it, and takes nothing from that batch again.
+    """
     table = trade_totals(warehouse)
-    totals = (
-        _first_sightings(lines)
-        .groupBy(*table.keys)
-        .agg(
-            F.count("*").alias("trade_records"),
-            as_double(exact_sum("fob_value_usd")).alias("total_fob_value_usd"),
-            F.sum("qty").alias("total_qty"),
+
+    def summed(rows: DataFrame) -> DataFrame:
+        parts = ("trade_records", "total_qty", "_decimals", "_huge")
+        totals = rows.groupBy(*table.keys).agg(
+            *(F.sum(name).alias(name) for name in parts), F.max("_batch").alias("_batch")
         )
-    )
-    return [start(_merging_into(table, totals), warehouse, "trade_totals", interval)]
+        value = from_parts(F.col("_decimals"), F.col("_huge"))
+        return totals.withColumn("total_fob_value_usd", value)
+
+    def add(new_lines: DataFrame, batch_id: int) -> None:
+        decimals, huge = exact_parts("fob_value_usd")
+        figures = {"total_qty": F.col("qty"), "_decimals": decimals, "_huge": huge}
+        counted = new_lines.withColumns({"trade_records": F.lit(1), "_batch": F.lit(batch_id)})
+        with _read_once(summed(counted.withColumns(figures))) as added:
+
+            def combine(stored: DataFrame) -> DataFrame:
+                replayed = stored.where(F.col("_batch") == batch_id).select(*table.keys)
+                return summed(stored.unionByName(join_summary(added, replayed, table.keys, "anti")))
+
+            table.merge(added, combine)
+
+    writer = _first_sightings(lines).writeStream.outputMode("update").foreachBatch(add)
+    return [start(writer, warehouse, "trade_totals", interval)]
 
 
 def keep_segment_totals(
     returns: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep the segment totals current. A late return counts toward its own year."""
+    """Keep the segment totals current. A late return counts toward its own year.
+
+    Spark's state holds the totals and emits those that a batch changed. A total's number of returns
+    only ever grows, so it serves as its version.
+    """
     table = segment_totals(warehouse)
+
+    def replace(batch: DataFrame, _batch_id: int) -> None:
+        with _read_once(batch) as changed:
+            table.upsert(changed)
+
     totals = (
         cleaning.monthly_sales(returns)
         .groupBy(*table.keys)
@@ -110,4 +128,5 @@ def keep_segment_totals(
             F.max(F.when(F.col("month").between(1, 12), F.col("month"))).alias("latest_month"),
         )
     )
-    return [start(_merging_into(table, totals), warehouse, "segment_totals", interval)]
+    writer = totals.writeStream.outputMode("update").foreachBatch(replace)
+    return [start(writer, warehouse, "segment_totals", interval)]

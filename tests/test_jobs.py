@@ -2,13 +2,14 @@
 
 import csv
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from furrow import cli
-from furrow.jobs import feeds, layers, refresh, revisions
+from furrow.jobs import dashboard, feeds, layers, outlook, refresh, revisions
 from furrow.jobs.queries import forecast_report_export
 from furrow.quality.checks import QualityGateError
 from furrow.sources.lineage import without_lineage
@@ -74,7 +75,7 @@ def test_gate_reports_are_stored(restarted, awkward_inputs, report):
     assert_matches_statement(restarted[0].read(REPORTS, report), awkward_inputs, report)
 
 
-def test_a_failed_silver_gate_leaves_gold_untouched(warehouse, tmp_path):
+def test_after_a_failed_gate_readers_keep_the_earlier_layers(warehouse, tmp_path):
     good = write_inputs(tmp_path / "good", tidy_tables())
     command = ["refresh", "--input", good, "--warehouse", warehouse.root]
     options = ["--home-country", "Corvia", "--last-year", "2024"]
@@ -87,9 +88,18 @@ def test_a_failed_silver_gate_leaves_gold_untouched(warehouse, tmp_path):
     bad = write_inputs(tmp_path / "bad", {**tidy_tables(), "brand_shares": []})
     with pytest.raises(QualityGateError, match=r"checks: row_count of brands\.\*$"):
         refresh.run_refresh(warehouse, bad, SECOND)
-    assert cli.main([*command, "--first-stage", "gold"]) == 1
     assert data_files(warehouse, "gold") == gold
-    assert warehouse.read("silver", "silver_annual_sales").count() == 22
+    assert warehouse.read("silver", "silver_brands").count() == 5
+
+    published = {table: warehouse.location("gold", table) for table in layers.TABLES["gold"]}
+    no_brands = warehouse.read("silver", "silver_brands").limit(0)
+    warehouse.replace("silver", "silver_brands", no_brands)
+    assert cli.main([*command, "--first-stage", "gold"]) == 1
+    with pytest.raises(QualityGateError, match="row_count of brand_share"):
+        layers.build_gold(warehouse, SECOND, gate=partial(refresh.run_gate, warehouse, "gold", True))
+    assert {table: warehouse.location("gold", table) for table in published} == published
+    assert gold <= data_files(warehouse, "gold")
+    assert warehouse.read("gold", "gold_brand_share").count() == 5
 
 
 def test_a_restart_refuses_a_layer_from_two_runs(spark, warehouse):
@@ -185,6 +195,41 @@ def test_forecast_export_writes_four_reports_and_replaces_them(spark, data_dirs,
         assert_same_rows(rows, as_text(statement_rows(data_dir, name)))
 
 
+def test_the_outlook_runs_from_the_warehouse_or_from_its_export_alone(restarted, tmp_path):
+    def exported():
+        (only,) = (tmp_path / outlook.OUTLOOK).glob("*.csv")
+        return sorted(only.read_bytes().splitlines())
+
+    command = ["outlook", "--output", str(tmp_path), "--single-file"]
+    assert cli.main(command) == 1
+    assert cli.main([*command, "--warehouse", restarted[0].root]) == 0
+    first = exported()
+    assert cli.main(command) == 0
+    assert exported() == first and any(line.startswith(b"World,true,1,") for line in first)
+
+
+def test_dashboard_controls_replace_all_views(warehouse, tmp_path):
+    def seen(view, column):
+        return {row[0] for row in warehouse.read(dashboard.LAYER, view).select(column).collect()}
+
+    data_dir = write_inputs(tmp_path / "inputs", tidy_tables())
+    command = ["dashboard", "--data", data_dir, "--warehouse", warehouse.root]
+    assert cli.main(command) == 0
+    first, second = warehouse.read(dashboard.LAYER, "forecast_scenarios").sort("year_start").collect()
+    assert (first.model, first.fiscal_year) == ("holt", "2025-26")
+    assert first.growth_pct == round((first.base / (2024 * 2024 % 900 + 5000) - 1) * 100, 1)
+    assert second.growth_pct == round((second.base / first.base - 1) * 100, 1)
+
+    years, choice = ["--first-year", "2020", "--last-year", "2021"], ["--states", "Corvia"]
+    forecast = ["--model", "linear", "--horizon", "1"]
+    assert cli.main([*command, *years, *choice, "--bands", "100+HP", *forecast]) == 0
+    assert seen("latest_sales_card", "year_start") == {2021}
+    assert seen("selected_segment_trend", "year") == set(range(2020, 2026))
+    assert seen("selected_segment_mix", "hp_category") == {"100+HP"}
+    assert seen("selected_states_profile", "state") == {"Corvia"}
+    assert seen("forecast_scenarios", F.concat("model", "fiscal_year")) == {"linear2025-26"}
+
+
 def test_deliveries_merge_to_the_same_table_in_any_order(spark, warehouse, data_dirs):
     reports = read_table(spark, data_dirs["awkward"], "annual_sales")
     delivery = F.when(F.year("received_at") < 2016, 1).otherwise(2)

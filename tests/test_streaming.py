@@ -1,5 +1,6 @@
 """The streams give the batch answer, however their input is cut and whenever they stop."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -43,6 +44,16 @@ def deliver(spark, data_dirs, warehouse, tmp_path):
     return run
 
 
+def test_streamed_responses_are_registered_in_the_catalog(spark, data_dirs, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    shutil.copy(Path(data_dirs["awkward"]) / "landed_files.parquet", landing)
+    command = ["stream", "trade-responses", "--input", str(landing), "--catalog-prefix", "live"]
+    assert cli.main([*command, "--warehouse", str(tmp_path / "warehouse")]) == 0
+    records = spark.table("live_silver.streamed_trade").drop("file_id")
+    assert_matches_statement(records, data_dirs["awkward"], "clean_trade")
+
+
 def test_each_response_is_loaded_once(spark, deliver, warehouse, data_dirs):
     for thirds in ([2, 0], [1], []):
         deliver("landed_files", responses.load_trade_responses, thirds)
@@ -70,15 +81,15 @@ def test_each_response_is_loaded_once(spark, deliver, warehouse, data_dirs):
 def test_a_batch_replayed_after_a_crash_counts_once(
     spark, deliver, warehouse, data_dirs, monkeypatch, table, consume, stored, sql
 ):
-    upsert = KeyedTable.upsert
+    merge = KeyedTable.merge
 
-    def crash_after_merging(target, changes):
-        upsert(target, changes)
+    def crash_after_merging(*arguments):
+        merge(*arguments)
         raise InterruptedError
 
     deliver(table, consume, [1])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "upsert", crash_after_merging)
+        patch.setattr(KeyedTable, "merge", crash_after_merging)
         deliver(table, consume, [2])
     (query,) = deliver(table, consume, [0])
 

@@ -19,8 +19,8 @@ KEYED = "id int, year int, version int, note string"
 
 
 @pytest.fixture
-def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "keyed"), KEYED, ["id", "year"], "version", "year")
+def keyed(warehouse):
+    return KeyedTable(warehouse, "gold", "keyed", KEYED, ["id", "year"], "version", "year")
 
 
 def test_replace_swaps_data_schema_and_all_partitions(spark, warehouse, configure):
@@ -53,19 +53,43 @@ def test_tables_can_be_registered_in_the_catalog(spark, tmp_path):
     assert Warehouse(spark, str(tmp_path)).read("gold", "t").count() == 2
 
 
-def test_a_table_whose_write_failed_counts_as_missing(spark, warehouse):
-    warehouse.replace("gold", "t", spark.range(3))
+def test_merged_tables_are_registered_too(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), catalog_prefix="merged")
+    keyed = KeyedTable(warehouse, "gold", "keyed", KEYED, ["id", "year"], "version", "year")
+    for changes in ([], [(1, 2020, 1, "a")], [(1, 2021, 1, "b")]):
+        keyed.upsert(frame(spark, KEYED, changes))
+    assert spark.sql("SELECT sum(year) FROM merged_gold.keyed").first()[0] == 2020 + 2021
+
+
+def test_after_a_failed_write_readers_keep_all_earlier_tables(spark, warehouse):
+    def sizes():
+        return [rows.count() for rows in warehouse.read_all("gold", "tu").values()]
+
+    def broken():
+        return spark.range(3).where(F.raise_error("stopped").isNull())
+
+    warehouse.replace_all("gold", dict.fromkeys("tu", lambda: spark.range(3)))
     with pytest.raises(PySparkException, match="stopped"):
-        warehouse.replace("gold", "t", spark.range(3).where(F.raise_error("stopped").isNull()))
+        warehouse.replace_all("gold", {"t": lambda: spark.range(9), "u": broken, "new": broken})
+    assert sizes() == [3, 3]
     with pytest.raises(MissingTableError):
-        warehouse.read("gold", "t")
+        warehouse.read("gold", "new")
+    warehouse.replace_all("gold", dict.fromkeys("tu", lambda: spark.range(5)))
+    assert sizes() == [5, 5]
+
+
+def test_a_table_can_be_replaced_from_its_own_rows(spark, warehouse):
+    warehouse.replace("gold", "t", spark.range(3))
+    for expected in (2, 1):
+        rest = warehouse.read("gold", "t").where(F.col("id") < expected)
+        assert warehouse.replace("gold", "t", rest) == expected
 
 
 def test_inventory_lists_empty_missing_and_unreadable_tables(spark, warehouse):
     rows = frame(spark, "a int, b string", [(None, None), (1, None)])
     for table, content in {"full": rows, "empty": rows.limit(0), "damaged": rows}.items():
         warehouse.replace("gold", table, content)
-    for data_file in Path(warehouse.path("gold", "damaged")).glob("*.parquet"):
+    for data_file in Path(warehouse.location("gold", "damaged")).glob("*.parquet"):
         data_file.write_text("deliberately damaged for the test")
     names = ["full", "empty", "damaged", "absent"]
     assert_same_rows(
@@ -147,21 +171,20 @@ def test_work_folders_are_new_and_inside_the_shared_folder(spark):
         folders.create_temporary(spark, first)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def bare_session(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        session.shared_folder(bare_session(master))
 
 
-def test_a_single_machine_gets_one_temporary_shared_folder(tmp_path, monkeypatch):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    chosen = [None]
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
-    local = SimpleNamespace(conf={}, sparkContext=context)
-    assert session.shared_folder(local) == session.shared_folder(local) == chosen[1]
-    assert Path(chosen[1]).parent == tmp_path
+def test_a_single_process_gets_one_temporary_shared_folder():
+    first, second = (session.shared_folder(bare_session(master)) for master in ("local", "local[2]"))
+    assert first == second and Path(first).is_dir()
 
 
 def test_concurrent_jobs_pass_on_an_error(spark):
