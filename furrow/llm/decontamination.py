@@ -11,7 +11,7 @@ full length. A verbatim copy has distance 0 and is always found. An edited copy
 its windows stays within the radius, which grows less likely with every edit.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -47,6 +47,13 @@ class Item(NamedTuple):
     shingles: np.ndarray
     weights: dict[int, float]
 
+    def displacement(self, window: np.ndarray) -> int:
+        """Where in the window the item starts, by the vote of their common shingles."""
+        places = {shingle: at for at, shingle in enumerate(self.shingles.tolist())}
+        seen = {shingle: at for at, shingle in enumerate(window.tolist())}
+        votes = Counter(at - places[shingle] for shingle, at in seen.items() if shingle in places)
+        return max(votes, key=votes.get, default=0)
+
     def similarity(self, window: np.ndarray) -> float:
         """Weighted Jaccard similarity of the two sets; a shingle weighs 1 unless it is listed."""
         own, seen = set(self.shingles.tolist()), set(window.tolist())
@@ -131,7 +138,7 @@ class ItemIndex:
         }
 
     def candidates(self, docs: Ragged) -> Iterator[tuple[int, int, int]]:
-        """Document, item and the shingle at which the item would start, for all near windows."""
+        """Document, item and roughly the shingle at which it starts, for all near windows."""
         sizes, owners = list(self.by_size), docs.owners()
         for base in range(0, len(docs.values) if sizes else 0, WINDOWS_AT_ONCE):
             stretch = docs.values[base : base + WINDOWS_AT_ONCE + max(sizes)]
@@ -148,8 +155,10 @@ class ItemIndex:
         """Per text, the best passage for each item that it holds; the earliest among equals."""
         docs, best = _shingles(texts, self.search.shingle_words), {}
         for doc, number, start in self.candidates(docs):
-            item, first = self.items[number], max(start, 0)
-            window = docs.row(doc)[first : start + len(item.shingles)]
+            item, hashes, first = self.items[number], docs.row(doc), max(start, 0)
+            start = first + item.displacement(hashes[first : start + len(item.shingles)])
+            first = max(start, 0)
+            window = hashes[first : start + len(item.shingles)]
             similarity = item.similarity(window)
             if similarity >= self.search.threshold:
                 match = (-similarity, first, len(window) + self.search.shingle_words - 1)
