@@ -100,7 +100,9 @@ def fit_pii_model(
     """
     sample = sample_findings(findings, max_findings)
     found = sample.select("*", F.explode(matches(F.col("text"), GENERATORS)).alias("candidate"))
-    touching = found.where("candidate.start < end AND start < candidate.end")
+    covered = F.least("end", "candidate.end") - F.greatest("start", "candidate.start")
+    # A mere fragment of a true finding is neither right nor wrong, and teaches nothing.
+    touching = found.where(covered > 0.8 * F.col("label") * (F.col("end") - F.col("start")))
     columns = ["order", "candidate.kind", _features(F.col("candidate")).alias("features"), "label"]
     examples = sorted(touching.select(*columns).collect())
     kinds, rows, labels = (np.array([row[at] for row in examples]) for at in (1, 2, 3))
