@@ -31,7 +31,7 @@ PROSE_SAMPLES, PROSE_CHARACTERS = 500, 120
 
 
 class Format(NamedTuple):
-    """Values of any of ``shapes``, after any of ``leads``, carry ``label``; ``|`` separates both."""
+    """Any of ``shapes`` after any of ``leads`` has this ``label``. Both are ``|``-separated."""
 
     label: int
     leads: str

@@ -58,7 +58,8 @@ def similarity_groups(
     documents that link directly.
 
     A text that is null or has no words has the empty set and links to nothing. Rows without an id
-    are left out. Of rows that share an id, the text that sorts last counts. No other column is read.
+    are left out. Of rows that share an id, the text that sorts last counts. Other columns are
+    ignored.
 
     Exact copies cost linear work. To count the links among g different near copies takes g * g
     comparisons, spread over tiles of about ``2 * block_sets`` sets. Without ``count_links``, those

@@ -67,7 +67,7 @@ def estimate_shares(phrases: Phrases, allowed: np.ndarray) -> tuple[np.ndarray,
 
 
 def select_mixtures(phrases: Phrases, penalty: float) -> np.ndarray:
-    """Shares by language and text. Each language costs ``penalty`` plus half the log of the phrases."""
+    """Shares by language and text. A language costs ``penalty`` plus its Schwarz penalty."""
     everything = np.ones((len(phrases.likelihoods), len(phrases.counts)), bool)
     free, ceiling = estimate_shares(phrases, everything)
     ranks = np.argsort(np.argsort(-free, axis=0, kind="stable"), axis=0)
@@ -171,7 +171,7 @@ def _letters(texts: pa.Array) -> Ragged:
 
 
 def _ngram_buckets(points: np.ndarray) -> list[np.ndarray]:
-    """Per order, the n-gram that ends at each letter and word end. None reaches into another word."""
+    """Per order, the n-gram that ends at each letter and word end. None leaves its word."""
     after_letter = points[:-1] != 0
     counted = after_letter | (points[1:] != 0)
     hashes, buckets = points.copy(), []

@@ -59,14 +59,15 @@ def _penalised_step(
 
 
 class Tree(NamedTuple):
-    """A full binary tree. Node n goes to ``2n + 2`` if its feature exceeds its cut, else ``2n + 1``."""
+    """A full binary tree. Node n leads to 2n + 2 if its feature exceeds its cut, else to 2n + 1."""
 
     features: list[int]
     cuts: list[float]
     leaves: list[float]
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
-        features, cuts, nodes = np.array(self.features), np.array(self.cuts), np.zeros(len(rows), int)
+        features, cuts = np.array(self.features), np.array(self.cuts)
+        nodes = np.zeros(len(rows), int)
         for _ in range(len(cuts).bit_length()):
             nodes = 2 * nodes + 1 + (rows[np.arange(len(rows)), features[nodes]] > cuts[nodes])
         return np.array(self.leaves)[nodes - len(cuts)]
@@ -100,7 +101,9 @@ def boost_trees(
     return trees
 
 
-def _best_cut(values: np.ndarray, residuals: np.ndarray, curvature: np.ndarray) -> tuple[int, float]:
+def _best_cut(
+    values: np.ndarray, residuals: np.ndarray, curvature: np.ndarray
+) -> tuple[int, float]:
     """The feature and the midpoint with the largest gain; each feature's rows come sorted."""
     pull, resistance = residuals.cumsum(axis=1), curvature.cumsum(axis=1)
     left = pull**2 / (resistance + 1)

@@ -80,7 +80,7 @@ PII_FORMATS = (
     Format(0, "|on |published |since |updated: ", _DATES),
     Format(0, "|at ", "{d2}:{d2}:{d2}|{d1}:{d2}:{d2}|20{d2}-{d2}-{d2} {d2}:{d2}:{d2}"),
     Format(0, "|install ", "{w6}@latest|{w5}@{d1}x|{w4}@{d2}|{w4}@{w9}"),
-    Format(0, '|commit |id="|key=', "{x40}|{x9}f{d8}a{x9}|{d10}e{x7}|{x5}c{d13}|{X32}|{u4}{d7}{u9}"),
+    Format(0, "|commit |key=", "{x40}|{x9}f{d8}a{x9}|{d10}e{x7}|{x5}c{d13}|{X32}|{u4}{d7}{u9}"),
 )
 
 

@@ -56,7 +56,7 @@ class RuleEnsemble(NamedTuple):
         """The probability of good quality. Only the statistics that the rules use are computed."""
 
         def margin(values: Column) -> Column:
-            terms = (F.when(rule.applies(values), rule.weight).otherwise(0.0) for rule in self.rules)
+            terms = (F.when(it.applies(values), it.weight).otherwise(0.0) for it in self.rules)
             return sum(terms, F.lit(self.intercept))
 
         used = [part.statistic for rule in self.rules for part in rule.conditions]
@@ -76,7 +76,7 @@ def fit_quality_model(
     """Learn rules from at most ``max_examples`` labelled documents; a higher penalty keeps fewer.
 
     Spark computes the statistics, with the expressions that later score; only those numbers are
-    collected. Null labels are ignored. Without examples there are no rules, and all texts score 0.5.
+    collected. Null labels are ignored. Without any example, all texts score 0.5.
     """
     examples = labelled_texts(docs, labels, label, max_examples, id, text)
     described = examples.select("label", statistics("text", FEATURES).alias("values")).collect()
@@ -86,7 +86,7 @@ def fit_quality_model(
 
 
 def fit_rules(rows: np.ndarray, labels: np.ndarray, penalty: float) -> RuleEnsemble:
-    """The ensemble for rows of ``FEATURES``. Of paths that split the rows alike, the shortest stays."""
+    """The ensemble for rows of ``FEATURES``. Of paths that split alike, the shortest stays."""
     values = dict(zip(FEATURES, rows.T))
     trees = boost_trees(rows, labels, count=24, depth=3, rate=0.3, feature_share=0.5)
     by_split = {}

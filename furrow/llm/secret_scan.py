@@ -127,7 +127,7 @@ def find_secrets(
 def _matches(
     texts: pa.Array, patterns: Mapping[str, Pattern]
 ) -> Iterator[tuple[int, str, char_network.Span]]:
-    """Row, kind and span of all matches. Arrow's faster engine first picks the texts that have one."""
+    """Row, kind and span of all matches. Arrow's faster engine picks the texts that have one."""
     for kind, pattern in patterns.items():
         compiled = re.compile(pattern.regex, re.ASCII)
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern.regex)).to_pylist():

@@ -85,7 +85,7 @@ def assign_shards(
     id: str = "doc_id",
     output: str = "placement",
 ) -> DataFrame:
-    """Add each row's ``shard`` and its ``slot``, which numbers the shard's rows from 0 without gaps.
+    """Add each row's ``shard`` and its ``slot``, which numbers a shard from 0 without gaps.
 
     Only the id and the tree decide the shard, so a hot source or a mass of equal texts spreads like
     any other rows. Slots follow a hash of the id, which shuffles a shard reproducibly. A shard is

@@ -64,7 +64,7 @@ def word_hashes(texts: Sequence[str], in_word: CharacterTest) -> Ragged:
 
 
 def shingle_hashes(words: Ragged, width: int) -> Ragged:
-    """Signed hashes of every ``width`` consecutive words, in order. Fewer words make one shingle."""
+    """Signed hashes of every ``width`` consecutive words, in order; one for fewer words."""
     lengths = words.lengths()
     counts = np.maximum(lengths - width + 1, lengths > 0)
     starts = words.offsets[:-1] + width * np.arange(len(lengths))

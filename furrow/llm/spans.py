@@ -61,7 +61,7 @@ def _with_reach(spans: Column, body: Callable[[Column, Column], Column]) -> Colu
 
 
 def without_covered(spans: Column, always: Callable[[Column], Column]) -> Column:
-    """Of spans in order of start, those that reach beyond all earlier ones or must ``always`` stay."""
+    """Of spans in order of start, those that end after all earlier ones or ``always`` stay."""
     return _with_reach(
         spans,
         lambda spans, reach: F.filter(
@@ -71,7 +71,7 @@ def without_covered(spans: Column, always: Callable[[Column], Column]) -> Column
 
 
 def replace_spans(text: Column, spans: Column, marker: Callable[[Column], Column]) -> Column:
-    """The text with a marker for each span. Spans come in order of start; overlapping ones merge."""
+    """The text with a marker for each span, given in order of start. Overlapping spans merge."""
 
     def rewrite(spans: Column, reach: Column) -> Column:
         # Cutting UTF-8 at a code point means counting from the start each time; UTF-32 does not.

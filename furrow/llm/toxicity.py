@@ -26,7 +26,7 @@ from furrow.session import materialize
 WORD_CLASSES = (
     (grammar.ABUSE, 1.0, "idiot idiots moron morons imbecile cretin dumbass asshole bastard bitch"),
     (grammar.ABUSE, 1.0, "scum scumbag loser losers jerk arschloch dummkopf trottel abschaum"),
-    (grammar.ABUSE, 1.0, "connard crétin abruti imbécile salaud idiota imbécil estúpido gilipollas"),
+    (grammar.ABUSE, 1.0, "connard crétin abruti imbécile idiota imbécil estúpido gilipollas"),
     (grammar.ABUSE, 0.6, "stupid dumb pathetic worthless disgusting vile filthy brainless"),
     (grammar.INTENSIFIER, 0.0, "fucking damn bloody total complete utter absolute such"),
     (grammar.HARM, 1.0, "kill murder stab shoot strangle hurt beat hang töten tuer matar"),
@@ -42,7 +42,7 @@ LEXICON = {
 }
 TOKEN = re.compile(r"""[^\W\d_]+(?:'(?:t|ll|re)\b)?|["“”„«».!?;]""")
 CLAUSE_ENDS = frozenset([".", "!", "?", ";", "but", "aber", "mais", "pero"])
-STEM_LENGTHS = range(4, 11)
+STEM_LENGTHS = range(3, 11)
 # A learned stem needs this G statistic, this many times its clean rate, and so many toxic texts.
 MIN_SIGNIFICANCE, MIN_LIFT, MIN_TEXTS = 25.0, 15.0, 3
 
@@ -155,7 +155,8 @@ def _abusive_stems(examples: DataFrame, limit: int) -> dict[str, float]:
     A text counts each of its words once, so repeating a word proves nothing. Of stems that extend
     each other, the most significant stays; the longest among equals.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), 0))
+    long_enough = F.lit(rf"\p{{L}}{{{STEM_LENGTHS[0]},}}")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), long_enough, 0))
     # One bit out of 64 for each toxic text gives a lower bound on their number that adds up.
     text_bit = F.expr("shiftleft(bigint(label), int(pmod(xxhash64(text), 64)))")
     uses = examples.select(
@@ -173,7 +174,7 @@ def _abusive_stems(examples: DataFrame, limit: int) -> dict[str, float]:
         return F.when(seen > 0, seen * F.log(seen / (F.col("uses") * expected_share))).otherwise(0)
 
     toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
-    lengths = F.sequence(F.least(F.lit(STEM_LENGTHS[0]), F.length("word")), F.length("word"))
+    lengths = F.sequence(F.lit(STEM_LENGTHS[0]), F.length("word"))
     ranked = (
         vocabulary.withColumn("length", F.explode(lengths))
         .groupBy(F.substring("word", 1, F.col("length")).alias("stem"))
