@@ -5,6 +5,8 @@ last return the columns of ``documents``. Results are stored as Parquet in the s
 lost executor repeats a part of one stage only.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from furrow.llm.piece_vocabulary import load_vocabulary
 from furrow.llm.pii import PII_FORMATS, fit_pii_model, redact_pii
 from furrow.llm.quality_rules import drop_low_quality
 from furrow.llm.segmentation import encode_texts
-from furrow.session import materialize
+from furrow.session import build_session, materialize
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the result as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
