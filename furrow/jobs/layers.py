@@ -77,7 +77,7 @@ def build_silver(
 ) -> dict[str, int]:
     """Replace all silver tables or none, and count their rows.
 
-    Land use is built if ``bronze`` has it. The unified sales come last, from the tables just staged.
+    Land use is built if ``bronze`` has it. The unified sales come last, from the staged tables.
     """
     axis = settings.first_year, settings.last_year
     cleaned = {

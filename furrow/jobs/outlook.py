@@ -39,7 +39,7 @@ def country_outlook(
         "n_train",
         "status",
         *(truncated(name).alias(name) for name in ("ensemble_units", *WEIGHTS, *BOUNDS)),
-        *(F.when(step == 1, F.col(name)).alias(name) for name in ("trend_forecast", "ma3_forecast")),
+        *(F.when(step == 1, F.col(it)).alias(it) for it in ("trend_forecast", "ma3_forecast")),
     )
 
 

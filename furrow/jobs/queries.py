@@ -106,7 +106,7 @@ def forecast_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_forecast_from_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the market summary as CSV, and forecast every country and the world from the export."""
+    """Export the market summary as CSV, and forecast every country and the world from it."""
     folder = work_folder(spark, "csv")
     outlook.export_summary(gold_market_summary(spark, data_dir), folder)
     return outlook.forecast_from_export(spark, folder)

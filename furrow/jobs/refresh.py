@@ -40,8 +40,8 @@ def run_refresh(
     ``table_dir`` names another folder.
 
     A layer is written and checked before it is published, so after a broken write or an enforced
-    gate's ``QualityGateError`` its readers keep the earlier tables. The enforced silver gate is also
-    applied on a restart at gold, so that gold is never built from silver tables that fail it.
+    gate's ``QualityGateError`` its readers keep the earlier tables. The enforced silver gate is
+    also applied on a restart at gold, so that gold is never built from silver tables that fail it.
     """
     spark, table_dir = warehouse.spark, table_dir or input_dir
     stages = layers_between(first_stage, last_stage)

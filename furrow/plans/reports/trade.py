@@ -51,7 +51,7 @@ def _between_countries(pairs: DataFrame, country_codes: DataFrame) -> DataFrame:
 
 
 def market_reach(lines: DataFrame, country_codes: DataFrame) -> DataFrame:
-    """Per exporter and year: the countries it sold to, the new ones, and the growth since its start.
+    """Per exporter and year: the countries it sold to, the new ones, and their growth.
 
     The lines are folded to one row per year and pair first, so each window holds a few years.
     """

@@ -125,7 +125,7 @@ class Warehouse:
     def read_staged(self, layer: str, loads: Iterable[Load]) -> dict[str, DataFrame]:
         """The rows of staged loads, by table, to check them or to build on them."""
         paths = {it.table_name: f"{self.path(layer, it.table_name)}/{it.folder}" for it in loads}
-        return run_concurrently(self.spark, lambda name: self.spark.read.parquet(paths[name]), paths)
+        return run_concurrently(self.spark, lambda it: self.spark.read.parquet(paths[it]), paths)
 
     def publish(self, layer: str, loads: Mapping[str, Load]) -> dict[str, int]:
         """Show staged loads to readers, all in one step, and return their row counts."""
@@ -172,9 +172,10 @@ class Warehouse:
         name, path = f"`{self._namespace(layer)}`.`{table}`", folders.qualified(self.spark, path)
         if schema is None:
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
-        elif not self.spark.catalog.tableExists(name):
+        else:
             folders.create(self.spark, path)
-            self.spark.catalog.createTable(name, path, "parquet", schema)
+            layout = f"({schema.toDDL()}) USING parquet LOCATION '{path}'"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {layout}")
 
     def location(self, layer: str, table: str) -> str:
         """The folder of a table's published rows."""

@@ -95,8 +95,9 @@ def test_after_a_failed_gate_readers_keep_the_earlier_layers(warehouse, tmp_path
     no_brands = warehouse.read("silver", "silver_brands").limit(0)
     warehouse.replace("silver", "silver_brands", no_brands)
     assert cli.main([*command, "--first-stage", "gold"]) == 1
+    enforced = partial(refresh.run_gate, warehouse, "gold", True)
     with pytest.raises(QualityGateError, match="row_count of brand_share"):
-        layers.build_gold(warehouse, SECOND, gate=partial(refresh.run_gate, warehouse, "gold", True))
+        layers.build_gold(warehouse, SECOND, gate=enforced)
     assert {table: warehouse.location("gold", table) for table in published} == published
     assert gold <= data_files(warehouse, "gold")
     assert warehouse.read("gold", "gold_brand_share").count() == 5
@@ -215,7 +216,7 @@ def test_dashboard_controls_replace_all_views(warehouse, tmp_path):
     data_dir = write_inputs(tmp_path / "inputs", tidy_tables())
     command = ["dashboard", "--data", data_dir, "--warehouse", warehouse.root]
     assert cli.main(command) == 0
-    first, second = warehouse.read(dashboard.LAYER, "forecast_scenarios").sort("year_start").collect()
+    first, second = sorted(warehouse.read(dashboard.LAYER, "forecast_scenarios").collect())
     assert (first.model, first.fiscal_year) == ("holt", "2025-26")
     assert first.growth_pct == round((first.base / (2024 * 2024 % 900 + 5000) - 1) * 100, 1)
     assert second.growth_pct == round((second.base / first.base - 1) * 100, 1)

@@ -183,7 +183,7 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 
 def test_a_single_process_gets_one_temporary_shared_folder():
-    first, second = (session.shared_folder(bare_session(master)) for master in ("local", "local[2]"))
+    first, second = (session.shared_folder(bare_session(it)) for it in ("local", "local[2]"))
     assert first == second and Path(first).is_dir()
 
 

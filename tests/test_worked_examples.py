@@ -67,8 +67,8 @@ TABLES = {
         line(2023, 99, "X", 1, 2.5e8, 2),
     ],
     "index_series": [
-        (7, "support_price", date(year, month, 1), value)
-        for year, month, value in [(2019, 1, 10.0), (2020, 1, 10.0), (2020, 7, 30.0), (2021, 1, 60.0)]
+        (7, "support_price", date(year, month, 1), float(value))
+        for year, month, value in [(2019, 1, 10), (2020, 1, 10), (2020, 7, 30), (2021, 1, 60)]
     ],
 }
 
