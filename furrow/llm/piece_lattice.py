@@ -14,7 +14,7 @@ NO_ALTERNATIVE = 2**62
 
 
 class Lattices:
-    """One lattice per *stretch* of bytes, whose nodes lie between bytes and whose edges are pieces.
+    """One lattice per *stretch* of bytes, whose edges are pieces and whose nodes lie between them.
 
     Nodes are numbered by their distance from the start of their stretch, so that one array
     operation advances the forward pass in all lattices. Node s is the start of stretch s.
@@ -24,22 +24,26 @@ class Lattices:
     """
 
     def __init__(self, stretches: Ragged, vocabulary: Vocabulary):
-        lengths = stretches.lengths()
-        self.count = len(lengths)
+        self.count = len(stretches.offsets) - 1
         fenced = np.insert(stretches.values, stretches.offsets[1:], FENCE)
-        distances = ranges(np.zeros_like(lengths), lengths + 1)
-        levels = grouped(np.arange(len(fenced), dtype=np.int32), distances, 1)
+        bounds = stretches.offsets + np.arange(self.count + 1)
+        starts, ends, pieces = _edges(fenced, vocabulary)
+
+        is_node = fenced == FENCE
+        is_node[starts] = True
+        places = Ragged(np.arange(len(fenced), dtype=np.int32), bounds).where(is_node)
+        distances = ranges(np.zeros(self.count, np.int64), places.lengths())
+        levels = grouped(places.values, distances, 1)
         node_at = np.empty(len(fenced), np.int32)
-        node_at[levels.values] = np.arange(len(fenced))
-        self.last = node_at[fenced == FENCE]
+        node_at[levels.values] = np.arange(len(distances))
+        self.last = node_at[bounds[1:] - 1]
 
-        starts, ends, pieces = _edges(fenced, vocabulary)
-        incoming = grouped(np.arange(len(ends), dtype=np.int32), node_at[ends], len(fenced))
+        incoming = grouped(np.arange(len(ends), dtype=np.int32), node_at[ends], len(distances))
         self.first_edge = incoming.offsets
         self.sources, self.pieces = node_at[starts[incoming.values]], pieces[incoming.values]
         self.scores = vocabulary.scores[self.pieces]
 
-        self.forward = np.zeros(len(fenced), np.int64)
+        self.forward = np.zeros(len(distances), np.int64)
         for low, high in pairwise(levels.offsets[1:].tolist()):
             edges = slice(self.first_edge[low], self.first_edge[high])
             arriving = self.forward[self.sources[edges]] + self.scores[edges]
