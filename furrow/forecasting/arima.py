@@ -21,8 +21,8 @@ MAX_ORDER = 3
 # How close to the unit circle an inverse root may come. Short series tend to push fits onto it.
 MAX_ROOT = 0.95
 REFINEMENT_STEPS = (0.05, 0.025, 0.0125, 0.00625)
-# A fit has converged once a step would change its mean squared error, or its weights, by less.
-TOLERANCE = 1e-7
+# A fit has converged once a step gains less than this share of the variance, or is this short.
+TOLERANCE = 1e-6
 
 _STATE = "c double, ar array<double>, ma array<double>, changes array<double>, errors array<double>"
 

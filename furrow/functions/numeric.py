@@ -91,9 +91,9 @@ def row_total(parts: list[str], reported: ColumnOrName | None = None) -> Column:
 
 def exact_parts(value: ColumnOrName) -> tuple[Column, Column]:
     """A value as two terms: itself as it is written, to nine decimals, or else a huge double."""
-    value = as_column(value)
-    is_huge = F.abs(value) >= HUGE
-    return F.when(is_huge, 0).otherwise(value).cast("decimal(25,9)"), F.when(is_huge, value * 1.0)
+    is_huge = F.abs(as_double(value)) >= HUGE
+    written = F.when(is_huge, 0).otherwise(as_column(value)).cast("decimal(25,9)")
+    return written, F.when(is_huge, as_double(value))
 
 
 def from_parts(decimals: Column, huge: Column) -> Column:

@@ -37,14 +37,15 @@ def with_running_total(
     value: str,
     name: str,
     places: int = 2,
+    copies: str | None = None,
 ) -> DataFrame:
     """Add the exact running total of ``value``. Rows that tie all count and share one total.
 
-    ``order`` maps each sort column to its sort expression. The window sees one row per distinct
-    sort key, however often that key repeats.
+    ``order`` maps each sort column to its sort expression, and a row stands for ``copies`` rows.
+    The window sees one row per distinct sort key, however often that key repeats.
     """
     keys = [*by, *order]
     so_far = Window.partitionBy(*by).orderBy(*order.values())
-    steps = df.groupBy(*keys).agg(exact_sum(value).alias(name))
+    steps = df.groupBy(*keys).agg(exact_sum(value, times=copies).alias(name))
     running = rounded(exact_sum(name, over=so_far), places)
     return join_summary(df, steps.withColumn(name, running), keys)

@@ -107,12 +107,12 @@ def brand_share_of_rows(brand_shares: DataFrame, markets: DataFrame) -> DataFram
     # The filter keeps the count in every use of the fold, so that all share one scan and shuffle.
     entries = brand_shares.groupBy(*entry).count().where(F.col("count") > 0)
     standings = share_standings(entries, markets, copies="count")
-    summary = _with_pareto_share(join_summary(entries, standings, ["market_id", SHARE]))
-    brands = join_summary(brand_shares, summary, entry)
+    ranked = join_summary(entries, standings, ["market_id", SHARE])
+    brands = join_summary(brand_shares, _with_pareto_share(ranked, copies="count"), entry)
     return _labelled_brands(described_brands(brands, "cumulative_share_pct"))
 
 
-def _with_pareto_share(brands: DataFrame) -> DataFrame:
+def _with_pareto_share(brands: DataFrame, copies: str | None = None) -> DataFrame:
     # Names order only the brands that add to the total. However many brands a market has, at most
     # 20,000 can have a share that does not round to zero, and all the others become one step.
     adds_to_total = F.col(NORMALISED_SHARE) != 0
@@ -125,6 +125,7 @@ def _with_pareto_share(brands: DataFrame) -> DataFrame:
         },
         value=NORMALISED_SHARE,
         name="cumulative_share_pct",
+        copies=copies,
     )
 
 

@@ -29,14 +29,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class DataFolders(dict):
+    """Folders by name. The sample is looked up on demand, so other tests run without it."""
+
+    def __missing__(self, name):
+        return str(Path(os.environ["TEST_DATA_DIR"]) / {"sample": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """The sample tables, tables of awkward rows, and tables without any rows."""
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return DataFolders(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture
