@@ -78,7 +78,7 @@ class Lattices:
 
         A hypothesis is a path from some node to the end. The forward score of that node is exactly
         what the rest of the way can add, so the hypothesis's loss against the best path is known.
-        Paths therefore finish in order, and the agenda needs no more entries than paths are missing.
+        Paths therefore finish in order, and the agenda needs one entry per missing path at most.
         """
         agenda = [(0, len(stretches) - 1, self.last.item(stretches[-1]), None)]
         while agenda and paths:
