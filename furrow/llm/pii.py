@@ -26,19 +26,24 @@ BASE_RULES = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-# Of two generators that propose the same span, the earlier one names it.
-GENERATORS = {
-    "mailbox": (
+# Of two generators that propose the same span, the earlier one names it. The strict ones of a kind
+# still find a number that the loose ones join with its neighbours.
+GENERATORS = (
+    (
+        "mailbox",
         r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++(?:@| ?[\[(]at[\])] ?)"
-        r"[\p{L}\p{N}-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\p{L}\p{N}-]++)*+"
+        r"[\p{L}\p{N}-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\p{L}\p{N}-]++)*+",
     ),
-    "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?",
-    "device": r"[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}){2,}+",
-    "birthdate": r"[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    "nationalid": r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}",
-    "account": r"[0-9](?:[ .-]?[0-9]){11,}+",
-    "telephone": r"[+(0-9](?:[ ()./-]{0,2}+[0-9]){6,}+",
-}
+    ("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?"),
+    ("device", r"[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}){2,}+"),
+    ("birthdate", r"[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2}"),
+    ("nationalid", r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}"),
+    ("account", r"[0-9]{12,}+"),
+    ("account", r"[0-9](?:[ .-]?[0-9]){11,}+"),
+    ("telephone", r"(?:\+[0-9]{1,3} ?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"),
+    ("telephone", r"[+(0-9](?:[ ()./-]{0,2}+[0-9]){6,}+"),
+)
+ADDED_KINDS = tuple(dict(GENERATORS))
 # Every rule and generator needs one of these, so other texts are read only once.
 ANY_CANDIDATE = r"[0-9@:(\[](?:(?<=[0-9@])|(?<=:)[A-Fa-f]|at)"
 
@@ -64,6 +69,7 @@ PII_FORMATS = (
     Format(1, "|Amex |account no. ", "{d15}|{d4} {d6} {d5}|{d4}.{d4}.{d4}.{d4}"),
     Format(1, f"||||{_CALLS}", "({d3}) {d3}-{d4}|{d3}-{d3}-{d4}|{d3}.{d3}.{d4}|1-{d3}-{d3}-{d4}"),
     Format(1, f"||{_CALLS}", "0{d1} {d2} {d2} {d2} {d2}|0{d2} {d4} {d4}|0{d3}/{d7}|+{d2} {d6}"),
+    Format(1, f"||||{_CALLS}", "+{d1} ({d3}) {d3}-{d4}|+{d1} {d3}-{d3}-{d4}|+{d2} {d3} {d7}"),
     Format(1, _CALLS, "{d10}|{d3}-{d4}|{d3} {d3} {d3}|0{d10}|{d8}"),
     Format(1, "||SSN |social security no. ", "{d3}-{d2}-{d4}"),
     Format(1, "SSN: |tax id |passport |account ", "{d9}|{d3} {d2} {d4}"),
@@ -94,7 +100,7 @@ def fit_pii_model(
 ) -> PiiModel:
     """Fit the trees to the candidates that touch at most ``max_findings`` labelled findings.
 
-    A quarter is held back to calibrate the scores and to set each generator's threshold so that it
+    A quarter is held back to calibrate the scores and to set each kind's threshold so that it
     keeps ``recall`` of the true findings. ``findings.seed_findings`` with ``PII_FORMATS`` gives a
     first table. Findings with a null are ignored; too few of either label are refused.
     """
@@ -109,7 +115,7 @@ def fit_pii_model(
     held = calibration_part(labels)
     trees = boost_trees(rows[~held], labels[~held], count=60, depth=5, rate=0.4, feature_share=0.8)
     margins = sum(tree.predict(rows[held]) for tree in trees)
-    return PiiModel(trees, calibrate(margins, labels[held], kinds[held], list(GENERATORS), recall))
+    return PiiModel(trees, calibrate(margins, labels[held], kinds[held], ADDED_KINDS, recall))
 
 
 def pii_spans(text: Column | str, model: PiiModel) -> Column:
@@ -126,7 +132,7 @@ def pii_spans(text: Column | str, model: PiiModel) -> Column:
         order = F.array(match["start"], -match["end"], first_rank + match["rank"])
         return record(order=order, span=span)
 
-    certain = F.filter(matches(text, BASE_RULES), _passes_base_rule)
+    certain = F.filter(matches(text, BASE_RULES.items()), _passes_base_rule)
     scored = F.transform(
         matches(text, GENERATORS),
         lambda match: ranked(match, len(BASE_RULES), _probability(_features(match), model)),
@@ -149,7 +155,8 @@ def find_pii(
 def redact_pii(docs: DataFrame, model: PiiModel, *, text: str = "text") -> DataFrame:
     """Replace every span by its kind, as in ``[EMAIL]``; overlapping spans become one marker.
 
-    Texts without a span, null and empty ones among them, come through unchanged.
+    Texts without a span, null and empty ones among them, come through unchanged, except that
+    bytes that are not UTF-8 become U+FFFD.
     """
 
     def marker(span: Column) -> Column:

@@ -100,7 +100,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     model = pii.fit_pii_model(seed_findings(docs, pii.PII_FORMATS))
 
     def by_kind(spans: Column) -> Column:
-        return F.concat(*(_of_kinds(spans, [kind]) for kind in (*pii.BASE_RULES, *pii.GENERATORS)))
+        return F.concat(*(_of_kinds(spans, [it]) for it in (*pii.BASE_RULES, *pii.ADDED_KINDS)))
 
     return _span_report(pii.find_pii(docs, model, output="found"), list(pii.BASE_RULES), by_kind)
 

@@ -4,7 +4,7 @@ A span is a struct with ``start`` and ``end``. All work is n log n in the length
 """
 
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from furrow.llm.expressions import constant, let, record, running
 CONTEXT_BEFORE, CONTEXT_AFTER = 32, 8
 
 
-def matches(text: Column, patterns: Mapping[str, str]) -> Column:
+def matches(text: Column, patterns: Iterable[tuple[str, str]]) -> Column:
     """The leftmost non-overlapping matches of each pattern, none of which may match nothing.
 
     Each has ``kind`` and ``rank`` (the pattern's name and place), ``start``, ``end``, ``value``
@@ -43,7 +43,7 @@ def matches(text: Column, patterns: Mapping[str, str]) -> Column:
 
         return let(F.regexp_extract_all(text, pattern["regex"], 0), with_gaps)
 
-    table = [{"kind": kind, "regex": regex} for kind, regex in patterns.items()]
+    table = [{"kind": kind, "regex": regex} for kind, regex in patterns]
     return F.flatten(
         F.transform(constant(table, "array<struct<kind: string, regex: string>>"), of_pattern)
     )

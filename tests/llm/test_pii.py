@@ -1,6 +1,7 @@
 """Finding and redacting personal data. Every address and number here is made up for the tests."""
 
 import re
+from itertools import product
 from statistics import mean
 
 from furrow.llm.findings import seed_findings
@@ -71,6 +72,13 @@ def test_redaction_follows_format_and_context(spark, pii_model, rng):
     assert column(redact_pii(docs, pii_model), "text") == [*redacted.values(), *plain]
 
 
+def test_no_digit_survives_of_numbers_that_run_into_each_other(spark, pii_model):
+    numbers = ["+1 (555) 555-0100", "4111111111111111", "4111111111111112", "192.0.2.44"]
+    texts = [f"here {first} {second} there" for first, second in product(numbers, repeat=2)]
+    for text in column(redact_pii(documents(spark, texts), pii_model), "text"):
+        assert re.fullmatch(r"here( \[[A-Z]+\]){1,2} there", text)
+
+
 def test_long_runs_overflow_no_stack(spark, pii_model):
     runs = ["a" * 200_000 + "@", "1 " * 99_000, "1." * 5_000, "a@b" + ".c" * 99_000, "1:" * 50_000]
     found = column(find_pii(documents(spark, runs), pii_model), "pii")
