@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.operators.joins import join_summary
 from furrow.session import materialize
 
 
@@ -30,13 +31,13 @@ def _lowest_neighbours(links: DataFrame, key: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours on to its lowest one."""
-    joined = links.join(_lowest_neighbours(links, "root"), "root", "left")
+    joined = join_summary(links, _lowest_neighbours(links, "root"), ["root"])
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Every node links itself and its other smaller neighbours to its lowest one."""
-    joined = links.join(_lowest_neighbours(links, "node"), "node")
+    joined = join_summary(links, _lowest_neighbours(links, "node"), ["node"])
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 

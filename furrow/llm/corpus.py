@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.session import materialize
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -55,6 +57,7 @@ def one_row_per_id(docs: DataFrame, id: str, text: str) -> DataFrame:
     repeated = counts.where(F.col("rows") > 1).select(F.col("key").alias(id))
     if repeated.isEmpty():
         return docs
+    repeated = materialize(repeated, "repeated")
     rows = docs.join(repeated, id, "semi").select(F.struct("*").alias("row"))
     row = F.col("row")
     last = F.max_by(row, F.struct(row[text], F.to_json(row)))

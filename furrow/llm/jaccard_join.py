@@ -8,7 +8,7 @@ before it is verified.
 
 1. Equal sets are folded into one, and sets whose prefix nobody else holds are set aside.
 2. Shingles held by exactly the same sets are interchangeable, and fold into one weighted *run*.
-3. Every set chooses its prefix.
+3. Every set chooses its prefix. *Twins*, which differ only in shingles of their own, are folded.
 4. Similar sets form a *family*, cut into blocks of bounded size. A set visits only the families
    whose prefixes it matches often enough.
 5. The visitors between two blocks meet in a *tile*, which counts prefix matches per pair, verifies
@@ -31,6 +31,7 @@ from furrow.llm.batches import Ragged, grouped, ragged_from_arrow, ranges, text_
 from furrow.llm.components import connected_components
 from furrow.llm.corpus import join_ids, one_row_per_id
 from furrow.llm.expressions import record, total
+from furrow.operators.joins import join_summary
 from furrow.session import materialize
 
 # What it costs to compare one run within a tile, in units of one shuffled posting.
@@ -61,9 +62,10 @@ def similarity_groups(
     are left out. Of rows that share an id, the text that sorts last counts. Other columns are
     ignored.
 
-    Exact copies cost linear work. To count the links among g different near copies takes g * g
-    comparisons, spread over tiles of about ``2 * block_sets`` sets. Without ``count_links``, those
-    that link to their family's leader are not compared with each other.
+    Exact copies, and pages from one template, cost linear work. To count the links among g near
+    copies that all differ in other places takes g * g comparisons, spread over tiles of about
+    ``2 * block_sets`` sets. Without ``count_links``, those that link to their most typical member
+    are not compared with each other.
     """
     unique = one_row_per_id(docs.select(id, text), id, text)
     groups = _groups(unique.select(id, text), shingle_words, threshold, count_links, block_sets)
@@ -107,19 +109,45 @@ def _groups(
     sets = sets.select("set_id", _of_sets(width, Ragged.to_arrow, "array<long>").alias("shingles"))
     runs = _shared_runs(materialize(sets, "sets")).join(classes.drop("digest"), "set_id")
     profiles = materialize(_with_prefixes(runs, ratio), "profiles")
-    found = materialize(_links(profiles, ratio, count_links, block_sets), "links")
 
-    roots = connected_components(found.select("set_id", "root")).toDF("set_id", "root")
-    classes = classes.join(roots, "set_id", "left")
-    columns = [
+    outcomes = classes.join(_outcomes(profiles, ratio, count_links, block_sets), "set_id", "left")
+    groups = members.join(outcomes, ["digest", "size"], "left").select(
+        "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("root", "set_id", "doc_id").alias("component_id"),
-    ]
-    if count_links:
-        links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
-        classes = classes.join(links, "set_id", "left")
-        columns += [(F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links")]
-    return members.join(classes, ["digest", "size"], "left").select("doc_id", *columns)
+        (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
+    )
+    return groups if count_links else groups.drop("n_links")
+
+
+def _outcomes(
+    profiles: DataFrame, ratio: Fraction, count_links: bool, block_sets: int
+) -> DataFrame:
+    """Per set: its component's ``root`` if it has a partner, and its ``links`` to other sets.
+
+    Twins have the same size and runs, hence the same partners, so one of them stands for all.
+    """
+    runs_as_text = F.col("runs").cast("array<string>")
+    profiles = profiles.withColumn("twins", F.sha2(F.concat_ws(",", "size", runs_as_text), 256))
+    alike = [name for name in profiles.columns if name not in ("twins", "set_id", "copies")]
+    folded = profiles.groupBy("twins").agg(
+        F.min("set_id").alias("set_id"),
+        F.sum("copies").alias("copies"),
+        *(F.first(name).alias(name) for name in alike),
+    )
+    folded = materialize(folded, "twins")
+    found = materialize(_links(folded, ratio, count_links, block_sets), "links")
+    roots = connected_components(found.select("set_id", "root")).toDF("first", "root")
+    links = found.groupBy("set_id").agg(F.sum("links")).toDF("first", "links")
+
+    firsts = folded.select("twins", "set_id", "copies").toDF("twins", "first", "all_copies")
+    firsts = firsts.join(links, "first", "left").join(roots, "first", "left")
+    twins_link = F.col("size") <= F.col("reach")
+    root = F.when(twins_link | F.col("links").isNotNull(), F.coalesce("root", "first"))
+    among_twins = F.when(twins_link, F.col("all_copies") - F.col("copies")).otherwise(0)
+    return profiles.join(firsts, "twins").select(
+        "set_id", root.alias("root"), (F.zeroifnull("links") + among_twins).alias("links")
+    )
 
 
 def _of_sets(width: int, describe: Callable[[Ragged], pa.Array], returns: str) -> Column:
@@ -139,6 +167,12 @@ def _least_overlap(size: Column, ratio: Fraction) -> Column:
     return F.call_function("div", scaled, F.lit(ratio.denominator))
 
 
+def _reach(overlap: Column, ratio: Fraction) -> Column:
+    """The size of the largest set with which a set of this ``size`` links on so much overlap."""
+    scaled = overlap * (ratio.numerator + ratio.denominator)
+    return F.call_function("div", scaled, F.lit(ratio.numerator)) - F.col("size")
+
+
 def _members(texts: DataFrame, width: int, ratio: Fraction) -> DataFrame:
     """Each document's set size and 128-bit digest, and whether it may link at all.
 
@@ -184,7 +218,7 @@ def _shared_runs(sets: DataFrame) -> DataFrame:
         (F.count("*") - 1).alias("others"), F.bit_xor(F.xxhash64("set_id")).alias("holders")
     )
     return (
-        postings.join(holders.where(F.col("others") > 0), "hash")
+        join_summary(postings, holders.where(F.col("others") > 0), ["hash"], "inner")
         .groupBy("set_id", "holders", "others")
         .agg(F.min("hash").alias("run"), F.count("*").alias("weight"))
     )
@@ -195,28 +229,39 @@ def _with_prefixes(runs: DataFrame, ratio: Fraction) -> DataFrame:
 
     A candidate uses up as many matches as are required, which bounds their number. The prefix
     ends where the postings to read plus the candidates to verify cost least.
+
+    ``reach`` is the size of the largest set that it shares enough to link with. Its common runs are
+    those at least half as frequent as the last of its prefix. The first of them names its
+    ``family``, and it is the more ``typical`` the more of them, and the less else, it holds.
     """
     whole = Window.partitionBy("set_id")
     so_far = whole.orderBy("others", "run").rowsBetween(Window.unboundedPreceding, 0)
     shared = F.sum("weight").over(whole)
-    required = _least_overlap(F.col("size"), ratio) - (shared - F.sum("weight").over(so_far))
+    behind = shared - F.sum("weight").over(so_far)
+    required = _least_overlap(F.col("size"), ratio) - behind
     postings = F.sum("others").over(so_far)
     matches = F.sum(F.col("others") * F.col("weight")).over(so_far)
     candidates = F.least(postings, F.try_divide(matches, required))
     cost = postings + VERIFY_COST * F.count("*").over(whole) * candidates
-    choice = record(cost=cost, prefix=F.count("*").over(so_far), required=required)
+    prefix = F.count("*").over(so_far)
+    choice = record(cost=cost, prefix=prefix, required=required, crowd=F.col("others"))
+    common = F.filter("ordered", lambda it: 2 * it["others"] >= F.col("choice.crowd"))
+    columns = {"shared": shared, "behind": behind, "choice": F.when(required >= 1, choice)}
+    run = F.struct("others", "run", "weight", "behind")
     return (
-        runs.withColumns({"shared": shared, "choice": F.when(required >= 1, choice)})
+        runs.withColumns(columns)
         .where(F.col("shared") >= _least_overlap(F.col("size"), ratio))
         .groupBy("set_id", "size", "copies", "shared")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("others", "run", "weight"))).alias("ordered"),
-            F.min("choice").alias("choice"),
-            F.min("run").alias("family"),
+        .agg(F.sort_array(F.collect_list(run)).alias("ordered"), F.min("choice").alias("choice"))
+        .select(
+            *("set_id", "size", "copies", "choice.prefix", "choice.required", "choice.crowd"),
+            F.col("ordered.run").alias("runs"),
+            F.col("ordered.weight").alias("weights"),
+            "ordered.behind",
+            _reach(F.col("shared"), ratio).alias("reach"),
+            F.get(common, 0)["run"].alias("family"),
+            (2 * total(common["weight"]) - F.col("size")).alias("typical"),
         )
-        .withColumns({"runs": F.col("ordered.run"), "weights": F.col("ordered.weight")})
-        .withColumns({"prefix": F.col("choice.prefix"), "required": F.col("choice.required")})
-        .drop("ordered", "choice")
     )
 
 
@@ -235,63 +280,71 @@ def _links(profiles: DataFrame, ratio: Fraction, count_links: bool, block_sets:
     followers = materialize(_followers(profiles, ratio, block_sets), "followers")
     settled = F.col("root").isNotNull()
     regrouped = profiles.join(followers, "set_id", "left").withColumns(
-        {"settled": settled, "family": record(run=F.col("family"), settled=settled)}
+        {"settled": settled, "family": record(name=F.coalesce("root", "family"), settled=settled)}
     )
-    return in_tiles(regrouped).unionByName(followers, allowMissingColumns=True)
+    return in_tiles(regrouped).unionByName(followers.withColumn("links", F.lit(0)))
 
 
 def _followers(profiles: DataFrame, ratio: Fraction, block_sets: int) -> DataFrame:
-    """In families of several blocks, the sets that link to the most typical one, their ``root``."""
-    weights = F.map_from_arrays("runs", "weights")
-    leader = F.max_by(
-        record(id=F.col("set_id"), size=F.col("size"), weights=weights),
-        F.struct(F.col("shared") / F.col("size"), "copies", "set_id"),
-    )
-    leaders = profiles.groupBy("family").agg(leader.alias("leader"), F.count("*").alias("sets"))
-    common = F.map_zip_with(
-        weights, "leader.weights", lambda _, own, its: F.when(own == its, own).otherwise(0)
-    )
-    needed = _least_overlap(F.col("size") + F.col("leader.size"), ratio / (1 + ratio))
-    return (
-        profiles.join(leaders.where(F.col("sets") > block_sets), "family")
-        .where(total(F.map_values(common)) >= needed)
-        .select("set_id", F.col("leader.id").alias("root"))
+    """Sets in a crowd that link to ``root``, the most typical holder of their family's run."""
+    crowded = profiles.where(F.col("crowd") > block_sets)
+    crowded = crowded.withColumn("held", F.map_from_arrays("runs", "weights"))
+    leaders = (
+        crowded.withColumn("family", F.explode(F.slice("runs", 1, F.col("prefix").cast("int"))))
+        .groupBy("family")
+        .agg(F.max_by("set_id", F.struct("typical", "set_id")).alias("root"))
+        .join(crowded.select("family").distinct(), "family")
+        .join(crowded.selectExpr("set_id root", "size root_size", "held root_held"), "root")
     )
+    common = F.map_zip_with("held", "root_held", lambda _, a, b: F.when(a == b, a).otherwise(0))
+    needed = _least_overlap(F.col("size") + F.col("root_size"), ratio / (1 + ratio))
+    linked = crowded.join(leaders, "family").where(total(F.map_values(common)) >= needed)
+    return linked.select("set_id", "root")
 
 
 def _tiles(profiles: DataFrame, ratio: Fraction, block_sets: int) -> DataFrame:
     """Each set once for every block that may hold a partner, keyed by that block and its own.
 
     Partners match each other's prefixes, hence each other's families, and so meet in exactly one
-    tile. Members of a ``settled`` family are known to be connected and do not visit each other.
+    tile. Only their first required matches are needed for that, and each of those leaves enough
+    shingles behind it for the rest of the overlap (Xiao et al. 2008). Members of a ``settled``
+    family are known to be connected and do not visit each other.
     """
     room = F.sum(F.greatest(F.lit(1), F.size("runs") / RUNS_PER_SET))
     families = profiles.groupBy("family").agg(F.ceil(room / block_sets).alias("blocks"))
-    prefix = F.slice(F.arrays_zip("runs", "weights"), 1, F.col("prefix").cast("int"))
+    prefix = F.slice(F.arrays_zip("runs", "weights", "behind"), 1, F.col("prefix").cast("int"))
+    most_overlap = F.col("required") - 1 + F.col("weight") + F.col("behind")
     postings = profiles.select(
-        "set_id", "family", "required", F.inline(prefix).alias("run", "weight")
+        *("set_id", "family", "settled", "required", "size", "reach"),
+        F.inline(prefix).alias("run", "weight", "behind"),
+    ).withColumn("reach", F.least("reach", _reach(most_overlap, ratio)))
+    index = postings.groupBy("run", F.col("family").alias("host")).agg(
+        F.count("*").alias("holders"),
+        F.min("required").alias("asked"),
+        F.min("size").alias("smallest"),
+        F.max("reach").alias("farthest"),
     )
-    index = postings.groupBy("run", F.col("family").alias("host"))
     visits = (
-        postings.join(index.agg(F.min("required").alias("asked")), "run")
+        postings.join(index, "run")
+        .where("host != family OR (holders > 1 AND NOT settled)")
+        .where("smallest <= reach AND size <= farthest")
         .groupBy("set_id", "host")
         .agg((F.sum("weight") >= F.min(F.least("required", "asked"))).alias("enough"))
         .where("enough")
-        .join(families.toDF("host", "host_blocks"), "host")
     )
+    visits = join_summary(visits, families.toDF("host", "host_blocks"), ["host"], "inner")
     own = record(family=F.col("family"), block=F.pmod(F.xxhash64("set_id"), F.col("blocks")))
     other = record(family=F.col("host"), block=F.col("host_block"))
     return (
-        profiles.join(families, "family")
+        join_summary(profiles, families, ["family"], "inner")
         .join(visits, "set_id")
-        .where(~(F.col("settled") & (F.col("family") == F.col("host"))))
         .withColumn("host_block", F.explode(F.sequence(F.lit(0), F.col("host_blocks") - 1)))
         .select(
             F.least(own, other).alias("first_block"),
             F.greatest(own, other).alias("second_block"),
             ((own > other).cast("int") - (own < other).cast("int")).alias("side"),
             (_least_overlap(F.col("size"), ratio) - F.col("required")).alias("suffix"),
-            *("set_id", "size", "shared", "copies", "prefix", "runs", "weights"),
+            *("set_id", "size", "reach", "copies", "prefix", "runs", "weights"),
         )
     )
 
@@ -302,9 +355,9 @@ def compare_in_tile(tile: pa.Table, ratio: Fraction) -> pa.Table:
     Beyond their prefixes, two sets can share no more than the longer ``suffix``. The prefixes must
     supply the rest of the overlap, which is never less than the matches that one of them requires.
     """
-    ids, size, shared, copies, prefix, suffix, side = (
+    ids, size, reach, copies, prefix, suffix, side = (
         tile[name].to_numpy()
-        for name in ("set_id", "size", "shared", "copies", "prefix", "suffix", "side")
+        for name in ("set_id", "size", "reach", "copies", "prefix", "suffix", "side")
     )
     weights = ragged_from_arrow(tile["weights"])
     names, numbers = np.unique(ragged_from_arrow(tile["runs"]).values, return_inverse=True)
@@ -321,7 +374,8 @@ def compare_in_tile(tile: pa.Table, ratio: Fraction) -> pa.Table:
         needed = -(-ratio.numerator * (size + size[probe]) // (ratio.numerator + ratio.denominator))
         promising = (
             (matches >= needed - np.maximum(suffix, suffix[probe]))
-            & (np.minimum(shared, shared[probe]) >= needed)
+            & (size <= reach[probe])
+            & (size[probe] <= reach)
             & (side == -side[probe])
         )
         candidates = np.flatnonzero(promising[:probe])

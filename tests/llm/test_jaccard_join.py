@@ -7,6 +7,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark import TaskContext
 
 from furrow.llm.components import connected_components
 from furrow.llm.jaccard_join import drop_near_duplicates, similarity_groups
@@ -33,13 +34,17 @@ def all_pairs(texts, width, threshold):
 
 
 def tangled_texts():
-    """A crowded family, a drifting chain, shared passages, a tiny vocabulary and exact ties."""
+    """A crowded family, a drifting chain, templates, a tiny vocabulary and exact ties."""
     rng = random.Random(3)
     base, passage, drifting = (prose(rng, words) for words in (90, 60, 120))
     texts = [edited(rng, base, rng.randrange(5)) for _ in range(90)] + [base.upper()] * 30
     for _ in range(40):
         texts.append(drifting := edited(rng, drifting, 1))
     texts += [f"{prose(rng, rng.randrange(1, 12))} {passage}" for _ in range(40)]
+    for blank_page, own_words in [(True, 1), (True, 8), (False, 8)]:
+        template = prose(rng, 63)
+        fillings = (" ".join(f"f{rng.random()}" for _ in range(own_words)) for _ in range(12))
+        texts += [template] * blank_page + [f"{template} {filling}" for filling in fillings]
     texts += [" ".join(rng.choices("ab", k=rng.randrange(1, 30))) for _ in range(80)]
     texts += [prose(rng, 50) for _ in range(20)] + ["É", "é", *ODD_TEXTS, *ODD_TEXTS]
     texts += [" ".join(f"w{at}" for at in range(words)) for words in (19, 20, 23, 24)]
@@ -72,6 +77,18 @@ def test_one_row_of_each_group_stays_whatever_else_the_table_holds(spark):
     assert_same_rows(kept.collect(), firsts + nameless + rivals[1:])
 
 
+def test_tasks_that_fail_and_run_again_change_nothing(spark, rng):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("This task fails on purpose.")
+
+    base = prose(rng, 80)
+    texts = [edited(rng, base, edits) for edits in range(8)] * 2
+    flaky = documents(spark, texts).mapInArrow(fail_once, "doc_id bigint, text string")
+    assert_same_rows(similarity_groups(flaky).collect(), all_pairs(texts, 5, 0.8))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert similarity_groups(documents(spark, [])).isEmpty()
 
