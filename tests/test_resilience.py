@@ -68,9 +68,9 @@ def test_rows_are_numbered_without_gaps_after_retries(flaky):
     assert_same_rows(numbered.collect(), [(100 - number, number) for number in range(100)])
 
 
-def test_a_merge_survives_retries(spark, flaky, tmp_path):
+def test_a_merge_survives_retries(warehouse, flaky):
     schema = "id bigint, half boolean, version int"
-    table = KeyedTable(spark, str(tmp_path / "t"), schema, ["id", "half"], "version", "half")
+    table = KeyedTable(warehouse, "gold", "t", schema, ["id", "half"], "version", "half")
     for version in (1, 2):
         table.upsert(flaky.withColumns({"half": F.col("id") < 50, "version": F.lit(version)}))
     assert_same_rows(table.read().collect(), [(number, number < 50, 2) for number in range(100)])
