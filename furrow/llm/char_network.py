@@ -62,9 +62,9 @@ def initial_weights(draws: np.random.Generator) -> Weights:
 def forward(weights: Weights, symbols: np.ndarray) -> tuple[np.ndarray, tuple]:
     """The margin of each window, and the layers in between."""
     patches = sliding_window_view(weights["embedding"][symbols], KERNEL, axis=1)
-    patches = patches.transpose(0, 1, 3, 2).reshape(-1, KERNEL * EMBEDDING)
+    patches = patches.transpose(0, 1, 3, 2).reshape(len(symbols), -1, KERNEL * EMBEDDING)
+    # One small product per window: a large one starts threads, which stall on a busy machine.
     maps = patches @ weights["filters"] + weights["filter_bias"]
-    maps = maps.reshape(len(symbols), -1, FILTERS)
     pooled = np.maximum(np.hstack([maps[:, zone].max(axis=1) for zone in ZONES]), 0)
     hidden = np.maximum(pooled @ weights["hidden"] + weights["hidden_bias"], 0)
     return hidden @ weights["output"] + weights["output_bias"], (patches, maps, pooled, hidden)
@@ -80,13 +80,12 @@ def gradients(weights: Weights, symbols: np.ndarray, labels: np.ndarray) -> Weig
     for zone, share in zip(ZONES, np.hsplit(to_pooled, len(ZONES))):
         peaks = maps[:, zone].argmax(axis=1, keepdims=True)
         np.put_along_axis(to_maps[:, zone], peaks, share[:, None], axis=1)
-    to_maps = to_maps.reshape(-1, FILTERS)
     to_patches = (to_maps @ weights["filters"].T).reshape(-1, EMBEDDING)
     read = sliding_window_view(symbols, KERNEL, axis=1).astype(np.intp).ravel()
     return {
         "embedding": np.stack([np.bincount(read, part, SYMBOLS) for part in to_patches.T], axis=1),
-        "filters": patches.T @ to_maps,
-        "filter_bias": to_maps.sum(axis=0),
+        "filters": (patches.swapaxes(1, 2) @ to_maps).sum(axis=0),
+        "filter_bias": to_maps.sum(axis=(0, 1)),
         "hidden": pooled.T @ to_hidden,
         "hidden_bias": to_hidden.sum(axis=0),
         "output": hidden.T @ to_margins,
