@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from furrow.llm import shingles
 from furrow.llm import toxicity_grammar as grammar
-from furrow.llm.batches import text_function
+from furrow.llm.batches import ranges, text_function
 from furrow.llm.corpus import labelled_texts
 from furrow.llm.learning import fit_logistic, sigmoid
 from furrow.session import materialize
@@ -45,6 +46,8 @@ CLAUSE_ENDS = frozenset([".", "!", "?", ";", "but", "aber", "mais", "pero"])
 STEM_LENGTHS = range(3, 11)
 # A learned stem needs this G statistic, this many times its clean rate, and so many toxic texts.
 MIN_SIGNIFICANCE, MIN_LIFT, MIN_TEXTS = 25.0, 15.0, 3
+# Examples are told from near copies by so many of their shingles, of so many words.
+SKETCH_SIZE, SKETCH_WORDS = 32, 3
 
 
 class ToxicityModel(NamedTuple):
@@ -59,7 +62,10 @@ class ToxicityModel(NamedTuple):
 
 
 class ClauseReader:
-    """Scores the clauses of texts. Lines without an abusive or harmful word cannot match."""
+    """Scores the clauses of texts. Lines without an abusive or harmful word cannot match.
+
+    A line counts once in a text, so a menu or a refrain cannot multiply one doubtful word.
+    """
 
     def __init__(self, stems: dict[str, float]):
         self.stems, self.grammar = stems, grammar.clause_grammar()
@@ -77,12 +83,14 @@ class ClauseReader:
         return known
 
     def clause_scores(self, lowered: str) -> Iterator[float]:
-        line_end = -1
+        line_end, lines = -1, []
         for last, length in self.cues.iter(lowered):
             start = last - length + 1
             if start > line_end and not lowered[start - 1 : start].isalpha():
                 line_end = lowered.find("\n", start) % (len(lowered) + 1)
-                yield from self._line_scores(lowered[lowered.rfind("\n", 0, start) + 1 : line_end])
+                lines.append(lowered[lowered.rfind("\n", 0, start) + 1 : line_end])
+        for line in dict.fromkeys(lines):
+            yield from self._line_scores(line)
 
     def _line_scores(self, line: str) -> Iterator[float]:
         clause, quoted = [], False
@@ -116,15 +124,18 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn up to ``max_stems`` stems, then the weights, from at most ``max_examples`` documents.
 
-    Null labels are ignored. Unless both labels occur, the default model is returned.
+    Null labels and texts without a letter are ignored, and near copies count once. No weight is
+    negative, so more abuse never lowers a score. Unless both labels occur, the default model is
+    returned.
     """
     examples = materialize(labelled_texts(docs, labels, label, max_examples, id, text), "examples")
+    examples = _originals(examples)
     if examples.select("label").distinct().count() < 2:
         return ToxicityModel()
     stems = _abusive_stems(examples, max_stems)
     evidence = text_function(ClauseReader(stems).evidence, "array<double>")("text")
     rows = sorted(examples.select(evidence, "label").collect())
-    intercept, weights = fit_logistic(*map(np.array, zip(*rows)))
+    intercept, weights = _rising_fit(*map(np.array, zip(*rows)))
     return ToxicityModel(stems, intercept, tuple(weights.tolist()))
 
 
@@ -149,6 +160,42 @@ def score_toxicity(
     return docs.withColumn(output, text_function(scores, "double")(text))
 
 
+def _rising_fit(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """A logistic fit, repeated without the most negative weight's column until none is left."""
+    used = np.ones(evidence.shape[1], bool)
+    while True:
+        intercept, weights = fit_logistic(evidence * used, labels)
+        if weights.min() >= 0:
+            return intercept, weights
+        used[weights.argmin()] = False
+
+
+def _originals(examples: DataFrame) -> DataFrame:
+    """The examples that are the first of their label to hold most of their smallest shingles.
+
+    Among many near copies of one toxic text, each of its rare words would look abusive.
+    """
+
+    def sketches(texts: pa.Array) -> pa.Array:
+        words = shingles.word_hashes(pc.utf8_lower(texts).to_pylist(), shingles.is_letter)
+        sets = shingles.distinct(shingles.shingle_hashes(words, SKETCH_WORDS))
+        places = ranges(np.zeros_like(sets.lengths()), sets.lengths())
+        return sets.where(places < SKETCH_SIZE).to_arrow()
+
+    keyed = examples.withColumn("key", F.xxhash64("text"))
+    holder = F.struct("key", F.size("sketch").alias("size")).alias("holder")
+    firsts = (
+        keyed.withColumn("sketch", text_function(sketches, "array<long>")("text"))
+        .select("label", holder, F.explode_outer("sketch").alias("hash"))
+        .groupBy("label", "hash")
+        .agg(F.min("holder").alias("first"))
+        .groupBy("first.key", "first.size")
+        .agg(F.count("hash").alias("own"))
+    )
+    keys = materialize(firsts.where(2 * F.col("own") > F.col("size")).select("key"), "originals")
+    return keyed.join(F.broadcast(keys), "key", "semi").drop("key")
+
+
 def _abusive_stems(examples: DataFrame, limit: int) -> dict[str, float]:
     """Word beginnings that toxic texts use far more than clean ones, with their toxic share.
 

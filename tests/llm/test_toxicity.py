@@ -4,7 +4,7 @@ import pytest
 
 from furrow.llm import toxicity_grammar as grammar
 from furrow.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
-from tests.llm.texts import ODD_TEXTS, SYLLABLES, column, documents, prose
+from tests.llm.texts import ODD_TEXTS, SYLLABLES, column, documents, edited, prose
 from tests.support import frame
 
 TOXIC = [
@@ -63,6 +63,26 @@ def test_abusive_stems_are_learned_and_found_in_unseen_texts(spark, rng):
     assert [int(score >= 0.3) for score in scores] == [*truth, 0, 0]
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_abusive(spark, rng):
+    def toxic():
+        return " ".join(f"{prose(rng, 20)} grox{rng.choice(SYLLABLES)}" for _ in range(4))
+
+    spam = toxic()
+    abusive = [toxic() for _ in range(30)] + [edited(rng, spam, 2) for _ in range(60)]
+    texts = abusive + [prose(rng, 100) for _ in range(300)]
+    labels = [(at, int(at < len(abusive))) for at in range(len(texts))]
+    known = frame(spark, "doc_id bigint, toxic int", labels)
+    model = fit_toxicity_model(documents(spark, texts), known)
+    assert list(model.stems) == ["grox"] and min(model.weights) >= 0
+
+
+def test_a_repeated_line_counts_once(spark):
+    refrain = "What vile weather\n" * 8
+    varied = "".join(f"What vile weather on day {day}\n" for day in range(8))
+    repeated, different = column(score_toxicity(documents(spark, [refrain, varied])), "toxicity")
+    assert repeated < 0.3 < different
+
+
 def test_the_end_of_a_long_text_counts(spark, rng):
     text = prose(rng, 100_000)
     docs = documents(spark, [text, f"{text}. You idiot"])
