@@ -50,3 +50,13 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
 def count_characters(text: Column, character_class: str) -> Column:
     """How many characters of ``text`` belong to a class such as ``[0-9]``."""
     return F.length(text) - F.length(F.regexp_replace(text, character_class, ""))
+
+
+def luhn_sum(digits: Column) -> Column:
+    """The sum of a string of digits that the Luhn check requires to be a multiple of ten."""
+
+    def counted(digit: Column, at: Column) -> Column:
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(at % 2 == 1, doubled).otherwise(digit).cast("int")
+
+    return total(F.transform(F.split(F.reverse(digits), ""), counted))

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.expressions import constant
+from furrow.llm.expressions import constant, let, luhn_sum
 
 # In a shape, ``{d4}`` stands for four digits, and so on. Alphabets in a list take turns.
 ALPHABETS = {
@@ -31,11 +31,15 @@ PROSE_SAMPLES, PROSE_CHARACTERS = 500, 120
 
 
 class Format(NamedTuple):
-    """Any of ``shapes`` after any of ``leads`` has this ``label``. Both are ``|``-separated."""
+    """Any of ``shapes`` after any of ``leads`` has this ``label``. Both are ``|``-separated.
+
+    With ``luhn`` true or false, the last digit is set so that the value passes or fails that check.
+    """
 
     label: int
     leads: str
     shapes: str
+    luhn: bool | None = None
 
 
 def seed_findings(
@@ -58,12 +62,14 @@ def seed_findings(
         [
             {
                 "label": form.label,
+                "luhn": form.luhn,
                 "leads": form.leads.split("|"),
                 "shapes": [_alphabets(shape) for shape in form.shapes.split("|")],
             }
             for form in formats
         ],
-        "array<struct<label: int, leads: array<string>, shapes: array<array<string>>>>",
+        "array<struct<label: int, luhn: boolean, "
+        "leads: array<string>, shapes: array<array<string>>>>",
     )
 
     def draw(purpose: Column | str, choices: Column) -> Column:
@@ -77,11 +83,12 @@ def seed_findings(
 
     form = F.get(table, (F.col("id") % len(formats)).cast("int"))
     lead = pick("lead", form["leads"])
+    drawn = F.concat_ws("", F.transform(pick("shape", form["shapes"]), character))
     closing_quote = F.regexp_extract(lead, "[\"']$", 0)
     ending = pick("ending", constant([" ", " ", ". ", ", ", "\n", "! "], "array<string>"))
     parts = docs.sparkSession.range(0, count, 1, 2).select(
         F.concat(F.ltrim(F.concat(pick("before", prose), F.lit(" "))), lead).alias("before"),
-        F.concat_ws("", F.transform(pick("shape", form["shapes"]), character)).alias("value"),
+        let(drawn, lambda value: _with_check_digit(value, form["luhn"])).alias("value"),
         F.rtrim(F.concat(closing_quote, ending, pick("after", prose))).alias("after"),
         form["label"].alias("label"),
     )
@@ -99,6 +106,13 @@ def sample_findings(findings: DataFrame, limit: int) -> DataFrame:
     return complete.withColumn("order", F.xxhash64("*")).orderBy("order").limit(limit)
 
 
+def _with_check_digit(value: Column, passes: Column) -> Column:
+    body = F.left(value, F.length(value) - 1)
+    so_far = luhn_sum(F.concat(F.regexp_replace(body, "[^0-9]", ""), F.lit("0")))
+    digit = F.pmod((~passes).cast("int") - so_far, F.lit(10))
+    return F.when(passes.isNull(), value).otherwise(F.concat(body, digit.cast("string")))
+
+
 def _alphabets(shape: str) -> list[str]:
     """For each character of a shape, what it may be."""
     positions = []

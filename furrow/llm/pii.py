@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.expressions import constant, count_characters, let, record, total
+from furrow.llm.expressions import constant, count_characters, let, luhn_sum, record
 from furrow.llm.findings import Format, sample_findings
 from furrow.llm.learning import Calibration, Tree, boost_trees, calibrate, calibration_part
 from furrow.llm.spans import matches, replace_spans, without_covered
@@ -38,7 +38,7 @@ GENERATORS = (
     ("device", r"[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}){2,}+"),
     ("birthdate", r"[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2}"),
     ("nationalid", r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}"),
-    ("account", r"[0-9]{12,}+"),
+    ("account", r"[0-9](?<![0-9]{2})[0-9]{3}(?:[0-9]{8,}+|(?:[ -][0-9]{4}){3}(?![0-9]))"),
     ("account", r"[0-9](?:[ .-]?[0-9]){11,}+"),
     ("telephone", r"(?:\+[0-9]{1,3} ?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"),
     ("telephone", r"[+(0-9](?:[ ()./-]{0,2}+[0-9]){6,}+"),
@@ -57,16 +57,22 @@ CUES_BEFORE = (
     r"[$€£#]$",
     r"[\p{L}\p{N}_]$",
     r"[0-9][.,:/-]$",
+    r"[0-9] $",
 )
-CUES_AFTER = (r"^[\p{L}\p{N}_]", r"^[.,:/-][0-9]")
+CUES_AFTER = (r"^[\p{L}\p{N}_]", r"^[.,:/-][0-9]", r"^ \+?[0-9]")
 
 _CALLS = "call |phone: |Tel. |fax |mobile |Telefon "
 _REFERENCES = "order |invoice no. |tracking |ISBN |serial |timestamp |ref #|SKU |build |total: $"
 _DATES = "{d2}/{d2}/19{d2}|{d2}.{d2}.20{d2}|19{d2}-{d2}-{d2}|20{d2}-{d2}-{d2}|{d1}/{d2}/19{d2}"
-# Formats of personal data (1) and of numbers and names that resemble them (0).
+_CARDS = "{d16}|{d15}|{d4} {d4} {d4} {d4}|{d4}-{d4}-{d4}-{d4}|{d4}.{d4}.{d4}.{d4}|{d4} {d6} {d5}"
+# Formats of personal data (1) and of numbers and names that resemble them (0). A number that fails
+# the Luhn check is taken for a mistyped card or an account only after a cue or beside other numbers.
 PII_FORMATS = (
-    Format(1, "|||card |Visa: |paid with ", "{d16}|{d4} {d4} {d4} {d4}|{d4}-{d4}-{d4}-{d4}"),
-    Format(1, "|Amex |account no. ", "{d15}|{d4} {d6} {d5}|{d4}.{d4}.{d4}.{d4}"),
+    Format(1, "", _CARDS, luhn=True),
+    Format(0, "", _CARDS, luhn=False),
+    Format(1, "card |Visa: |paid with |Amex |account no. ", _CARDS),
+    Format(1, "12/27 |4021 ", "{d16}|{d15}"),
+    Format(1, "", "{d16} {d2}|{d16} +{d1}|{d16} {d16}"),
     Format(1, f"||||{_CALLS}", "({d3}) {d3}-{d4}|{d3}-{d3}-{d4}|{d3}.{d3}.{d4}|1-{d3}-{d3}-{d4}"),
     Format(1, f"||{_CALLS}", "0{d1} {d2} {d2} {d2} {d2}|0{d2} {d4} {d4}|0{d3}/{d7}|+{d2} {d6}"),
     Format(1, f"||||{_CALLS}", "+{d1} ({d3}) {d3}-{d4}|+{d1} {d3}-{d3}-{d4}|+{d2} {d3} {d7}"),
@@ -174,13 +180,7 @@ def _digits(match: Column) -> Column:
 
 def _is_card_number(digits: Column) -> Column:
     """Whether there are 13 to 19 digits that pass the Luhn check."""
-
-    def counted(digit: Column, at: Column) -> Column:
-        doubled = F.translate(digit, "0123456789", "0246813579")
-        return F.when(at % 2 == 1, doubled).otherwise(digit).cast("int")
-
-    checksum = total(F.transform(F.split(F.reverse(digits), ""), counted))
-    return F.when(F.length(digits).between(13, 19), checksum % 10 == 0).otherwise(False)
+    return F.when(F.length(digits).between(13, 19), luhn_sum(digits) % 10 == 0).otherwise(False)
 
 
 def _passes_base_rule(match: Column) -> Column:

@@ -4,7 +4,7 @@ import re
 from itertools import product
 from statistics import mean
 
-from furrow.llm.findings import seed_findings
+from furrow.llm.findings import Format, seed_findings
 from furrow.llm.pii import BASE_RULES, PII_FORMATS, find_pii, redact_pii
 from tests.llm.texts import ODD_TEXTS, column, documents, prose
 
@@ -79,6 +79,24 @@ def test_no_digit_survives_of_numbers_that_run_into_each_other(spark, pii_model)
         assert re.fullmatch(r"here( \[[A-Z]+\]){1,2} there", text)
 
 
+def test_seeded_numbers_pass_or_fail_the_luhn_check_as_their_format_says(plain_docs):
+    formats = [Format(int(luhn), "", "{d16}|{d4} {d6} {d5}", luhn) for luhn in (True, False)]
+    for row in seed_findings(plain_docs, formats, count=200).collect():
+        assert passes_luhn(row.text[row.start : row.end].replace(" ", "")) == row.label
+
+
+def test_a_long_number_in_plain_prose_stays_unless_it_passes_the_luhn_check(spark, pii_model, rng):
+    numbers = [str(rng.randrange(10**15, 10**16)) for _ in range(200)]
+    docs = documents(spark, [f"{prose(rng, 8)} {number} {prose(rng, 8)}" for number in numbers])
+    for number, text in zip(numbers, column(redact_pii(docs, pii_model), "text")):
+        assert (number in text) != passes_luhn(number)
+
+
+def test_a_grouped_card_is_found_before_its_expiry_date(spark, pii_model):
+    docs = documents(spark, ["use 4111 1111 1111 1111 12/27 today"])
+    assert "1111" not in redact_pii(docs, pii_model).first().text
+
+
 def test_long_runs_overflow_no_stack(spark, pii_model):
     runs = ["a" * 200_000 + "@", "1 " * 99_000, "1." * 5_000, "a@b" + ".c" * 99_000, "1:" * 50_000]
     found = column(find_pii(documents(spark, runs), pii_model), "pii")
