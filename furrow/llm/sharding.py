@@ -14,7 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from furrow.llm.corpus import join_ids
 from furrow.llm.expressions import constant, record
+from furrow.session import materialize
 
 MAX_BROADCAST_OFFSETS = 1_000_000
 
@@ -91,12 +93,14 @@ def assign_shards(
     any other rows. Slots follow a hash of the id, which shuffles a shard reproducibly. A shard is
     numbered in ``stripes`` parts side by side, whose sizes come from a pass over the ids alone.
     Rows with the same id, or without one, get the same shard and neighbouring slots in any order.
+    Where they outnumber the stripes, they share the shard's last slots, which many tasks number.
     """
-    rows = docs.select(
+    keyed = docs.select(
         F.struct("*").alias("row"),
         shard_of(id, tree).alias("shard"),
-        F.pmod(F.xxhash64(F.col(id).cast("string")), F.lit(stripes)).alias("stripe"),
+        F.xxhash64(F.col(id).cast("string")).alias("key"),
     )
+    rows = _striped(keyed, stripes)
     size, earlier = F.col("count"), Window.partitionBy("shard").orderBy("stripe")
     offsets = rows.groupBy("shard", "stripe").count()
     offsets = offsets.select("shard", "stripe", (F.sum(size).over(earlier) - size).alias("offset"))
@@ -108,6 +112,21 @@ def assign_shards(
     return placed.select(F.col("row").withField(output, placement).alias("row")).select("row.*")
 
 
+def _striped(rows: DataFrame, stripes: int) -> DataFrame:
+    """Add the ``stripe`` of each key. The rows of a hot key are dealt over further stripes.
+
+    Nothing but their position tells those rows apart, so they are stored as they were dealt.
+    """
+    rows = rows.withColumn("stripe", F.pmod("key", F.lit(stripes)))
+    hot = rows.groupBy("key").count().where(F.col("count") > stripes).select("key")
+    hot = materialize(hot, "hot-keys")
+    if hot.isEmpty():
+        return rows
+    further = stripes + F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(stripes))
+    dealt = join_ids(rows, hot, "key", "semi").withColumn("stripe", further)
+    return join_ids(rows, hot, "key", "anti").unionByName(materialize(dealt, "dealt"))
+
+
 def write_shards(
     docs: DataFrame,
     tree: Sequence[Shard],

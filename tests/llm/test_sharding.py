@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from furrow.llm.sharding import Shard, assign_shards, regular_tree, shard_of, write_shards
 from tests.support import assert_same_rows, frame
@@ -55,6 +56,21 @@ def test_slots_have_no_gaps_and_ignore_the_layout_of_the_input(spark):
     assert len(slots) == 3 and all(sorted(it) == list(range(len(it))) for it in slots.values())
 
 
+@pytest.mark.parametrize("hot", [7, None])
+def test_the_rows_of_a_hot_id_are_numbered_by_many_tasks(spark, configure, hot):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    id = F.when(F.col("id") >= 2000, F.lit(hot)).otherwise(F.col("id") + 10)
+    docs = spark.range(0, 3000, 1, 3).withColumn("doc_id", id)
+    placed = assign_shards(docs, regular_tree(3), stripes=64)
+    rows = placed.select("id", "placement.*", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.id for row in rows) == list(range(3000))
+    crowd = [row for row in rows if row.id >= 2000]
+    (shard,) = {row.shard for row in crowd}
+    slots = sorted(row.slot for row in rows if row.shard == shard)
+    assert slots == list(range(len(slots))) and sorted(row.slot for row in crowd) == slots[-1000:]
+    assert max(Counter(row.task for row in crowd).values()) < 300
+
+
 def test_written_shards_hold_every_row_in_slot_order(spark, tmp_path):
     path = tmp_path / "shards"
     write_shards(spark.range(300), regular_tree(2), str(path), rows_per_file=64, id="id")
