@@ -184,10 +184,11 @@ def find_leaks(
     or shorter than ``min_item_words`` identify nothing and are ignored; repeated ones count once.
 
     Clean, empty and null texts have no rows. A repeated document is reported as often as it occurs,
-    and a null id as null. Texts are searched whole where they are read, without a shuffle.
+    and a null id as null. Texts are searched whole where they are read, without a shuffle. Each
+    pass is stored before the next index is built, so memory does not grow with the benchmark.
     """
-    passes = [docs.select(id, F.inline(leaks(text))) for leaks in _leak_finders(benchmark, search)]
-    return reduce(DataFrame.union, passes)
+    passes = (docs.select(id, F.inline(leaks(text))) for leaks in _leak_finders(benchmark, search))
+    return reduce(DataFrame.union, (materialize(found, "leaks") for found in passes))
 
 
 def drop_contaminated(
