@@ -66,7 +66,7 @@ _REFERENCES = "order |invoice no. |tracking |ISBN |serial |timestamp |ref #|SKU
 _DATES = "{d2}/{d2}/19{d2}|{d2}.{d2}.20{d2}|19{d2}-{d2}-{d2}|20{d2}-{d2}-{d2}|{d1}/{d2}/19{d2}"
 _CARDS = "{d16}|{d15}|{d4} {d4} {d4} {d4}|{d4}-{d4}-{d4}-{d4}|{d4}.{d4}.{d4}.{d4}|{d4} {d6} {d5}"
 # Formats of personal data (1) and of numbers and names that resemble them (0). A number that fails
-# the Luhn check is taken for a mistyped card or an account only after a cue or beside other numbers.
+# the Luhn check counts as a mistyped card only after a cue or beside other numbers.
 PII_FORMATS = (
     Format(1, "", _CARDS, luhn=True),
     Format(0, "", _CARDS, luhn=False),
