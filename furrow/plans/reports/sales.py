@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from furrow.functions import fiscal
 from furrow.functions.numeric import exact_ratio, exact_sum, percent_of, rounded, rounded_estimate
 from furrow.functions.windows import growth_pct, series_window, trailing_average
+from furrow.operators.joins import join_summary
 from furrow.operators.series import fill_periods
 from furrow.plans.gold.volumes import monthly_estimate
 from furrow.plans.silver.brands import NORMALISED_SHARE
@@ -42,13 +43,15 @@ def domestic_brand_split(brands: DataFrame) -> DataFrame:
 def season_profile(annual: DataFrame, profile: DataFrame) -> DataFrame:
     """Mean monthly demand and share in each market's high, medium and low season.
 
-    Equal shares of a season are paired with the market's years once, with a count.
+    Equal shares of a season are paired with the market's years once, with a count. A market with
+    very many different shares is paired in several tasks.
     """
     shares = profile.groupBy("market_id", "season_group", "avg_share_pct").agg(
         F.count("avg_share_pct").alias("months"), exact_sum("avg_share_pct").alias("shares")
     )
     years = annual.withColumn("years", F.count("*").over(Window.partitionBy("market_id")))
-    pairs = shares.join(years, "market_id").withColumn("estimate", monthly_estimate())
+    pairs = join_summary(shares, years.dropna(subset="market_id"), ["market_id"], "inner")
+    pairs = pairs.withColumn("estimate", monthly_estimate())
     units = F.sum(F.col("estimate") * F.col("months"))
     estimated_months = F.sum(F.when(F.col("estimate").isNotNull(), F.col("months")))
     return pairs.groupBy("market_id", "season_group").agg(

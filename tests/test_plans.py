@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from furrow.operators.joins import join_summary
 from furrow.operators.ranking import rank_within, value_standings
 from furrow.operators.totals import with_group_totals, with_running_total
+from furrow.plans.reports.sales import season_profile
 from furrow.registry import all_queries
 from tests.support import physical_plan
 
+SKEW_AT_SMALL_SIZES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.shuffle.partitions": "32",
+}
+
 QUERIES = all_queries()
 LAZY = [name for name, query in QUERIES.items() if ".jobs." not in query.__module__]
 FITTED = {
@@ -102,15 +110,22 @@ def test_the_distinct_shares_of_a_market_are_ranked_bucket_by_bucket(plan):
     ids=["group totals", "running total", "rank", "rank and share"],
 )
 def test_a_hot_key_is_split_over_tasks_when_nothing_can_be_broadcast(spark, configure, operator):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-            "spark.sql.shuffle.partitions": "32",
-        }
-    )
+    configure(SKEW_AT_SMALL_SIZES)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     result = operator(spark.range(0, 30_000, 1, 8).withColumns({"grp": key, "v": key}))
     assert len(result.collect()) == 30_000
     assert "skew=true" in physical_plan(result)
+
+
+def test_a_market_with_many_different_shares_is_paired_in_several_tasks(spark, configure):
+    configure(SKEW_AT_SMALL_SIZES)
+    id = F.col("id")
+    profile = spark.range(0, 30_000, 1, 8).select(
+        F.when(id % 3 == 0, 0).otherwise(id).alias("market_id"),
+        F.lit("HIGH").alias("season_group"),
+        (id / 300).alias("avg_share_pct"),
+    )
+    annual = spark.range(0, 30_000, 1, 8).selectExpr("id market_id", "10000 total_units_sold")
+    result = season_profile(annual, profile)
+    assert min(result.collect()) == (0, "HIGH", 5000.0, 50.0, 1)
+    assert "skew=true" in physical_plan(result)
