@@ -1,19 +1,18 @@
-"""Finding benchmark items inside documents, by SimHash over sliding item-sized windows.
+"""Finding benchmark items inside documents, by the similarity of sliding item-sized passages.
 
 Texts are case-folded and split into words of letters and digits, so case, punctuation and spacing
-never hide a leak. Every window of a document gets a 64-bit SimHash of its word shingles (Charikar
-2002). Multi-index hashing (Norouzi, Punjani and Fleet 2012) returns every item fingerprint within
-the Hamming radius, and the exact weighted Jaccard similarity of the shingles decides.
-
-Window sizes rise in steps of a quarter. An item is fingerprinted at its start and at its end with
-the largest size that fits, so a few passes serve items of all lengths, and it is verified at its
-full length. A verbatim copy has distance 0 and is always found. An edited copy is found if one of
-its windows stays within the radius, which grows less likely with every edit.
+never hide a leak. The exact weighted Jaccard similarity of the word shingles decides. An index of
+the items' shingles skips only passages that share too little weight to reach the threshold.
+
+A search with a ``radius`` is approximate: it looks only around windows whose 64-bit SimHash
+(Charikar 2002) lies that near an item's, by multi-index hashing (Norouzi, Punjani and Fleet 2012).
+It finds every verbatim copy, but an edited one less likely with every edit.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,18 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm import shingles
-from furrow.llm.batches import Ragged, grouped, text_function
+from furrow.llm.batches import Ragged, grouped, offsets_of, text_function
 from furrow.session import materialize
 
 BLOCKS, BLOCK_VALUES = 4, 2**16
-WINDOWS_AT_ONCE = 2**13
+WINDOWS_AT_ONCE, MATCHES_AT_ONCE = 2**13, 2**18
+FILTER_SLOTS = 2**20
+ROUNDING = 1e-9
 
 
 class Search(NamedTuple):
     """What counts as a leak, and how much of the benchmark one pass over the corpus takes on."""
 
     threshold: float = 0.6
-    radius: int = 11
+    radius: int | None = None
     shingle_words: int = 2
     min_item_words: int = 5
     items_per_pass: int = 10_000
@@ -47,12 +48,42 @@ class Item(NamedTuple):
     shingles: np.ndarray
     weights: dict[int, float]
 
-    def displacement(self, window: np.ndarray) -> int:
-        """Where in the window the item starts, by the vote of their common shingles."""
-        places = {shingle: at for at, shingle in enumerate(self.shingles.tolist())}
-        seen = {shingle: at for at, shingle in enumerate(window.tolist())}
-        votes = Counter(at - places[shingle] for shingle, at in seen.items() if shingle in places)
-        return max(votes, key=votes.get, default=0)
+    def weigh(self, hashes: np.ndarray) -> np.ndarray:
+        return np.array([self.weights.get(shingle, 1.0) for shingle in hashes.tolist()])
+
+    def best_passage(self, doc: np.ndarray, first: int, last: int) -> tuple[int, np.ndarray]:
+        """Start and shingles of the most similar passage that touches ``doc[first : last + 1]``.
+
+        A passage has the item's length. An edge of the document may cut it short, if one of its
+        shingles stands where the item has it. The earliest wins among equals.
+        """
+        size = len(self.shingles)
+        starts = np.arange(first - size + 1, last + 1)
+        scores = self._sliding_similarities(doc, starts)
+        for start in starts[np.argsort(-np.rint(scores / ROUNDING), kind="stable")].tolist():
+            window = doc[max(start, 0) : start + size]
+            facing = self.shingles[max(-start, 0) :][: len(window)]
+            if len(window) == size or (window == facing).any():
+                return max(start, 0), window
+        return 0, doc[:0]
+
+    def _sliding_similarities(self, doc: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """``similarity`` of the passages at consecutive starts, without a set for each."""
+        at = np.arange(max(starts[0], 0), min(starts[-1] + len(self.shingles), len(doc)))
+        at = at[np.argsort(doc[at], kind="stable")]
+        hashes, own = doc[at], np.unique(self.shingles)
+        # A shingle counts in the passages that hold it but not its previous occurrence.
+        enters = at - len(self.shingles) + 1
+        again = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
+        enters[again] = np.maximum(enters[again], at[again - 1] + 1)
+        changes = np.clip(np.concatenate([enters, at + 1]) - starts[0], 0, len(starts))
+
+        def sums(weights: np.ndarray) -> np.ndarray:
+            steps = np.bincount(changes, np.concatenate([weights, -weights]), len(starts) + 1)
+            return steps.cumsum()[:-1]
+
+        shared = np.isin(hashes, own)
+        return sums(self.weigh(hashes) * shared) / (self.weigh(own).sum() + sums(1.0 - shared))
 
     def similarity(self, window: np.ndarray) -> float:
         """Weighted Jaccard similarity of the two sets; a shingle weighs 1 unless it is listed."""
@@ -120,25 +151,27 @@ class HammingIndex:
             yield from zip(asking[near].tolist(), listed.values[near].tolist())
 
 
-class ItemIndex:
-    """A bounded part of the benchmark, with one Hamming index per window size."""
+class FingerprintIndex:
+    """Finds the windows whose SimHash is near that of an item's start or end.
 
-    def __init__(self, items: Sequence[Item], search: Search):
-        self.items, self.search = items, search
+    Window sizes rise in steps of a quarter, so a few Hamming indexes serve items of all lengths.
+    """
+
+    def __init__(self, items: Sequence[Item], radius: int):
         fingerprints, self.origins = defaultdict(list), defaultdict(list)
         for number, item in enumerate(items):
             size = window_size(len(item.shingles))
             (windows,) = window_fingerprints(item.shingles, [size])
             for offset in sorted({0, len(windows) - 1}):
                 fingerprints[size].append(windows[offset])
-                self.origins[size].append((number, offset))
+                self.origins[size].append(number)
         self.by_size = {
-            size: HammingIndex(np.array(values, np.uint64), search.radius)
+            size: HammingIndex(np.array(values, np.uint64), radius)
             for size, values in fingerprints.items()
         }
 
-    def candidates(self, docs: Ragged) -> Iterator[tuple[int, int, int]]:
-        """Document, item and roughly the shingle at which it starts, for all near windows."""
+    def candidates(self, docs: Ragged) -> Iterator[tuple[int, int, int, int]]:
+        """Document, item, and the first and last shingle of each near window."""
         sizes, owners = list(self.by_size), docs.owners()
         for base in range(0, len(docs.values) if sizes else 0, WINDOWS_AT_ONCE):
             stretch = docs.values[base : base + WINDOWS_AT_ONCE + max(sizes)]
@@ -147,18 +180,83 @@ class ItemIndex:
                 for at, entry in self.by_size[size].search(windows[:WINDOWS_AT_ONCE]):
                     doc = int(owners[base + at])
                     if owners[base + at + size - 1] == doc:
-                        item, offset = self.origins[size][entry]
-                        found.add((doc, item, base + at - int(docs.offsets[doc]) - offset))
+                        first = base + at - int(docs.offsets[doc])
+                        found.add((doc, self.origins[size][entry], first, first + size - 1))
             yield from found
 
+
+class OverlapIndex:
+    """Finds every place where a passage can reach the threshold with an item.
+
+    Such a passage holds at least ``threshold`` of the item's weight. The lightest shingles, up to
+    half of that amount, are taken as present, so that a template does not call up all its items.
+    """
+
+    def __init__(self, items: Sequence[Item], threshold: float):
+        hashes, shares, needed = [], [], []
+        for item in items:
+            own = np.unique(item.shingles)
+            weights = item.weigh(own)
+            order = np.argsort(weights, kind="stable")
+            own, share = own[order], weights[order] / weights.sum()
+            granted = share.cumsum() < min(threshold, 1) / 2
+            hashes.append(own[~granted])
+            shares.append(share[~granted])
+            needed.append(threshold - share[granted].sum())
+        listed = np.concatenate([np.empty(0, np.int64), *hashes])
+        self.vocabulary, numbers = np.unique(listed, return_inverse=True)
+        self.entries = Ragged(numbers, offsets_of([len(own) for own in hashes]))
+        self.owners = self.entries.owners()
+        # Whole numbers, rounded in favour of the passage, keep long running sums from drifting.
+        self.shares = np.ceil(np.concatenate([[], *shares]) / ROUNDING).astype(np.int64)
+        self.needed = (np.array(needed) / ROUNDING).astype(np.int64) - 1
+        self.sizes = np.array([len(item.shingles) for item in items], np.int64)
+        self.occupied = np.zeros(FILTER_SLOTS, bool)
+        self.occupied[self.vocabulary & (FILTER_SLOTS - 1)] = True
+
+    def candidates(self, docs: Ragged) -> Iterator[tuple[int, int, int, int]]:
+        """Document, item, and the first and last shingle from which enough weight follows."""
+        owners = docs.owners()
+        for item, at, shares in self._matches(docs.values):
+            doc, sums = owners[at], offsets_of(shares)
+            end = np.minimum(at + self.sizes[item], docs.offsets[doc + 1])
+            held = sums[np.searchsorted(item << 32 | at, item << 32 | end)] - sums[:-1]
+            near = np.flatnonzero(held >= self.needed[item])
+            doc, item, at = doc[near], item[near], at[near] - docs.offsets[doc[near]]
+            for first, after in _runs(item << 32 | doc):
+                yield int(doc[first]), int(item[first]), int(at[first]), int(at[after - 1])
+
+    def _matches(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Item, position and share of all matching shingles, sorted, for some items at a time."""
+        at = np.flatnonzero(self.occupied.take(hashes & (FILTER_SLOTS - 1)))
+        numbers = np.searchsorted(self.vocabulary, hashes[at])
+        known = self.vocabulary.take(numbers, mode="clip") == hashes[at]
+        places = grouped(at[known], numbers[known], len(self.vocabulary))
+        earlier = offsets_of(places.lengths()[self.entries.values])[self.entries.offsets[:-1]]
+        for first, after in _runs(earlier // MATCHES_AT_ONCE):
+            entries = np.arange(self.entries.offsets[first], self.entries.offsets[after])
+            found = places.take(self.entries.values[entries])
+            entries = np.repeat(entries, found.lengths())
+            order = np.argsort(self.owners[entries] << 32 | found.values)
+            yield self.owners[entries[order]], found.values[order], self.shares[entries[order]]
+
+
+class ItemIndex:
+    """A bounded part of the benchmark, with the index that finds its candidates."""
+
+    def __init__(self, items: Sequence[Item], search: Search):
+        self.items, self.search = items, search
+        if search.radius is None:
+            self.index = OverlapIndex(items, search.threshold)
+        else:
+            self.index = FingerprintIndex(items, search.radius)
+
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """Per text, the best passage for each item that it holds; the earliest among equals."""
         docs, best = _shingles(texts, self.search.shingle_words), {}
-        for doc, number, start in self.candidates(docs):
-            item, hashes, first = self.items[number], docs.row(doc), max(start, 0)
-            start = first + item.displacement(hashes[first : start + len(item.shingles)])
-            first = max(start, 0)
-            window = hashes[first : start + len(item.shingles)]
+        for doc, number, *stretch in self.index.candidates(docs):
+            item = self.items[number]
+            first, window = item.best_passage(docs.row(doc), *stretch)
             similarity = item.similarity(window)
             if similarity >= self.search.threshold:
                 match = (-similarity, first, len(window) + self.search.shingle_words - 1)
@@ -202,6 +300,11 @@ def drop_contaminated(
     return docs
 
 
+def _runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where each run of equal non-negative keys starts, and where the next one does."""
+    return pairwise([*np.flatnonzero(np.diff(keys, prepend=-1)).tolist(), len(keys)])
+
+
 def _shingles(texts: pa.Array, width: int) -> Ragged:
     folded = [text.casefold() for text in texts.fill_null("").to_pylist()]
     return shingles.shingle_hashes(shingles.word_hashes(folded, shingles.is_letter_or_digit), width)

@@ -1,6 +1,8 @@
 """Fingerprints and their index against brute force, and leaks that were planted."""
 
 import math
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -13,7 +15,7 @@ from furrow.llm.decontamination import (
     window_fingerprints,
     window_size,
 )
-from tests.llm.texts import ODD_TEXTS, column, documents, prose
+from tests.llm.texts import ODD_TEXTS, column, documents, edited, prose
 from tests.support import assert_same_rows, frame
 
 
@@ -21,6 +23,26 @@ def benchmark(spark, items):
     return frame(spark, "item_id bigint, text string", items).coalesce(1)
 
 
+def plain_leaks(texts, items):
+    """The leaks in texts of plain words, by comparing every passage with every item."""
+    docs, items = ([list(pairwise(text.split())) for text in part] for part in (texts, items))
+    holders = Counter(pair for item in items for pair in set(item))
+    for item_id, item in enumerate(items):
+        weights = {pair: 1 / (1 + math.log(holders[pair])) for pair in item}
+        for doc_id, doc in enumerate(docs):
+            passages = []
+            for start in range(1 - len(item), len(doc)):
+                window = doc[max(start, 0) : start + len(item)]
+                lined_up = any(a == b for a, b in zip(window, item[max(-start, 0) :]))
+                if lined_up or len(window) == len(item):
+                    both = math.fsum(weights.get(pair, 0) for pair in set(window))
+                    either = math.fsum(weights.get(pair, 1) for pair in {*window, *item})
+                    passages.append((both / either, max(start, 0), len(window) + 1))
+            best = max(passages, key=lambda passage: passage[0], default=(0,))
+            if best[0] >= 0.6:
+                yield doc_id, item_id, *best
+
+
 @pytest.mark.parametrize("sizes", [[1, 4, 255], [7, 256, 900]])
 def test_fingerprints_are_the_majority_of_each_window(sizes):
     hashes = np.random.default_rng(0).integers(0, 2**64, 600, np.uint64)
@@ -85,6 +107,24 @@ def test_nearly_all_items_with_a_changed_word_are_found(spark, rng):
         assert (leak.item_id, leak.similarity) == (leak.doc_id, (pairs - 2) / (pairs + 2))
 
 
+@pytest.mark.parametrize("different_words", [9, 5000])
+def test_edited_items_are_found_down_to_the_threshold(spark, rng, different_words):
+    def words(fewest, most):
+        count = rng.randint(fewest, most)
+        return " ".join(f"w{rng.randrange(different_words)}" for _ in range(count))
+
+    # The items and their corrupted copies are made up for the test.
+    template = words(15, 15)
+    items = [f"{template if number % 3 == 0 else ''} {words(12, 50)}" for number in range(15)]
+    copies = [edited(rng, item, edits) for item in items for edits in range(1, 11)]
+    texts = [f"{words(0, 20)} {copy} {words(0, 20)}" for copy in copies]
+    texts += [f"{words(20, 20)} {item.rsplit(' ', 4)[0]}" for item in items]
+    expected = list(plain_leaks(texts, items))
+    assert {int(leak[2] * 10) for leak in expected} >= {6, 7, 8}
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, enumerate(items)))
+    assert_same_rows(leaks.collect(), expected)
+
+
 def test_the_template_that_items_share_weighs_little(spark):
     template = " ".join(f"t{at}" for at in range(41))
     items = [f"{template} " + " ".join(f"q{item}x{at}" for at in range(6)) for item in range(50)]
