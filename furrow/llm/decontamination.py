@@ -54,8 +54,9 @@ class Item(NamedTuple):
     def best_passage(self, doc: np.ndarray, first: int, last: int) -> tuple[int, np.ndarray]:
         """Start and shingles of the most similar passage that touches ``doc[first : last + 1]``.
 
-        A passage has the item's length. An edge of the document may cut it short, if one of its
-        shingles stands where the item has it. The earliest wins among equals.
+        A passage has the item's length, or is the whole of a shorter document. An edge of the
+        document may cut it short, if one of its shingles stands where the item has it. The earliest
+        wins among equals.
         """
         size = len(self.shingles)
         starts = np.arange(first - size + 1, last + 1)
@@ -63,9 +64,9 @@ class Item(NamedTuple):
         for start in starts[np.argsort(-np.rint(scores / ROUNDING), kind="stable")].tolist():
             window = doc[max(start, 0) : start + size]
             facing = self.shingles[max(-start, 0) :][: len(window)]
-            if len(window) == size or (window == facing).any():
-                return max(start, 0), window
-        return 0, doc[:0]
+            if len(window) == min(size, len(doc)) or (window == facing).any():
+                break
+        return max(start, 0), window
 
     def _sliding_similarities(self, doc: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """``similarity`` of the passages at consecutive starts, without a set for each."""
@@ -246,15 +247,21 @@ class ItemIndex:
 
     def __init__(self, items: Sequence[Item], search: Search):
         self.items, self.search = items, search
-        if search.radius is None:
-            self.index = OverlapIndex(items, search.threshold)
-        else:
-            self.index = FingerprintIndex(items, search.radius)
+        self.exact = OverlapIndex(items, search.threshold)
+        self.approximate = None if search.radius is None else FingerprintIndex(items, search.radius)
+
+    def candidates(self, docs: Ragged) -> Iterator[tuple[int, int, int, int]]:
+        """Where to look for items. Documents shorter than a window are always searched exactly."""
+        if self.approximate:
+            yield from self.approximate.candidates(docs)
+            short = docs.lengths() < max(self.approximate.by_size, default=0)
+            docs = docs.where(short[docs.owners()])
+        yield from self.exact.candidates(docs)
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """Per text, the best passage for each item that it holds; the earliest among equals."""
         docs, best = _shingles(texts, self.search.shingle_words), {}
-        for doc, number, *stretch in self.index.candidates(docs):
+        for doc, number, *stretch in self.candidates(docs):
             item = self.items[number]
             first, window = item.best_passage(docs.row(doc), *stretch)
             similarity = item.similarity(window)
@@ -280,6 +287,7 @@ def find_leaks(
     ``benchmark`` has the columns ``item_id`` and ``text``. A shingle that k items hold weighs
     ``1 / (1 + ln k)``, so the wording of a shared template counts for little. Items that are null
     or shorter than ``min_item_words`` identify nothing and are ignored; repeated ones count once.
+    A document that is shorter than an item is compared with it whole.
 
     Clean, empty and null texts have no rows. A repeated document is reported as often as it occurs,
     and a null id as null. Texts are searched whole where they are read, without a shuffle. Each

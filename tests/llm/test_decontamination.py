@@ -34,7 +34,7 @@ def plain_leaks(texts, items):
             for start in range(1 - len(item), len(doc)):
                 window = doc[max(start, 0) : start + len(item)]
                 lined_up = any(a == b for a, b in zip(window, item[max(-start, 0) :]))
-                if lined_up or len(window) == len(item):
+                if lined_up or len(window) == min(len(item), len(doc)):
                     both = math.fsum(weights.get(pair, 0) for pair in set(window))
                     either = math.fsum(weights.get(pair, 1) for pair in {*window, *item})
                     passages.append((both / either, max(start, 0), len(window) + 1))
@@ -125,6 +125,20 @@ def test_edited_items_are_found_down_to_the_threshold(spark, rng, different_word
     assert_same_rows(leaks.collect(), expected)
 
 
+@pytest.mark.parametrize("search", [Search(), Search(radius=11)])
+def test_a_document_that_is_a_shortened_item_is_compared_whole(spark, search):
+    # The item and its shortened copies are made up for the test.
+    item = [f"w{at}" for at in range(42)]
+    copies = [item, item[:-1], item[3:], item[:20] + item[21:], item[8:34], item[8:33]]
+    docs, known = documents(spark, map(" ".join, copies)), benchmark(spark, [(1, " ".join(item))])
+    similarities = [1.0, 40 / 41, 38 / 41, 39 / 42, 25 / 41]
+    assert_same_rows(
+        find_leaks(docs, known, search).collect(),
+        [(doc, 1, similarity, 0, len(copies[doc])) for doc, similarity in enumerate(similarities)],
+    )
+    assert column(drop_contaminated(docs, known, search), "text") == [" ".join(copies[-1])]
+
+
 def test_the_template_that_items_share_weighs_little(spark):
     template = " ".join(f"t{at}" for at in range(41))
     items = [f"{template} " + " ".join(f"q{item}x{at}" for at in range(6)) for item in range(50)]
