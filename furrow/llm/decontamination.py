@@ -9,29 +9,33 @@ A search with a ``radius`` is approximate: it looks only around windows whose 64
 It finds every verbatim copy, but an edited one less likely with every edit.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm import shingles
-from furrow.llm.batches import Ragged, grouped, offsets_of, text_function
+from furrow.llm.batches import Ragged, grouped, offsets_of, slices, text_function
 from furrow.session import materialize
 
 BLOCKS, BLOCK_VALUES = 4, 2**16
 WINDOWS_AT_ONCE, MATCHES_AT_ONCE = 2**13, 2**18
 FILTER_SLOTS = 2**20
+TEXT_BYTES_PER_LOAD = 2**24
 ROUNDING = 1e-9
 
 
 class Search(NamedTuple):
-    """What counts as a leak, and how much of the benchmark one pass over the corpus takes on."""
+    """What counts as a leak, and how much of the benchmark a task searches for at a time."""
 
     threshold: float = 0.6
     radius: int | None = None
@@ -258,9 +262,9 @@ class ItemIndex:
             docs = docs.where(short[docs.owners()])
         yield from self.exact.candidates(docs)
 
-    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
+    def leaks(self, docs: Ragged) -> list[list[tuple]]:
         """Per text, the best passage for each item that it holds; the earliest among equals."""
-        docs, best = _shingles(texts, self.search.shingle_words), {}
+        best = {}
         for doc, number, *stretch in self.candidates(docs):
             item = self.items[number]
             first, window = item.best_passage(docs.row(doc), *stretch)
@@ -268,7 +272,7 @@ class ItemIndex:
             if similarity >= self.search.threshold:
                 match = (-similarity, first, len(window) + self.search.shingle_words - 1)
                 best[doc, number] = min(match, best.get((doc, number), match))
-        found = [[] for _ in range(len(texts))]
+        found = [[] for _ in docs.lengths()]
         for (doc, number), (negated, first, words) in sorted(best.items()):
             found[doc].append((self.items[number].id, -negated, first, words))
         return found
@@ -290,22 +294,17 @@ def find_leaks(
     A document that is shorter than an item is compared with it whole.
 
     Clean, empty and null texts have no rows. A repeated document is reported as often as it occurs,
-    and a null id as null. Texts are searched whole where they are read, without a shuffle. Each
-    pass is stored before the next index is built, so memory does not grow with the benchmark.
+    and a null id as null. Texts are searched whole where they are read, without a shuffle. They
+    are read once, and a task holds one part of the benchmark at a time, however large it is.
     """
-    passes = (docs.select(id, F.inline(leaks(text))) for leaks in _leak_finders(benchmark, search))
-    return reduce(DataFrame.union, (materialize(found, "leaks") for found in passes))
+    return materialize(docs.select(id, F.inline(_leak_finder(benchmark, search)(text))), "leaks")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: Search = Search(), *, text: str = "text"
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, unchanged."""
-    for earlier_passes, leaks in enumerate(_leak_finders(benchmark, search)):
-        # Stored rows keep Spark from running all passes, with all their indexes, in one task.
-        docs = materialize(docs, "decontaminated") if earlier_passes else docs
-        docs = docs.where(F.size(leaks(text)) == 0)
-    return docs
+    return docs.where(F.size(_leak_finder(benchmark, search)(text)) == 0)
 
 
 def _runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -332,17 +331,61 @@ def _weighted_items(benchmark: DataFrame, search: Search) -> DataFrame:
     return items.join(weights.agg(F.map_from_entries(entries).alias("weights")), "key", "left")
 
 
-def _leak_finders(benchmark: DataFrame, search: Search) -> Iterator[Callable[[str], Column]]:
-    """A column function for each part of the benchmark, whose size ``search`` bounds."""
+def _parts(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[list[Item]]:
+    """The weighted items, in parts whose size ``search`` bounds."""
+    part, held = [], 0
+    for row in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+        hashes = np.array(row["shingles"], np.int64)
+        part.append(Item(row["item_id"], hashes, dict(row["weights"] or ())))
+        held += len(hashes)
+        if len(part) >= search.items_per_pass or held >= search.shingles_per_pass:
+            yield part
+            part, held = [], 0
+    if part:
+        yield part
+
+
+def _index_files(benchmark: DataFrame, search: Search) -> list[str]:
+    """Have tasks index the parts of the benchmark; the names of the results in ``SparkFiles``."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches, search):
+            yield pa.record_batch({"index": [cloudpickle.dumps(ItemIndex(part, search))]})
+
+    items = materialize(_weighted_items(benchmark, search), "weighted")
+    count, held = items.agg(F.count("*"), F.sum(F.size("shingles"))).first()
+    tasks = math.ceil(max(1, count / search.items_per_pass, (held or 0) / search.shingles_per_pass))
+    indexes = items.repartition(tasks).mapInArrow(build, "index binary")
+    paths = sorted(materialize(indexes, "indexes").inputFiles())
+    for path in paths:
+        # Spark fetches the files, so the shared folder may be in a store that Python cannot read.
+        benchmark.sparkSession.sparkContext.addFile(path)
+    return [path.rpartition("/")[2] for path in paths]
+
+
+def _load_indexes(names: Sequence[str]) -> Iterator[ItemIndex]:
+    for name in names:
+        with pq.ParquetFile(SparkFiles.get(name)) as stored:
+            for row in stored.iter_batches(batch_size=1, use_threads=False):
+                yield cloudpickle.loads(row["index"][0].as_buffer())
+
+
+def _all_leaks(names: Sequence[str], width: int, texts: pa.Array) -> list[list[tuple]]:
+    """Per text, its leaks from all parts of the benchmark. Each text is shingled once."""
+    shingled = [(rows, _shingles(texts[rows], width)) for rows in slices(texts)]
+    found = [[] for _ in range(len(texts))]
+    for index in _load_indexes(names):
+        for rows, docs in shingled:
+            for so_far, leaks in zip(found[rows], index.leaks(docs)):
+                so_far.extend(leaks)
+    return found
+
+
+def _leak_finder(benchmark: DataFrame, search: Search) -> Callable[[str], Column]:
+    """A column function that lists the leaks of a text."""
     if not 0 < search.shingle_words < search.min_item_words:
         raise ValueError("min_item_words must be larger than shingle_words.")
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     leak = f"struct<item_id: {id_type}, similarity: double, first_word: int, n_words: int>"
-    part, held = [], 0
-    for row in _weighted_items(benchmark, search).toLocalIterator(prefetchPartitions=True):
-        if len(part) >= search.items_per_pass or held >= search.shingles_per_pass:
-            yield text_function(ItemIndex(part, search).leaks, f"array<{leak}>")
-            part, held = [], 0
-        part.append(Item(row.item_id, np.array(row.shingles, np.int64), row.weights or {}))
-        held += len(row.shingles)
-    yield text_function(ItemIndex(part, search).leaks, f"array<{leak}>")
+    leaks = partial(_all_leaks, _index_files(benchmark, search), search.shingle_words)
+    return text_function(leaks, f"array<{leak}>", TEXT_BYTES_PER_LOAD)

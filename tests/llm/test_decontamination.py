@@ -148,6 +148,25 @@ def test_the_template_that_items_share_weighs_little(spark):
     assert_same_rows(leaks.collect(), [(1, 3, (shared + 5) / (shared + 7), 0, 47)])
 
 
+def test_a_benchmark_of_many_parts_is_not_collected_and_the_corpus_is_read_once(
+    spark, rng, monkeypatch
+):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    items = [prose(rng, 30) for _ in range(7)]
+    docs = documents(spark, items)
+    docs = docs.mapInArrow(counted, docs.schema)
+    monkeypatch.setattr(type(docs), "toLocalIterator", lambda *_, **__: pytest.fail("Collected."))
+    leaks = find_leaks(docs, benchmark(spark, enumerate(items)), Search(items_per_pass=2))
+    assert_same_rows(leaks.collect(), [(number, number, 1.0, 0, 30) for number in range(7)])
+    assert read.value == len(items)
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, "a b c d e")])).isEmpty()
     assert drop_contaminated(documents(spark, ["a b c d e"]), benchmark(spark, [])).count() == 1
