@@ -27,7 +27,6 @@ ALPHABETS = {
     "p": ["!#$%&*?@_-"],
     "w": ["bcdfghlmnprstvw", "aeiou", "dlmnrst"],
 }
-PROSE_SAMPLES, PROSE_CHARACTERS = 500, 120
 
 
 class Format(NamedTuple):
@@ -47,15 +46,20 @@ def seed_findings(
     formats: Sequence[Format],
     count: int = 6000,
     *,
+    prose_samples: int = 500,
+    prose_characters: int = 120,
     id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """``count`` findings, evenly over the formats, in prose from ``PROSE_SAMPLES`` documents.
+    """``count`` findings, evenly over the formats, in prose from ``prose_samples`` documents.
 
-    Some stand alone, without prose; in an empty corpus, all do.
+    Each of these gives ``prose_characters`` characters from a hashed position in its whole text.
+    Some findings stand alone, without prose; in an empty corpus, all do.
     """
-    excerpts = docs.select(F.xxhash64(id).alias("order"), F.left(text, F.lit(PROSE_CHARACTERS)))
-    sample = excerpts.toDF("order", "prose").dropna().orderBy("order", "prose").take(PROSE_SAMPLES)
+    positions = F.greatest(F.length(text) - prose_characters + 1, F.lit(1))
+    start = F.pmod(F.xxhash64(id, F.lit("excerpt")), positions).cast("int") + 1
+    excerpts = docs.select(F.xxhash64(id), F.substring(text, start, prose_characters))
+    sample = excerpts.toDF("order", "prose").dropna().orderBy("order", "prose").take(prose_samples)
     lines = [line for row in sample for line in row.prose.split("\n")]
     prose = constant(lines + [""] * (len(lines) // 10 + 1), "array<string>")
     table = constant(
