@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.expressions import constant, let, luhn_sum
+from furrow.session import materialize
 
 # In a shape, ``{d4}`` stands for four digits, and so on. Alphabets in a list take turns.
 ALPHABETS = {
@@ -55,13 +56,17 @@ def seed_findings(
 
     Each of these gives ``prose_characters`` characters from a hashed position in its whole text.
     Some findings stand alone, without prose; in an empty corpus, all do.
+
+    The findings are stored in the shared folder. As a lazy plan, they would put a copy of all the
+    prose into every filter and column derived from them, and Spark keeps the text of its plans.
     """
     positions = F.greatest(F.length(text) - prose_characters + 1, F.lit(1))
     start = F.pmod(F.xxhash64(id, F.lit("excerpt")), positions).cast("int") + 1
     excerpts = docs.select(F.xxhash64(id), F.substring(text, start, prose_characters))
     sample = excerpts.toDF("order", "prose").dropna().orderBy("order", "prose").take(prose_samples)
     lines = [line for row in sample for line in row.prose.split("\n")]
-    prose = constant(lines + [""] * (len(lines) // 10 + 1), "array<string>")
+    lines += [""] * (len(lines) // 10 + 1)
+    prose = constant(lines, "array<string>")
     table = constant(
         [
             {
@@ -85,23 +90,31 @@ def seed_findings(
     def character(alphabet: Column, at: Column) -> Column:
         return F.substring(alphabet, draw(at, F.length(alphabet)) + 1, 1)
 
-    form = F.get(table, (F.col("id") % len(formats)).cast("int"))
+    # A projection of their own names each of the two large literals only once.
+    places = F.array(*(draw(side, F.lit(len(lines))) for side in ("before", "after")))
+    chosen = docs.sparkSession.range(0, count, 1, 2).select(
+        "id",
+        F.get(table, (F.col("id") % len(formats)).cast("int")).alias("form"),
+        F.transform(places, lambda at: F.get(prose, at)).alias("around"),
+    )
+    form, around = F.col("form"), F.col("around")
     lead = pick("lead", form["leads"])
     drawn = F.concat_ws("", F.transform(pick("shape", form["shapes"]), character))
     closing_quote = F.regexp_extract(lead, "[\"']$", 0)
     ending = pick("ending", constant([" ", " ", ". ", ", ", "\n", "! "], "array<string>"))
-    parts = docs.sparkSession.range(0, count, 1, 2).select(
-        F.concat(F.ltrim(F.concat(pick("before", prose), F.lit(" "))), lead).alias("before"),
+    parts = chosen.select(
+        F.concat(F.ltrim(F.concat(around[0], F.lit(" "))), lead).alias("before"),
         let(drawn, lambda value: _with_check_digit(value, form["luhn"])).alias("value"),
-        F.rtrim(F.concat(closing_quote, ending, pick("after", prose))).alias("after"),
+        F.rtrim(F.concat(closing_quote, ending, around[1])).alias("after"),
         form["label"].alias("label"),
     )
-    return parts.select(
+    findings = parts.select(
         F.concat("before", "value", "after").alias("text"),
         F.length("before").alias("start"),
         (F.length("before") + F.length("value")).alias("end"),
         "label",
     )
+    return materialize(findings, "findings")
 
 
 def sample_findings(findings: DataFrame, limit: int) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import re
 
-from furrow.llm.findings import Format, seed_findings
+from furrow.llm.findings import Format, sample_findings, seed_findings
 from tests.llm.texts import documents
+from tests.support import physical_plan
 
 FORMATS = [Format(1, "", "{d4}")]
 
@@ -28,3 +29,10 @@ def test_the_caller_sets_the_number_and_length_of_the_excerpts(spark):
 
 def test_a_short_text_is_taken_whole(spark):
     assert excerpts(documents(spark, ["short", "", None])) == {"short"}
+
+
+def test_plans_built_on_the_findings_carry_no_copy_of_the_prose(spark):
+    sample = sample_findings(seed_findings(documents(spark, ["haystack"]), FORMATS, count=60), 100)
+    rows = sample.collect()
+    assert len(rows) == 60 and any("haystack" in row.text for row in rows)
+    assert "haystack" not in physical_plan(sample)
