@@ -25,6 +25,17 @@ def join_summary(
     return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_large_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``join_summary`` by a shuffle, for an aggregate that grows in step with ``rows``.
+
+    Such tables compress so well that Spark would take millions of rows for a small side, and
+    collect them in one process to broadcast them.
+    """
+    return join_summary(rows, summary.hint("merge"), keys, how)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Mapping[str, str], columns: Mapping[str, str]
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.columns import ColumnOrName
 from furrow.functions.numeric import as_double, exact_sum, percent_of
-from furrow.operators.joins import join_summary
+from furrow.operators.joins import join_large_summary, join_summary
 from furrow.session import materialize
 
 
@@ -34,7 +34,7 @@ def _ranked_levels(levels: DataFrame, by: Sequence[str], value: str, bucket: Col
     )
     local = levels.withColumn("_ahead", _rows_before(keys, F.desc_nulls_last(value)))
     rank = F.col("_offset") + F.col("_ahead") + 1
-    return join_summary(local, offsets, keys).withColumn("_rank", rank)
+    return join_large_summary(local, offsets, keys).withColumn("_rank", rank)
 
 
 def rank_within(
@@ -43,7 +43,8 @@ def rank_within(
     """Rank whole numbers in a few very large groups: largest first, gaps after ties, nulls last."""
     levels = df.groupBy(*by, value).agg(F.count("*").alias("_rows"))
     ranks = _ranked_levels(levels, by, value, F.floor(F.col(value) / bucket_width))
-    return join_summary(df, ranks.select(*by, value, F.col("_rank").alias(name)), [*by, value])
+    keys = [*by, value]
+    return join_large_summary(df, ranks.select(*keys, F.col("_rank").alias(name)), keys)
 
 
 def value_standings(
@@ -58,7 +59,8 @@ def value_standings(
     """Per group and distinct value: its rank (largest first, nulls last) and share of the total.
 
     A row stands for ``copies`` rows. Buckets are a thousandth of their values wide, so the values
-    of a hot group spread over tasks whatever their scale. Attach the result with ``join_summary``.
+    of a hot group spread over tasks whatever their scale. Attach the result with
+    ``join_large_summary``.
     """
     rows = F.sum(copies) if copies else F.count("*")
     # The offset exceeds the logarithm of any double, so buckets keep the order of the values.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.columns import aliased
 from furrow.functions.numeric import exact_sum, rounded
-from furrow.operators.joins import join_summary
+from furrow.operators.joins import join_large_summary, join_summary
 
 MEDIAN_ACCURACY = 20_000
 
@@ -48,4 +48,4 @@ def with_running_total(
     so_far = Window.partitionBy(*by).orderBy(*order.values())
     steps = df.groupBy(*keys).agg(exact_sum(value, times=copies).alias(name))
     running = rounded(exact_sum(name, over=so_far), places)
-    return join_summary(df, steps.withColumn(name, running), keys)
+    return join_large_summary(df, steps.withColumn(name, running), keys)

@@ -16,7 +16,7 @@ from furrow.functions.numeric import (
     nearest_whole,
     unit_value,
 )
-from furrow.operators.joins import join_summary
+from furrow.operators.joins import join_large_summary
 from furrow.operators.rollups import measures_by_level
 from furrow.operators.totals import with_running_total
 from furrow.plans.silver.brands import NORMALISED_SHARE, SHARE, described_brands, share_standings
@@ -107,8 +107,8 @@ def brand_share_of_rows(brand_shares: DataFrame, markets: DataFrame) -> DataFram
     # The filter keeps the count in every use of the fold, so that all share one scan and shuffle.
     entries = brand_shares.groupBy(*entry).count().where(F.col("count") > 0)
     standings = share_standings(entries, markets, copies="count")
-    ranked = join_summary(entries, standings, ["market_id", SHARE])
-    brands = join_summary(brand_shares, _with_pareto_share(ranked, copies="count"), entry)
+    ranked = join_large_summary(entries, standings, ["market_id", SHARE])
+    brands = join_large_summary(brand_shares, _with_pareto_share(ranked, copies="count"), entry)
     return _labelled_brands(described_brands(brands, "cumulative_share_pct"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from furrow.functions.fiscal import calendar_year, month_label
 from furrow.functions.numeric import allocate, percent_of
 from furrow.functions.windows import growth_pct, rolling_cagr, series_window
-from furrow.operators.joins import join_summary
+from furrow.operators.joins import join_large_summary
 from furrow.operators.ranking import flag_top_n
 from furrow.operators.reshape import unpivot_segments
 from furrow.operators.rollups import measures_by_level
@@ -69,7 +69,7 @@ def monthly_estimate() -> Column:
 def monthly_demand(annual: DataFrame, profile: DataFrame) -> DataFrame:
     """Each fiscal year's sales spread over its market's months. No remainder is handed out."""
     year_of_month = calendar_year("calendar_year", "calendar_month")
-    return join_summary(profile, annual, ["market_id"], "inner").select(
+    return join_large_summary(profile, annual, ["market_id"], "inner").select(
         "market_id",
         "fiscal_year",
         "year_start",

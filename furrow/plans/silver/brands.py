@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.parsing import parse_range
-from furrow.operators.joins import join_summary
+from furrow.operators.joins import join_large_summary
 from furrow.operators.ranking import value_standings
 from furrow.plans.markets import with_market
 
@@ -24,7 +24,7 @@ def ranked_brands(brand_shares: DataFrame, markets: DataFrame) -> DataFrame:
     A market's remainder row is ranked like any brand.
     """
     standings = share_standings(brand_shares, markets)
-    return described_brands(join_summary(brand_shares, standings, ["market_id", SHARE]))
+    return described_brands(join_large_summary(brand_shares, standings, ["market_id", SHARE]))
 
 
 def described_brands(brands: DataFrame, *carried: str) -> DataFrame:

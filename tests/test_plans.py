@@ -93,6 +93,23 @@ def test_the_brand_table_is_scanned_twice(spark, data_dirs, configure, name):
     assert physical_plan(brands).count("brand_shares.parquet") == 2
 
 
+@pytest.mark.parametrize(
+    ("name", "keys"),
+    [
+        ("silver_month_profile", set()),
+        ("silver_production", {"coalesce(country_code, ), isnull(country_code)"}),
+        ("silver_brands", {"market_id"}),
+        ("gold_monthly_demand", set()),
+        ("gold_brand_share", {"market_id"}),
+    ],
+)
+def test_only_market_and_country_lookups_are_broadcast(spark, data_dirs, name, keys):
+    result = QUERIES[name](spark, data_dirs["awkward"])
+    assert result.collect()
+    text = re.sub(r"#\d+L?", "", physical_plan(result))
+    assert set(re.findall(r"BroadcastHashJoin \[(.*?)\]", text)) == keys
+
+
 def test_the_distinct_shares_of_a_market_are_ranked_bucket_by_bucket(plan):
     windows = re.findall(r"windowspecdefinition\((.*?), specified", plan("silver_brands"))
     by_share = [window for window in windows if "market_share_2023_pct" in window]
