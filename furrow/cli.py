@@ -107,7 +107,7 @@ def _dashboard(spark: SparkSession, args: Arguments) -> None:
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Export the stored gold tables as JSON."""
     gold = Warehouse(spark, args.warehouse).read_all("gold", layers.TABLES["gold"])
-    exports.export_json(spark, gold, args.output, args.single_file)
+    exports.export_json(spark, gold, args.output, args.single_file, args.plain)
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
@@ -181,7 +181,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--manifest", help="JSON file of CSV sources with their own layout")
 
     command(_feeds, stored, staged)
-    command(_export, read, exported)
+
+    options = command(_export, read, exported)
+    options.add_argument("--plain", action="store_true", help="store the parts without gzip")
 
     options = command(_forecast, exported)
     options.add_argument("--data", required=True, help="folder of the raw tables")

@@ -15,13 +15,21 @@ from furrow.sources.text_files import read_csv, write_csv, write_json
 
 
 def export_json(
-    spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str, single_file: bool = False
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    output_dir: str,
+    single_file: bool = False,
+    plain: bool = False,
 ) -> dict[str, DataFrame]:
-    """Replace a JSON folder per table, without lineage, and return readers of those folders."""
+    """Replace a JSON folder per table, without lineage, and return readers of those folders.
+
+    Every line repeats the column names, so the parts of a folder are stored with gzip unless
+    ``plain`` is set. A single file is always plain, so that readers can still split it.
+    """
 
     def export(name: str) -> DataFrame:
         rows, path = without_lineage(tables[name]), f"{output_dir}/{name}"
-        write_json(rows, path, single_file)
+        write_json(rows, path, single_file, gzip=not (plain or single_file))
         return spark.read.schema(rows.schema).json(path)
 
     return run_concurrently(spark, export, tables)

@@ -13,6 +13,12 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# A gzip file cannot be split among readers, so none may grow with the table.
+_GZIP_PARTS = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": 500_000,
+}
 
 
 def read_csv(
@@ -40,9 +46,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     writer.options(**_CSV_DIALECT, timestampNTZFormat=_MICROSECONDS).csv(path)
 
 
-def write_json(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace a folder of UTF-8 JSON files with one object per line."""
-    _replacing(df, path, single_file).json(path)
+def write_json(df: DataFrame, path: str, single_file: bool = False, gzip: bool = False) -> None:
+    """Replace a folder of UTF-8 JSON files with one object per line, as ``.json.gz`` if wanted."""
+    _replacing(df, path, single_file).options(**(_GZIP_PARTS if gzip else {})).json(path)
 
 
 def _replacing(df: DataFrame, path: str, single_file: bool) -> DataFrameWriter:

@@ -1,6 +1,7 @@
 """The stored jobs from end to end: restarts, reruns, gates and exports."""
 
 import csv
+import gzip
 import json
 from functools import partial
 from pathlib import Path
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from furrow import cli
-from furrow.jobs import dashboard, feeds, layers, outlook, refresh, revisions
+from furrow.jobs import dashboard, exports, feeds, layers, outlook, refresh, revisions
 from furrow.jobs.queries import forecast_report_export
 from furrow.quality.checks import QualityGateError
 from furrow.sources.lineage import without_lineage
@@ -173,6 +174,21 @@ def test_json_export_holds_the_gold_rows_without_lineage(restarted, awkward_inpu
         assert_same_rows(rows, statement_rows(awkward_inputs, table))
 
 
+def test_json_parts_are_compressed_and_unpack_to_the_plain_export(spark, tmp_path):
+    def parts():
+        return [path.read_bytes() for path in sorted((tmp_path / "sales").glob("part-*"))]
+
+    rows = spark.range(0, 4000, 1, 2).selectExpr(
+        "id % 50 market_id", "'Mähdrescher 🚜' brand", "nullif(id % 4, 0) / 3 share", "true domestic"
+    )
+    exports.export_json(spark, {"sales": rows}, str(tmp_path), plain=True)
+    plain = parts()
+    read_back = exports.export_json(spark, {"sales": rows}, str(tmp_path))["sales"]
+    assert list(map(gzip.decompress, parts())) == plain
+    assert 5 * sum(map(len, parts())) < sum(map(len, plain))
+    assert_same_rows(read_back.collect(), rows.collect())
+
+
 def test_forecast_export_writes_four_reports_and_replaces_them(spark, data_dirs, tmp_path):
     def exported(name):
         (only,) = (tmp_path / name).glob("*.csv")
